@@ -69,6 +69,11 @@ class KeyedTable(_VersionedTable):
         with self._folder.commit(_SNAPSHOT) as version:
             rows.write.parquet(version.path)
 
+    def seed(self, rows: DataFrame) -> None:
+        """Fill the table, unless it exists."""
+        if not self.exists():
+            self.replace(rows)
+
     def upsert(self, rows: DataFrame) -> None:
         """Store rows with distinct keys, each replacing the row with its key or adding one."""
         if not self.exists():
