@@ -18,6 +18,7 @@ from starcast.operators import neighbours
 from starcast.operators.matrix import positioned_cells, rating_cells
 from starcast.operators.ordering import top_per_group
 from starcast.operators.similarity import measured_links
+from starcast.session import run_concurrently
 from starcast.settings import STAR_SCALE, NeighbourSettings
 from starcast.sources.literals import literal_table
 from starcast.sources.schemas import PAIR
@@ -37,36 +38,40 @@ class PearsonNeighbours:
     link_counts: DataFrame
 
     @classmethod
-    def from_positioned(cls, positioned: DataFrame, settings: NeighbourSettings) -> PearsonNeighbours:
-        links = materialize(measured_links(positioned, settings.min_coraters))
-        return cls(settings, neighbours.cell_pages(positioned), links, materialize(neighbours.link_counts(links)))
+    def fit(cls, ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> PearsonNeighbours:
+        cells = positioned_cells(ratings)
+        return cls.prepare(cells, cells, settings)
 
     @classmethod
-    def fit(cls, ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> PearsonNeighbours:
-        return cls.from_positioned(positioned_cells(rating_cells(ratings)), settings)
+    def prepare(cls, correlated: DataFrame, averaged: DataFrame, settings: NeighbourSettings) -> PearsonNeighbours:
+        """Measure similarities on one set of `positioned_cells`, to average the stars of another."""
+        links, pages = run_concurrently(
+            correlated.sparkSession,
+            lambda: materialize(measured_links(correlated, settings.min_coraters)),
+            lambda: neighbours.cell_pages(averaged),
+        )
+        return cls(settings, pages, links, materialize(neighbours.link_counts(links)))
 
     def cells(self) -> DataFrame:
         """The rating matrix that the model was fitted to."""
-        return self.pages.select("user_id", F.inline("cells")).withColumnRenamed("neighbour_id", "business_id")
+        cells = neighbours.unpack_pages(self.pages, "user_id")
+        return cells.select("user_id", F.col("neighbour_id").alias("business_id"), "stars")
+
+    def consult(self, pairs: DataFrame) -> DataFrame:
+        return neighbours.consulted_pages(pairs, self.pages, self.links, self.link_counts, self.settings.k)
 
-    def candidates(self, pairs: DataFrame) -> DataFrame:
-        return neighbours.viable_candidates(pairs, self.pages, self.links, self.link_counts, self.settings.k)
+    def _runs(self, pairs: DataFrame) -> DataFrame:
+        return neighbours.ranked_runs(self.consult(pairs), self.settings.k, self.settings.default_similarity)
 
     def neighbours_of(self, pairs: DataFrame) -> DataFrame:
         """For distinct pairs, one row per neighbour with its `rank_no`, `stars` and `weight`."""
-        weighted = neighbours.with_weights(self.candidates(pairs), self.settings.default_similarity)
-        return neighbours.nearest(weighted, self.settings.k).select(*PAIR, "neighbour_id", "rank_no", "stars", "weight")
+        return neighbours.listed_neighbours(self._runs(pairs), self.settings.k)
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """`n_neighbours` and `cf_score` for those of the distinct pairs whose user has ratings."""
-        return (
-            self.neighbours_of(pairs)
-            .groupBy(PAIR)
-            .agg(
-                F.count("*").cast("int").alias("n_neighbours"),
-                neighbours.weighted_mean(F.col("stars")).alias("cf_score"),
-            )
-        )
+        k = self.settings.k
+        figures = neighbours.neighbour_count(k).alias("n_neighbours"), neighbours.weighted_rating(k).alias("cf_score")
+        return self._runs(pairs).groupBy(PAIR).agg(*figures)
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add `n_neighbours` and `cf_score` to every request; 0 and null for a user without ratings."""
@@ -124,22 +129,13 @@ def predict_centered(
 
     An unknown business takes the mean of all cells, and an unknown user deviates by nothing.
     """
-    cells = positioned_cells(rating_cells(ratings))
+    cells = positioned_cells(ratings)
     means = materialize(cells.groupBy("business_id").agg(F.avg("stars").alias("business_mean")))
-    deviations = (
-        PearsonNeighbours.from_positioned(cells, settings)
-        .neighbours_of(neighbours.scorable_pairs(requests))
-        .join(means.withColumnRenamed("business_id", "neighbour_id"), "neighbour_id")
-        .groupBy(PAIR)
-        .agg(neighbours.weighted_mean(F.col("stars") - F.col("business_mean")).alias("deviation"))
-    )
+    centred = cells.join(means, "business_id").withColumn("stars", F.col("stars") - F.col("business_mean"))
+    deviations = PearsonNeighbours.prepare(cells, centred, settings).score(requests)
     base = F.coalesce("business_mean", cells.agg(F.avg("stars")).scalar())
-    prediction = clip(base + F.coalesce("deviation", F.lit(0.0)), *STAR_SCALE)
-    return (
-        neighbours.join_pair_results(requests, deviations)
-        .join(means, "business_id", "left")
-        .select(*requests.columns, prediction.alias("prediction"))
-    )
+    prediction = clip(base + F.coalesce("cf_score", F.lit(0.0)), *STAR_SCALE)
+    return deviations.join(means, "business_id", "left").select(*requests.columns, prediction.alias("prediction"))
 
 
 def neighbour_grid_errors(
@@ -151,23 +147,20 @@ def neighbour_grid_errors(
 ) -> DataFrame:
     """Held-out RMSE for each neighbourhood size `k` and each `min_coraters`.
 
-    Similarities and candidates are found once, under the loosest settings. A stricter support
+    Similarities and hits are found once, under the loosest settings. A stricter support
     only turns some links back into defaults, and a smaller `k` is a prefix of the same ranking.
     """
     labelled = requests.where(is_finite("stars"))
     model = PearsonNeighbours.fit(ratings, replace(settings, k=max(sizes), min_coraters=min(supports)))
-    candidates = (
-        model.candidates(neighbours.scorable_pairs(labelled))
+    consulted = (
+        model.consult(neighbours.scorable_pairs(labelled))
         .withColumn("min_coraters", F.explode(F.lit(list(supports))))
-        .withColumn("similarity", F.when(F.col("n_coraters") >= F.col("min_coraters"), F.col("similarity")))
+        .withColumn("hits", F.filter("hits", lambda hit: hit["n_coraters"] >= F.col("min_coraters")))
     )
     group = [*PAIR, "min_coraters"]
-    ranked = neighbours.nearest(neighbours.with_weights(candidates, settings.default_similarity), max(sizes), group)
-    per_size = [
-        F.struct(F.lit(k).alias("k"), neighbours.weighted_mean(F.col("stars"), F.col("rank_no") <= k).alias("score"))
-        for k in sizes
-    ]
-    scores = ranked.groupBy(group).agg(F.array(*per_size).alias("scores"))
+    runs = neighbours.ranked_runs(consulted, max(sizes), settings.default_similarity, group)
+    per_size = (F.struct(F.lit(k).alias("k"), neighbours.weighted_rating(k).alias("score")) for k in sizes)
+    scores = runs.groupBy(group).agg(F.array(*per_size).alias("scores"))
     errors = (
         neighbours.join_pair_results(labelled, scores, "inner")
         .select("min_coraters", "stars", F.inline("scores"))

@@ -7,7 +7,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,7 @@ _MAX_ROWS_PER_TASK = 2_000_000
 
 def _with_vector(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
     """Replace the feature columns by one `features` vector without missing values."""
-    others = [column for column in rows.columns if column not in fill_values]
-    assembler = VectorAssembler(inputCols=list(fill_values), outputCol="features")
-    return assembler.transform(rows.select(*others, *imputed_columns(fill_values))).select(*others, "features")
+    return rows.withColumn("features", array_to_vector(F.array(*imputed_columns(fill_values)))).drop(*fill_values)
 
 
 def _task_count(spark: SparkSession, n_rows: int) -> int:

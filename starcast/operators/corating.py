@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import MOMENTS, moment_sums
+from starcast.operators.joins import join_on_ids, with_membership
 from starcast.operators.ordering import top_per_group
 from starcast.storage.scratch import materialize
 
@@ -63,13 +64,12 @@ def pair_moments(
     n_aside = 2 * min_coraters // 3
 
     businesses = _most_active_raters(cells, n_aside, min_coraters)
-    if touching is None:
-        businesses = businesses.withColumn("is_wanted", F.lit(True))
-    else:
-        marks = touching.select("business_id", F.lit(True).alias("is_wanted"))
-        businesses = businesses.join(marks, "business_id", "left").fillna({"is_wanted": False})
+    if touching is not None:
+        businesses = with_membership(businesses, touching.select("business_id"), "is_wanted")
     # Pairs are shuffled under numeric codes, which stay fixed because the table is stored.
     businesses = materialize(businesses.withColumn("code", F.monotonically_increasing_id()))
+    if touching is None:
+        businesses = businesses.withColumn("is_wanted", F.lit(True))
 
     remaining = cells.join(businesses, "business_id").where(F.struct("history_size", "user_id") < F.col("cut"))
     found = _sum_over_tiles(remaining, tile_size).where(F.col("n_coraters") >= min_coraters - n_aside)
@@ -88,12 +88,49 @@ def common_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
     Each pair walks the smaller of its two audiences, so a very popular business is only looked up.
     """
-    sized = join_both_sides(pairs.select(BUSINESS_PAIR), materialize(audience_sizes(cells)))
-    walks = sized.select(*BUSINESS_PAIR, (F.col("n_raters_a") <= F.col("n_raters_b")).alias("from_a"))
-    raters = walks.withColumn("business_id", _side("business", F.col("from_a"))).join(cells, "business_id")
+    raters = _from_smaller_side(pairs.select(BUSINESS_PAIR), materialize(audience_sizes(cells))).join(cells, "business_id")
     return _with_other_rating(raters, cells, "inner").select(*BUSINESS_PAIR, "user_id", "stars_a", "stars_b")
 
 
+def pairs_with_common_rater(pairs: DataFrame, cells: DataFrame, shard_size: int = 1024) -> DataFrame:
+    """Those of the distinct business pairs that have any rater in common.
+
+    This is far cheaper than `common_ratings`, because audiences are compared as arrays. A large
+    audience is cut by hash into shards of about `shard_size`, and only the shards that could hold
+    one of the other side's raters are consulted.
+    """
+    sizes = materialize(audience_sizes(cells).withColumn("n_shards", F.ceil(F.col("n_raters") / shard_size)))
+    users = cells.where(F.col("position") == 0).select("user_id", F.monotonically_increasing_id().alias("rater"))
+
+    def shard_of(rater: Column, n_shards: Column) -> Column:
+        return F.pmod(F.xxhash64(rater), n_shards)
+
+    shards = materialize(
+        cells.join(materialize(users), "user_id")
+        .join(sizes, "business_id")
+        .groupBy("business_id", shard_of(F.col("rater"), F.col("n_shards")).alias("shard"))
+        .agg(F.collect_list("rater").alias("raters"))
+    )
+    other_is_a = ~F.col("from_a")
+    other_shards = F.array_distinct(F.transform("raters", lambda rater: shard_of(rater, _side("n_shards", other_is_a))))
+    return (
+        _from_smaller_side(pairs, sizes)
+        .join(shards, "business_id")
+        .withColumn("other_id", _side("business", other_is_a))
+        .withColumn("other_shard", F.explode(F.when(_side("n_shards", other_is_a) > 1, other_shards).otherwise(F.lit([0]))))
+        .join(shards.toDF("other_id", "other_shard", "other_raters"), ["other_id", "other_shard"])
+        .where(F.arrays_overlap("raters", "other_raters"))
+        .select(pairs.columns)
+        .distinct()
+    )
+
+
+def _from_smaller_side(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add `business_id`, the side with the smaller audience, and `from_a`, whether that is side a."""
+    from_a = F.col("n_raters_a") <= F.col("n_raters_b")
+    return join_both_sides(pairs, sizes).withColumns({"from_a": from_a, "business_id": _side("business", from_a)})
+
+
 def _side(column: str, take_a: Column) -> Column:
     return F.when(take_a, F.col(f"{column}_a")).otherwise(F.col(f"{column}_b"))
 
@@ -102,7 +139,7 @@ def _with_other_rating(raters: DataFrame, cells: DataFrame, how: str) -> DataFra
     """Rows hold a user's `stars` for side a (if `from_a`) or b. Look up the other side's, and line both up."""
     from_a = F.col("from_a")
     others = cells.select("user_id", F.col("business_id").alias("other_id"), F.col("stars").alias("other_stars"))
-    both = raters.withColumn("other_id", _side("business", ~from_a)).join(others, ["user_id", "other_id"], how)
+    both = join_on_ids(raters.withColumn("other_id", _side("business", ~from_a)), others, ["user_id", "other_id"], how)
     return both.withColumns(
         {
             "stars_a": F.when(from_a, F.col("stars")).otherwise(F.col("other_stars")),
@@ -130,23 +167,22 @@ def _most_active_raters(cells: DataFrame, n_aside: int, min_raters: int) -> Data
 def _sum_over_tiles(cells: DataFrame, tile_size: int) -> DataFrame:
     """Sum the moments of the cells that share a user, with a bounded number of pairs per join key."""
     n_bands = F.ceil(F.col("history_size") / tile_size)
-    banded = cells.select(
+    band, partner_band = F.pmod(F.xxhash64("code"), n_bands), F.col("partner_band")
+    # A cell goes to one tile per band that it has to meet. Both sides of the join share that shuffle.
+    tiled = cells.withColumn("partner_band", F.explode(F.sequence(F.lit(0).cast("long"), n_bands - 1))).select(
         "user_id",
+        (F.least(band, partner_band) * n_bands + F.greatest(band, partner_band)).alias("tile"),
+        F.signum(band - partner_band).alias("edge"),
         "code",
         "stars",
         "is_wanted",
-        F.pmod(F.xxhash64("code"), n_bands).alias("band"),
-        F.explode(F.sequence(F.lit(0).cast("long"), n_bands - 1)).alias("partner_band"),
-    )
-    a, b = banded.alias("a"), banded.alias("b")
-    same_tile = (
-        (F.col("a.user_id") == F.col("b.user_id"))
-        & (F.col("a.band") == F.col("b.partner_band"))
-        & (F.col("a.partner_band") == F.col("b.band"))
     )
+    face_each_other = F.col("a.edge") + F.col("b.edge") == 0
     wanted_once = F.col("a.is_wanted") & ((F.col("a.code") < F.col("b.code")) | ~F.col("b.is_wanted"))
     return (
-        a.join(b, same_tile & wanted_once)
+        tiled.alias("a")
+        .join(tiled.alias("b"), ["user_id", "tile"])
+        .where(face_each_other & wanted_once)
         .groupBy(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"))
         .agg(*moment_sums(F.col("a.stars"), F.col("b.stars")))
     )

@@ -6,38 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import has_constant_side, is_uncorrelated, measured_correlation
-from starcast.operators.corating import BUSINESS_PAIR, common_ratings, ordered_pair
-from starcast.operators.joins import with_membership
+from starcast.operators.corating import BUSINESS_PAIR, ordered_pair, pairs_with_common_rater
+from starcast.operators.joins import join_on_ids
 from starcast.operators.matrix import distinct_pairs, positioned_cells
 from starcast.operators.neighbours import all_candidates, cell_pages
 from starcast.operators.similarity import supported_moments
+from starcast.session import run_concurrently
 from starcast.sources.literals import literal_table
 from starcast.storage.scratch import materialize
 
 REASONS = ("no_coraters", "few_coraters", "constant", "zero", "negative", "positive")
 
+_COUNTS = ("n_lookups", "n_pairs")
 
-def fallback_report(cells: DataFrame, requests: DataFrame, min_coraters: int = 10) -> DataFrame:
+
+def fallback_report(ratings: DataFrame, requests: DataFrame, min_coraters: int = 10) -> DataFrame:
     """Count lookups and distinct business pairs under each of the `REASONS`."""
-    cells = positioned_cells(cells)
+    spark = ratings.sparkSession
+    cells = positioned_cells(ratings)
     lookups = materialize(
         all_candidates(distinct_pairs(requests), cell_pages(cells))
         .groupBy(*ordered_pair("business_id", "neighbour_id"))
-        .agg(F.count("*").alias("n_lookups"))
+        .agg(F.count("*").alias("n_lookups"), F.lit(1).alias("n_pairs"))
+    )
+    corated, supported = run_concurrently(
+        spark,
+        lambda: pairs_with_common_rater(lookups, cells),
+        lambda: join_on_ids(lookups, materialize(_verdicts(cells, min_coraters)), BUSINESS_PAIR),
+    )
+    # Supported pairs are among the co-rated ones, and those among all. So every pair is first
+    # entered under the weakest reason and then moved on, which saves joining the three sets.
+    entries = (
+        _enter(lookups, F.lit("no_coraters"), moved_from=None)
+        .union(_enter(corated, F.lit("few_coraters"), moved_from="no_coraters"))
+        .union(_enter(supported, F.col("verdict"), moved_from="few_coraters"))
     )
+    counts = entries.groupBy("reason").agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS))
+    reasons = literal_table(spark, [(reason,) for reason in REASONS], "reason STRING")
+    return reasons.join(counts, "reason", "left").fillna(0)
+
+
+def _verdicts(cells: DataFrame, min_coraters: int) -> DataFrame:
     verdict = (
         F.when(has_constant_side(), "constant")
         .when(is_uncorrelated(), "zero")
         .when(measured_correlation() < 0, "negative")
         .otherwise("positive")
     )
-    supported = supported_moments(cells, min_coraters).select(*BUSINESS_PAIR, verdict.alias("verdict"))
-    corated = common_ratings(lookups, cells).select(BUSINESS_PAIR).distinct()
-    reason = F.coalesce("verdict", F.when(F.col("is_corated"), "few_coraters").otherwise("no_coraters"))
-    counts = (
-        with_membership(lookups.join(supported, BUSINESS_PAIR, "left"), corated, "is_corated")
-        .groupBy(reason.alias("reason"))
-        .agg(F.sum("n_lookups").alias("n_lookups"), F.count("*").alias("n_pairs"))
-    )
-    reasons = literal_table(cells.sparkSession, [(reason,) for reason in REASONS], "reason STRING")
-    return reasons.join(counts, "reason", "left").fillna(0)
+    return supported_moments(cells, min_coraters).select(*BUSINESS_PAIR, verdict.alias("verdict"))
+
+
+def _enter(lookups: DataFrame, reason: Column, moved_from: str | None) -> DataFrame:
+    signed = F.stack(F.lit(2), reason, F.lit(1), F.lit(moved_from), F.lit(-1)).alias("reason", "sign")
+    return lookups.select(signed, *_COUNTS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.attributes import printed_entries
@@ -61,9 +61,10 @@ def _feature_values(rows: DataFrame, names: Sequence[str], *kept: str) -> DataFr
     return rows.select(*kept, F.posexplode(F.array(*map(known_value, names))).alias("feature_no", "value"))
 
 
-def _named(figures: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+def _named(figures: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per feature, by name, also for those without figures."""
     features = literal_table(figures.sparkSession, list(enumerate(names)), "feature_no INT, feature STRING")
-    return features.join(figures, "feature_no", how).drop("feature_no")
+    return features.join(figures, "feature_no", "left").drop("feature_no")
 
 
 def label_correlations(training: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -76,7 +77,7 @@ def label_correlations(training: DataFrame, names: Sequence[str] = MODEL_FEATURE
         .groupBy("feature_no")
         .agg(F.count("*").alias("n"), F.when(both_vary, correlation).alias("correlation"))
     )
-    return _named(figures, names, "left").fillna({"n": 0})
+    return _named(figures, names).fillna({"n": 0})
 
 
 def feature_drift(training: DataFrame, requests: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -88,7 +89,7 @@ def feature_drift(training: DataFrame, requests: DataFrame, names: Sequence[str]
         for side, rows in (("train", training), ("request", requests))
     )
     return (
-        _named(train.join(request, "feature_no", "full"), names, "left")
+        _named(train.join(request, "feature_no", "full"), names)
         .fillna(0, ["train_missing", "request_missing"])
         .select("feature", "train_missing", "request_missing", "train_mean", "request_mean")
     )
@@ -96,10 +97,16 @@ def feature_drift(training: DataFrame, requests: DataFrame, names: Sequence[str]
 
 def feature_quantiles(training: DataFrame, names: Sequence[str] = PROFILE_FEATURES, bins: int = 32) -> DataFrame:
     """The cuts between equal-frequency bins of each feature, from mergeable sketches with a rank error of 0.1%."""
-    cuts = F.percentile_approx("value", [cut / bins for cut in range(1, bins)], 1000)
-    figures = _feature_values(training, names).groupBy("feature_no").agg(F.count("value").alias("n"), cuts.alias("cuts"))
+    shares = F.lit([cut / bins for cut in range(1, bins)])
+
+    def summary(name: str) -> Column:
+        value = known_value(name)
+        cuts = F.percentile_approx(value, shares, 1000).alias("cuts")
+        return F.struct(F.lit(name).alias("feature"), F.count(value).alias("n"), cuts)
+
     return (
-        _named(figures, names, "inner")
+        training.agg(F.array(*map(summary, names)).alias("summaries"))
+        .select(F.inline("summaries"))
         .select("feature", "n", F.posexplode("cuts").alias("place", "cut_value"))
         .select("feature", (F.col("place") + 1).alias("cut_no"), "n", "cut_value")
     )

@@ -35,9 +35,9 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     return usable_ratings(ratings).groupBy(PAIR).agg(F.max("stars").alias("stars"))
 
 
-def positioned_cells(cells: DataFrame) -> DataFrame:
-    """The matrix as a scratch table, each cell with its user's `history_size` and its `position` in id order."""
-    numbered = with_group_index(cells.select(*PAIR, "stars"), "user_id", ["business_id"])
+def positioned_cells(ratings: DataFrame) -> DataFrame:
+    """`rating_cells` as a scratch table, each with its user's `history_size` and its `position` in id order."""
+    numbered = with_group_index(rating_cells(ratings), "user_id", ["business_id"], usable_ratings(ratings))
     return materialize(numbered.withColumnsRenamed({"group_size": "history_size", "group_index": "position"}))
 
 
@@ -53,27 +53,23 @@ def _sorted_list(column: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(column)), ",")
 
 
-def _paged_lists(rows: DataFrame, owner: str, member: str, name: str, page_size: int) -> DataFrame:
+def _paged_lists(numbered: DataFrame, owner: str, members: Column, page_size: int) -> DataFrame:
     page_no = F.floor(F.col("group_index") / page_size).cast("int").alias("page_no")
-    return (
-        with_group_index(rows.select(owner, member), owner, [member])
-        .groupBy(owner, page_no)
-        .agg(
-            F.count("*").cast("int").alias("n_entries"),
-            F.max("group_size").alias("n_total"),
-            _sorted_list(member).alias(name),
-        )
-    )
+    n_entries = F.count("*").cast("int").alias("n_entries")
+    return numbered.groupBy(owner, page_no).agg(n_entries, F.max("group_size").alias("n_total"), members)
 
 
 def rater_pages(ratings: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each business's sorted raters in pages; a user appears once per different stars given."""
-    return _paged_lists(distinct_ratings(ratings), "business_id", "user_id", "raters", page_size)
+    numbered = with_group_index(distinct_ratings(ratings), "business_id", ["user_id"], usable_ratings(ratings))
+    return _paged_lists(numbered, "business_id", _sorted_list("user_id").alias("raters"), page_size)
 
 
 def history_pages(ratings: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each user's sorted, distinct businesses in pages."""
-    return _paged_lists(distinct_pairs(usable_ratings(ratings)), "user_id", "business_id", "businesses", page_size)
+    usable = usable_ratings(ratings)
+    numbered = with_group_index(distinct_pairs(usable), "user_id", ["business_id"], usable)
+    return _paged_lists(numbered, "user_id", _sorted_list("business_id").alias("businesses"), page_size)
 
 
 def user_histories(ratings: DataFrame, page_size: int = 1000) -> DataFrame:

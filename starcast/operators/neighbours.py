@@ -5,99 +5,172 @@ Two tables serve a request for (user, business):
 - pages: each user's cells in id order, cut into arrays of `PAGE_SIZE`;
 - links: the measured similarities, in both directions. Every other pair has the default.
 
-Ties go to the smaller id, so among all the cells with the default similarity only the first `k`
-in id order can be neighbours. They lie within the first `k + n` cells, where `n` is the number of
-links of the requested business. A request therefore reads just that many cells and reaches the
-rest of a long history through the links, which makes its cost independent of the history's length.
+Few of a user's cells are linked to the requested business, so a request is not expanded into one
+row per cell. Its linked cells, the hits, are found from whichever is shorter: the user's history
+or the business's links. All other cells tie at the default and rank in id order, so those of one
+page travel together as a run. At most `k` of them can be neighbours, and those lie within the first
+`k + n` cells if the business has `n` links. A request therefore costs the same however long the
+history is, and a short history costs little however popular the business is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import amplify
 from starcast.functions.numeric import at_nine_decimals
+from starcast.operators.joins import join_on_ids
 from starcast.operators.ordering import top_per_group
 from starcast.sources.schemas import PAIR
 from starcast.storage.scratch import materialize
 
 PAGE_SIZE = 128
 
-_LINK = ["business_id", "neighbour_id"]
+_PAGE = ["user_id", "page_no"]
 
 
 def _page_of(position: Column) -> Column:
     return F.floor(position / PAGE_SIZE)
 
 
+def _pages_up_to(last_page: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), last_page)).alias("page_no")
+
+
 def cell_pages(positioned: DataFrame) -> DataFrame:
     """Pack `positioned_cells` into a scratch table with one row per user and page."""
-    cell = F.struct(F.col("business_id").alias("neighbour_id"), "stars")
-    page_no = _page_of(F.col("position")).alias("page_no")
-    return materialize(positioned.groupBy("user_id", "history_size", page_no).agg(F.collect_list(cell).alias("cells")))
+    cells = F.sort_array(F.collect_list(F.struct("position", "business_id", "stars"))).alias("cells")
+    return materialize(
+        positioned.groupBy("user_id", _page_of(F.col("position")).alias("page_no"), "history_size")
+        .agg(cells)
+        .select(*_PAGE, "history_size", F.col("cells.business_id").alias("ids"), "cells.stars")
+    )
+
+
+def unpack_pages(pages: DataFrame, *kept: str) -> DataFrame:
+    """One row per cell, with its `offset` in the page, its business as `neighbour_id`, and its `stars`."""
+    cells = pages.select(*kept, "stars", F.posexplode("ids").alias("offset", "neighbour_id"))
+    return cells.select(*kept, "offset", "neighbour_id", F.col("stars")[F.col("offset")].alias("stars"))
 
 
 def link_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("business_id").agg(F.count("*").alias("n_links"))
 
 
-def _with_final_page(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+def _with_history(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     final_page = _page_of(F.col("history_size") - 1).alias("final_page")
-    return pairs.join(pages.where(F.col("page_no") == 0).select("user_id", final_page), "user_id")
+    return pairs.join(pages.where(F.col("page_no") == 0).select("user_id", "history_size", final_page), "user_id")
 
 
-def _read_pages(pairs: DataFrame, pages: DataFrame, last_page: str) -> DataFrame:
-    page_no = F.explode(F.sequence(F.lit(0).cast("long"), last_page)).alias("page_no")
-    return pairs.select(*PAIR, page_no).join(pages, ["user_id", "page_no"]).select(*PAIR, F.inline("cells"))
+def _every_cell(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+    return unpack_pages(pairs.select(*PAIR, _pages_up_to("final_page")).join(pages, _PAGE), *PAIR, "page_no")
 
 
 def all_candidates(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per requested pair and cell of its user. Long histories spread over tasks page by page."""
-    return _read_pages(_with_final_page(pairs, pages), pages, "final_page")
+    return _every_cell(_with_history(pairs, pages), pages).select(*PAIR, "neighbour_id", "stars")
+
 
+def with_weights(candidates: DataFrame, links: DataFrame, default_similarity: float) -> DataFrame:
+    """Add each candidate's `similarity` to the requested business, and its amplified `weight`."""
+    similarity = F.coalesce("similarity", F.lit(default_similarity))
+    return join_on_ids(candidates, links, ["business_id", "neighbour_id"], "left").select(
+        *candidates.columns, similarity.alias("similarity"), amplify(similarity).alias("weight")
+    )
 
-def with_links(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each candidate's measured `similarity` and `n_coraters`, null where there is no link."""
-    return candidates.join(links, _LINK, "left")
 
+def consulted_pages(pairs: DataFrame, pages: DataFrame, links: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+    """For each distinct pair, the pages of its user that can hold one of its top `k`.
 
-def viable_candidates(pairs: DataFrame, pages: DataFrame, links: DataFrame, counts: DataFrame, k: int) -> DataFrame:
-    """A part of `all_candidates` that is sure to hold each pair's top `k`, with the columns of `with_links`."""
-    reach = _page_of(k + F.coalesce("n_links", F.lit(0)) - 1)
-    plans = (
-        _with_final_page(pairs, pages)
+    `hits` are the page's linked cells, as (offset, similarity, n_coraters). `is_early` tells
+    whether its other cells come early enough in id order to matter too.
+    """
+    n_links = F.coalesce("n_links", F.lit(0))
+    plans = materialize(
+        _with_history(pairs, pages)
         .join(counts, "business_id", "left")
-        .withColumn("last_read", F.least("final_page", reach))
+        .select(
+            *PAIR,
+            "final_page",
+            F.least("final_page", _page_of(k + n_links - 1)).alias("last_early_page"),
+            (F.col("history_size") <= n_links).alias("history_is_shorter"),
+        )
     )
-    read = with_links(_read_pages(plans, pages, "last_read"), links)
-    later_cells = pages.where(F.col("page_no") > 0).select("user_id", "page_no", F.inline("cells"))
-    linked = (
-        plans.where(F.col("last_read") < F.col("final_page"))
-        .join(links, "business_id")
-        .join(later_cells, ["user_id", "neighbour_id"])
-        .where(F.col("page_no") > F.col("last_read"))
+    from_history = join_on_ids(_every_cell(plans.where("history_is_shorter"), pages), links, ["business_id", "neighbour_id"])
+    from_links = join_on_ids(
+        plans.where(~F.col("history_is_shorter")).join(links, "business_id"),
+        unpack_pages(pages, *_PAGE),
+        ["user_id", "neighbour_id"],
+    )
+    hit = [*PAIR, "page_no", F.struct("offset", "similarity", "n_coraters").alias("hit")]
+    hits = from_history.select(hit).union(from_links.select(hit))
+    return (
+        hits.unionByName(plans.select(*PAIR, _pages_up_to("last_early_page")), allowMissingColumns=True)
+        .groupBy(*PAIR, "page_no")
+        .agg(F.collect_list("hit").alias("hits"), F.bool_or(F.isnull("hit")).alias("is_early"))
+        .join(pages, _PAGE)
     )
-    return read.unionByName(linked.select(read.columns))
 
 
-def with_weights(candidates: DataFrame, default_similarity: float) -> DataFrame:
-    """Fill in the default `similarity` and add the amplified `weight`."""
-    similarity = F.coalesce("similarity", F.lit(default_similarity))
-    return candidates.withColumns({"similarity": similarity, "weight": amplify(similarity)})
+def ranked_runs(consulted: DataFrame, k: int, default_similarity: float, group: Sequence[str] = (*PAIR,)) -> DataFrame:
+    """Turn `consulted_pages` into runs of cells with one `weight`, ranked by signed similarity and then by id.
+
+    A run has the arrays `ids` and `stars`, and `n_before` counts the cells that rank above it.
+    """
+    default = F.lit(default_similarity)
+    # A hit that ties with the default must rank among the other cells, by id.
+    hits = F.filter("hits", lambda hit: at_nine_decimals(hit["similarity"]) != at_nine_decimals(default))
+    others = F.array_except(F.sequence(F.lit(0), F.size("stars") - 1), F.col("hits.offset"))
+
+    def run(similarity: Column, offsets: Column) -> Column:
+        return F.struct(similarity.alias("similarity"), offsets.alias("offsets"))
+
+    def pick(array: str) -> Column:
+        return F.transform("offsets", lambda offset: F.col(array)[offset]).alias(array)
+
+    hit_runs = F.transform("hits", lambda hit: run(hit["similarity"], F.array(hit["offset"])))
+    runs = (
+        consulted.withColumn("hits", hits)
+        .select("*", F.inline(F.array_append(hit_runs, run(default, F.when(F.col("is_early"), others)))))
+        .where(F.array_size("offsets") > 0)
+        .select(
+            *group,
+            at_nine_decimals("similarity").alias("closeness"),
+            (F.col("page_no") * PAGE_SIZE + F.col("offsets")[0]).alias("position"),
+            amplify(F.col("similarity")).alias("weight"),
+            pick("ids"),
+            pick("stars"),
+        )
+    )
+    order = [F.desc("closeness"), "position"]
+    above = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    n_before = F.coalesce(F.sum(F.size("stars")).over(above), F.lit(0)).cast("int")
+    return top_per_group(runs, group, order, k).select(*group, "weight", "ids", "stars", n_before.alias("n_before"))
+
+
+def listed_neighbours(runs: DataFrame, k: int) -> DataFrame:
+    """The first `k` cells of each pair's `ranked_runs`, one per row."""
+    rank_no = (F.col("n_before") + F.col("offset") + 1).alias("rank_no")
+    listed = unpack_pages(runs, *PAIR, "weight", "n_before").select(*PAIR, "neighbour_id", rank_no, "stars", "weight")
+    return listed.where(F.col("rank_no") <= k)
+
+
+def _n_taken(k: int) -> Column:
+    return F.greatest(F.least(F.size("stars"), k - F.col("n_before")), F.lit(0))
 
 
-def nearest(weighted: DataFrame, k: int, group: Sequence[str] = tuple(PAIR)) -> DataFrame:
-    """The `k` candidates with the highest signed similarity, ties to the smaller id."""
-    return top_per_group(weighted, group, [at_nine_decimals("similarity").desc(), "neighbour_id"], k)
+def neighbour_count(k: int) -> Column:
+    """Aggregate over `ranked_runs`: the number of neighbours."""
+    return F.sum(_n_taken(k)).cast("int")
 
 
-def weighted_mean(value: Column, among: Column | None = None) -> Column:
-    """Aggregate: sum(weight * value) / sum(|weight|), over all rows or those where `among` holds."""
-    weight = F.col("weight") if among is None else F.when(among, F.col("weight"))
-    return F.try_divide(F.sum(weight * value), F.sum(F.abs(weight)))
+def weighted_rating(k: int) -> Column:
+    """Aggregate over `ranked_runs`: sum(weight * stars) / sum(|weight|) over the first `k` cells."""
+    stars = F.aggregate(F.slice("stars", 1, _n_taken(k)), F.lit(0.0), lambda total, value: total + value)
+    return F.try_divide(F.sum(F.col("weight") * stars), F.sum(F.abs("weight") * _n_taken(k)))
 
 
 def scorable_pairs(requests: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import join_summary
-from starcast.storage.scratch import materialize, materialize_counted
+from starcast.storage.scratch import materialize
 
 MAX_WINDOW_ROWS = 100_000
 
@@ -50,12 +50,19 @@ def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str = "
 
 
 def with_group_index(
-    rows: DataFrame, group: str, order: Sequence[Column | str], max_window_rows: int = MAX_WINDOW_ROWS
+    rows: DataFrame,
+    group: str,
+    order: Sequence[Column | str],
+    source: DataFrame | None = None,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add `group_size`, and `group_index` from 0 in the given order, for non-null groups of any size.
 
     Groups are counted first. Those of up to `max_window_rows` are numbered by a window, and
     larger ones across many tasks by `with_row_index`.
+
+    Args:
+        source: The table that `rows` were deduplicated from, if it is cheaper to count.
     """
 
     def by_window(part: DataFrame) -> DataFrame:
@@ -65,11 +72,11 @@ def with_group_index(
             {"group_size": F.count("*").over(whole), "group_index": F.row_number().over(ordered).cast("long") - 1}
         )
 
-    oversized = rows.groupBy(group).count().where(F.col("count") > max_window_rows)
-    oversized, n_oversized = materialize_counted(oversized)
-    if n_oversized == 0:
+    oversized = (source or rows).groupBy(group).count().where(F.col("count") > max_window_rows)
+    if oversized.count() == 0:
         return by_window(rows)
 
+    oversized = materialize(oversized)
     indexed = with_row_index(rows.join(oversized, group, "left_semi"), [group, *order], "_index")
     spans = indexed.groupBy(group).agg(F.min("_index").alias("_first"), F.count("*").alias("group_size"))
     by_range = join_summary(indexed, spans, group).withColumn("group_index", F.col("_index") - F.col("_first"))

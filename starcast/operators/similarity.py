@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from starcast.functions.correlation import amplify, measured_correlation
 from starcast.functions.numeric import at_nine_decimals
 from starcast.operators.corating import BUSINESS_PAIR, audience_sizes, join_both_sides, own_moments, pair_moments
-from starcast.operators.matrix import positioned_cells
+from starcast.operators.matrix import positioned_cells, rating_cells
 from starcast.operators.ordering import top_per_group
 from starcast.settings import NeighbourSettings
 from starcast.storage.scratch import materialize
 
 
 def item_similarities(
-    cells: DataFrame, settings: NeighbourSettings = NeighbourSettings(), touching: DataFrame | None = None
+    ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings(), touching: DataFrame | None = None
 ) -> DataFrame:
     """Similarity and amplified weight of each pair of different businesses with enough common raters.
 
     The similarity is the Pearson correlation over the common raters. Where that is undefined or
     zero, the default stands in and `is_fallback` is true. `touching` is as in `pair_moments`.
     """
-    moments = pair_moments(positioned_cells(cells), settings.min_coraters, touching)
+    moments = pair_moments(positioned_cells(ratings), settings.min_coraters, touching)
     similarity = F.coalesce("correlation", F.lit(settings.default_similarity))
     return moments.withColumn("correlation", measured_correlation()).select(
         *BUSINESS_PAIR,
@@ -68,24 +68,25 @@ def most_similar(links: DataFrame, limit: int) -> DataFrame:
     return top_per_group(positive, ["business_id"], [at_nine_decimals("similarity").desc(), "neighbour_id"], limit)
 
 
-def sample_histories(cells: DataFrame, size: int = 100, seed: int = 1) -> DataFrame:
+def sample_histories(ratings: DataFrame, size: int = 100, seed: int = 1) -> DataFrame:
     """A uniform sample of `size` cells from each longer history, and all cells of the others.
 
     The sample is drawn by hash, so reruns and retried tasks draw the same cells.
     """
     draw = F.xxhash64(F.lit(seed), "user_id", "business_id")
-    return top_per_group(cells, ["user_id"], [draw, "business_id"], size).drop("rank_no")
+    return materialize(top_per_group(rating_cells(ratings), ["user_id"], [draw, "business_id"], size).drop("rank_no"))
 
 
-def shared_audiences(cells: DataFrame, min_raters: int = 10, min_overlap: float = 0.5) -> DataFrame:
+def shared_audiences(ratings: DataFrame, min_raters: int = 10, min_overlap: float = 0.5) -> DataFrame:
     """Pairs of businesses whose sets of raters have a Jaccard `overlap` of at least `min_overlap`.
 
     The two thresholds imply a least number of common raters, which lets the prefix filter of
     `pair_moments` find the pairs without comparing all of them and without missing any.
     """
     min_shared = math.ceil(2 * min_raters * min_overlap / (1 + min_overlap) - 1e-9)
+    cells = positioned_cells(ratings)
     audiences = materialize(audience_sizes(cells).where(F.col("n_raters") >= min_raters))
-    pairs = pair_moments(positioned_cells(cells.join(audiences, "business_id", "left_semi")), min_shared)
+    pairs = pair_moments(cells.join(audiences, "business_id", "left_semi"), min_shared)
     n_shared = F.col("n_coraters")
     overlap = n_shared / (F.col("n_raters_a") + F.col("n_raters_b") - n_shared)
     return (

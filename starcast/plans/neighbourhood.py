@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.models.neighbourhood import PearsonNeighbours, neighbour_grid_errors, predict_centered
 from starcast.operators import neighbours
 from starcast.operators.fallbacks import fallback_report
-from starcast.operators.matrix import distinct_pairs, positioned_cells, rating_cells
+from starcast.operators.matrix import distinct_pairs, positioned_cells
 from starcast.plans import sql_parts as sql
 from starcast.sources.schemas import PAIR
 from starcast.sources.tables import read_table
@@ -21,7 +21,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def neighbour_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair, every business its user has rated, with the stars."""
     ratings, requests = _inputs(spark, data_dir)
-    pages = neighbours.cell_pages(positioned_cells(rating_cells(ratings)))
+    pages = neighbours.cell_pages(positioned_cells(ratings))
     return neighbours.all_candidates(distinct_pairs(requests), pages)
 
 
@@ -34,9 +34,8 @@ def lookup_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """`neighbour_candidates`, each with its similarity to the requested business and its weight."""
     ratings, requests = _inputs(spark, data_dir)
     model = PearsonNeighbours.fit(ratings)
-    candidates = neighbours.with_links(neighbours.all_candidates(distinct_pairs(requests), model.pages), model.links)
-    weighted = neighbours.with_weights(candidates, model.settings.default_similarity)
-    return weighted.select(*PAIR, "neighbour_id", "stars", "similarity", "weight")
+    candidates = neighbours.all_candidates(distinct_pairs(requests), model.pages)
+    return neighbours.with_weights(candidates, model.links, model.settings.default_similarity)
 
 
 LOOKUP_WEIGHTS_SQL = f"""
@@ -115,7 +114,7 @@ FROM grid LEFT JOIN misses USING (k, min_coraters) GROUP BY ALL
 def similarity_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the weights that requests need rest on a measured correlation, and why the others do not."""
     ratings, requests = _inputs(spark, data_dir)
-    return fallback_report(rating_cells(ratings), requests)
+    return fallback_report(ratings, requests)
 
 
 SIMILARITY_FALLBACK_REPORT_SQL = f"""

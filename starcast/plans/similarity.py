@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.correlation import amplify
 from starcast.operators import corating, graph, similarity
 from starcast.operators.corating import BUSINESS_PAIR
-from starcast.operators.matrix import positioned_cells, rating_cells
+from starcast.operators.matrix import positioned_cells
 from starcast.plans import sql_parts as sql
 from starcast.settings import NeighbourSettings
 from starcast.sources.tables import read_table
@@ -18,17 +18,17 @@ from starcast.storage.tables import KeyedTable
 _MIN_CORATERS = NeighbourSettings().min_coraters
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_cells(read_table(spark, data_dir, "ratings"))
+def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ratings")
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.measured_links(positioned_cells(_cells(spark, data_dir)), _MIN_CORATERS)
+    return similarity.measured_links(positioned_cells(_ratings(spark, data_dir)), _MIN_CORATERS)
 
 
 def corated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each similarity: both ratings of every common rater, for pairs with ten or more."""
-    cells = positioned_cells(_cells(spark, data_dir))
+    cells = positioned_cells(_ratings(spark, data_dir))
     return corating.common_ratings(corating.pair_moments(cells, _MIN_CORATERS), cells)
 
 
@@ -42,7 +42,7 @@ QUALIFY count(*) OVER (PARTITION BY business_a, business_b) >= 10
 
 def pair_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For pairs with two or more common raters, the sums from which any correlation can be derived later."""
-    return corating.pair_moments(positioned_cells(_cells(spark, data_dir)), min_coraters=2)
+    return corating.pair_moments(positioned_cells(_ratings(spark, data_dir)), min_coraters=2)
 
 
 PAIR_MOMENTS_SQL = f"""
@@ -54,7 +54,7 @@ SELECT * EXCLUDE (is_constant, correlation) FROM correlations WHERE business_a <
 def item_similarity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Build and store the table of similarities and amplified weights."""
     table = KeyedTable(spark, f"{job_folder(spark, work_dir)}/similarities", BUSINESS_PAIR)
-    table.replace(similarity.item_similarities(_cells(spark, data_dir)))
+    table.replace(similarity.item_similarities(_ratings(spark, data_dir)))
     return table.read()
 
 
@@ -113,13 +113,13 @@ JOIN (SELECT business_a AS business_id, count(*) AS n_links FROM links GROUP BY
 
 def approx_item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similarities at a bounded cost per user, from a uniform sample of 100 cells of each longer history."""
-    estimates = similarity.item_similarities(similarity.sample_histories(_cells(spark, data_dir)))
+    estimates = similarity.item_similarities(similarity.sample_histories(_ratings(spark, data_dir)))
     return estimates.select(*BUSINESS_PAIR, F.col("n_coraters").alias("n_used"), "similarity")
 
 
 def approx_shared_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of businesses rated by largely the same people, such as sister listings."""
-    return similarity.shared_audiences(_cells(spark, data_dir))
+    return similarity.shared_audiences(_ratings(spark, data_dir))
 
 
 APPROX_SHARED_AUDIENCES_SQL = f"""

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.operators.corating import common_ratings, pair_moments
-from starcast.operators.matrix import positioned_cells, rating_cells
+from starcast.operators.matrix import positioned_cells
 from starcast.sources import schemas
 from tests.brute_force import Matrix
 from tests.comparison import assert_same_rows
@@ -48,7 +48,7 @@ def test_users_who_rated_everything_are_counted_but_never_paired(spark, table):
     )
     ratings = random_ratings(2)
     relevant = [(f"crawler{n % 3}", f"b{n // 3}", 1.0 + n % 5) for n in range(3 * 18)]
-    cells = positioned_cells(rating_cells(crawlers.union(table(ratings, schemas.RATINGS))))
+    cells = positioned_cells(crawlers.union(table(ratings, schemas.RATINGS)))
     assert_same_rows(pair_moments(cells, 10), Matrix(ratings + relevant).moments(10))
 
 

@@ -80,4 +80,4 @@ def test_long_histories_with_many_links_match_brute_force(table, k):
 def test_a_request_costs_the_same_however_long_the_history(spark):
     ratings = spark.range(30_000).selectExpr("'crawler' AS user_id", "'b' || id AS business_id", "4d AS stars")
     pairs = ratings.limit(1000).drop("stars")
-    assert PearsonNeighbours.fit(ratings).candidates(pairs).count() <= 1000 * PAGE_SIZE
+    assert PearsonNeighbours.fit(ratings).consult(pairs).count() == 1000
