@@ -5,37 +5,50 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip
 from starcast.models.biases import BiasModel
 from starcast.operators.ordering import with_row_index
-from starcast.session import run_concurrently
+from starcast.session import run_concurrently, task_count
 from starcast.settings import NEUTRAL_STARS, STAR_SCALE
+from starcast.sources.schemas import PAIR
 from starcast.storage.scratch import materialize, materialize_counted
 
-_MIN_CELLS_PER_BLOCK = 50_000
-_MAX_CELLS_PER_BLOCK = 10_000_000
-
 
 @dataclass(frozen=True)
 class FactorSettings:
+    """How the taste vectors are learned.
+
+    Attributes:
+        cells_per_vector: ALS solves each vector in one task. An id with more cells than this is
+            split by hash into shards, each with a vector of its own.
+    """
+
     rank: int = 8
-    regularisation: float = 0.3
+    regularisation: float = 0.25
     iterations: int = 6
     bias_sweeps: int = 2
+    cells_per_vector: int = 100_000
     seed: int = 1
 
 
-def _coded(cells: DataFrame, side: str) -> DataFrame:
-    """Each id with its mean stars and the dense 32-bit code that ALS requires."""
-    ids = cells.groupBy(f"{side}_id").agg(F.avg("stars").alias(f"{side}_mean"))
-    return with_row_index(ids, [f"{side}_id"], f"{side}_code")
+def _coded(cells: DataFrame, side: str, cells_per_vector: int) -> DataFrame:
+    """Each id with its mean stars, its number of shards and the first of their consecutive codes."""
+    ids = cells.groupBy(f"{side}_id").agg(
+        F.avg("stars").alias(f"{side}_mean"), F.ceil(F.count("*") / cells_per_vector).alias(f"{side}_shards")
+    )
+    shards = ids.withColumn("shard", F.explode(F.sequence(F.lit(1).cast("long"), f"{side}_shards")))
+    return with_row_index(shards, [f"{side}_id", "shard"], f"{side}_first_code").where("shard = 1").drop("shard")
 
 
-def _with_tastes(coded: DataFrame, factors: DataFrame, side: str) -> DataFrame:
-    return materialize(coded.join(factors.toDF(f"{side}_code", f"{side}_tastes"), f"{side}_code"))
+def _pair_codes() -> dict[str, Column]:
+    """The 32-bit codes, as ALS requires them, of the two vectors that a pair uses."""
+    return {
+        f"{side}_code": (F.col(f"{side}_first_code") + F.pmod(F.xxhash64(*PAIR), f"{side}_shards")).try_cast("int")
+        for side in ("user", "business")
+    }
 
 
 def predict_latent_factors(cells: DataFrame, requests: DataFrame, settings: FactorSettings = FactorSettings()) -> DataFrame:
@@ -43,7 +56,7 @@ def predict_latent_factors(cells: DataFrame, requests: DataFrame, settings: Fact
 
     Taste vectors are learned by alternating least squares on what the bias baseline leaves
     unexplained. A request is cold if its user or its business has no cell, and then gets the mean
-    of the business, else of the user, else of all cells.
+    of the business, else of the user, else of all cells. ALS fails beyond 2**31 users or businesses.
     """
     spark = cells.sparkSession
     cells, n_cells = materialize_counted(cells)
@@ -53,17 +66,16 @@ def predict_latent_factors(cells: DataFrame, requests: DataFrame, settings: Fact
     biases, users, businesses = run_concurrently(
         spark,
         lambda: BiasModel.fit(cells, settings.bias_sweeps),
-        lambda: _coded(cells, "user"),
-        lambda: _coded(cells, "business"),
-    )
-    residuals = (
-        biases.predict(cells)
-        .join(users, "user_id")
-        .join(businesses, "business_id")
-        .select("user_code", "business_code", (F.col("stars") - F.col("prediction")).alias("residual"))
+        lambda: _coded(cells, "user", settings.cells_per_vector),
+        lambda: _coded(cells, "business", settings.cells_per_vector),
     )
-    one_wave = min(spark.sparkContext.defaultParallelism, 1 + n_cells // _MIN_CELLS_PER_BLOCK)
-    n_blocks = max(one_wave, 1 + n_cells // _MAX_CELLS_PER_BLOCK)
+
+    def with_baseline_and_codes(rows: DataFrame) -> DataFrame:
+        with_users = rows.join(users, "user_id", "left")
+        return biases.predict(with_users.join(businesses, "business_id", "left").withColumns(_pair_codes()))
+
+    residual = (F.col("stars") - F.col("prediction")).alias("residual")
+    n_blocks = task_count(spark, n_cells, min_rows=50_000, max_rows=10_000_000)
     factors = ALS(
         userCol="user_code",
         itemCol="business_code",
@@ -74,16 +86,16 @@ def predict_latent_factors(cells: DataFrame, requests: DataFrame, settings: Fact
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
         seed=settings.seed,
-    ).fit(materialize(residuals))
+    ).fit(materialize(with_baseline_and_codes(cells).select("user_code", "business_code", residual)))
 
     products = F.zip_with("user_tastes", "business_tastes", lambda user, business: user * business)
-    affinity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    affinity = F.coalesce(F.aggregate(products, F.lit(0.0), lambda total, product: total + product), F.lit(0.0))
     is_cold = F.col("user_mean").isNull() | F.col("business_mean").isNull()
     fallback = F.coalesce("business_mean", "user_mean", F.lit(biases.mean_stars))
     prediction = clip(F.when(is_cold, fallback).otherwise(F.col("prediction") + affinity), *STAR_SCALE)
     return (
-        biases.predict(requests)
-        .join(_with_tastes(users, factors.userFactors, "user"), "user_id", "left")
-        .join(_with_tastes(businesses, factors.itemFactors, "business"), "business_id", "left")
+        with_baseline_and_codes(requests)
+        .join(materialize(factors.userFactors.toDF("user_code", "user_tastes")), "user_code", "left")
+        .join(materialize(factors.itemFactors.toDF("business_code", "business_tastes")), "business_code", "left")
         .select(*requests.columns, is_cold.alias("is_cold"), prediction.alias("prediction"))
     )

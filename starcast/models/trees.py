@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.features import Profiles, imputed_columns, known_value, training_rows, with_features
+from starcast.session import task_count
 from starcast.settings import NEUTRAL_STARS, TreeSettings
 from starcast.storage.filesystem import read_json, write_json
 from starcast.storage.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
-# Every level of every tree is one Spark job, so tasks that are too small only add overhead.
-_MIN_ROWS_PER_TASK = 15_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# Running predictions go to the shared checkpoint folder this often, which bounds what a lost executor costs.
+_TREES_PER_CHECKPOINT = 20
 
 
 def _with_vector(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
@@ -29,11 +29,6 @@ def _with_vector(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame
     return rows.withColumn("features", array_to_vector(F.array(*imputed_columns(fill_values)))).drop(*fill_values)
 
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    one_wave = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(one_wave, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-
-
 @dataclass(frozen=True)
 class RatingModel:
     """Fitted trees, with all that is needed to build their input the same way again.
@@ -78,7 +73,7 @@ class RatingModel:
             return cls(settings, fill_values, 0, NEUTRAL_STARS, None)
 
         # A layout that depends only on the values makes the seeded choice of split candidates repeatable.
-        n_tasks = _task_count(rows.sparkSession, summary["n_examples"])
+        n_tasks = task_count(rows.sparkSession, summary["n_examples"], min_rows=15_000, max_rows=2_000_000)
         laid_out = examples.repartition(n_tasks, *features).sortWithinPartitions(*features)
         learner = GBTRegressor(
             labelCol="stars",
@@ -88,6 +83,7 @@ class RatingModel:
             stepSize=settings.learning_rate / 2,
             maxDepth=settings.depth,
             seed=settings.seed,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
         )
         trees = learner.fit(_with_vector(laid_out, fill_values))
         return cls(settings, fill_values, summary["n_rows"], summary["stars"], trees)

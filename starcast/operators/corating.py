@@ -106,8 +106,8 @@ def pairs_with_common_rater(pairs: DataFrame, cells: DataFrame, shard_size: int
         return F.pmod(F.xxhash64(rater), n_shards)
 
     shards = materialize(
-        cells.join(materialize(users), "user_id")
-        .join(sizes, "business_id")
+        cells.join(sizes, "business_id")
+        .join(materialize(users), "user_id")
         .groupBy("business_id", shard_of(F.col("rater"), F.col("n_shards")).alias("shard"))
         .agg(F.collect_list("rater").alias("raters"))
     )

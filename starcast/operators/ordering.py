@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import join_summary
 from starcast.storage.scratch import materialize
 
 MAX_WINDOW_ROWS = 100_000
@@ -58,26 +57,25 @@ def with_group_index(
 ) -> DataFrame:
     """Add `group_size`, and `group_index` from 0 in the given order, for non-null groups of any size.
 
-    Groups are counted first. Those of up to `max_window_rows` are numbered by a window, and
-    larger ones across many tasks by `with_row_index`.
+    Groups are counted first. If none has more than `max_window_rows`, a window numbers them.
+    Otherwise all rows are numbered by `with_row_index`, and each group's first number is taken off.
 
     Args:
         source: The table that `rows` were deduplicated from, if it is cheaper to count.
     """
-
-    def by_window(part: DataFrame) -> DataFrame:
-        ordered = Window.partitionBy(group).orderBy(*order)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return part.withColumns(
-            {"group_size": F.count("*").over(whole), "group_index": F.row_number().over(ordered).cast("long") - 1}
-        )
-
-    oversized = (source or rows).groupBy(group).count().where(F.col("count") > max_window_rows)
-    if oversized.count() == 0:
-        return by_window(rows)
-
-    oversized = materialize(oversized)
-    indexed = with_row_index(rows.join(oversized, group, "left_semi"), [group, *order], "_index")
-    spans = indexed.groupBy(group).agg(F.min("_index").alias("_first"), F.count("*").alias("group_size"))
-    by_range = join_summary(indexed, spans, group).withColumn("group_index", F.col("_index") - F.col("_first"))
-    return by_window(rows.join(oversized, group, "left_anti")).unionByName(by_range.drop("_index", "_first"))
+    whole_group = Window.partitionBy(group).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    largest = (source or rows).groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_window_rows:
+        index = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long") - 1
+        return rows.withColumns({"group_size": F.count("*").over(whole_group.orderBy(*order)), "group_index": index})
+
+    # A group meets its totals block by block, so that no join key is hot.
+    block = F.floor(F.col("_index") / max_window_rows)
+    indexed = with_row_index(rows, [group, *order], "_index").withColumn("_block", block)
+    blocks = indexed.groupBy(group, "_block").agg(F.min("_index").alias("_first"), F.count("*").alias("group_size"))
+    totals = blocks.withColumns(
+        {"_first": F.min("_first").over(whole_group), "group_size": F.sum("group_size").over(whole_group)}
+    )
+    return indexed.join(materialize(totals), [group, "_block"]).select(
+        *rows.columns, "group_size", (F.col("_index") - F.col("_first")).alias("group_index")
+    )

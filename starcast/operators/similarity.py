@@ -86,7 +86,7 @@ def shared_audiences(ratings: DataFrame, min_raters: int = 10, min_overlap: floa
     min_shared = math.ceil(2 * min_raters * min_overlap / (1 + min_overlap) - 1e-9)
     cells = positioned_cells(ratings)
     audiences = materialize(audience_sizes(cells).where(F.col("n_raters") >= min_raters))
-    pairs = pair_moments(cells.join(audiences, "business_id", "left_semi"), min_shared)
+    pairs = pair_moments(cells, min_shared)
     n_shared = F.col("n_coraters")
     overlap = n_shared / (F.col("n_raters_a") + F.col("n_raters_b") - n_shared)
     return (

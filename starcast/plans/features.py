@@ -139,7 +139,7 @@ FROM requests LEFT JOIN ({USER_RATING_STATS_SQL}) USING (user_id)
 
 def leave_one_out_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training pair, user and business statistics that leave the pair itself out."""
-    return rating_stats.leave_one_out_stats(_training(spark, data_dir))
+    return rating_stats.leave_one_out_stats(read_table(spark, data_dir, "ratings"), read_profile_tables(spark, data_dir))
 
 
 LEAVE_ONE_OUT_STATS_SQL = f"""

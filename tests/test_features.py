@@ -57,7 +57,7 @@ def test_spread_is_taken_around_the_profile_average(table, profiles):
 
 def test_statistics_of_other_businesses_leave_out_only_the_rows_own_pair(table, profiles):
     ratings = [("u", "a", 1.0), ("u", "a", 5.0), ("u", "b", 5.0), ("u", "c", 2.0)]
-    summaries = pair_summaries(training_rows(table(ratings, schemas.RATINGS), profiles))
+    summaries = pair_summaries(table(ratings, schemas.RATINGS), profiles)
     rows = table([("u", "a"), ("u", "c"), ("u", "new"), ("nobody", "a")], "user_id STRING, business_id STRING")
     assert_same_rows(
         with_other_business_stats(rows, summaries, user_totals(summaries)),

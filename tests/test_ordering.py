@@ -16,7 +16,7 @@ def test_row_index_has_no_gaps(spark, size):
     assert_same_rows(with_row_index(rows, ["key"]), [(-3 * n, size - 1 - n) for n in range(size)])
 
 
-@pytest.mark.parametrize("max_window_rows", [0, 40, 1000])
+@pytest.mark.parametrize("max_window_rows", [1, 40, 1000])
 def test_group_index_is_the_same_however_groups_are_split(table, max_window_rows):
     sizes = {"hot": 600, "also hot": 200, "borderline": 40, "single": 1}
     rows = table([(group, -n) for group, size in sizes.items() for n in range(size)], "name STRING, key INT")
