@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.correlation import MOMENTS, moment_sums
 from starcast.operators.joins import join_on_ids, with_membership
-from starcast.operators.ordering import top_per_group
+from starcast.operators.ordering import top_per_group, with_codes
 from starcast.storage.scratch import materialize
 
 BUSINESS_PAIR = ["business_a", "business_b"]
@@ -64,12 +64,10 @@ def pair_moments(
     n_aside = 2 * min_coraters // 3
 
     businesses = _most_active_raters(cells, n_aside, min_coraters)
-    if touching is not None:
-        businesses = with_membership(businesses, touching.select("business_id"), "is_wanted")
-    # Pairs are shuffled under numeric codes, which stay fixed because the table is stored.
-    businesses = materialize(businesses.withColumn("code", F.monotonically_increasing_id()))
     if touching is None:
-        businesses = businesses.withColumn("is_wanted", F.lit(True))
+        businesses = with_codes(businesses, "code").withColumn("is_wanted", F.lit(True))
+    else:
+        businesses = with_codes(with_membership(businesses, touching.select("business_id"), "is_wanted"), "code")
 
     remaining = cells.join(businesses, "business_id").where(F.struct("history_size", "user_id") < F.col("cut"))
     found = _sum_over_tiles(remaining, tile_size).where(F.col("n_coraters") >= min_coraters - n_aside)
@@ -93,21 +91,21 @@ def common_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def pairs_with_common_rater(pairs: DataFrame, cells: DataFrame, shard_size: int = 1024) -> DataFrame:
-    """Those of the distinct business pairs that have any rater in common.
+    """Those of the distinct business pairs that have any rater in common among the `positioned_cells`.
 
     This is far cheaper than `common_ratings`, because audiences are compared as arrays. A large
     audience is cut by hash into shards of about `shard_size`, and only the shards that could hold
     one of the other side's raters are consulted.
     """
     sizes = materialize(audience_sizes(cells).withColumn("n_shards", F.ceil(F.col("n_raters") / shard_size)))
-    users = cells.where(F.col("position") == 0).select("user_id", F.monotonically_increasing_id().alias("rater"))
+    users = with_codes(cells.where(F.col("position") == 0).select("user_id"), "rater")
 
     def shard_of(rater: Column, n_shards: Column) -> Column:
         return F.pmod(F.xxhash64(rater), n_shards)
 
     shards = materialize(
         cells.join(sizes, "business_id")
-        .join(materialize(users), "user_id")
+        .join(users, "user_id")
         .groupBy("business_id", shard_of(F.col("rater"), F.col("n_shards")).alias("shard"))
         .agg(F.collect_list("rater").alias("raters"))
     )

@@ -37,7 +37,7 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 
 def positioned_cells(ratings: DataFrame) -> DataFrame:
     """`rating_cells` as a scratch table, each with its user's `history_size` and its `position` in id order."""
-    numbered = with_group_index(rating_cells(ratings), "user_id", ["business_id"], usable_ratings(ratings))
+    numbered = with_group_index(usable_ratings(ratings), "user_id", ["business_id"], rating_cells)
     return materialize(numbered.withColumnsRenamed({"group_size": "history_size", "group_index": "position"}))
 
 
@@ -61,14 +61,13 @@ def _paged_lists(numbered: DataFrame, owner: str, members: Column, page_size: in
 
 def rater_pages(ratings: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each business's sorted raters in pages; a user appears once per different stars given."""
-    numbered = with_group_index(distinct_ratings(ratings), "business_id", ["user_id"], usable_ratings(ratings))
+    numbered = with_group_index(usable_ratings(ratings), "business_id", ["user_id"], distinct_ratings)
     return _paged_lists(numbered, "business_id", _sorted_list("user_id").alias("raters"), page_size)
 
 
 def history_pages(ratings: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each user's sorted, distinct businesses in pages."""
-    usable = usable_ratings(ratings)
-    numbered = with_group_index(distinct_pairs(usable), "user_id", ["business_id"], usable)
+    numbered = with_group_index(usable_ratings(ratings), "user_id", ["business_id"], distinct_pairs)
     return _paged_lists(numbered, "user_id", _sorted_list("business_id").alias("businesses"), page_size)
 
 

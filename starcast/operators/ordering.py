@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return top_per_group(rows, key, [F.desc(column) for column in order], 1).drop("rank_no")
 
 
+def with_codes(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a unique number that is cheaper to shuffle than its id. Storing the rows keeps it fixed."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str = "row_index") -> DataFrame:
     """Number all rows from 0, without gaps, in the given order.
 
@@ -52,7 +57,7 @@ def with_group_index(
     rows: DataFrame,
     group: str,
     order: Sequence[Column | str],
-    source: DataFrame | None = None,
+    deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add `group_size`, and `group_index` from 0 in the given order, for non-null groups of any size.
@@ -61,21 +66,24 @@ def with_group_index(
     Otherwise all rows are numbered by `with_row_index`, and each group's first number is taken off.
 
     Args:
-        source: The table that `rows` were deduplicated from, if it is cheaper to count.
+        deduplicate: Merges rows within groups before they are numbered, in the same shuffle.
     """
     whole_group = Window.partitionBy(group).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    largest = (source or rows).groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0] or 0
     if largest <= max_window_rows:
         index = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long") - 1
-        return rows.withColumns({"group_size": F.count("*").over(whole_group.orderBy(*order)), "group_index": index})
+        size = F.count("*").over(whole_group.orderBy(*order))
+        return deduplicate(rows.repartition(group)).withColumns({"group_size": size, "group_index": index})
 
     # A group meets its totals block by block, so that no join key is hot.
     block = F.floor(F.col("_index") / max_window_rows)
-    indexed = with_row_index(rows, [group, *order], "_index").withColumn("_block", block)
+    indexed = with_row_index(deduplicate(rows), [group, *order], "_index").withColumn("_block", block)
     blocks = indexed.groupBy(group, "_block").agg(F.min("_index").alias("_first"), F.count("*").alias("group_size"))
     totals = blocks.withColumns(
         {"_first": F.min("_first").over(whole_group), "group_size": F.sum("group_size").over(whole_group)}
     )
-    return indexed.join(materialize(totals), [group, "_block"]).select(
-        *rows.columns, "group_size", (F.col("_index") - F.col("_first")).alias("group_index")
+    return (
+        indexed.join(materialize(totals), [group, "_block"])
+        .withColumn("group_index", F.col("_index") - F.col("_first"))
+        .drop("_index", "_block", "_first")
     )

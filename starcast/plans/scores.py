@@ -71,7 +71,7 @@ def write_predictions(
     output = f"{job_folder(spark, work_dir)}/predictions.csv"
     files.write_predictions(_aligned(spark, data_dir).withColumnRenamed("model_score", "prediction"), output, single_file)
     ids = (F.nullif(column, F.lit("")).alias(column) for column in PAIR)
-    return files.read_scores(spark, output, "row_index").select("row_index", *ids, "prediction")
+    return files.read_scores(spark, output, "row_index", multiline=True).select("row_index", *ids, "prediction")
 
 
 WRITE_PREDICTIONS_SQL = f"""

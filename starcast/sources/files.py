@@ -1,14 +1,17 @@
 """Headed CSV files of ratings, requests and scores, and JSON Lines files of profiles.
 
 CSV fields are bound by position and quoted as in RFC 4180. Ids are never trimmed. A bare empty
-field is null, and a quoted one is the empty string. For dirty exports see `sources.lines`.
+field is null, and a quoted one is the empty string. With `multiline`, quoted fields may hold line
+breaks, but each file is then read by a single task. For dirty exports see `sources.lines`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fnmatch import fnmatch
 from functools import reduce
 from operator import and_
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +34,16 @@ _CSV_FORMAT = {
 
 @dataclass(frozen=True)
 class InputFolder:
-    """A folder of training inputs. Each name is a file, a folder of part files or a glob."""
+    """A folder of training inputs. Each name is a file, a folder of part files or a glob.
+
+    `multiline` applies to the ratings and to the request file that goes with them.
+    """
 
     path: str
     ratings_name: str = "*train.csv"
     users_name: str = "user.json"
     businesses_name: str = "business.json"
+    multiline: bool = False
 
     @classmethod
     def of(cls, folder: InputFolder | str) -> InputFolder:
@@ -62,33 +69,39 @@ def drop_header_rows(rows: DataFrame) -> DataFrame:
     return rows.where(~reduce(and_, named + unread))
 
 
-def _scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _header(spark: SparkSession, path: str) -> list[str]:
+    first_line = spark.read.text(path).head()
+    return first_line.value.split(",") if first_line else []
+
+
+def _scan_csv(spark: SparkSession, path: str, schema: str, multiline: bool) -> DataFrame:
     # Any null marker other than "" keeps a quoted empty id apart from a missing one.
-    return spark.read.schema(schema).options(**_CSV_FORMAT, nullValue="\0").csv(path)
+    return spark.read.schema(schema).options(**_CSV_FORMAT, nullValue="\0", multiLine=multiline).csv(path)
 
 
-def _scan_csv_in_order(spark: SparkSession, path: str, schema: str, number: str) -> DataFrame:
-    """Rows with a `number` that rises in input order: the file's own fourth column of that name, else from 0."""
-    header = spark.read.text(path).head()
-    if header and header.value.split(",")[3:] == [number]:
-        return drop_header_rows(_scan_csv(spark, path, f"{schema}, {number} BIGINT"))
-    rows = drop_header_rows(_scan_csv(spark, path, schema).withColumn("_position", file_position(file_block())))
-    return with_row_index(rows, ["_position"], number).drop("_position")
+def _scan_csv_in_order(spark: SparkSession, path: str, schema: str, number: str, multiline: bool) -> DataFrame:
+    """Rows led by a `number` that rises in input order: the file's fourth column of that name, else from 0."""
+    if _header(spark, path)[3:] == [number]:
+        rows = drop_header_rows(_scan_csv(spark, path, f"{schema}, {number} BIGINT", multiline))
+    else:
+        placed = _scan_csv(spark, path, schema, multiline).withColumn("_position", file_position(file_block()))
+        rows = with_row_index(drop_header_rows(placed), ["_position"], number).drop("_position")
+    return rows.select(number, *rows.drop(number).columns)
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+def read_ratings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """`user_id,business_id,stars`."""
-    return drop_header_rows(_scan_csv(spark, path, schemas.RATINGS))
+    return drop_header_rows(_scan_csv(spark, path, schemas.RATINGS, multiline))
 
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
+def read_requests(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """`user_id,business_id[,stars[,request_no]]`. Repeated requests stay apart by their `request_no`."""
-    return _scan_csv_in_order(spark, path, schemas.RATINGS, "request_no").select("request_no", *PAIR, "stars")
+    return _scan_csv_in_order(spark, path, schemas.RATINGS, "request_no", multiline)
 
 
-def read_scores(spark: SparkSession, path: str, number: str = "score_no") -> DataFrame:
+def read_scores(spark: SparkSession, path: str, number: str = "score_no", multiline: bool = False) -> DataFrame:
     """`user_id,business_id,prediction[,<number>]`."""
-    return _scan_csv_in_order(spark, path, schemas.PREDICTIONS, number).select(number, *PAIR, "prediction")
+    return _scan_csv_in_order(spark, path, schemas.PREDICTIONS, number, multiline)
 
 
 def _read_profile_file(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
@@ -109,10 +122,11 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier CSV output, so that a typo costs no data."""
-    for name, _, _ in list_entries(spark, path):
-        if not (name.startswith(("_", ".")) or (name.startswith("part-") and name.endswith(".csv"))):
-            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
+    """Refuse an output path that holds anything but earlier predictions, so that a typo costs no data."""
+    names = [entry.name for entry in list_entries(spark, path) if not entry.name.startswith(("_", "."))]
+    is_one_csv = names == [PurePosixPath(path).name] or all(fnmatch(name, "part-*.csv") for name in names)
+    if names and not (is_one_csv and _header(spark, path) == [*PAIR, "prediction"]):
+        raise FileExistsError(f"{path} holds something other than earlier predictions")
 
 
 def write_predictions(predictions: DataFrame, path: str, single_file: bool = False, order: str = "request_no") -> None:

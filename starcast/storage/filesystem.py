@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -29,6 +31,12 @@ def list_entries(spark: SparkSession, path: str) -> list[FileInfo]:
     )
 
 
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob, last first. Each is fetched from the JVM only when it is asked for."""
+    system, location = _resolve(spark, pattern)
+    return (match.getPath().getName() for match in reversed(system.globStatus(location) or []))
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a new small file; fails if the path is taken."""
     system, location = _resolve(spark, path)
@@ -52,12 +60,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder under `parent` that is removed when the application ends."""
-    path = f"{parent}/{name}"
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder with a random name, which is removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/starcast-scratch-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

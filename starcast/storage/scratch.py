@@ -8,14 +8,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.storage.filesystem import make_temporary_folder
+from starcast.storage.filesystem import TemporaryFolder
 
-_scratch_folders: dict[tuple[str, str], str] = {}
-_scratch_lock = threading.Lock()
+_application_scratch: dict[tuple[str, str], TemporaryFolder] = {}
+_application_scratch_lock = threading.Lock()
+_block_scratch: ContextVar[TemporaryFolder | None] = ContextVar("block_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,13 +40,27 @@ def job_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/starcast-job-{uuid.uuid4().hex}"
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block, for applications that never end."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _block_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(token)
+        folder.remove()
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    if folder := _block_scratch.get():
+        return folder
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
-    with _scratch_lock:
-        if owner not in _scratch_folders:
-            _scratch_folders[owner] = make_temporary_folder(spark, parent, f"starcast-scratch-{uuid.uuid4().hex}")
-        return _scratch_folders[owner]
+    with _application_scratch_lock:
+        if owner not in _application_scratch:
+            _application_scratch[owner] = TemporaryFolder(spark, parent)
+        return _application_scratch[owner]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner a measured size, so that it broadcasts the table only while it is small.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -38,12 +38,12 @@ class BatchTable(_VersionedTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if all(version.label != label for version in self._folder.versions()):
+        if self._folder.latest(label) is None:
             with self._folder.commit(label) as version:
                 rows.write.parquet(version.path)
 
     def read(self) -> DataFrame:
-        return self._scan(self._folder.versions())
+        return self._scan(list(self._folder.newest_first()))
 
 
 class KeyedTable(_VersionedTable):
@@ -98,6 +98,9 @@ class KeyedTable(_VersionedTable):
         return kept.select(stored.columns).unionByName(changes.select(stored.columns))
 
     def _since_last_snapshot(self) -> list[Version]:
-        versions = self._folder.versions()
-        start = max((place for place, version in enumerate(versions) if version.label == _SNAPSHOT), default=0)
-        return versions[start:]
+        versions = []
+        for version in self._folder.newest_first():
+            versions.insert(0, version)
+            if version.label == _SNAPSHOT:
+                break
+        return versions

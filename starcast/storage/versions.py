@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from starcast.storage.filesystem import create_file, list_entries
+from starcast.storage.filesystem import create_file, names_descending
 
 
 class Version(NamedTuple):
@@ -30,12 +30,12 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        return sorted(self._version(marker.name) for marker in list_entries(self.spark, f"{self.path}/_complete"))
+    def newest_first(self, label: str = "*") -> Iterator[Version]:
+        """The complete versions, or those with the given label."""
+        return map(self._version, names_descending(self.spark, f"{self.path}/_complete/[0-9]*.{label}.*"))
 
-    def latest(self) -> Version | None:
-        return max(self.versions(), default=None)
+    def latest(self, label: str = "*") -> Version | None:
+        return next(self.newest_first(label), None)
 
     @contextmanager
     def commit(self, label: str) -> Iterator[Version]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources import lines as raw
+from starcast.storage.scratch import materialize, short_lived_scratch
 from starcast.storage.tables import BatchTable
 from starcast.streaming.runner import StreamJob, start
 
@@ -47,13 +48,11 @@ def _ingest(stream: DataFrame, as_lines: Callable[[DataFrame], DataFrame], folde
     ledger = BatchTable(spark, f"{folder}/ledger", schema=LEDGER_SCHEMA)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = raw.parse_rating_lines(as_lines(batch)).persist()
-        try:
+        with short_lived_scratch(spark):
+            parsed = materialize(raw.parse_rating_lines(as_lines(batch)))
             ratings.append(raw.accepted_rows(parsed), batch_id)
             quarantine.append(raw.rejected_lines(parsed), batch_id)
             # Last, so that a file in the ledger is a file whose rows are stored.
             ledger.append(_file_ledger(parsed), batch_id)
-        finally:
-            parsed.unpersist()
 
     return StreamJob([start(stream.writeStream.foreachBatch(load), f"{folder}/checkpoint", every)], ledger.read)

@@ -20,8 +20,9 @@ class StreamJob(NamedTuple):
     def finish(self) -> DataFrame:
         """Wait for the queries to end and return the result. If one fails, the others are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = list(self.queries)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.read()

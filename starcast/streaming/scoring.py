@@ -17,6 +17,7 @@ from starcast.operators.features import Profiles
 from starcast.operators.scores import SCORE_COLUMNS
 from starcast.settings import HybridSettings, NeighbourSettings
 from starcast.sources.schemas import PAIR
+from starcast.storage.scratch import short_lived_scratch
 from starcast.storage.tables import BatchTable
 from starcast.storage.versions import VersionedFolder
 from starcast.streaming.runner import StreamJob, start
@@ -71,6 +72,8 @@ def _serve(
     predictions = BatchTable(requests.sparkSession, f"{folder}/predictions", schema=schema)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        predictions.append(score(batch).select(schema.names), batch_id)
+        with short_lived_scratch(batch.sparkSession):
+            predictions.append(score(batch).select(schema.names), batch_id)
 
-    return StreamJob([start(requests.writeStream.foreachBatch(answer), f"{folder}/checkpoint", every)], predictions.read)
+    query = start(requests.writeStream.foreachBatch(answer), f"{folder}/checkpoint", every)
+    return StreamJob([query], predictions.read)

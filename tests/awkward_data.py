@@ -19,8 +19,8 @@ from starcast.sources.tables import TABLE_SCHEMAS
 ODD_IDS = ["", " ", " pad", "pad ", "pad\xa0", "a,b", 'say "hi"', '"', "back\\slash", "#1", "null", "é", "～", "😀"]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
-USERS = [f"u{number}" for number in range(36)] + ["U1", *ODD_IDS]
-POPULAR = [f"z{number}" for number in range(14)] + ["Z1", *ODD_IDS]
+USERS = [f"u{number}" for number in range(35)] + ["U1", "two\nlines", *ODD_IDS]
+POPULAR = [f"z{number}" for number in range(13)] + ["Z1", "two\r\nlines", *ODD_IDS]
 RARE = [f"b{number:03d}" for number in range(330)]
 
 

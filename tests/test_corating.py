@@ -7,7 +7,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.operators.corating import common_ratings, pair_moments
+from starcast.operators.corating import common_ratings, pair_moments, pairs_with_common_rater
 from starcast.operators.matrix import positioned_cells
 from starcast.sources import schemas
 from tests.brute_force import Matrix
@@ -52,6 +52,17 @@ def test_users_who_rated_everything_are_counted_but_never_paired(spark, table):
     assert_same_rows(pair_moments(cells, 10), Matrix(ratings + relevant).moments(10))
 
 
+def test_a_common_rater_is_found_across_the_shards_of_large_audiences(table):
+    draw = random.Random(3)
+    ratings = [(f"u{user}", f"b{size}", 4.0) for size in range(1, 30) for user in draw.sample(range(400), size)]
+    pairs = [(f"b{a}", f"b{b}") for a in range(30) for b in range(30) if a <= b]
+    cells, matrix = positioned_cells(table(ratings, schemas.RATINGS)), Matrix(ratings)
+    assert_same_rows(
+        pairs_with_common_rater(table(pairs, "business_a STRING, business_b STRING"), cells, shard_size=5),
+        [pair for pair in pairs if matrix.common(*pair)],
+    )
+
+
 def test_common_ratings_keep_each_side_apart(table):
     cells = table([("u", "a", 1.0), ("v", "a", 2.0), ("u", "b", 3.0), ("u", "c", 4.0), ("v", "c", 5.0)], schemas.RATINGS)
     pairs = table([("a", "b"), ("b", "c"), ("a", "unknown")], "business_a STRING, business_b STRING")

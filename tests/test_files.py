@@ -44,6 +44,14 @@ def test_a_folder_with_other_content_is_never_overwritten(table, tmp_path):
     assert (tmp_path / "train.csv").read_text() == "precious"
 
 
+def test_earlier_predictions_in_a_plain_file_are_replaced(spark, table, tmp_path):
+    output = tmp_path / "out.csv"
+    output.write_text("user_id,business_id,prediction\nold,old,1.0\n")
+    rows = [(0, "two\nlines", "b", 2.0)]
+    files.write_predictions(table(rows, NUMBERED_PREDICTIONS), str(output))
+    assert_same_rows(files.read_scores(spark, str(output), multiline=True), rows)
+
+
 def test_repeated_headers_are_dropped(spark, tmp_path):
     header = "user_id, business_id, stars"
     (tmp_path / "train.csv").write_text(f"{header}\r\nu,a,4\r\n{header}\r\nu,b,four\r\nuser_id,business_id,2\r\n")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starcast.storage.scratch import materialize, materialize_counted, shared_folder
+from starcast.storage.scratch import materialize, materialize_counted, shared_folder, short_lived_scratch
 from starcast.storage.tables import BatchTable, KeyedTable
 from tests.comparison import assert_same_rows
 
@@ -54,6 +56,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_scratch_tables_of_a_block_are_removed_at_its_end(spark):
+    before = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        inside = materialize(spark.range(3))
+    after = materialize(spark.range(3))
+    exist = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (before, inside, after)]
+    assert exist == [True, False, True]
+
+
 @pytest.mark.parametrize("size", [0, 5])
 def test_rows_are_counted_as_they_are_stored(spark, size):
     assert materialize_counted(spark.range(size).distinct())[1] == size
