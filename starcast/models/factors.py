@@ -51,7 +51,9 @@ def _pair_codes() -> dict[str, Column]:
     }
 
 
-def predict_latent_factors(cells: DataFrame, requests: DataFrame, settings: FactorSettings = FactorSettings()) -> DataFrame:
+def predict_latent_factors(
+    cells: DataFrame, requests: DataFrame, settings: FactorSettings = FactorSettings()
+) -> DataFrame:
     """Add `is_cold` and a `prediction` on the star scale to every request.
 
     Taste vectors are learned by alternating least squares on what the bias baseline leaves

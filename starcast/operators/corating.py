@@ -86,7 +86,8 @@ def common_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
     Each pair walks the smaller of its two audiences, so a very popular business is only looked up.
     """
-    raters = _from_smaller_side(pairs.select(BUSINESS_PAIR), materialize(audience_sizes(cells))).join(cells, "business_id")
+    sizes = materialize(audience_sizes(cells))
+    raters = _from_smaller_side(pairs.select(BUSINESS_PAIR), sizes).join(cells, "business_id")
     return _with_other_rating(raters, cells, "inner").select(*BUSINESS_PAIR, "user_id", "stars_a", "stars_b")
 
 
@@ -110,12 +111,13 @@ def pairs_with_common_rater(pairs: DataFrame, cells: DataFrame, shard_size: int
         .agg(F.collect_list("rater").alias("raters"))
     )
     other_is_a = ~F.col("from_a")
-    other_shards = F.array_distinct(F.transform("raters", lambda rater: shard_of(rater, _side("n_shards", other_is_a))))
+    n_other_shards = _side("n_shards", other_is_a)
+    other_shards = F.array_distinct(F.transform("raters", lambda rater: shard_of(rater, n_other_shards)))
     return (
         _from_smaller_side(pairs, sizes)
         .join(shards, "business_id")
         .withColumn("other_id", _side("business", other_is_a))
-        .withColumn("other_shard", F.explode(F.when(_side("n_shards", other_is_a) > 1, other_shards).otherwise(F.lit([0]))))
+        .withColumn("other_shard", F.explode(F.when(n_other_shards > 1, other_shards).otherwise(F.lit([0]))))
         .join(shards.toDF("other_id", "other_shard", "other_raters"), ["other_id", "other_shard"])
         .where(F.arrays_overlap("raters", "other_raters"))
         .select(pairs.columns)

@@ -62,12 +62,8 @@ def accuracy(scores: DataFrame, requests: DataFrame) -> DataFrame:
 
 def error_distribution(scores: DataFrame, requests: DataFrame) -> DataFrame:
     """Per scorer, the count and share of absolute errors in each one-star bucket, empty ones included."""
-    counts = (
-        scored_requests(scores, requests)
-        .withColumn("bucket", _error_bucket(_error()))
-        .groupBy("scorer")
-        .agg(F.count("*").alias("total"), F.array(*(F.count_if(F.col("bucket") == b) for b in ERROR_BUCKETS)).alias("n"))
-    )
+    histogram = F.array(*(F.count_if(_error_bucket(_error()) == bucket) for bucket in ERROR_BUCKETS))
+    counts = scored_requests(scores, requests).groupBy("scorer").agg(F.count("*").alias("total"), histogram.alias("n"))
     no_counts = F.array_repeat(F.lit(0).cast("long"), len(ERROR_BUCKETS))
     return (
         scores.select("scorer")
@@ -131,7 +127,7 @@ def calibration(scored: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scores: DataFrame, requests: DataFrame, depth: int = 10) -> DataFrame:
-    """Per scorer, over users with two or more scored pairs: mean NDCG at `depth`, and how often the best comes first."""
+    """Per scorer, over users with several scored pairs: mean NDCG at `depth`, and how often the best comes first."""
     gains = labelled(requests).where(F.col("stars") > 0).groupBy(PAIR).agg(F.max("stars").alias("gain"))
     is_ideal, gain, place = F.col("is_ideal"), F.col("gain"), F.col("rank_no")
     both_orders = gains.join(latest_scores(scores), PAIR).withColumn("is_ideal", F.explode(F.lit([False, True])))

@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     n_edges = None
     while n_edges != 0:
-        ranked = [F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("id")) for end in ("node", "neighbour")]
+        pass_no = F.lit(len(merges))
+        ranked = [F.struct(F.xxhash64(pass_no, end), F.col(end).alias("id")) for end in ("node", "neighbour")]
         merge = materialize(edges.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")))
         merges.append(merge)
         for end in ("node", "neighbour"):
@@ -56,7 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         onward = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merge.join(onward, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        followed = merge.join(onward, "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 

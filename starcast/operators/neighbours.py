@@ -30,6 +30,7 @@ from starcast.storage.scratch import materialize
 PAGE_SIZE = 128
 
 _PAGE = ["user_id", "page_no"]
+_LINK = ["business_id", "neighbour_id"]
 
 
 def _page_of(position: Column) -> Column:
@@ -77,7 +78,7 @@ def all_candidates(pairs: DataFrame, pages: DataFrame) -> DataFrame:
 def with_weights(candidates: DataFrame, links: DataFrame, default_similarity: float) -> DataFrame:
     """Add each candidate's `similarity` to the requested business, and its amplified `weight`."""
     similarity = F.coalesce("similarity", F.lit(default_similarity))
-    return join_on_ids(candidates, links, ["business_id", "neighbour_id"], "left").select(
+    return join_on_ids(candidates, links, _LINK, "left").select(
         *candidates.columns, similarity.alias("similarity"), amplify(similarity).alias("weight")
     )
 
@@ -99,7 +100,7 @@ def consulted_pages(pairs: DataFrame, pages: DataFrame, links: DataFrame, counts
             (F.col("history_size") <= n_links).alias("history_is_shorter"),
         )
     )
-    from_history = join_on_ids(_every_cell(plans.where("history_is_shorter"), pages), links, ["business_id", "neighbour_id"])
+    from_history = join_on_ids(_every_cell(plans.where("history_is_shorter"), pages), links, _LINK)
     from_links = join_on_ids(
         plans.where(~F.col("history_is_shorter")).join(links, "business_id"),
         unpack_pages(pages, *_PAGE),

@@ -37,9 +37,8 @@ def align_scores(requests: DataFrame, scores: DataFrame) -> DataFrame:
     def latest(scorer: str) -> Column:
         return F.max_by("prediction", F.when(F.col("scorer") == scorer, F.col("score_no")))
 
-    side_by_side = (
-        _usable(scores).groupBy(PAIR).agg(latest(CF_SCORER).alias("cf_score"), latest(MODEL_SCORER).alias("model_score"))
-    )
+    both = latest(CF_SCORER).alias("cf_score"), latest(MODEL_SCORER).alias("model_score")
+    side_by_side = _usable(scores).groupBy(PAIR).agg(*both)
     return join_summary(requests, side_by_side, PAIR, "left").select(*requests.columns, "cf_score", "model_score")
 
 

@@ -24,7 +24,8 @@ def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RMSE_SQL = f"""
 WITH {sql.SCORED}
-SELECT scorer, count(miss) AS n_scored, (SELECT count(*) FROM requests WHERE isfinite(stars)) - count(miss) AS n_unscored,
+SELECT scorer, count(miss) AS n_scored,
+       (SELECT count(*) FROM requests WHERE isfinite(stars)) - count(miss) AS n_unscored,
        sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae, avg(miss) AS mean_error
 FROM (SELECT DISTINCT scorer FROM prior_scores) LEFT JOIN scored USING (scorer) GROUP BY scorer
 """

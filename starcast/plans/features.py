@@ -139,7 +139,8 @@ FROM requests LEFT JOIN ({USER_RATING_STATS_SQL}) USING (user_id)
 
 def leave_one_out_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training pair, user and business statistics that leave the pair itself out."""
-    return rating_stats.leave_one_out_stats(read_table(spark, data_dir, "ratings"), read_profile_tables(spark, data_dir))
+    ratings = read_table(spark, data_dir, "ratings")
+    return rating_stats.leave_one_out_stats(ratings, read_profile_tables(spark, data_dir))
 
 
 LEAVE_ONE_OUT_STATS_SQL = f"""
@@ -202,7 +203,8 @@ def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEATURE_LABEL_CORRELATION_SQL = f"WITH {sql.FEATURE_ROWS} " + sql.per_feature(
     """SELECT '{name}' AS feature, count(*) AS n,
-              CASE WHEN min({name}) < max({name}) AND min(stars) < max(stars) THEN corr({name}, stars) END AS correlation
+              CASE WHEN min({name}) < max({name}) AND min(stars) < max(stars) THEN corr({name}, stars) END
+                  AS correlation
        FROM training WHERE {known} IS NOT NULL""",
     " UNION ALL ",
 )

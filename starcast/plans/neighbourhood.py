@@ -69,7 +69,7 @@ FROM requests r LEFT JOIN cf_scores s ON {sql.SAME_REQUESTED_PAIR}
 
 
 def predict_item_cf_centered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A neighbourhood prediction that is centred on business means, stays on the star scale and answers every request."""
+    """A neighbourhood prediction for every request, centred on business means and kept on the star scale."""
     return predict_centered(*_inputs(spark, data_dir)).drop("stars")
 
 

@@ -69,7 +69,8 @@ def write_predictions(
 ) -> DataFrame:
     """Deliver the model's scores as a headed CSV in request order, and return that output as read back."""
     output = f"{job_folder(spark, work_dir)}/predictions.csv"
-    files.write_predictions(_aligned(spark, data_dir).withColumnRenamed("model_score", "prediction"), output, single_file)
+    predictions = _aligned(spark, data_dir).withColumnRenamed("model_score", "prediction")
+    files.write_predictions(predictions, output, single_file)
     ids = (F.nullif(column, F.lit("")).alias(column) for column in PAIR)
     return files.read_scores(spark, output, "row_index", multiline=True).select("row_index", *ids, "prediction")
 
@@ -88,11 +89,11 @@ def tune_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TUNE_BLEND_WEIGHT_SQL = f"""
-WITH {sql.ALIGNED}, errors AS (
-    SELECT weight::INT AS weight_permille, count(model_score) AS n,
-           sqrt(avg(pow(coalesce(weight / 1000 * cf_score + (1 - weight / 1000) * model_score, model_score) - stars, 2)))
-               AS rmse
-    FROM (SELECT unnest([1, 10] || range(0, 1001, 50)) AS weight) LEFT JOIN aligned ON isfinite(stars) GROUP BY ALL
+WITH {sql.ALIGNED}, misses AS (
+    SELECT weight, coalesce(weight / 1000 * cf_score + (1 - weight / 1000) * model_score, model_score) - stars AS miss
+    FROM (SELECT unnest([1, 10] || range(0, 1001, 50)) AS weight) LEFT JOIN aligned ON isfinite(stars)
+), errors AS (
+    SELECT weight::INT AS weight_permille, count(miss) AS n, sqrt(avg(miss * miss)) AS rmse FROM misses GROUP BY ALL
 )
 SELECT *, n > 0 AND row_number() OVER (ORDER BY round(rmse, 9), weight_permille) = 1 AS is_best FROM errors
 """

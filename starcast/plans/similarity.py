@@ -87,7 +87,8 @@ def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SIMILAR_BUSINESSES_SQL = f"""
 WITH {sql.POSITIVE_LISTS}
-SELECT business_a AS business_id, rank_no::INT AS rank_no, business_b AS similar_id, correlation AS similarity, n_coraters
+SELECT business_a AS business_id, rank_no::INT AS rank_no, business_b AS similar_id,
+       correlation AS similarity, n_coraters
 FROM positive_lists WHERE rank_no <= 10
 """
 

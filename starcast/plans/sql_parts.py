@@ -132,7 +132,8 @@ def _json_objects(lines: str, key: str) -> str:
 
 def _json_number(name: str, sql_type: str) -> str:
     kinds = "'BIGINT', 'UBIGINT', 'DOUBLE'" if sql_type == "DOUBLE" else "'BIGINT', 'UBIGINT'"
-    return f"CASE WHEN json_type(doc, '{name}') IN ({kinds}) THEN try_cast(doc ->> '{name}' AS {sql_type}) END AS {name}"
+    value = f"try_cast(doc ->> '{name}' AS {sql_type})"
+    return f"CASE WHEN json_type(doc, '{name}') IN ({kinds}) THEN {value} END AS {name}"
 
 
 USER_COUNTS = ("review_count", "useful", "fans", "compliment_note", "compliment_hot")

@@ -26,8 +26,10 @@ STREAM_INGEST_RATINGS_SQL = f"""
 WITH {sql.csv_fields("rating_lines")}
 SELECT file_name, count(*) FILTER (is_header) AS n_headers, count(good_stars) AS n_accepted,
        count(*) - n_headers - n_accepted AS n_rejected, coalesce(sum(good_stars), 0) AS sum_stars
-FROM (SELECT *, CASE WHEN NOT is_header AND user_id <> '' AND business_id <> '' THEN stars END AS good_stars FROM csv_fields)
-GROUP BY file_name
+FROM (
+    SELECT *, CASE WHEN NOT is_header AND user_id <> '' AND business_id <> '' THEN stars END AS good_stars
+    FROM csv_fields
+) GROUP BY file_name
 """
 
 

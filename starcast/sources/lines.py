@@ -102,9 +102,8 @@ def _parse_json(lines: DataFrame, ddl: str, id_field: str) -> DataFrame:
         {"sealed": json_fields.sealed_object(text, schema), "untyped": json_fields.untyped_fields(text, schema)}
     )
     fields = {field.name: json_fields.typed_field(field, untyped, sealed) for field in schema}
-    status = (
-        F.when(~json_fields.is_one_object(text, sealed), "malformed").when(fields[id_field] != "", OK).otherwise("no_id")
-    )
+    is_malformed = ~json_fields.is_one_object(text, sealed)
+    status = F.when(is_malformed, "malformed").when(fields[id_field] != "", OK).otherwise("no_id")
     return _with_status(parsed, status, fields)
 
 

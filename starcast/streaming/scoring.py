@@ -51,8 +51,11 @@ def serve_hybrid(
 ) -> StreamJob:
     """Give each streamed request its `cf_score`, `model_score` and blended `prediction`."""
     spark = requests.sparkSession
-    saved = _prepare_once(spark, folder, lambda path: HybridPredictor.fit(ratings, profiles, settings).save(spark, path))
-    predictor = HybridPredictor.load(spark, saved)
+
+    def fit_and_save(path: str) -> None:
+        HybridPredictor.fit(ratings, profiles, settings).save(spark, path)
+
+    predictor = HybridPredictor.load(spark, _prepare_once(spark, folder, fit_and_save))
     return _serve(requests, lambda batch: predictor.predict(batch, profiles), SCORE_COLUMNS, folder, every)
 
 

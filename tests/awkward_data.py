@@ -136,7 +136,8 @@ def _interleaved(draw: random.Random, files: dict[str, list[str]]) -> list[tuple
 
 
 def _csv_lines(draw: random.Random) -> list[tuple]:
-    faults = ["", "u1", "u1;z1;4", ",z1,4", "u1,,4", "u1,z1", "u1,z1,4,extra,more", '"u1","z1",4', "user_id,business_id"]
+    faults = ["", "u1", "u1;z1;4", ",z1,4", "u1,,4", "u1,z1", "u1,z1,4,extra,more", '"u1","z1",4']
+    faults.append("user_id,business_id")
     stars = ["4", " 4.0", "4.50 ", "+3", "-1", "0", "2", "5", "", "None", "NaN", "4.", ".5", "1e0", "\t4", "٤"]
 
     def body(size: int) -> list[str]:
@@ -173,7 +174,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     def business() -> dict:
         loose = {"HasTV": True, "RestaurantsPriceRange2": 3, "GoodForMeal": {"lunch": True}, "BikeRack": None}
-        return {**fields("stars", "review_count", "is_open"), "attributes": draw.choice([_attributes(draw), loose, "{}", 5])}
+        copied = fields("stars", "review_count", "is_open")
+        return {**copied, "attributes": draw.choice([_attributes(draw), loose, "{}", 5])}
 
     requests = _requests(draw)
     return {

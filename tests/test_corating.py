@@ -64,6 +64,7 @@ def test_a_common_rater_is_found_across_the_shards_of_large_audiences(table):
 
 
 def test_common_ratings_keep_each_side_apart(table):
-    cells = table([("u", "a", 1.0), ("v", "a", 2.0), ("u", "b", 3.0), ("u", "c", 4.0), ("v", "c", 5.0)], schemas.RATINGS)
+    ratings = [("u", "a", 1.0), ("v", "a", 2.0), ("u", "b", 3.0), ("u", "c", 4.0), ("v", "c", 5.0)]
+    cells = table(ratings, schemas.RATINGS)
     pairs = table([("a", "b"), ("b", "c"), ("a", "unknown")], "business_a STRING, business_b STRING")
     assert_same_rows(common_ratings(pairs, cells), [("a", "b", "u", 1.0, 3.0), ("b", "c", "u", 3.0, 4.0)])

@@ -20,8 +20,9 @@ def test_row_index_has_no_gaps(spark, size):
 def test_group_index_is_the_same_however_groups_are_split(table, max_window_rows):
     sizes = {"hot": 600, "also hot": 200, "borderline": 40, "single": 1}
     rows = table([(group, -n) for group, size in sizes.items() for n in range(size)], "name STRING, key INT")
+    numbered = with_group_index(rows, "name", ["key"], max_window_rows=max_window_rows)
     assert_same_rows(
-        with_group_index(rows, "name", ["key"], max_window_rows=max_window_rows).select("name", "key", "group_size", "group_index"),
+        numbered.select("name", "key", "group_size", "group_index"),
         [(group, -n, size, size - 1 - n) for group, size in sizes.items() for n in range(size)],
     )
 

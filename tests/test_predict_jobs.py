@@ -65,7 +65,7 @@ def assert_is_the_hybrid(result, output):
     rows = sorted(result.collect())
     assert [row.cf_score for row in rows] == pytest.approx([Matrix(RATINGS).predict(*r[:2]) for r in REQUESTS])
     assert [row.model_score for row in rows[:2]] == pytest.approx([4.5, 1.5], abs=0.3)
-    blends = [row.model_score if row.cf_score is None else 0.001 * row.cf_score + 0.999 * row.model_score for row in rows]
+    blends = [model if cf is None else 0.001 * cf + 0.999 * model for *_, cf, model, _ in rows]
     assert delivered(output) == [row.prediction for row in rows] == pytest.approx(blends)
 
 
@@ -105,7 +105,8 @@ def test_bad_lines_are_set_aside_instead_of_failing_the_run(spark, job):
     faults = {"city_train.csv": "u0,b0,five", "user.json": '{"user_id": "u0", "fa', "business.json": "{}"}
     for path, line in [*((job.folder / name, line) for name, line in faults.items()), (job.requests, "u0")]:
         path.write_text(f"{path.read_text()}{line}\n")
-    assert_is_the_hybrid(predict.predict_from_raw_files(spark, *job.paths, SETTINGS, work_dir=str(job.work)), job.output)
+    result = predict.predict_from_raw_files(spark, *job.paths, SETTINGS, work_dir=str(job.work))
+    assert_is_the_hybrid(result, job.output)
     quarantine = spark.read.parquet(f"{job.work}/*/*/quarantine").select("reason", "line_text")
     assert_same_rows(quarantine, zip(["bad_stars", "malformed", "no_id", "short"], [*faults.values(), "u0"]))
 
