@@ -14,11 +14,14 @@ MOMENTS = ("n_coraters", "sum_a", "sum_b", "sum_ab", "sum_aa", "sum_bb")
 _NOISE = 1e-12
 
 
+def moment_terms(a: Column, b: Column) -> dict[str, Column]:
+    """What one common rater, with stars `a` and `b`, adds to each of the `MOMENTS`."""
+    return dict(zip(MOMENTS, (F.lit(1), a, b, a * b, a * a, b * b)))
+
+
 def moment_sums(a: Column, b: Column) -> list[Column]:
-    """Aggregates for `MOMENTS`, over the rows where both stars `a` and `b` are present."""
-    both = a.isNotNull() & b.isNotNull()
-    sums = [F.count_if(both), *(F.sum(F.when(both, term)) for term in (a, b, a * b, a * a, b * b))]
-    return [total.alias(name) for name, total in zip(MOMENTS, sums)]
+    """Aggregates for the `MOMENTS`, over one row per common rater."""
+    return [F.sum(term).alias(name) for name, term in moment_terms(a, b).items()]
 
 
 def _spread(side: str) -> Column:

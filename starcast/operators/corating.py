@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.correlation import MOMENTS, moment_sums
-from starcast.operators.joins import join_on_ids, with_membership
+from starcast.functions.correlation import MOMENTS, moment_sums, moment_terms
+from starcast.operators.joins import with_membership
 from starcast.operators.ordering import top_per_group, with_codes
 from starcast.storage.scratch import materialize
 
@@ -72,6 +72,8 @@ def pair_moments(
     remaining = cells.join(businesses, "business_id").where(F.struct("history_size", "user_id") < F.col("cut"))
     found = _sum_over_tiles(remaining, tile_size).where(F.col("n_coraters") >= min_coraters - n_aside)
     completed = _add_set_aside_raters(join_both_sides(found, businesses, "code"), cells)
+    if n_aside > 1:
+        completed = completed.groupBy(BUSINESS_PAIR).agg(*(F.sum(name).alias(name) for name in MOMENTS))
     return _smaller_id_first(completed.where(F.col("n_coraters") >= min_coraters))
 
 
@@ -91,7 +93,7 @@ def common_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     return _with_other_rating(raters, cells, "inner").select(*BUSINESS_PAIR, "user_id", "stars_a", "stars_b")
 
 
-def pairs_with_common_rater(pairs: DataFrame, cells: DataFrame, shard_size: int = 1024) -> DataFrame:
+def pairs_with_common_rater(pairs: DataFrame, cells: DataFrame, shard_size: int = 256) -> DataFrame:
     """Those of the distinct business pairs that have any rater in common among the `positioned_cells`.
 
     This is far cheaper than `common_ratings`, because audiences are compared as arrays. A large
@@ -139,7 +141,7 @@ def _with_other_rating(raters: DataFrame, cells: DataFrame, how: str) -> DataFra
     """Rows hold a user's `stars` for side a (if `from_a`) or b. Look up the other side's, and line both up."""
     from_a = F.col("from_a")
     others = cells.select("user_id", F.col("business_id").alias("other_id"), F.col("stars").alias("other_stars"))
-    both = join_on_ids(raters.withColumn("other_id", _side("business", ~from_a)), others, ["user_id", "other_id"], how)
+    both = raters.withColumn("other_id", _side("business", ~from_a)).join(others, ["user_id", "other_id"], how)
     return both.withColumns(
         {
             "stars_a": F.when(from_a, F.col("stars")).otherwise(F.col("other_stars")),
@@ -189,12 +191,20 @@ def _sum_over_tiles(cells: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _add_set_aside_raters(found: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add the common raters that pairing missed, all of them set aside by the side with the lower cut."""
+    """Look up the raters that pairing may have missed, all of them set aside by the side with the lower cut.
+
+    The result has a row per lookup, and a pair's rows add up to its moments.
+    """
     from_a = F.col("cut_a") <= F.col("cut_b")
-    raters = found.select(*BUSINESS_PAIR, *MOMENTS, from_a.alias("from_a"), F.inline(_side("aside", from_a)))
-    missed = moment_sums(F.col("stars_a"), F.col("stars_b"))
-    totals = [(F.first(name) + F.coalesce(more, F.lit(0))).alias(name) for name, more in zip(MOMENTS, missed)]
-    return _with_other_rating(raters, cells, "left").groupBy(BUSINESS_PAIR).agg(*totals)
+    raters = found.select(*BUSINESS_PAIR, *MOMENTS, from_a.alias("from_a"), F.posexplode(_side("aside", from_a)))
+    paired = F.when(F.col("pos") == 0, F.struct(*MOMENTS)).alias("paired")
+    lookups = _with_other_rating(raters.select(*BUSINESS_PAIR, paired, "from_a", "col.*"), cells, "left")
+    is_common = F.isnotnull("other_stars")
+    shares = (
+        (F.coalesce(F.col("paired")[name], F.lit(0)) + F.when(is_common, term).otherwise(0)).alias(name)
+        for name, term in moment_terms(F.col("stars_a"), F.col("stars_b")).items()
+    )
+    return lookups.where(is_common | F.isnotnull("paired")).select(*BUSINESS_PAIR, *shares)
 
 
 def _smaller_id_first(moments: DataFrame) -> DataFrame:

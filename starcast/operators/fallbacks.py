@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import has_constant_side, is_uncorrelated, measured_correlation
 from starcast.operators.corating import BUSINESS_PAIR, ordered_pair, pairs_with_common_rater
-from starcast.operators.joins import join_on_ids
 from starcast.operators.matrix import distinct_pairs, positioned_cells
 from starcast.operators.neighbours import all_candidates, cell_pages
 from starcast.operators.similarity import supported_moments
@@ -32,7 +31,7 @@ def fallback_report(ratings: DataFrame, requests: DataFrame, min_coraters: int =
     corated, supported = run_concurrently(
         spark,
         lambda: pairs_with_common_rater(lookups, cells),
-        lambda: join_on_ids(lookups, materialize(_verdicts(cells, min_coraters)), BUSINESS_PAIR),
+        lambda: lookups.join(materialize(_verdicts(cells, min_coraters)), BUSINESS_PAIR),
     )
     # Supported pairs are among the co-rated ones, and those among all. So every pair is first
     # entered under the weakest reason and then moved on, which saves joining the three sets.

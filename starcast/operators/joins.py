@@ -20,16 +20,6 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str | Sequence[str],
     return rows.join(materialize(summary), key if isinstance(key, str) else list(key), how)
 
 
-def join_on_ids(left: DataFrame, right: DataFrame, ids: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on several id columns, led by their hash.
-
-    A sort-merge join compares the first eight bytes of the first key and fetches both rows on a
-    tie. A popular first id would tie all the time; the hash hardly ever does.
-    """
-    left, right = (side.withColumn("_hash", F.xxhash64(*ids)) for side in (left, right))
-    return left.join(right, ["_hash", *ids], how).drop("_hash")
-
-
 def with_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Add the flag `name`: whether the row matches one of the distinct `members`, on all their columns."""
     marked = rows.join(members.withColumn(name, F.lit(True)), members.columns, "left")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from starcast.functions.correlation import amplify
 from starcast.functions.numeric import at_nine_decimals
-from starcast.operators.joins import join_on_ids
 from starcast.operators.ordering import top_per_group
 from starcast.sources.schemas import PAIR
 from starcast.storage.scratch import materialize
@@ -78,7 +77,7 @@ def all_candidates(pairs: DataFrame, pages: DataFrame) -> DataFrame:
 def with_weights(candidates: DataFrame, links: DataFrame, default_similarity: float) -> DataFrame:
     """Add each candidate's `similarity` to the requested business, and its amplified `weight`."""
     similarity = F.coalesce("similarity", F.lit(default_similarity))
-    return join_on_ids(candidates, links, _LINK, "left").select(
+    return candidates.join(links, _LINK, "left").select(
         *candidates.columns, similarity.alias("similarity"), amplify(similarity).alias("weight")
     )
 
@@ -100,11 +99,11 @@ def consulted_pages(pairs: DataFrame, pages: DataFrame, links: DataFrame, counts
             (F.col("history_size") <= n_links).alias("history_is_shorter"),
         )
     )
-    from_history = join_on_ids(_every_cell(plans.where("history_is_shorter"), pages), links, _LINK)
-    from_links = join_on_ids(
-        plans.where(~F.col("history_is_shorter")).join(links, "business_id"),
-        unpack_pages(pages, *_PAGE),
-        ["user_id", "neighbour_id"],
+    from_history = _every_cell(plans.where("history_is_shorter"), pages).join(links, _LINK)
+    from_links = (
+        plans.where(~F.col("history_is_shorter"))
+        .join(links, "business_id")
+        .join(unpack_pages(pages, *_PAGE), ["user_id", "neighbour_id"])
     )
     hit = [*PAIR, "page_no", F.struct("offset", "similarity", "n_coraters").alias("hit")]
     hits = from_history.select(hit).union(from_links.select(hit))

@@ -58,6 +58,23 @@ FROM cells GROUP BY ALL
 """
 
 
+def user_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`user_history` in pages of 1,000, so that a very active user needs no huge row."""
+    return matrix.history_pages(read_table(spark, data_dir, "ratings"))
+
+
+USER_HISTORY_PAGES_SQL = f"""
+WITH {sql.CELLS}, paged AS (
+    SELECT *, ((row_number() OVER (PARTITION BY user_id ORDER BY business_id) - 1) // 1000)::INT AS page_no,
+           count(*) OVER (PARTITION BY user_id) AS n_total
+    FROM cells
+)
+SELECT user_id, page_no, count(*)::INT AS n_entries, n_total,
+       string_agg(business_id, ',' ORDER BY business_id) AS businesses
+FROM paged GROUP BY ALL
+"""
+
+
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of the matrix in which every user has five cells and every business ten."""
     return dense_core(matrix.rating_cells(read_table(spark, data_dir, "ratings")))
