@@ -26,6 +26,19 @@ from starcast.storage.filesystem import read_json, write_json
 from starcast.storage.scratch import materialize
 
 
+def _are_few(requests: DataFrame, table: DataFrame) -> bool:
+    """Whether the requests are likely to need so little of the table that cutting it down first pays."""
+    return 50 * requests.count() < table.count()
+
+
+def _ids(requests: DataFrame, key: str) -> DataFrame:
+    return materialize(requests.select(key).distinct())
+
+
+def _matching(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    return materialize(table.join(_ids(requests, key), key, "left_semi"))
+
+
 @dataclass(frozen=True)
 class PearsonNeighbours:
     """Histories and measured similarities, prepared once to answer any number of requests."""
@@ -38,20 +51,34 @@ class PearsonNeighbours:
     link_counts: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> PearsonNeighbours:
+    def fit(
+        cls, ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings(), only_for: DataFrame | None = None
+    ) -> PearsonNeighbours:
+        """With `only_for`, the model serves just those requests, and measures only what they need if they are few."""
         cells = positioned_cells(ratings)
-        return cls.prepare(cells, cells, settings)
+        if only_for is None or not _are_few(only_for, cells):
+            return cls.prepare(cells, cells, settings)
+        return cls.prepare(cells, _matching(cells, only_for, "user_id"), settings, _ids(only_for, "business_id"))
 
     @classmethod
-    def prepare(cls, correlated: DataFrame, averaged: DataFrame, settings: NeighbourSettings) -> PearsonNeighbours:
+    def prepare(
+        cls, correlated: DataFrame, averaged: DataFrame, settings: NeighbourSettings, touching: DataFrame | None = None
+    ) -> PearsonNeighbours:
         """Measure similarities on one set of `positioned_cells`, to average the stars of another."""
         links, pages = run_concurrently(
             correlated.sparkSession,
-            lambda: materialize(measured_links(correlated, settings.min_coraters)),
+            lambda: materialize(measured_links(correlated, settings.min_coraters, touching)),
             lambda: neighbours.cell_pages(averaged),
         )
         return cls(settings, pages, links, materialize(neighbours.link_counts(links)))
 
+    def narrowed_to(self, requests: DataFrame) -> PearsonNeighbours:
+        """The part of the model that a small batch needs, so that scoring it scans the rest but never shuffles it."""
+        if not _are_few(requests, self.pages):
+            return self
+        pages, links = _matching(self.pages, requests, "user_id"), _matching(self.links, requests, "business_id")
+        return replace(self, pages=pages, links=links, link_counts=materialize(neighbours.link_counts(links)))
+
     def cells(self) -> DataFrame:
         """The rating matrix that the model was fitted to."""
         cells = neighbours.unpack_pages(self.pages, "user_id")
@@ -96,6 +123,12 @@ class EqualNeighbours:
         )
         return cls(settings, materialize(scores))
 
+    def narrowed_to(self, requests: DataFrame) -> EqualNeighbours:
+        """The part of the model that a small batch needs."""
+        if not _are_few(requests, self.user_scores):
+            return self
+        return replace(self, user_scores=_matching(self.user_scores, requests, "user_id"))
+
     def score(self, requests: DataFrame) -> DataFrame:
         """Add `n_neighbours` and `cf_score` to every request; 0 and null for a user without ratings."""
         return requests.join(self.user_scores, "user_id", "left").fillna({"n_neighbours": 0})
@@ -103,11 +136,14 @@ class EqualNeighbours:
 
 NeighbourModel = PearsonNeighbours | EqualNeighbours
 
-_KINDS = {"pearson": PearsonNeighbours, "constant": EqualNeighbours}
-
 
-def fit_neighbours(ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> NeighbourModel:
-    return _KINDS[settings.similarity].fit(ratings, settings)
+def fit_neighbours(
+    ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings(), only_for: DataFrame | None = None
+) -> NeighbourModel:
+    """Fit the kind of model that the settings name. Pass the requests as `only_for` if no others will follow."""
+    if settings.similarity == "constant":
+        return EqualNeighbours.fit(ratings, settings)
+    return PearsonNeighbours.fit(ratings, settings, only_for)
 
 
 def save_neighbours(spark: SparkSession, model: NeighbourModel, path: str) -> None:
@@ -118,7 +154,7 @@ def save_neighbours(spark: SparkSession, model: NeighbourModel, path: str) -> No
 
 def load_neighbours(spark: SparkSession, path: str) -> NeighbourModel:
     settings = NeighbourSettings(**read_json(spark, f"{path}/settings.json"))
-    kind = _KINDS[settings.similarity]
+    kind = EqualNeighbours if settings.similarity == "constant" else PearsonNeighbours
     return kind(settings, **{name: spark.read.parquet(f"{path}/{name}") for name in kind.TABLES})
 
 

@@ -39,12 +39,12 @@ def audience_sizes(cells: DataFrame) -> DataFrame:
     return cells.groupBy("business_id").agg(F.count("*").alias("n_raters"))
 
 
-def join_both_sides(pairs: DataFrame, businesses: DataFrame, key: str = "business", how: str = "inner") -> DataFrame:
+def join_both_sides(pairs: DataFrame, businesses: DataFrame, key: str = "business") -> DataFrame:
     """Give each pair the columns of `businesses` for both its sides, suffixed `_a` and `_b`."""
     businesses = businesses.withColumnRenamed("business_id", "business")
     for side in "ab":
         suffixed = businesses.withColumnsRenamed({column: f"{column}_{side}" for column in businesses.columns})
-        pairs = pairs.join(suffixed, f"{key}_{side}", how)
+        pairs = pairs.join(suffixed, f"{key}_{side}")
     return pairs
 
 
@@ -170,7 +170,8 @@ def _sum_over_tiles(cells: DataFrame, tile_size: int) -> DataFrame:
     """Sum the moments of the cells that share a user, with a bounded number of pairs per join key."""
     n_bands = F.ceil(F.col("history_size") / tile_size)
     band, partner_band = F.pmod(F.xxhash64("code"), n_bands), F.col("partner_band")
-    # A cell goes to one tile per band that it has to meet. Both sides of the join share that shuffle.
+    # A history is cut by hash into bands, and a tile is where two bands meet. A cell lies on the
+    # tile's edge -1 or 1, or 0 if its band meets itself. Both sides of the join share one shuffle.
     tiled = cells.withColumn("partner_band", F.explode(F.sequence(F.lit(0).cast("long"), n_bands - 1))).select(
         "user_id",
         (F.least(band, partner_band) * n_bands + F.greatest(band, partner_band)).alias("tile"),

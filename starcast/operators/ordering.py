@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.storage.scratch import materialize
 
+# The largest group that is sent to a single task to be numbered.
 MAX_WINDOW_ROWS = 100_000
 
 
@@ -58,11 +59,10 @@ def with_group_index(
     group: str,
     order: Sequence[Column | str],
     deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Add `group_size`, and `group_index` from 0 in the given order, for non-null groups of any size.
 
-    Groups are counted first. If none has more than `max_window_rows`, a window numbers them.
+    Groups are counted first. If none has more than `MAX_WINDOW_ROWS`, a window numbers them.
     Otherwise all rows are numbered by `with_row_index`, and each group's first number is taken off.
 
     Args:
@@ -70,13 +70,13 @@ def with_group_index(
     """
     whole_group = Window.partitionBy(group).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     largest = rows.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_rows:
+    if largest <= MAX_WINDOW_ROWS:
         index = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long") - 1
         size = F.count("*").over(whole_group.orderBy(*order))
         return deduplicate(rows.repartition(group)).withColumns({"group_size": size, "group_index": index})
 
     # A group meets its totals block by block, so that no join key is hot.
-    block = F.floor(F.col("_index") / max_window_rows)
+    block = F.floor(F.col("_index") / MAX_WINDOW_ROWS)
     indexed = with_row_index(deduplicate(rows), [group, *order], "_index").withColumn("_block", block)
     blocks = indexed.groupBy(group, "_block").agg(F.min("_index").alias("_first"), F.count("*").alias("group_size"))
     totals = blocks.withColumns(

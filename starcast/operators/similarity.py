@@ -45,15 +45,18 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(directions), *(column for column in pairs.columns if column not in BUSINESS_PAIR))
 
 
-def supported_moments(positioned: DataFrame, min_coraters: int) -> DataFrame:
+def supported_moments(positioned: DataFrame, min_coraters: int, touching: DataFrame | None = None) -> DataFrame:
     """`pair_moments`, together with each business that has enough raters paired with itself."""
     own = own_moments(positioned).where(F.col("n_coraters") >= min_coraters)
-    return pair_moments(positioned, min_coraters).unionByName(own)
+    return pair_moments(positioned, min_coraters, touching).unionByName(own)
 
 
-def measured_links(positioned: DataFrame, min_coraters: int) -> DataFrame:
-    """Every similarity that is measured rather than defaulted, in both directions."""
-    moments = supported_moments(positioned, min_coraters)
+def measured_links(positioned: DataFrame, min_coraters: int, touching: DataFrame | None = None) -> DataFrame:
+    """Every similarity that is measured rather than defaulted, in both directions.
+
+    `touching` is as in `pair_moments`.
+    """
+    moments = supported_moments(positioned, min_coraters, touching)
     measured = moments.select(*BUSINESS_PAIR, "n_coraters", measured_correlation().alias("similarity"))
     return both_directions(measured.where(F.col("similarity").isNotNull()))
 

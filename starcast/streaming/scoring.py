@@ -7,6 +7,7 @@ so a resumed stream keeps giving the same answers. They are appended to the `Bat
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def serve_item_cf(
     model = load_neighbours(spark, saved)
 
     def score(batch: DataFrame) -> DataFrame:
-        return model.score(batch).withColumn("prediction", F.col("cf_score"))
+        return model.narrowed_to(batch).score(batch).withColumn("prediction", F.col("cf_score"))
 
     return _serve(requests, score, ["prediction"], folder, every)
 
@@ -56,7 +57,11 @@ def serve_hybrid(
         HybridPredictor.fit(ratings, profiles, settings).save(spark, path)
 
     predictor = HybridPredictor.load(spark, _prepare_once(spark, folder, fit_and_save))
-    return _serve(requests, lambda batch: predictor.predict(batch, profiles), SCORE_COLUMNS, folder, every)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return replace(predictor, neighbours=predictor.neighbours.narrowed_to(batch)).predict(batch, profiles)
+
+    return _serve(requests, score, SCORE_COLUMNS, folder, every)
 
 
 def _prepare_once(spark: SparkSession, folder: str, save: Callable[[str], None]) -> str:

@@ -77,6 +77,19 @@ def test_long_histories_with_many_links_match_brute_force(table, k):
     )
 
 
+@pytest.mark.parametrize("similarity", ["pearson", "constant"])
+def test_a_model_cut_down_to_a_few_requests_answers_them_alike(table, similarity):
+    bystanders = [(f"other{n}", business, 1.0 + n % 5) for n in range(300) for business in ("X", "Y")]
+    ratings, settings = table(RATINGS + bystanders, schemas.RATINGS), NeighbourSettings(similarity=similarity)
+    requests = table([("guest", "A"), ("u0", "A"), ("guest", None), (None, "B")], PAIRS)
+    whole = fit_neighbours(ratings, settings)
+    narrowed = whole.narrowed_to(requests)
+    assert all(getattr(narrowed, name).count() < getattr(whole, name).count() for name in whole.TABLES)
+    expected = whole.score(requests).collect()
+    assert_same_rows(narrowed.score(requests), expected)
+    assert_same_rows(fit_neighbours(ratings, settings, only_for=requests).score(requests), expected)
+
+
 def test_a_request_costs_the_same_however_long_the_history(spark):
     ratings = spark.range(30_000).selectExpr("'crawler' AS user_id", "'b' || id AS business_id", "4d AS stars")
     pairs = ratings.limit(1000).drop("stars")

@@ -17,10 +17,11 @@ def test_row_index_has_no_gaps(spark, size):
 
 
 @pytest.mark.parametrize("max_window_rows", [1, 40, 1000])
-def test_group_index_is_the_same_however_groups_are_split(table, max_window_rows):
+def test_group_index_is_the_same_however_groups_are_split(table, monkeypatch, max_window_rows):
+    monkeypatch.setattr("starcast.operators.ordering.MAX_WINDOW_ROWS", max_window_rows)
     sizes = {"hot": 600, "also hot": 200, "borderline": 40, "single": 1}
     rows = table([(group, -n) for group, size in sizes.items() for n in range(size)], "name STRING, key INT")
-    numbered = with_group_index(rows, "name", ["key"], max_window_rows=max_window_rows)
+    numbered = with_group_index(rows, "name", ["key"])
     assert_same_rows(
         numbered.select("name", "key", "group_size", "group_index"),
         [(group, -n, size, size - 1 - n) for group, size in sizes.items() for n in range(size)],
