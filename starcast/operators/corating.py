@@ -39,12 +39,12 @@ def audience_sizes(cells: DataFrame) -> DataFrame:
     return cells.groupBy("business_id").agg(F.count("*").alias("n_raters"))
 
 
-def join_both_sides(pairs: DataFrame, businesses: DataFrame, key: str = "business") -> DataFrame:
+def join_both_sides(pairs: DataFrame, businesses: DataFrame, key: str = "business", how: str = "inner") -> DataFrame:
     """Give each pair the columns of `businesses` for both its sides, suffixed `_a` and `_b`."""
     businesses = businesses.withColumnRenamed("business_id", "business")
     for side in "ab":
         suffixed = businesses.withColumnsRenamed({column: f"{column}_{side}" for column in businesses.columns})
-        pairs = pairs.join(suffixed, f"{key}_{side}")
+        pairs = pairs.join(suffixed, f"{key}_{side}", how)
     return pairs
 
 
@@ -83,6 +83,12 @@ def own_moments(cells: DataFrame) -> DataFrame:
     return sums.select(*(F.col("business_id").alias(side) for side in BUSINESS_PAIR), *MOMENTS)
 
 
+def every_corated_pair(cells: DataFrame) -> DataFrame:
+    """The pairs of different businesses that share any rater. Their number grows with the square of each history."""
+    pairs = _sum_over_tiles(cells.withColumns({"code": F.col("business_id"), "is_wanted": F.lit(True)}), TILE_SIZE)
+    return pairs.select(ordered_pair("code_a", "code_b"))
+
+
 def common_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """For given business pairs, one row per common rater with `stars_a` and `stars_b`.
 

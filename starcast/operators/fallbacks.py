@@ -1,12 +1,24 @@
-"""Why the similarities that requests look up are, or are not, measured."""
+"""Why the similarities that requests look up are, or are not, measured.
+
+The report is kept like an account. Pairs of businesses are entered under a reason, and taken out
+again with a negative entry when a better one is found, so the large sets are never joined.
+
+A user's lookups are their requests times their cells. For a few giants that would be most pairs of
+businesses, so their lookups are counted rather than listed; see `_Giants`.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+from math import comb
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import has_constant_side, is_uncorrelated, measured_correlation
-from starcast.operators.corating import BUSINESS_PAIR, ordered_pair, pairs_with_common_rater
+from starcast.operators import corating
+from starcast.operators.corating import BUSINESS_PAIR, ordered_pair
 from starcast.operators.matrix import distinct_pairs, positioned_cells
 from starcast.operators.neighbours import all_candidates, cell_pages
 from starcast.operators.similarity import supported_moments
@@ -17,34 +29,59 @@ from starcast.storage.scratch import materialize
 REASONS = ("no_coraters", "few_coraters", "constant", "zero", "negative", "positive")
 
 _COUNTS = ("n_lookups", "n_pairs")
+_MAX_GIANTS = 4
 
 
-def fallback_report(ratings: DataFrame, requests: DataFrame, min_coraters: int = 10) -> DataFrame:
-    """Count lookups and distinct business pairs under each of the `REASONS`."""
+def fallback_report(
+    ratings: DataFrame, requests: DataFrame, min_coraters: int = 10, giant_factor: float = 30.0
+) -> DataFrame:
+    """Count lookups and distinct business pairs under each of the `REASONS`.
+
+    Args:
+        giant_factor: A giant has this many times more lookups than the matrix has cells, which is
+            about where counting becomes cheaper than listing. The result does not depend on it.
+    """
     spark = ratings.sparkSession
-    cells = positioned_cells(ratings)
-    lookups = materialize(
-        all_candidates(distinct_pairs(requests), cell_pages(cells))
-        .groupBy(*ordered_pair("business_id", "neighbour_id"))
-        .agg(F.count("*").alias("n_lookups"), F.lit(1).alias("n_pairs"))
-    )
-    corated, supported = run_concurrently(
+    cells, pairs = positioned_cells(ratings), distinct_pairs(requests)
+    # Giants alone must not give a pair enough raters, or it could be supported without being listed.
+    giant_ids = _find_giants(cells, pairs, giant_factor, limit=min(_MAX_GIANTS, min_coraters - 1))
+    if giant_ids:
+        lookups, entries = _Giants(giant_ids, cells, pairs).split()
+    else:
+        lookups, entries = materialize(_per_pair(_listed_lookups(cells, pairs))), []
+
+    corated, verdicts = run_concurrently(
         spark,
-        lambda: pairs_with_common_rater(lookups, cells),
-        lambda: lookups.join(materialize(_verdicts(cells, min_coraters)), BUSINESS_PAIR),
+        lambda: corating.pairs_with_common_rater(lookups, cells),
+        lambda: materialize(_verdicts(cells, min_coraters)),
     )
-    # Supported pairs are among the co-rated ones, and those among all. So every pair is first
-    # entered under the weakest reason and then moved on, which saves joining the three sets.
-    entries = (
-        _enter(lookups, F.lit("no_coraters"), moved_from=None)
-        .union(_enter(corated, F.lit("few_coraters"), moved_from="no_coraters"))
-        .union(_enter(supported, F.col("verdict"), moved_from="few_coraters"))
-    )
-    counts = entries.groupBy("reason").agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS))
+    entries += [
+        _enter(lookups, under=F.lit("no_coraters")),
+        _enter(corated, under=F.lit("few_coraters"), out_of=F.lit("no_coraters")),
+        _enter(lookups.join(verdicts, BUSINESS_PAIR), under=F.col("verdict"), out_of=F.lit("few_coraters")),
+    ]
+    balances = (F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS)
+    counts = reduce(DataFrame.union, entries).groupBy("reason").agg(*balances)
     reasons = literal_table(spark, [(reason,) for reason in REASONS], "reason STRING")
     return reasons.join(counts, "reason", "left").fillna(0)
 
 
+def _find_giants(cells: DataFrame, pairs: DataFrame, factor: float, limit: int) -> list[str]:
+    n_lookups = F.col("count").cast("double") * F.col("history_size")
+    users = pairs.groupBy("user_id").count().join(cells.where(F.col("position") == 0), "user_id")
+    giants = users.where(n_lookups > factor * cells.count()).orderBy(n_lookups.desc(), "user_id").take(limit)
+    return [giant.user_id for giant in giants]
+
+
+def _listed_lookups(cells: DataFrame, pairs: DataFrame) -> DataFrame:
+    candidates = all_candidates(pairs, cell_pages(cells))
+    return candidates.select(*ordered_pair("business_id", "neighbour_id"), F.lit(1).alias("n_lookups"))
+
+
+def _per_pair(lookups: DataFrame) -> DataFrame:
+    return lookups.groupBy(BUSINESS_PAIR).agg(F.sum("n_lookups").alias("n_lookups"), F.lit(1).alias("n_pairs"))
+
+
 def _verdicts(cells: DataFrame, min_coraters: int) -> DataFrame:
     verdict = (
         F.when(has_constant_side(), "constant")
@@ -55,6 +92,68 @@ def _verdicts(cells: DataFrame, min_coraters: int) -> DataFrame:
     return supported_moments(cells, min_coraters).select(*BUSINESS_PAIR, verdict.alias("verdict"))
 
 
-def _enter(lookups: DataFrame, reason: Column, moved_from: str | None) -> DataFrame:
-    signed = F.stack(F.lit(2), reason, F.lit(1), F.lit(moved_from), F.lit(-1)).alias("reason", "sign")
-    return lookups.select(signed, *_COUNTS)
+def _enter(counted: DataFrame, under: Column | None = None, out_of: Column | None = None) -> DataFrame:
+    signed = F.stack(F.lit(2), F.lit(under), F.lit(1), F.lit(out_of), F.lit(-1)).alias("reason", "sign")
+    return counted.select(signed, *_COUNTS)
+
+
+class _Giants:
+    """The lookups of the few users who have by far the most.
+
+    Each business gets two bit masks: the giants who `asked` about it and those who `rated` it. For a
+    pair that no other user looks up or co-rates, the masks decide both its lookups and its reason.
+    Such pairs are counted by multiplying the numbers of businesses with equal masks.
+    """
+
+    def __init__(self, user_ids: list[str], cells: DataFrame, pairs: DataFrame) -> None:
+        is_giant = F.col("user_id").isin(user_ids)
+        bit = F.pow(2, F.array_position(F.lit(user_ids), F.col("user_id")) - 1).cast("int")
+        asked = pairs.where(is_giant).select("business_id", bit.alias("asked"), F.lit(0).alias("rated"))
+        marks = asked.union(cells.where(is_giant).select("business_id", F.lit(0), bit))
+        self._masks = materialize(
+            marks.groupBy("business_id").agg(F.bit_or("asked").alias("asked"), F.bit_or("rated").alias("rated"))
+        )
+        self._other_cells, self._other_pairs = cells.where(~is_giant), pairs.where(~is_giant)
+
+    def split(self) -> tuple[DataFrame, list[DataFrame]]:
+        """The pairs that must be judged one by one, with all their lookups, and entries for all other pairs."""
+        is_one_business = F.col("business_a") == F.col("business_b")
+        listed = corating.join_both_sides(self._pairs_of_other_users(), self._masks, how="left").fillna(0)
+        by_giants = F.when(is_one_business, self._asked("a", "b")).otherwise(self._lookups())
+        listed = materialize(listed.withColumn("by_giants", by_giants).where("n_lookups + by_giants > 0"))
+        counted_twice = listed.where(~is_one_business & (F.col("by_giants") > 0))
+        return (
+            listed.select(*BUSINESS_PAIR, (F.col("n_lookups") + F.col("by_giants")).alias("n_lookups"), "n_pairs"),
+            [
+                _enter(self._counted_pairs(), under=self._reason()),
+                _enter(counted_twice.withColumn("n_lookups", F.col("by_giants")), out_of=self._reason()),
+            ],
+        )
+
+    def _pairs_of_other_users(self) -> DataFrame:
+        """The pairs that other users look up or co-rate, with their lookups, and each business with itself."""
+        marked_cells = self._other_cells.join(self._masks, "business_id", "left_semi")
+        own_pairs = self._masks.select(ordered_pair("business_id", "business_id"))
+        unasked = corating.every_corated_pair(marked_cells).union(own_pairs).withColumn("n_lookups", F.lit(0))
+        return _per_pair(_listed_lookups(self._other_cells, self._other_pairs).union(unasked))
+
+    def _counted_pairs(self) -> DataFrame:
+        """All pairs of different businesses that a giant looks up, in one row per two kinds of business."""
+        # Two masks of at most four bits make at most 256 kinds.
+        kinds = self._masks.groupBy("asked", "rated").count().collect()
+        mixed = [(*a[:2], *b[:2], a["count"] * b["count"]) for a, b in combinations(kinds, 2)]
+        alike = [(*kind[:2], *kind[:2], comb(kind["count"], 2)) for kind in kinds]
+        schema = "asked_a INT, rated_a INT, asked_b INT, rated_b INT, n_pairs BIGINT"
+        counted = literal_table(self._masks.sparkSession, mixed + alike, schema).where(self._lookups() > 0)
+        return counted.withColumn("n_lookups", F.col("n_pairs") * self._lookups())
+
+    @staticmethod
+    def _asked(about: str, having_rated: str) -> Column:
+        return F.bit_count(F.col(f"asked_{about}").bitwiseAND(F.col(f"rated_{having_rated}")))
+
+    def _lookups(self) -> Column:
+        return self._asked("a", "b") + self._asked("b", "a")
+
+    @staticmethod
+    def _reason() -> Column:
+        return F.when(F.col("rated_a").bitwiseAND(F.col("rated_b")) != 0, "few_coraters").otherwise("no_coraters")

@@ -8,12 +8,15 @@ import random
 import pytest
 
 from starcast.models.neighbourhood import PearsonNeighbours, fit_neighbours, load_neighbours, save_neighbours
+from starcast.operators.fallbacks import fallback_report
 from starcast.operators.neighbours import PAGE_SIZE
 from starcast.operators.similarity import item_similarities
+from starcast.plans.neighbourhood import SIMILARITY_FALLBACK_REPORT_SQL
 from starcast.settings import NeighbourSettings
 from starcast.sources import schemas
+from starcast.sources.tables import read_table
 from tests.brute_force import Matrix
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 PAIRS = "user_id STRING, business_id STRING"
 
@@ -94,3 +97,21 @@ def test_a_request_costs_the_same_however_long_the_history(spark):
     ratings = spark.range(30_000).selectExpr("'crawler' AS user_id", "'b' || id AS business_id", "4d AS stars")
     pairs = ratings.limit(1000).drop("stars")
     assert PearsonNeighbours.fit(ratings).consult(pairs).count() == 1000
+
+
+@pytest.mark.parametrize("giant_factor", [0.0, 0.3])
+def test_counting_the_lookups_of_giants_equals_listing_them(spark, sample_dir, giant_factor):
+    ratings, requests = (read_table(spark, sample_dir, name) for name in ("ratings", "requests"))
+    report = fallback_report(ratings, requests, giant_factor=giant_factor)
+    assert_matches_sql(report, SIMILARITY_FALLBACK_REPORT_SQL, sample_dir)
+
+
+def test_billions_of_lookups_are_counted_without_being_listed(spark, table):
+    n = 100_000
+    crawled = spark.range(n).selectExpr("'crawler' AS user_id", "'b' || id AS business_id", "4d AS stars")
+    ratings = crawled.union(table([("local", "b0", 3.0), ("local", "corner shop", 3.0)], schemas.RATINGS))
+    requests = crawled.union(table([("crawler", "corner shop", None)], schemas.RATINGS))
+    assert_same_rows(
+        fallback_report(ratings, requests).where("n_pairs > 0"),
+        [("few_coraters", n * n + 1, n * (n + 1) // 2 + 1), ("no_coraters", n - 1, n - 1)],
+    )
