@@ -55,7 +55,11 @@ class BiasModel:
             businesses = estimate("business", with_user_bias, "user_bias")
             users = estimate("user", coded.join(businesses, "business"), "business_bias")
             with_user_bias = coded.join(users, "user")
-        return cls(mean_stars, user_codes.join(users, "user"), business_codes.join(businesses, "business"))
+        return cls(
+            mean_stars,
+            user_codes.join(users, "user").drop("user"),
+            business_codes.join(businesses, "business").drop("business"),
+        )
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `user_bias`, `business_bias` and the unclipped `prediction`. An unknown id has no bias."""

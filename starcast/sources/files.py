@@ -21,7 +21,7 @@ from starcast.operators.ordering import newest_per_key, with_row_index
 from starcast.sources import schemas
 from starcast.sources.lines import file_block, file_position
 from starcast.sources.schemas import PAIR
-from starcast.storage.filesystem import list_entries
+from starcast.storage.filesystem import expand_glob, list_entries
 from starcast.storage.scratch import materialize
 
 _CSV_FORMAT = {
@@ -70,13 +70,14 @@ def drop_header_rows(rows: DataFrame) -> DataFrame:
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    first_line = spark.read.text(path).head()
+    first_line = spark.read.text(expand_glob(spark, path)).head()
     return first_line.value.split(",") if first_line else []
 
 
 def _scan_csv(spark: SparkSession, path: str, schema: str, multiline: bool) -> DataFrame:
     # Any null marker other than "" keeps a quoted empty id apart from a missing one.
-    return spark.read.schema(schema).options(**_CSV_FORMAT, nullValue="\0", multiLine=multiline).csv(path)
+    reader = spark.read.schema(schema).options(**_CSV_FORMAT, nullValue="\0", multiLine=multiline)
+    return reader.csv(expand_glob(spark, path))
 
 
 def _scan_csv_in_order(spark: SparkSession, path: str, schema: str, number: str, multiline: bool) -> DataFrame:
@@ -105,7 +106,7 @@ def read_scores(spark: SparkSession, path: str, number: str = "score_no", multil
 
 
 def _read_profile_file(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
-    rows = spark.read.schema(schema).json(path).withColumn("_position", file_position(file_block()))
+    rows = spark.read.schema(schema).json(expand_glob(spark, path)).withColumn("_position", file_position(file_block()))
     return materialize(newest_per_key(rows.where(F.col(key).isNotNull()), [key], ["_position"]).drop("_position"))
 
 

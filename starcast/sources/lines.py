@@ -17,6 +17,7 @@ from starcast.functions import json_fields
 from starcast.functions.numeric import parse_decimal
 from starcast.operators.joins import join_summary
 from starcast.sources import schemas
+from starcast.storage.filesystem import expand_glob
 
 OK = "ok"
 HEADER = "header"
@@ -46,7 +47,7 @@ def scanned_lines(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files under a path or glob as a table of lines."""
-    return scanned_lines(spark.read.text(path).select("value", file_block().alias("block")))
+    return scanned_lines(spark.read.text(expand_glob(spark, path)).select("value", file_block().alias("block")))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -21,6 +21,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob. Spark's readers accept the glob itself, but log a stack trace for it."""
+    system, location = _resolve(spark, pattern)
+    return [match.getPath().toString() for match in system.globStatus(location) or []] or [pattern]
+
+
 def list_entries(spark: SparkSession, path: str) -> list[FileInfo]:
     """What a file, folder or glob holds, one level deep and sorted by name; empty if nothing is there."""
     system, location = _resolve(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.sources.literals import literal_table
 from starcast.storage.versions import Version, VersionedFolder
 
 _SNAPSHOT = "snapshot"
@@ -30,7 +31,7 @@ class _VersionedTable:
             return self._spark.read.parquet(*(version.path for version in versions))
         if self._schema is None:
             raise FileNotFoundError(f"nothing is stored in {self._folder.path}")
-        return self._spark.createDataFrame([], self._schema)
+        return literal_table(self._spark, [], self._schema)
 
 
 class BatchTable(_VersionedTable):

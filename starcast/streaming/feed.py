@@ -1,8 +1,11 @@
 """Tables kept current from the stream of rating events.
 
-No event is too late to count and no redelivery too late to be recognised, so these jobs set no
-watermark and their state grows with the events seen. `session.RECOMMENDED_CONFIG` keeps it in
-RocksDB, off the heap.
+No event is too late to count, whatever the order of arrival, so these jobs set no watermark and
+remember every event id. `session.RECOMMENDED_CONFIG` keeps that state in RocksDB, off the heap.
+
+Where the feed is known to arrive in order of receipt, pass `feed.withWatermark("received_at", ...)`
+and older ids are forgotten. A redelivery carries its first time of receipt, so one that comes
+after its id was forgotten is behind the watermark and still does not count again.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from starcast.streaming.runner import StreamJob, keep_current, start
 
 
 def _once(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["event_id"])
+    return events.dropDuplicates(["event_id", "received_at"])
 
 
 def track_rating_matrix(feed: DataFrame, folder: str, every: str | None = None) -> StreamJob:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import UTC, datetime
 from unittest.mock import Mock
 
 import pytest
@@ -112,6 +113,21 @@ def test_a_running_stream_follows_the_feed(spark, tmp_path):
     assert_matches_sql(job.read(), streams.STREAM_RATING_MATRIX_SQL, arriving.data_dir)
 
 
+def test_a_watermark_on_receipt_bounds_the_state_and_still_counts_each_event_once(spark, tmp_path):
+    def event(day):
+        moment = datetime(2025, 3, day, tzinfo=UTC)
+        return day, "u", "b", 4.0, moment, moment
+
+    (tmp_path / "rating_feed.parquet").mkdir()
+    for delivery, days in enumerate([range(1, 21), [1, 20, 21]]):
+        write_table(tmp_path / "rating_feed.parquet" / f"{delivery}.parquet", "rating_feed", list(map(event, days)))
+        feed = stream_table(spark, str(tmp_path), "rating_feed").withWatermark("received_at", "2 days")
+        job = track_rating_matrix(feed, str(tmp_path / "job"))
+        matrix = job.finish()
+    assert_same_rows(matrix, [("u", "b", 4.0, 21, 21)])
+    assert max(state.numRowsTotal for state in job.queries[0].lastProgress.stateOperators) <= 3
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
     landing.mkdir()
