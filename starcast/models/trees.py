@@ -72,7 +72,8 @@ class RatingModel:
             _log.warning("There are no training rows, so the model predicts %s stars throughout.", NEUTRAL_STARS)
             return cls(settings, fill_values, 0, NEUTRAL_STARS, None)
 
-        # A layout that depends only on the values makes the seeded choice of split candidates repeatable.
+        # The layout depends only on the values. That makes the seeded choice of split candidates
+        # repeatable, and lets a recomputed partition line up with its checkpointed predictions.
         n_tasks = task_count(rows.sparkSession, summary["n_examples"], min_rows=15_000, max_rows=2_000_000)
         laid_out = examples.repartition(n_tasks, *features).sortWithinPartitions(*features)
         learner = GBTRegressor(
