@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import time
 from collections.abc import Callable, Sequence
 
@@ -26,7 +27,7 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
         args.cf_weight,
         args.clip,
     )
-    folder = InputFolder(args.input_folder, args.ratings_name, args.users_name, args.businesses_name)
+    folder = InputFolder(args.input_folder, args.ratings_name, args.users_name, args.businesses_name, args.multiline)
     paths = (folder, args.request_file, args.output)
     if args.command == "predict-cf":
         predict.predict_item_cf(spark, *paths, settings.neighbours, args.single_file)
@@ -41,7 +42,7 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 def _blend(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = HybridSettings(cf_weight=args.cf_weight, clip=args.clip)
     paths = (args.cf_file, args.model_file, args.request_file, args.output)
-    predict.blend_score_files(spark, *paths, settings, args.single_file)
+    predict.blend_score_files(spark, *paths, settings, args.single_file, args.multiline)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,11 +67,12 @@ def _find_query(name: str) -> Callable[..., DataFrame]:
         raise argparse.ArgumentTypeError(f"starcast.plans has no query {name}") from error
 
 
-def _output_options() -> argparse.ArgumentParser:
+def _blend_and_file_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     add = options.add_argument
     add("--cf-weight", type=float, default=_DEFAULTS.cf_weight, help="share of the neighbourhood score in a blend")
     add("--clip", action="store_const", const=STAR_SCALE, help="keep blended predictions between 1 and 5")
+    add("--multiline", action="store_true", help="allow line breaks in quoted CSV fields; files are then not split")
     add("--single-file", action="store_true", help="write one part file instead of several")
     return options
 
@@ -113,9 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
         "predict-raw": "like predict, on a dirty export whose bad lines are set aside",
     }.items():
         paths = ("input_folder", "request_file", "output")
-        command(name, summary, _predict, paths, _training_options(), _output_options())
+        command(name, summary, _predict, paths, _training_options(), _blend_and_file_options())
     paths = ("cf_file", "model_file", "request_file", "output")
-    command("blend", "blend two score files", _blend, paths, _output_options())
+    command("blend", "blend two score files", _blend, paths, _blend_and_file_options())
     command("evaluate", "RMSE and error histogram of a score file", _evaluate, ("score_file", "request_file"))
 
     query = command("query", "run a query of starcast.plans on a folder of Parquet tables", _query, ())
@@ -127,7 +129,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and args.work_dir and "work_dir" not in inspect.signature(args.query).parameters:
+        parser.error(f"{args.query.__name__} stores nothing, so it takes no --work-dir")
     started = time.monotonic()
     args.run(build_session(), args)
     print(f"Finished in {time.monotonic() - started:.1f} s")

@@ -85,6 +85,7 @@ class PearsonNeighbours:
         return cells.select("user_id", F.col("neighbour_id").alias("business_id"), "stars")
 
     def consult(self, pairs: DataFrame) -> DataFrame:
+        """For distinct pairs, the pages of history that can hold a neighbour, with their linked cells."""
         return neighbours.consulted_pages(pairs, self.pages, self.links, self.link_counts, self.settings.k)
 
     def _runs(self, pairs: DataFrame) -> DataFrame:

@@ -118,7 +118,7 @@ def test_command_line_branches_blend_to_the_main_job(job, tmp_path, capsys):
     cli.main(["predict", *job.paths, *options])
     cli.main(["predict-cf", *job.paths[:2], cf, *options])
     cli.main(["predict-model", *job.paths[:2], model, *options])
-    cli.main(["blend", cf, model, str(job.requests), blend])
+    cli.main(["blend", cf, model, str(job.requests), blend, "--multiline"])
     assert delivered(tmp_path / "blend") == delivered(job.output)
     cli.main(["evaluate", blend, str(job.requests)])
     assert "n|5\n" in capsys.readouterr().out.replace(" ", "")
@@ -127,5 +127,6 @@ def test_command_line_branches_blend_to_the_main_job(job, tmp_path, capsys):
 def test_command_line_runs_a_query(spark, awkward_dir, tmp_path):
     cli.main(["query", "inputs.audit_inputs", awkward_dir, "--output", str(tmp_path / "audit")])
     assert spark.read.parquet(str(tmp_path / "audit")).count() == 16
-    with pytest.raises(SystemExit):
-        cli.main(["query", "inputs.missing", awkward_dir])
+    for mistaken in (["inputs.missing", awkward_dir], ["inputs.audit_inputs", awkward_dir, "--work-dir", "unused"]):
+        with pytest.raises(SystemExit):
+            cli.main(["query", *mistaken])
