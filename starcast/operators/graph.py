@@ -39,15 +39,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for each `node` of a graph, given as (`node`, `neighbour`) in both directions.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    first of itself and its neighbours, in a hashed order that changes with each pass. A constant
-    share of the nodes goes in each pass, even along a chain, and the edges never grow in number.
-    The label is one of the component's nodes.
+    first of itself and its neighbours, in a hashed order. A constant share of the nodes goes with
+    each new order, even along a chain, and the edges never grow in number. An order is kept for
+    three passes, because a star of any size collapses in two. The label is one of the component's nodes.
     """
     merges = []
     n_edges = None
     while n_edges != 0:
-        pass_no = F.lit(len(merges))
-        ranked = [F.struct(F.xxhash64(pass_no, end), F.col(end).alias("id")) for end in ("node", "neighbour")]
+        order_no = F.lit(len(merges) // 3)
+        ranked = [F.struct(F.xxhash64(order_no, end), F.col(end).alias("id")) for end in ("node", "neighbour")]
         merge = materialize(edges.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")))
         merges.append(merge)
         for end in ("node", "neighbour"):

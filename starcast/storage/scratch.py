@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -63,16 +63,30 @@ def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
         return _application_scratch[owner]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts as long as the application.
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the enclosing `short_lived_scratch` block, or else the application."""
+    return f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
+
+
+def _stored_at(path: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once into a table at a `scratch_path`.
 
     Besides cutting the lineage, a Parquet table lets later steps prune columns and gives the
     planner a measured size, so that it broadcasts the table only while it is small.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(scratch_path(rows.sparkSession), rows, partition_by)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark)
+    with short_lived_scratch(spark):
+        return _stored_at(path, build())
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
