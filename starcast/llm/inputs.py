@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.ordering import top_per_group
 from starcast.storage.scratch import materialize
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the `CORPUS_SCHEMAS` tables, with the types that its files state."""
+    """`documents` (doc_id, text, lang, source), `embeddings` (vec_id, embedding) or `pages` (page_id, url, html)."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -24,14 +19,16 @@ def id_and_text(documents: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Leave out rows without an id, and of rows that share one keep the greatest, compared column by column.
+    """Leave out rows without an id, and of rows that share one keep a single row.
 
+    That is the one with the greatest `text`, if there is such a column, and then the greatest when written as JSON.
     Repeats are looked for in the id column alone, so the wide columns of a table without any are not shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+    if rows.groupBy(key).count().agg(F.max("count")).first()[0] in (None, 1):
         return rows
-    return materialize(rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*"))
+    order = [F.desc("row.text")] * ("text" in rows.columns) + [F.desc(F.to_json("row"))]
+    return materialize(top_per_group(rows.select(key, F.struct("*").alias("row")), [key], order, 1).select("row.*"))
 
 
 def total(rows: DataFrame, amount: Column | str) -> int:

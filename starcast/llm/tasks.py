@@ -14,13 +14,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starcast.storage.filesystem import TemporaryFolder, create_file
-from starcast.storage.scratch import shared_folder
+from starcast.storage.scratch import materialize_result, shared_folder
 
 # Text handled at once. A function's working arrays are a few dozen times as large.
 CHUNK_BYTES = 2 << 20
 
+# Session settings for the length of a `run_step`.
+_STEP_CONFIG = {
+    # Every query of a step ends in a stored table, after which its shuffle files are of no use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
+
 _PACKAGE = Path(__file__).parents[1]
 _shipped: set[str] = set()
 _shipping = threading.Lock()
@@ -42,6 +53,21 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
+def run_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Compute what `build` returns now. Of all the tables and shuffle files on the way, only the result stays."""
+    earlier = {key: spark.conf.get(key, None) for key in _STEP_CONFIG}
+    try:
+        for key, value in _STEP_CONFIG.items():
+            spark.conf.set(key, value)
+        return materialize_result(spark, build)
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs that exceed `limit` in total size by at most their last item."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
@@ -58,7 +84,7 @@ def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
 def map_chunks(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    schema: StructType | str,
     column: str = "text",
     limit: int = CHUNK_BYTES,
 ) -> DataFrame:

@@ -14,6 +14,9 @@ from starcast.llm.arrays import from_binary, mix, owners, ranges, to_binary
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Typical of prose; used only to size partitions.
+BYTES_PER_WORD = 6
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
 
