@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from starcast.llm.substrings import remove_repeats
 from starcast.llm.subwords import Subwords
 from starcast.llm.tasks import run_step
 from starcast.llm.warc import describe_records, page_records
+from starcast.llm.words import WORD_PATTERN
 from starcast.storage.scratch import scratch_path
 
 _DOMAIN_SOURCES = {"web": range(0, 8), "news": range(8, 13), "forums": range(13, 18), "books": range(18, 20)}
@@ -32,6 +35,12 @@ TRAINING_MIXTURE = Mixture(
 )
 
 
+def _words_sql(lower: bool) -> str:
+    """The list of a document's words in DuckDB, whose statements beside the queries state their results for tests."""
+    text = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')" if lower else "text"
+    return f"regexp_extract_all(coalesce({text}, ''), '{WORD_PATTERN}')"
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product that the index finds."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
@@ -54,12 +63,37 @@ def web_archive(spark: SparkSession, data_dir: str, archive_dir: str | None = No
     return run_step(spark, round_trip).select(page_id, "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+WEB_ARCHIVE_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       CASE WHEN payload_bytes >= 1000 THEN nullif(last_copy, page_id) END AS refers_to,
+       CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type
+FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS last_copy FROM pages)
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 35 words that recur, and a digest of what is left."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, {_words_sql(lower=False)} AS words FROM documents)
+), runs AS (
+    SELECT *, CASE WHEN count(*) OVER onward = 35 THEN string_agg(word, ' ') OVER onward END AS run
+    FROM words WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), judged AS (
+    SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS is_removed
+    FROM (SELECT doc_id, word, place, count(run) OVER (PARTITION BY run) > 1 AS recurs FROM runs)
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a `TRAINING_MIXTURE` as large as the corpus."""
     return mix_documents(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIXTURE)
@@ -77,16 +111,63 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_corpus_table(spark, data_dir, "documents"), in_fold(folds=7, fold=2), Subwords(spark))
 
 
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, doc_id IN (SELECT doc_id FROM held_out) AS held_out,
+           unnest(list_append({_words_sql(lower=True)}, ' ')) AS token
+    FROM documents
+), counts AS (SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known,
+       (SELECT coalesce(sum(n), 0)::BIGINT FROM counts) AS train_tokens,
+       sum(log10((coalesce(n, 0) + 1) / (SELECT coalesce(sum(n), 0) + count(*) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under links of Jaccard similarity 0.75 or more on five-word shingles."""
     return near_duplicate_components(read_corpus_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM (
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT doc_id, {_words_sql(lower=True)} AS words FROM documents)
+    ) QUALIFY place <= greatest(1, n_words - 4)
+), sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS node, b.doc_id AS neighbour FROM sized a JOIN sized b USING (shingle)
+    GROUP BY node, neighbour, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS node FROM documents UNION SELECT doc_id, neighbour FROM reached JOIN links USING (node)
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(node) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY ALL
+"""
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the row that stays of all that differ from it in white space alone."""
     return find_exact_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
+EXACT_DUPLICATES_SQL = f"""
+SELECT *, doc_id = keep_id AS kept FROM (
+    SELECT doc_id, first(doc_id) OVER (PARTITION BY content ORDER BY n_chars DESC, doc_id) AS keep_id,
+           count(*) OVER (PARTITION BY content) AS group_size, sha256(content) AS text_sha256
+    FROM (
+        SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+               coalesce(array_to_string({_words_sql(lower=False)}, ''), '') AS content
+        FROM documents
+    )
+)
+"""
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, as identifiers separated by commas."""
     found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
