@@ -1,50 +1,41 @@
 """An exact Jaccard self-join on word shingles, by parity sketches, and the components that its links form.
 
-1. Similar sets agree in a segment of their sketches (`parity`). Most documents have so many segments that
-   nobody shares that they cannot have a partner, and take no further part. Equal sets go on as one.
-2. Each set posts its rarest segments, one more than can differ, so that boilerplate makes no large buckets.
-3. Each set is verified against the most typical set in its buckets. That joins a group of near copies with as
-   many comparisons as it has members.
-4. Buckets that still hold several components are searched exhaustively, in tiles of bounded size. Pairs within a
-   component are skipped, and the others must pass the Hamming bound before their sets are compared.
+1. Similar sets agree in a segment of their sketches (`parity`), so the sketches are joined segment by segment. Each
+   set posts its rarest segments, one more than can differ, which keeps boilerplate out. For most documents nobody
+   shares those, and they take no further part. Segments with the same first holder form one pool.
+2. Sets that share most of their segments with the same document are compared in blocks. That joins a group of near
+   copies with about as many comparisons as it has members. Equal sets go on as one.
+3. Pools that still hold several components are searched exhaustively, in tiles of bounded size.
+
+Wherever sets are compared, pairs within a component are skipped, and the others must pass the Hamming bound of
+their bit sketches before their shingles are intersected.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from starcast.llm.arrays import bounds_of, from_binary, owners, ranges
+from starcast.llm.arrays import from_binary, run_starts, to_binary
 from starcast.llm.inputs import id_and_text, one_row_per_id, total
-from starcast.llm.parity import ShingleSets, Sketches, are_similar, banded_sketches, bit_sketches
-from starcast.llm.recurrence import Marks, read_places, recurring_places
+from starcast.llm.parity import ShingleSets, banded_sketches, join_similar
+from starcast.llm.recurrence import Marks, summarise_recurrences
 from starcast.llm.tasks import map_chunks, run_step
 from starcast.llm.words import BYTES_PER_WORD
 from starcast.operators.graph import connected_components
 from starcast.operators.joins import join_summary
-from starcast.operators.ordering import top_per_group
 from starcast.storage.scratch import materialize, materialize_counted
 
-_SKETCH = pa.struct([("surplus", pa.int64()), ("n_keys", pa.int64()), ("shared_keys", pa.list_(pa.int64()))])
-_PROFILE = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("n_shingles", pa.int64()),
-        ("digest", pa.binary()),
-        ("is_candidate", pa.bool_()),
-        ("shingles", pa.binary()),
-        ("sketches", pa.list_(_SKETCH)),
-    ]
-)
-_LINKS = "node BIGINT, neighbour BIGINT"
+# `anchor` is the first holder of most of a set's shared segments, which `crowd` sets hold on average.
+_CANDIDATE = "doc_id BIGINT, anchor BIGINT, crowd DOUBLE, pools ARRAY<BIGINT>"
+_LABELLED = "doc_id BIGINT, n_shingles BIGINT, pools ARRAY<BIGINT>, component BIGINT, is_copy BOOLEAN"
 
 
 def near_duplicate_components(
-    documents: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 500_000
+    documents: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 1_000_000
 ) -> DataFrame:
     """One row per document: `n_shingles`, and as `component_id` the smallest id that links lead to.
 
@@ -60,180 +51,126 @@ def near_duplicate_components(
         raise ValueError("width must be at least 1, and percent must lie in (50, 100]")
 
     def components() -> DataFrame:
-        profiles = _profiles(one_row_per_id(id_and_text(documents)), width, percent)
-        sets = materialize(top_per_group(profiles.where("is_candidate"), ["digest"], ["doc_id"], 1))
-        labelled = sets.select("doc_id", "digest", F.col("doc_id").alias("component"))
-        for merge in _merges(sets, percent, block_shingles):
-            labelled = _relabelled(labelled, merge)
-        labelled = materialize(labelled)
-        names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        named = join_summary(labelled, names, "component").select("digest", "component_id")
-        component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-        return profiles.join(named, "digest", "left").select("doc_id", "n_shingles", component_id)
+        texts = one_row_per_id(id_and_text(documents))
+        sets = materialize(_sets(texts, materialize(_candidates(texts, width, percent)), width))
+        labelled = _compared_in_blocks(sets.where(F.col("anchor").isNotNull()), percent, block_shingles)
+        tiles = _tiles(_unsettled_members(labelled), sets.select("doc_id", "shingles"), block_shingles)
+        by_tile = tiles.groupBy("host", "first_block", "second_block")
+        links = by_tile.applyInArrow(lambda tile: _links_in_tile(tile, percent), "node BIGINT, neighbour BIGINT")
+        named = sets.join(_merged(labelled, links).select("doc_id", "component"), "doc_id", "left")
+        return named.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
     return run_step(documents.sparkSession, components)
 
 
-def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Every document's set size and digest; for candidates also the set, and the segments that others share."""
-
-    def first_keys(sketches: Sketches, n_rows: int) -> np.ndarray:
-        return sketches.bounds[np.searchsorted(sketches.rows, np.arange(n_rows + 1))]
+def _candidates(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The documents that share a posted segment. Any two that link have one of their `pools` in common."""
 
     def segments(chunk: pa.RecordBatch) -> Marks:
+        """A segment's place stands for its sketch: twice the surplus, plus one in every other band."""
         sketches = banded_sketches(ShingleSets.of(chunk["text"], width), percent)
-        counts = np.diff(first_keys(sketches, len(chunk)))
-        return Marks(np.repeat(chunk["doc_id"].to_numpy(), counts), ranges(0, counts), sketches.keys)
-
-    def profile(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        doc_ids, places = chunk["doc_id"].to_numpy()[sketches.rows], 2 * sketches.surplus + sketches.bands % 2
+        return Marks(doc_ids.repeat(sketches.sizes), places.repeat(sketches.sizes), sketches.keys)
+
+    def summarise(shared: pd.DataFrame) -> pa.Table:
+        sketch = ["doc_id", "place"]
+        shared = shared[shared.groupby(sketch)["key"].transform("size") > shared["place"] // 2]
+        shared = shared.iloc[np.lexsort((shared["key"], shared["count"]))]
+        posted = shared[shared.groupby(sketch).cumcount(ascending=False) >= shared["place"] // 2]
+        pools = posted[["doc_id", "first_doc_id"]].drop_duplicates().sort_values("doc_id").to_numpy()
+        votes = shared.groupby(["doc_id", "first_doc_id"], as_index=False)["count"].agg(["size", "mean"])
+        anchors = votes.loc[votes.groupby("doc_id")["size"].idxmax()]
+        return pa.table(
+            {
+                "doc_id": anchors["doc_id"].to_numpy(np.int64),
+                "anchor": anchors["first_doc_id"].to_numpy(np.int64),
+                "crowd": anchors["mean"].to_numpy(float),
+                "pools": pa.ListArray.from_arrays(np.append(run_starts(pools[:, 0]), len(pools)), pools[:, 1]),
+            }
+        )
+
+    n_words = total(texts, F.octet_length("text")) / BYTES_PER_WORD
+    return summarise_recurrences(texts, segments, n_words, summarise, _CANDIDATE)
+
+
+def _sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """Every document's `n_shingles`; for a candidate also its `shingles` and its other columns."""
+
+    def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
         sets = ShingleSets.of(chunk["text"], width)
-        sketches = banded_sketches(sets, percent)
-        row, place = read_places(chunk["places"])
-        shared = first_keys(sketches, len(chunk))[row] + place
-        shared_bounds = np.searchsorted(shared, sketches.bounds)
-        shared_keys = pa.ListArray.from_arrays(shared_bounds, sketches.keys[shared].view(np.int64))
-        fields = [sketches.surplus, np.diff(sketches.bounds), shared_keys]
-        may_link = np.diff(shared_bounds) > sketches.surplus
-        n_open = np.bincount(sketches.rows[may_link], minlength=len(chunk))
-        contents = [sets.at(row).tobytes() for row in range(len(chunk))]
-        columns = [
-            chunk["doc_id"],
-            sets.sizes,
-            [xxhash.xxh3_128_digest(content) for content in contents],
-            n_open > 0,
-            [content if is_open else None for content, is_open in zip(contents, n_open)],
-            pa.ListArray.from_arrays(bounds_of(n_open), pa.StructArray.from_arrays(fields, type=_SKETCH).filter(may_link)),
-        ]
-        return pa.record_batch(columns, schema=_PROFILE)
-
-    shared = materialize(recurring_places(texts, segments, total(texts, F.octet_length("text")) / BYTES_PER_WORD))
-    return materialize(map_chunks(texts.join(shared, "doc_id", "left"), profile, from_arrow_schema(_PROFILE)))
-
-
-def _postings(sets: DataFrame) -> DataFrame:
-    """Each sketch's keys without its most frequent ones. `typicality` is the mean frequency of all its keys."""
-    sketches = sets.select("doc_id", "n_shingles", F.posexplode("sketches").alias("sketch_no", "sketch"))
-    keys = sketches.select(
-        "doc_id", "n_shingles", "sketch_no", "sketch.surplus", "sketch.n_keys", F.explode("sketch.shared_keys").alias("key")
-    )
-    counted = join_summary(keys, keys.groupBy("key").count().where(F.col("count") > 1), "key")
-    frequent_first = Window.partitionBy("doc_id", "sketch_no").orderBy(F.desc("count"), "key")
-    whole_sketch = frequent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counted.withColumns(
-        {"rank_no": F.row_number().over(frequent_first), "typicality": F.sum("count").over(whole_sketch) / F.col("n_keys")}
-    )
-    posted = ranked.where(F.col("rank_no") > F.col("surplus"))
-    return posted.select("key", "doc_id", "n_shingles", "typicality", F.col("doc_id").alias("component"))
-
-
-def _merges(sets: DataFrame, percent: int, block_shingles: int) -> list[DataFrame]:
-    """Successive maps from `node` to `component`, which together take each set to its final component."""
-    shingles = sets.select("doc_id", "shingles")
-    merges: list[DataFrame] = []
-    postings = _unsettled(_postings(sets))
-    members = _members(postings)
-    crowd = float("inf")
-    while merge := _merge(_links_to_leaders(members, shingles, percent)):
-        merges.append(merge)
-        postings = _unsettled(_relabelled(postings.drop("leader"), merge))
-        members = _members(postings)
-        # Tiles cost the square of a host's outsiders, so go on while those are many and becoming fewer.
-        before, crowd = crowd, _hosts(members).agg(F.max("outside")).first()[0] or 0
-        if crowd <= block_shingles or crowd > before / 2:
-            break
-    tiles = _tiles(members, shingles, block_shingles).groupBy("host", "first_block", "second_block")
-    if merge := _merge(tiles.applyInArrow(lambda tile: _links_in_tile(tile, percent), _LINKS)):
-        merges.append(merge)
-    return merges
-
-
-def _unsettled(postings: DataFrame) -> DataFrame:
-    """The postings in buckets with several components, each with its bucket's most typical set as `leader`."""
-    postings = materialize(postings)
-    buckets = postings.groupBy("key").agg(
-        F.max("typicality").alias("typicality"), (F.min("component") < F.max("component")).alias("is_mixed")
-    )
-    most_typical = join_summary(postings, buckets.where("is_mixed").drop("is_mixed"), ["key", "typicality"])
-    leader = F.struct(
-        F.max("typicality").alias("typicality"), F.max("doc_id").alias("id"), F.max_by("component", "doc_id").alias("host")
-    )
-    return join_summary(postings, most_typical.groupBy("key").agg(leader.alias("leader")), "key")
-
-
-def _members(postings: DataFrame) -> DataFrame:
-    """Buckets are pooled by their leader's component, the `host`, so that a set is listed once per host."""
-    pooled = postings.groupBy(F.col("leader.host").alias("host"), "doc_id", "component", "n_shingles")
-    return materialize(pooled.agg(F.max("leader").alias("leader"), F.collect_list("key").alias("keys")))
-
-
-def _is_outsider() -> Column:
-    return F.col("component") != F.col("host")
-
-
-def _hosts(members: DataFrame) -> DataFrame:
-    """The shingles of each host's members `outside` and `inside` its own component."""
-    outside = F.sum(F.when(_is_outsider(), F.col("n_shingles")).otherwise(0))
-    return members.groupBy("host").agg(outside.alias("outside"), (F.sum("n_shingles") - outside).alias("inside"))
-
-
-def _links_to_leaders(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Verify each set against the most typical of its leaders in other components."""
-
-    def verify(pairs: pa.RecordBatch) -> pa.RecordBatch:
-        own, leaders = (ShingleSets(*from_binary(pairs[side], np.uint64)) for side in ("shingles", "leader_shingles"))
-        similar = [are_similar(own.at(pair), leaders.at(pair), percent) for pair in range(len(pairs))]
-        return pairs.select(["node", "neighbour"]).filter(similar)
-
-    best = members.where(_is_outsider()).groupBy("doc_id", "component").agg(F.max("leader").alias("leader"))
-    pairs = best.selectExpr("doc_id", "component AS node", "leader.id AS leader_id", "leader.host AS neighbour")
-    loaded = pairs.join(shingles, "doc_id").join(shingles.toDF("leader_id", "leader_shingles"), "leader_id")
-    return map_chunks(loaded, verify, _LINKS, column="shingles")
+        wanted = pa.array(np.arange(len(chunk)), mask=chunk["anchor"].is_null().to_numpy(zero_copy_only=False))
+        sized = chunk.drop_columns("text").append_column("n_shingles", sets.sizes)
+        return sized.append_column("shingles", to_binary(*sets).take(wanted))
+
+    return map_chunks(texts.join(candidates, "doc_id", "left"), describe, f"{_CANDIDATE}, n_shingles BIGINT, shingles BINARY")
+
+
+def _compared_in_blocks(candidates: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Each candidate's `component` as far as its blocks show it, and whether it `is_copy` of a set with a smaller id.
+
+    A crowd too large for one block is hashed into several. Each set then goes to two, which ties the blocks together.
+    """
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("doc_id")
+        everyone = np.ones(len(block), bool)
+        sets = ShingleSets(*from_binary(block["shingles"], np.uint64))
+        components = join_similar(sets, block["doc_id"].to_numpy(), everyone, everyone, percent)
+        codes = block["shingles"].combine_chunks().dictionary_encode().indices.to_numpy()
+        is_copy = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+        kept = {name: block[name] for name in ("doc_id", "n_shingles", "pools")}
+        return pa.table({**kept, "component": components, "is_copy": is_copy})
+
+    # Powers of two, so that the members of a crowd mostly agree on the number.
+    n_blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("crowd") * F.col("n_shingles") / block_shingles)))).cast("long")
+    blocks = F.array_distinct(F.array(*(F.pmod(F.xxhash64(F.lit(draw), "doc_id"), n_blocks) for draw in (1, 2))))
+    compared = candidates.withColumn("block", F.explode(blocks)).groupBy("anchor", "block").applyInArrow(compare, _LABELLED)
+    verdicts = F.min("component").alias("component"), F.max("component").alias("second"), F.max("is_copy").alias("is_copy")
+    labelled = materialize(compared.groupBy("doc_id", "n_shingles", "pools").agg(*verdicts))
+    ties = labelled.where("component <> second").selectExpr("component AS node", "second AS neighbour")
+    return _merged(labelled, ties)
+
+
+def _unsettled_members(labelled: DataFrame) -> DataFrame:
+    """The sets in pools with several components, once per `host`: the component with the most sets in such a pool."""
+    postings = labelled.where("NOT is_copy").select("doc_id", "n_shingles", "component", F.explode("pools").alias("pool"))
+    host = F.max(F.struct("count", "component"))["component"].alias("host")
+    pools = postings.groupBy("pool", "component").count().groupBy("pool").agg(host, F.count("*").alias("n_components"))
+    members = join_summary(postings, pools.where("n_components > 1"), "pool")
+    return materialize(members.select("host", "doc_id", "n_shingles", "component").distinct())
 
 
 def _tiles(members: DataFrame, shingles: DataFrame, block_shingles: int) -> DataFrame:
     """Hash a host's members into blocks, outsiders first, and pair each block of outsiders with every block."""
-    n_outer, n_inner = (F.ceil(F.col(side) / block_shingles) for side in ("outside", "inside"))
-    draw = F.xxhash64("doc_id")
-    block = F.when(_is_outsider(), F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
-    partners = F.sequence(F.lit(0), F.when(_is_outsider(), n_outer + n_inner).otherwise(n_outer) - 1)
-    placed = join_summary(members, _hosts(members), "host").join(shingles, "doc_id")
-    paired = placed.select("host", "component", "keys", "shingles", block.alias("block"), F.explode(partners).alias("other"))
+    is_outsider, draw = F.col("component") != F.col("host"), F.xxhash64("doc_id")
+
+    def blocks_for(condition: Column) -> Column:
+        return F.ceil(F.sum(F.when(condition, F.col("n_shingles")).otherwise(0)) / block_shingles)
+
+    hosts = members.groupBy("host").agg(blocks_for(is_outsider).alias("n_outer"), blocks_for(~is_outsider).alias("n_inner"))
+    n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
+    block = F.when(is_outsider, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
+    others = F.sequence(F.lit(0), F.when(is_outsider, n_outer + n_inner).otherwise(n_outer) - 1)
+    placed = join_summary(members, hosts, "host").join(shingles, "doc_id")
+    paired = placed.select("host", "component", "shingles", block.alias("block"), F.explode(others).alias("other"))
     return paired.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
 
 
 def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Enough links to join the components that similar sets of the two blocks join."""
-    sets = ShingleSets(*from_binary(tile["shingles"], np.uint64))
-    sizes, sketches = sets.sizes, bit_sketches(sets)
-    in_first, in_second = (tile["block"].to_numpy() == tile[side][0].as_py() for side in ("first_block", "second_block"))
-    key_lists = tile["keys"].combine_chunks()
-    keys, key_bounds = key_lists.flatten().to_numpy(), bounds_of(key_lists.value_lengths().to_numpy())
-    by_key = np.argsort(keys)
-    holders = owners(np.diff(key_bounds))[by_key]
-    bucket_start, bucket_end = (np.searchsorted(keys[by_key], keys, side) for side in ("left", "right"))
-
-    labels = tile["component"].to_numpy().copy()
-    links = []
-    for row in np.flatnonzero(in_first):
-        own = slice(key_bounds[row], key_bounds[row + 1])
-        meets = np.zeros(len(labels), bool)
-        meets[holders[ranges(bucket_start[own], bucket_end[own] - bucket_start[own])]] = True
-        others = np.flatnonzero(meets & in_second & (labels != labels[row]))
-        distance = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-        for other in others[distance * (100 + percent) <= (sizes[others] + sizes[row]) * (100 - percent)]:
-            if labels[other] != labels[row] and are_similar(sets.at(row), sets.at(other), percent):
-                links.append((labels[row], labels[other]))
-                labels[labels == labels[row]] = labels[other]
-        in_second[row] = False
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "neighbour"])
-
-
-def _merge(links: DataFrame) -> DataFrame | None:
-    """The connected components of the links, or None without links."""
-    links, n_links = materialize_counted(links)
-    return materialize(connected_components(links.union(links.select("neighbour", "node")))) if n_links else None
+    sides = (tile["block"].to_numpy() == tile[side][0].as_py() for side in ("first_block", "second_block"))
+    before = tile["component"].to_numpy()
+    after = join_similar(ShingleSets(*from_binary(tile["shingles"], np.uint64)), before, *sides, percent)
+    nodes, rows = np.unique(before, return_index=True)
+    return pa.table({"node": nodes, "neighbour": after[rows]}).filter(nodes != after[rows])
 
 
-def _relabelled(rows: DataFrame, merge: DataFrame) -> DataFrame:
-    merged = rows.join(merge.selectExpr("node AS component", "component AS merged"), "component", "left")
-    return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """Give the components that the links join their smallest name."""
+    links, n_links = materialize_counted(links)
+    if n_links == 0:
+        return labelled
+    groups = materialize(connected_components(links.union(links.select("neighbour", "node"))))
+    names = join_summary(groups, groups.groupBy("component").agg(F.min("node").alias("name")), "component")
+    renamed = labelled.join(names.selectExpr("node AS component", "name"), "component", "left")
+    return materialize(renamed.withColumn("component", F.coalesce("name", "component")).drop("name"))

@@ -16,7 +16,7 @@ from starcast.llm.arrays import bounds_of, mix, owners, ranges, run_starts
 from starcast.llm.words import Words, rolling_hashes
 
 _FIRST_BAND = 4
-_SPARE_SEGMENTS = 64
+_SPARE_SEGMENTS = 48
 
 
 class ShingleSets(NamedTuple):
@@ -50,39 +50,33 @@ class Sketches(NamedTuple):
     """Sketches with 64-bit segments, one per set and size band, in the order of the sets.
 
     Attributes:
-        rows: The set of each sketch.
-        keys: A hash of band, position and content for each listed segment; sketch i has those in `bounds[i:i + 2]`.
+        rows, bands: The set and the band of each sketch.
+        keys: A hash of band, position and content for each listed segment, sketch after sketch.
+        sizes: How many keys each sketch has.
         surplus: How many of its keys a sketch can leave out and still list more than can differ from a partner's.
     """
 
     rows: np.ndarray
+    bands: np.ndarray
     keys: np.ndarray
-    bounds: np.ndarray
+    sizes: np.ndarray
     surplus: np.ndarray
 
 
-def are_similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    """Whether the Jaccard similarity of two sets is at least `percent` in a hundred."""
-    both = np.concatenate((left, right))
-    both.sort(kind="stable")
-    common = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * common >= percent * (len(both) - common)
-
-
 def banded_sketches(sets: ShingleSets, percent: int) -> Sketches:
-    """Sketch each set in the band of its own size, and in that of its largest possible partner.
+    """Sketch each set in the band of its own size, and in that of its smallest possible partner.
 
-    Band b holds the sizes up to 2^b. Similar sets differ in at most size * (100 - percent) / percent shingles,
-    so by the pigeonhole principle they agree in one of any more segments than that. Only occupied segments are
-    listed, since an empty one is shared with countless strangers. A band has so many segments that this is
-    nearly always enough; where it is not, the first empty ones are added.
+    Band b holds the sizes up to 2^b. Similar sets differ in at most (100 - percent) / percent times the smaller one's
+    size, so by the pigeonhole principle they agree in one of any more segments than that. Only occupied segments are
+    listed, since an empty one is shared with countless strangers. A band has so many segments that this is nearly
+    always enough; where it is not, the first empty ones are added.
     """
     sizes = sets.sizes
-    own, largest = _band(sizes), _band(sizes * 100 // percent)
-    n_sketches = np.where(sizes > 0, largest - own + 1, 0)
-    rows, band = owners(n_sketches), ranges(own, n_sketches)
+    lowest = _band(-(-sizes * percent // 100))
+    n_sketches = np.where(sizes > 0, _band(sizes) - lowest + 1, 0)
+    rows, band = owners(n_sketches), ranges(lowest, n_sketches)
     n_segments = (1 << band) * (100 - percent) // (2 * percent - 100) + _SPARE_SEGMENTS
-    needed = sizes[rows] * (100 - percent) // percent + 1
+    needed = np.minimum(sizes[rows], 1 << band) * (100 - percent) // percent + 1
 
     sketch = owners(sizes[rows])
     shingles = sets.values[ranges(sets.bounds[rows], sizes[rows])]
@@ -101,7 +95,7 @@ def banded_sketches(sets: ShingleSets, percent: int) -> Sketches:
         position, parity = np.insert(position, ends, np.concatenate(empty)), np.insert(parity, ends, 0)
     listed = np.diff(bounds) + lacking
     keys = mix(parity ^ mix(position << 8 | np.repeat(band, listed)))
-    return Sketches(rows, keys, bounds_of(listed), listed - needed)
+    return Sketches(rows, band, keys, listed, listed - needed)
 
 
 def bit_sketches(sets: ShingleSets, bits_per_shingle: int = 4) -> np.ndarray:
@@ -114,5 +108,27 @@ def bit_sketches(sets: ShingleSets, bits_per_shingle: int = 4) -> np.ndarray:
     return sketches.reshape(n_sets, n_words)
 
 
+def join_similar(sets: ShingleSets, labels: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int) -> np.ndarray:
+    """The labels once those of each similar pair, with one set in each of the two masks, are merged into the smaller."""
+    sizes, sketches = sets.sizes, bit_sketches(sets)
+    labels, unseen = labels.copy(), second.copy()
+    for row in np.flatnonzero(first):
+        unseen[row] = False
+        others = np.flatnonzero(unseen & (labels != labels[row]))
+        distance = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
+        for other in others[distance * (100 + percent) <= (sizes[others] + sizes[row]) * (100 - percent)]:
+            low, high = sorted((labels[row], labels[other]))
+            if low != high and _are_similar(sets.at(row), sets.at(other), percent):
+                labels[labels == high] = low
+    return labels
+
+
+def _are_similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    both = np.concatenate((left, right))
+    both.sort(kind="stable")
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= percent * (len(both) - common)
+
+
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(np.frexp(np.maximum(sizes - 1, 0))[1], _FIRST_BAND).astype(np.int64)

@@ -1,19 +1,23 @@
 """Finding the places in documents whose fingerprint also occurs at another place.
 
 There is about one fingerprint per word of the corpus, too many to shuffle as one row each. They travel in
-parcels, one per chunk of text and hash bucket, at about six bytes a piece.
+parcels, one per chunk of text and hash bucket, at about eight bytes a piece. A fingerprint that recurs within a
+chunk goes to its bucket once, with its count, so a passage that a third of all documents share does not swell that
+bucket. Its other places, the echoes, go through any bucket and meet the answer on the way back.
+
+No recurring place is missed. Within a bucket 32 bits are compared, which lets about one other place in 4,000
+through, or else 96 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from starcast.llm.arrays import from_binary, mix, owners, run_starts, to_binary
 from starcast.llm.tasks import group_count, map_chunks
@@ -21,9 +25,18 @@ from starcast.llm.tasks import group_count, map_chunks
 # About how many fingerprints one task compares at a time.
 BUCKET_MARKS = 1_000_000
 
-_PARCELS = "bucket BIGINT, records BINARY"
-_PLACE = [("doc_id", "<i8"), ("place", "<i4")]
-_PROBE, _INDEXED, _KNOWN_TO_RECUR = range(3)
+# A fingerprint is its `route`, which names its bucket, and its `tag`. `home` is the bucket for its chunk's answers.
+_FIELDS = {
+    "doc_id": np.int64,
+    "place": np.int32,
+    "tag": np.uint32,
+    "check": np.uint64,
+    "route": np.uint32,
+    "home": np.uint32,
+    "count": np.uint32,
+    "is_indexed": np.uint8,
+    "first_doc_id": np.int64,
+}
 
 
 class Marks(NamedTuple):
@@ -42,54 +55,27 @@ class Marks(NamedTuple):
     indexed: np.ndarray | bool = True
 
 
-def recurring_places(
-    texts: DataFrame, mark: Callable[[pa.RecordBatch], Marks], expected_marks: float, confirm: bool = False
-) -> DataFrame:
-    """`doc_id` and the ascending `places` that recur, for each document that has any.
+Marker = Callable[[pa.RecordBatch], Marks]
+
 
-    No recurring place is missed. Within a bucket, 32 bits are compared, which lets about one other place in
-    4,000 through; with `confirm` it is 96 bits. A fingerprint that recurs within a chunk is sent to its bucket
-    once, so a passage that a third of all documents share does not swell that bucket.
+def recurring_places(texts: DataFrame, mark: Marker, expected_marks: float, confirm: bool = False) -> DataFrame:
+    """`doc_id` and the ascending `places` that recur, for each document that has any.
 
     Args:
-        mark: Fingerprints a chunk of the rows, which have a `text` column.
+        mark: Fingerprints a chunk of the rows, which have a distinct `doc_id` and a `text`.
         expected_marks: Roughly how many it makes in all. This only sizes the buckets.
+        confirm: Whether to compare 96 bits rather than 32.
     """
-    n_buckets = group_count(texts.sparkSession, expected_marks, BUCKET_MARKS)
-    compared = [("tag", "<u4"), ("check", "<u8")] if confirm else [("tag", "<u4")]
-    layout = np.dtype([*_PLACE, ("role", "u1"), *compared])
-
-    def send(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        marks = mark(chunk)
-        codes = _codes(marks.keys, marks.checks) if confirm else _codes(marks.keys)
-        first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        records = np.empty(len(codes), layout)
-        records["doc_id"], records["place"] = marks.doc_ids, marks.places
-        records["role"] = np.where(np.bincount(codes)[codes] > 1, _KNOWN_TO_RECUR, _INDEXED * marks.indexed)
-        records["tag"] = (marks.keys >> 32) * first
-        if confirm:
-            records["check"] = marks.checks * first
-        route = marks.keys.astype(np.uint32)
-        route[~first] = mix(marks.doc_ids[~first])
-        return _pack(records, route % n_buckets)
-
-    def probe(parcels: pa.Table) -> pa.Table:
-        records = _unpack(parcels, layout)
-        tags = records["tag"].astype(np.int64)
-        hits = records[pd.Index(tags).isin(tags[records["role"] != _PROBE])]
-        codes = _codes(*(hits[name].astype(np.uint64) for name, _ in compared))
-        hits = hits[(np.bincount(codes)[codes] > 1) | (hits["role"] == _KNOWN_TO_RECUR)]
-        return pa.table(_pack(hits[["doc_id", "place"]].astype(_PLACE), mix(hits["doc_id"]) % n_buckets))
 
     def gather(parcels: pa.Table) -> pa.Table:
-        records = _unpack(parcels, np.dtype(_PLACE))
-        document, doc_ids = pd.factorize(np.ascontiguousarray(records["doc_id"]))
-        ordered = np.sort(document << 32 | records["place"])
+        found = _unpack(parcels)
+        document, doc_ids = pd.factorize(found["doc_id"])
+        ordered = np.sort(document << 32 | found["place"])
         bounds = np.append(run_starts(ordered >> 32), len(ordered))
         return pa.table({"doc_id": doc_ids, "places": to_binary(ordered.astype("<i4"), bounds)})
 
-    hits = map_chunks(texts, send, _PARCELS).groupBy("bucket").applyInArrow(probe, _PARCELS)
-    return hits.groupBy("bucket").applyInArrow(gather, "doc_id BIGINT, places BINARY")
+    answers = _exchange(texts, mark, expected_marks, ["tag", "check"] if confirm else ["tag"], ["doc_id", "place"])
+    return answers.applyInArrow(gather, "doc_id BIGINT, places BINARY")
 
 
 def read_places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,27 +84,106 @@ def read_places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners(np.diff(bounds)), places
 
 
+def summarise_recurrences(
+    texts: DataFrame, mark: Marker, expected_marks: float, summarise: Callable[[pd.DataFrame], pa.Table], schema: str
+) -> DataFrame:
+    """Apply `summarise` to the `recurring_places` of whole documents, some thousands at a time.
+
+    It gets each one's `doc_id` and `place`, and its fingerprint's `key`, `count` of places and `first_doc_id`.
+    """
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        found = pd.DataFrame(_unpack(parcels))
+        found["key"] = found.pop("tag").to_numpy(np.uint64) << 32 | found.pop("route").to_numpy()
+        by_key = found.groupby("key", sort=False)
+        answers = {"count": by_key["count"].transform("max"), "first_doc_id": by_key["first_doc_id"].transform("min")}
+        return summarise(found.assign(**answers))
+
+    returned = ["doc_id", "place", "tag", "route", "count", "first_doc_id"]
+    return _exchange(texts, mark, expected_marks, ["tag"], returned).applyInArrow(gather, schema)
+
+
+def _exchange(
+    texts: DataFrame, mark: Marker, expected_marks: float, compared: Sequence[str], returned: Sequence[str]
+) -> GroupedData:
+    """Parcels with the `returned` fields of the recurring places, grouped so that each chunk is together again."""
+    n_buckets = group_count(texts.sparkSession, expected_marks, BUCKET_MARKS)
+    sent = sorted({*compared, *returned, "home", "count", "is_indexed"} - {"first_doc_id"})
+
+    def send(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        marks = mark(chunk)
+        codes = _codes(marks.keys, marks.checks)
+        is_echo = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+        count, route = np.bincount(codes).take(codes), marks.keys.astype(np.uint32) % n_buckets
+        count[is_echo] = 0
+        fields = {
+            "doc_id": marks.doc_ids,
+            "place": marks.places,
+            "tag": marks.keys >> 32,
+            "check": marks.checks,
+            "route": route,
+            "home": np.repeat(mix(marks.doc_ids[:1]) % n_buckets, len(codes)),
+            "count": count,
+            "is_indexed": (count > 1) | marks.indexed,
+        }
+        buckets = route.copy()
+        buckets[is_echo] = mix(marks.doc_ids[is_echo]) % n_buckets
+        return _pack(buckets, {name: fields[name] for name in sent})
+
+    def probe(parcels: pa.Table) -> pa.Table:
+        fields = _unpack(parcels)
+        # Most places are alone under the leading bits of their tag, or meet no indexed place there.
+        slots = fields["tag"] >> max(0, 30 - len(fields["tag"]).bit_length())
+        seen, last = np.zeros(slots.max() + 1, np.uint8), np.sort(slots)
+        seen[last[1:][last[1:] == last[:-1]]] = 1
+        seen[slots[fields["is_indexed"] > 0]] |= 2
+        maybe = np.flatnonzero((seen[slots] == 3) | (fields["count"] != 1))
+        fields = {name: values.take(maybe) for name, values in fields.items()}
+
+        asked = np.flatnonzero(fields["count"])
+        codes = _codes(*(fields[name].take(asked) for name in compared))
+        totals = np.bincount(codes, fields["count"].take(asked))
+        fields["count"][asked] = np.minimum(totals, np.iinfo(np.uint32).max).take(codes)
+        if "first_doc_id" in returned:
+            fields["first_doc_id"] = fields["doc_id"].copy()
+            fields["first_doc_id"][asked] = pd.Series(fields["doc_id"][asked]).groupby(codes).transform("min")
+        hits = np.flatnonzero(fields["count"] != 1)
+        return pa.table(_pack(fields["home"].take(hits), {name: fields[name].take(hits) for name in returned}))
+
+    # In a fixed order, a task that is run again cuts the same chunks and so agrees with its first run on the echoes.
+    parcels = map_chunks(texts.sortWithinPartitions("doc_id"), send, _schema(sent))
+    return parcels.groupBy("bucket").applyInArrow(probe, _schema(returned)).groupBy("bucket")
+
+
 def _codes(first: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
     """Number distinct values, or pairs of values, in order of first appearance."""
     codes = pd.factorize(first)[0]
     return codes if second is None else _codes(codes * len(codes) + _codes(second))
 
 
-def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel per bucket. It holds the differences between records byte by byte, which compress well."""
+def _schema(names: Sequence[str]) -> str:
+    return ", ".join(["bucket BIGINT", *(f"`{name}` BINARY" for name in names)])
+
+
+def _pack(buckets: np.ndarray, fields: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """One parcel per bucket. It holds the differences between successive values, most of which compress well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    firsts = run_starts(buckets[order])
-    rows = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-    steps = np.empty_like(rows)
-    np.subtract(rows[1:], rows[:-1], out=steps[1:])
-    steps[firsts] = rows[firsts]
-    parcels = [steps[start:stop].T.tobytes() for start, stop in pairwise([*firsts.tolist(), len(rows)])]
-    return pa.record_batch(
-        {"bucket": buckets[order[firsts]].astype(np.int64), "records": pa.array(parcels, pa.binary())}
-    )
-
-
-def _unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    steps = (np.frombuffer(parcel.as_buffer(), np.uint8).reshape(layout.itemsize, -1) for parcel in parcels["records"])
-    rows = [np.ascontiguousarray(planes.cumsum(axis=1, dtype=np.uint8).T) for planes in steps]
-    return np.concatenate(rows).reshape(-1).view(layout)
+    firsts = run_starts(buckets.take(order))
+    parcels = {"bucket": buckets[order[firsts]].astype(np.int64)}
+    for name, values in fields.items():
+        ordered = values.astype(_FIELDS[name], copy=False).take(order)
+        steps = np.empty_like(ordered)
+        np.subtract(ordered[1:], ordered[:-1], out=steps[1:])
+        steps[firsts] = ordered[firsts]
+        parcels[name] = to_binary(steps, np.append(firsts, len(order)))
+    return pa.record_batch(parcels)
+
+
+def _unpack(parcels: pa.Table) -> dict[str, np.ndarray]:
+    fields = {}
+    for name in parcels.column_names[1:]:
+        steps, bounds = from_binary(parcels[name], _FIELDS[name])
+        sums = np.cumsum(steps, dtype=steps.dtype)
+        sums -= np.repeat(sums[bounds[:-1]] - steps[bounds[:-1]], np.diff(bounds))
+        fields[name] = sums
+    return fields
