@@ -74,14 +74,14 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
         catalogue: Rows of `license_id` and `text`; by default the `builtin_catalogue`.
     """
     catalogue = builtin_catalogue(documents.sparkSession) if catalogue is None else catalogue
-    wordings = catalogue.select("license_id", _canonical(_plain_lines(F.col("text"))).alias("wording"))
-    stated = wordings.where(F.col("license_id").isNotNull() & (F.col("wording") != ""))
-    digests, n_digests = materialize_counted(stated.select("license_id", F.sha2("wording", 256).alias("digest")).distinct())
+    wordings = _canonical(catalogue.select("license_id", _plain_lines(F.col("text")).alias("wording")))
+    digest = F.when(F.col("wording") != "", F.sha2("wording", 256)).alias("digest")
+    digests, n_digests = materialize_counted(wordings.select("license_id", digest).distinct())
 
     plain = one_row_per_id(id_and_text(documents)).select("doc_id", _plain_lines(F.col("text")).alias("plain"))
     parts = F.array_distinct(F.concat(F.array("plain"), F.split("plain", "\n\n"), F.split("plain", "\n")))
-    units = plain.select("doc_id", F.posexplode(parts).alias("part_no", "part"))
-    hashed = units.select("doc_id", "part_no", F.sha2(_canonical(F.col("part")), 256).alias("digest"))
+    units = plain.select("doc_id", F.posexplode(parts).alias("part_no", "wording"))
+    hashed = _canonical(units).select("doc_id", "part_no", F.sha2("wording", 256).alias("digest"))
     looked_up = hashed.join(F.broadcast(digests) if n_digests <= MAX_BROADCAST_DIGESTS else digests, "digest", "left")
 
     is_whole, is_known = F.col("part_no") == 0, F.col("license_id").isNotNull()
@@ -104,9 +104,11 @@ def _plain_lines(text: Column) -> Column:
     return F.btrim(F.replace(F.replace(spaced, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n")), F.lit(" \n"))
 
 
-def _canonical(plain_lines: Column) -> Column:
-    """The same words on one line, in their standard spelling."""
-    words = F.concat(F.lit(" "), F.array_join(F.array_remove(F.split(plain_lines, "\n"), ""), " "))
+def _canonical(rows: DataFrame) -> DataFrame:
+    """Put the `_plain_lines` in `wording` on one line, in standard spelling. One search spares most texts the rest."""
+    one_line = F.concat(F.lit(" "), F.array_join(F.array_remove(F.split("wording", "\n"), ""), " "))
+    words = respelled = F.col("wording")
     for variant, standard in SPELLINGS.items():
-        words = F.replace(words, F.lit(f" {variant}"), F.lit(f" {standard}"))
-    return F.ltrim(words)
+        respelled = F.replace(respelled, F.lit(f" {variant}"), F.lit(f" {standard}"))
+    standardised = F.when(words.rlike(f" (?:{'|'.join(SPELLINGS)})"), respelled).otherwise(words)
+    return rows.withColumn("wording", one_line).withColumn("wording", F.ltrim(standardised))
