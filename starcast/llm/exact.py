@@ -107,7 +107,7 @@ class TextIndex:
         entries = reduce(DataFrame.unionByName, self._stored_entries(directory, touched), new)
         with self._folder.commit(label) as version:
             moved = Directory(directory.buckets, np.where(touched, version.number, directory.versions))
-            directory = self._with_room_for(entries, moved)
+            directory = self._with_room_for(entries, moved, touched.mean() or 1.0)
             slots = directory.table(self._spark)
             addressed = entries.join(F.broadcast(slots), _slot(directory.depth) == F.col("slot"))
             owned = addressed.groupBy("bucket").applyInArrow(_own_bucket, from_arrow_schema(_STORED))
@@ -124,8 +124,8 @@ class TextIndex:
         slots = self._spark.read.parquet(f"{latest.path}/directory").toArrow().sort_by("slot")
         return Directory(slots["bucket"].to_numpy(), slots["version"].to_numpy())
 
-    def _with_room_for(self, entries: DataFrame, directory: Directory) -> Directory:
-        n_bytes = total(entries, "n_bytes")
+    def _with_room_for(self, entries: DataFrame, directory: Directory, share_of_keys: float) -> Directory:
+        n_bytes = total(entries, "n_bytes") / share_of_keys
         # A small index is split further than it must be, so that every core owns a bucket.
         n_buckets = group_count(self._spark, 2 * n_bytes, self._bucket_bytes)
         depth = max(directory.depth, min(MAX_DEPTH, math.ceil(math.log2(n_buckets)) + 2))
