@@ -23,6 +23,7 @@ _REMEMBERED_BYTES = 32
 
 _WORDS_PER_CALL = 512
 _SEPARATOR = b" \x01 "
+_STOPS = b'!"#$%&()*+,-./:;?'
 
 
 class Subwords:
@@ -58,7 +59,7 @@ class _Encoder:
 
         added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         blanks = [bytes([blank]) * run for blank in WHITE_SPACE for run in (1, 2)]
-        probe = b"".join(b"It's 42, Or so. Yes," + end for end in [*blanks, *added, _SEPARATOR])
+        probe = b"".join(b"It's 42, Or so. Yes" + end for end in [*blanks, *added, *map(bytes, zip(_STOPS)), _SEPARATOR])
         apart = np.concatenate([self._ids(word) for word in _words_and_stops(pa.array([probe])).strings().to_pylist()])
         self._by_word = len(self._separator) == 1 and np.array_equal(self._ids(probe), apart)
 
@@ -107,13 +108,14 @@ def _as_bytes(values: pa.Array) -> list[bytes]:
 
 
 def _words_and_stops(texts: pa.Array) -> Words:
-    """Words, with a final full stop or comma after a small letter as a word of its own, so that fewer are distinct."""
+    """Words, cut where one of the `_STOPS` follows an ASCII letter, so that fewer of them are distinct."""
     words = Words.of(texts)
-    last = words.edges[1::2] - 1
-    mark, before = words.data[last], words.data[last - 1]
-    stopped = np.flatnonzero(((mark == ord(".")) | (mark == ord(","))) & (before >= ord("a")) & (before <= ord("z")))
-    edges = np.insert(words.edges, np.repeat(2 * stopped + 1, 2), np.repeat(last[stopped], 2))
-    return Words(words.data, edges, words.bounds + np.searchsorted(stopped, words.bounds))
+    marks = np.flatnonzero(words.data - np.uint8(min(_STOPS)) <= max(_STOPS) - min(_STOPS))
+    after_letter = (words.data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26
+    cuts = marks[after_letter & np.isin(words.data[marks], list(_STOPS))]
+    cut_words = np.searchsorted(words.edges, cuts) // 2
+    edges = np.insert(words.edges, np.repeat(2 * cut_words + 1, 2), np.repeat(cuts, 2))
+    return Words(words.data, edges, words.bounds + np.searchsorted(cut_words, words.bounds))
 
 
 @lru_cache(maxsize=1)
