@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -68,22 +69,26 @@ class CodeTree(NamedTuple):
             levels.append(np.where(levels[-1] >= 0, branch_to[n_ids + levels[-1] // 2], -1))
         paths = np.stack(levels, axis=1)
         depths = np.count_nonzero(paths >= 0, axis=1)
-        return cls(paths[paths >= 0].astype(np.int32), bounds_of(depths), depths.astype(np.uint8), np.log(log_odds))
+        return cls(paths[paths >= 0], bounds_of(depths), depths.astype(np.uint8), np.log(log_odds))
 
 
 class Weights(NamedTuple):
-    """Views of one flat vector. `projections` makes queries, keys and values."""
+    """Views of one flat vector.
+
+    With a single head, the usual query and key projections only ever act as their product, which is `query_key`.
+    """
 
     embeddings: np.ndarray
     fork_vectors: np.ndarray
     fork_biases: np.ndarray
-    projections: np.ndarray
+    query_key: np.ndarray
+    value: np.ndarray
     distance_biases: np.ndarray
 
     @staticmethod
     def shapes(n_ids: int, shape: ModelShape) -> list[tuple[int, ...]]:
         width = shape.width
-        return [(n_ids, width), (n_ids - 1, width), (n_ids - 1,), (3, width, width), (shape.context,)]
+        return [(n_ids, width), (n_ids - 1, width), (n_ids - 1,), (width, width), (width, width), (shape.context,)]
 
     @classmethod
     def over(cls, flat: np.ndarray, n_ids: int, shape: ModelShape) -> Weights:
@@ -97,8 +102,6 @@ class _Trace(NamedTuple):
 
     inputs: np.ndarray
     queries: np.ndarray
-    keys: np.ndarray
-    values: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
     states: np.ndarray
@@ -119,7 +122,7 @@ class AttentionModel:
         model = cls(shape, CodeTree.of(counts), np.zeros(size, np.float32))
         weights, random = model.weights, np.random.default_rng(seed)
         weights.embeddings[:] = random.normal(0, 0.1, weights.embeddings.shape)
-        weights.projections[:] = random.normal(0, 0.5 / np.sqrt(shape.width), weights.projections.shape)
+        weights.value[:] = random.normal(0, 0.5 / np.sqrt(shape.width), weights.value.shape)
         weights.fork_biases[:] = model.tree.log_odds
         weights.distance_biases[1:2] = 2.0
         return model
@@ -158,7 +161,7 @@ class AttentionModel:
         for start in range(0, len(windows), step):
             batch = windows[start : start + step]
             states = self._attend(weights, batch[:, :-1], stride).states
-            found.append(self._descend(weights, states, batch[:, -stride:].ravel()))
+            found.append(self._descend(states, batch[:, -stride:].ravel()))
         return np.concatenate(found)[real.ravel()]
 
     def gradients(self, windows: np.ndarray, real: np.ndarray, draws: np.ndarray) -> list[tuple]:
@@ -179,22 +182,22 @@ class AttentionModel:
         d_logits = (to_second - (branches & 1).astype(logits.dtype)) * (depths * real.ravel())
 
         d_states = np.einsum("nd,n->nd", vectors, d_logits)
-        d_mixed = d_states.reshape(n_windows, context, width)
-        d_scores = d_mixed @ trace.values.mT
-        d_scores -= np.einsum("wtd,wtd->wt", d_mixed, trace.mixed).repeat(context).reshape(d_scores.shape)
+        d_mixed = (d_states @ weights.value.T).reshape(n_windows, context, width)
+        d_scores = d_mixed @ trace.inputs.mT
+        d_scores -= np.einsum("wtd,wtd->wt", d_mixed, trace.mixed)[:, :, None]
         d_scores *= trace.attention
-        d_projected = [d_scores @ trace.keys, d_scores.mT @ trace.queries, trace.attention.mT @ d_mixed]
-        d_projected = [part.reshape(-1, width) for part in d_projected]
-        for part, projection in zip(d_projected, weights.projections):
-            d_states += part @ projection.T
+        d_queries = (d_scores @ trace.inputs).reshape(-1, width)
+        d_inputs = (d_scores.mT @ trace.queries + trace.attention.mT @ d_mixed).reshape(-1, width)
+        d_inputs += d_states + d_queries @ weights.query_key.T
         d_distances = np.bincount(np.maximum(self._distances(context), 0).ravel(), d_scores.sum(axis=0).ravel())
 
         touched_forks, d_vectors, d_biases = _sum_by(forks, np.einsum("nd,n->nd", trace.states, d_logits), d_logits)
         return [
-            _sum_by(inputs.ravel(), d_states),
+            _sum_by(inputs.ravel(), d_inputs),
             (touched_forks, d_vectors),
             (touched_forks, d_biases),
-            (slice(None), np.stack([trace.inputs.T @ part for part in d_projected])),
+            (slice(None), trace.inputs.reshape(-1, width).T @ d_queries),
+            (slice(None), trace.mixed.reshape(-1, width).T @ d_states),
             (slice(None), d_distances.astype(logits.dtype)),
         ]
 
@@ -204,32 +207,34 @@ class AttentionModel:
 
     def _attend(self, weights: Weights, ids: np.ndarray, n_queries: int) -> _Trace:
         """Masked attention from the last `n_queries` positions of each window to the positions up to their own."""
-        (n_windows, context), width = ids.shape, self.shape.width
-        embedded = weights.embeddings.take(ids, axis=0)
-        inputs = embedded.reshape(-1, width)
-        queries, keys, values = (inputs @ weights.projections).reshape(3, n_windows, context, width)
+        inputs = weights.embeddings.take(ids, axis=0)
+        states = weights.embeddings.take(ids[:, -n_queries:].ravel(), axis=0)
+        queries = (states @ weights.query_key).reshape(len(ids), n_queries, -1)
         distances = self._distances(n_queries)
-        attention = queries[:, -n_queries:] @ keys.mT
+        attention = queries @ inputs.mT
         np.exp(np.clip(attention, -_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
         attention *= np.exp(weights.distance_biases)[distances] * (distances >= 0)
-        totals = attention.reshape(-1, context) @ np.ones(context, attention.dtype)
-        attention *= (1 / totals).repeat(context).reshape(attention.shape)
-        mixed = attention @ values
-        states = (embedded[:, -n_queries:] + mixed).reshape(-1, width)
-        return _Trace(inputs, queries, keys, values, attention, mixed, states)
-
-    def _descend(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        attention *= 1 / np.einsum("wqk->wq", attention)[:, :, None]
+        mixed = attention @ inputs
+        states += mixed.reshape(states.shape) @ weights.value
+        return _Trace(inputs, queries, attention, mixed, states)
+
+    @cached_property
+    def _against_branches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The vector and the bias that give the log-odds against each branch. Only for weights that no longer change."""
+        vectors, biases = self.weights.fork_vectors, self.weights.fork_biases
+        return np.hstack((-vectors, vectors)).reshape(-1, self.shape.width), np.column_stack((-biases, biases)).ravel()
+
+    def _descend(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Log-probabilities of the targets. With the longest paths last, each level of the tree is one slice."""
+        vectors, biases = self._against_branches
         depths = self.tree.depths.take(targets)
         order = np.argsort(depths, kind="stable")
         states, path_starts = states.take(order, axis=0), self.tree.bounds.take(targets.take(order))
         odds_against = np.ones(len(targets))
         for level, done in enumerate(np.bincount(depths).cumsum()[:-1]):
             branches = self.tree.branches[level:].take(path_starts[done:])
-            forks = branches >> 1
-            logits = np.einsum("nd,nd->n", states[done:], weights.fork_vectors.take(forks, axis=0))
-            logits += weights.fork_biases.take(forks)
-            logits *= (2 * (branches & 1) - 1).astype(logits.dtype)
+            logits = np.einsum("nd,nd->n", states[done:], vectors.take(branches, axis=0)) + biases.take(branches)
             odds_against[done:] *= 1 + np.exp(np.minimum(logits, _MAX_LOGIT))
         found = np.empty(len(targets))
         found[order] = -np.log(odds_against)
