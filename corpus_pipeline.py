@@ -20,9 +20,13 @@ from starcast.llm.language import LanguageIdentifier
 from starcast.llm.mixing import mix_documents
 from starcast.llm.queries import TRAINING_MIXTURE, packing_manifest
 from starcast.llm.tasks import run_step
+from starcast.storage.scratch import materialize_counted
 
 MIN_LANGUAGE_SCORE = 0.5
 
+# A stage that keeps more documents than this shuffles them to meet its decisions.
+MAX_BROADCAST_IDS = 1_000_000
+
 # Copies have just been removed, so nothing is repeated; the weights are met by leaving documents out.
 SINGLE_EPOCH_MIXTURE = replace(TRAINING_MIXTURE, size=0.75, max_epochs=1)
 
@@ -73,4 +77,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return one_row_per_id(docs).join(chosen.select("doc_id"), "doc_id", "left_semi").to(docs.schema)
+    ids, n_ids = materialize_counted(chosen.select("doc_id"))
+    ids = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids
+    return one_row_per_id(docs).join(ids, "doc_id", "left_semi").to(docs.schema)
