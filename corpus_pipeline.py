@@ -79,4 +79,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     ids, n_ids = materialize_counted(chosen.select("doc_id"))
     ids = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids
-    return one_row_per_id(docs).join(ids, "doc_id", "left_semi").to(docs.schema)
+    rows = one_row_per_id(docs)
+    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_semi")
