@@ -221,7 +221,7 @@ class AttentionModel:
 
     @cached_property
     def _against_branches(self) -> tuple[np.ndarray, np.ndarray]:
-        """The vector and the bias that give the log-odds against each branch. Only for weights that no longer change."""
+        """The vector and the bias that give the log-odds against each branch, for weights that no longer change."""
         vectors, biases = self.weights.fork_vectors, self.weights.fork_biases
         return np.hstack((-vectors, vectors)).reshape(-1, self.shape.width), np.column_stack((-biases, biases)).ravel()
 

@@ -180,7 +180,9 @@ class LanguageIdentifier:
         return languages, scores
 
 
-def _hierarchy(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> dict[str | None, dict[str, list[str]]]:
+def _hierarchy(
+    languages: Sequence[str], families: Mapping[str, Sequence[str]]
+) -> dict[str | None, dict[str, list[str]]]:
     """For each tournament, its contestants in alphabetical order and the languages that each stands for."""
     family_of = {language: family for family, members in families.items() for language in members}
     grouped: dict[str, list[str]] = {}

@@ -100,14 +100,16 @@ def mix_documents(documents: DataFrame, mixture: Mixture, tokens: Column | None
         names = [F.coalesce(F.col(level).cast("string"), F.lit(UNKNOWN)).alias(level) for level in LEVELS[1:]]
         sized = documents.select(F.col("doc_id").cast("long"), *names, tokens.cast("long").alias("n_tokens"))
         domains = literal_table(spark, list(mixture.source_domains.items()), "source STRING, domain STRING")
-        sized = one_row_per_id(materialize(sized.join(F.broadcast(domains), "source", "left").fillna({"domain": UNKNOWN})))
+        placed = sized.join(F.broadcast(domains), "source", "left").fillna({"domain": UNKNOWN})
+        sized = one_row_per_id(materialize(placed))
         sized = sized.where(F.col("n_tokens") > 0)
 
         leaves = sized.groupBy(*LEVELS).agg(F.sum("n_tokens"), F.count("*")).limit(MAX_LEAVES + 1).collect()
         if len(leaves) > MAX_LEAVES:
             raise ValueError(f"the tree has more than {MAX_LEAVES} leaves; merge small sources first")
         available = {tuple(leaf): n_tokens for *leaf, n_tokens, _ in leaves}
-        plan = [(*leaf, budget, *divmod(budget, available[leaf])) for leaf, budget in leaf_budgets(available, mixture).items()]
+        budgets = leaf_budgets(available, mixture)
+        plan = [(*leaf, budget, *divmod(budget, available[leaf])) for leaf, budget in budgets.items()]
         schema = "domain STRING, lang STRING, source STRING, leaf_budget BIGINT, whole_epochs INT, rest BIGINT"
         planned = sized.join(F.broadcast(literal_table(spark, plan, schema)), list(LEVELS))
 

@@ -108,8 +108,10 @@ def bit_sketches(sets: ShingleSets, bits_per_shingle: int = 4) -> np.ndarray:
     return sketches.reshape(n_sets, n_words)
 
 
-def join_similar(sets: ShingleSets, labels: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int) -> np.ndarray:
-    """The labels once those of each similar pair, with one set in each of the two masks, are merged into the smaller."""
+def join_similar(
+    sets: ShingleSets, labels: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int
+) -> np.ndarray:
+    """New labels, in which each similar pair with a set in each of the two masks shares the smaller of its two."""
     sizes, sketches = sets.sizes, bit_sketches(sets)
     labels, unseen = labels.copy(), second.copy()
     for row in np.flatnonzero(first):

@@ -34,7 +34,7 @@ class PermutationSettings:
     """The shape of the index.
 
     Attributes:
-        pivots: How many there are, at most 65,536. They are chosen from `sample_rows` rows, drawn by a hash of their ids.
+        pivots: How many there are. They are chosen from `sample_rows` rows, drawn by a hash of their ids.
         prefix: How many of its nearest pivots represent a vector.
         shard_rows, block_queries: About how many rows and queries one task compares.
         target_recall: What the length of the reranked lists is set for, by brute force on `trial_queries` queries.

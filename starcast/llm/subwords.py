@@ -59,7 +59,8 @@ class _Encoder:
 
         added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         blanks = [bytes([blank]) * run for blank in WHITE_SPACE for run in (1, 2)]
-        probe = b"".join(b"It's 42, Or so. Yes" + end for end in [*blanks, *added, *map(bytes, zip(_STOPS)), _SEPARATOR])
+        endings = [*blanks, *added, *(bytes([stop]) for stop in _STOPS), _SEPARATOR]
+        probe = b"".join(b"It's 42, Or so. Yes" + ending for ending in endings)
         apart = np.concatenate([self._ids(word) for word in _words_and_stops(pa.array([probe])).strings().to_pylist()])
         self._by_word = len(self._separator) == 1 and np.array_equal(self._ids(probe), apart)
 

@@ -75,7 +75,8 @@ def unigram_scores(texts: DataFrame, training: DataFrame, frequent_words: int =
             )
 
     parts = materialize(texts.select("doc_id", "text").mapInArrow(look_up, f"{_PARTS}, rare ARRAY<BIGINT>"))
-    rare = parts.select("doc_id", F.explode("rare").alias("word")).join(counts.where(F.col("count") < frequent_from), "word")
+    rare_counts = counts.where(F.col("count") < frequent_from)
+    rare = parts.select("doc_id", F.explode("rare").alias("word")).join(rare_counts, "word")
     rare_parts = rare.select("doc_id", F.lit(0), F.lit(1), F.log10(F.col("count") + 1))
     sums = parts.drop("rare").union(rare_parts).groupBy("doc_id")
     own_tokens = F.sum("n_words") + 1

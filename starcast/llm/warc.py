@@ -43,7 +43,8 @@ def page_records(
     pages = one_row_per_id(pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload), "page_id")
     large = pages.where(F.length("payload") >= min_revisit_bytes)
     digests = materialize(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
-    repeated = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
+    groups = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n_pages"))
+    repeated = groups.where(F.col("n_pages") > 1)
     revisits = join_summary(digests, repeated, "digest").where(F.col("page_id") != F.col("refers_to"))
     marked = join_summary(pages, revisits.select("page_id", "refers_to"), "page_id", "left")
 
@@ -73,7 +74,8 @@ def split_records(records: DataFrame) -> DataFrame:
     """Cut each record into `head` (its WARC and any HTTP headers), `payload` and `tail`, which concatenate to it."""
     record, text = F.col("record"), F.col("record").cast("string")
     holds_http = F.substring_index(text, BLANK_LINE, 1).rlike(r"(?i)\r\ncontent-type:[ \t]*application/http")
-    headers = F.when(holds_http, F.substring_index(text, BLANK_LINE, 2)).otherwise(F.substring_index(text, BLANK_LINE, 1))
+    one_header, two_headers = (F.substring_index(text, BLANK_LINE, count) for count in (1, 2))
+    headers = F.when(holds_http, two_headers).otherwise(one_header)
     measured = records.select("record_no", "record", (F.octet_length(headers) + len(BLANK_LINE)).alias("n_head"))
     n_head = F.col("n_head")
     n_payload = F.greatest(F.length(record) - n_head - len(BLANK_LINE), F.lit(0))
