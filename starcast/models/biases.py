@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ordering import with_codes
-from starcast.session import run_concurrently
+from starcast.operators.sweeps import OTHER_SIDE, swept_matrix
 from starcast.storage.scratch import materialize
 
 
@@ -28,38 +27,23 @@ class BiasModel:
     def fit(cls, cells: DataFrame, sweeps: int = 10, shrinkage: float = 5.0) -> BiasModel:
         """Estimate business biases and then user biases, `sweeps` times over.
 
-        The sweeps run over a copy of the matrix with numeric codes for ids, a third of the size.
-
         Args:
             cells: The rating matrix. It is read several times, so it should be a stored table.
             shrinkage: Each bias is averaged as if its id had this many more cells without any bias.
         """
         if sweeps < 1:
             raise ValueError("sweeps must be at least 1")
-        mean_stars, user_codes, business_codes = run_concurrently(
-            cells.sparkSession,
-            lambda: cells.agg(F.avg("stars")).first()[0],
-            lambda: with_codes(cells.select("user_id").distinct(), "user"),
-            lambda: with_codes(cells.select("business_id").distinct(), "business"),
-        )
-        coded = cells.join(user_codes, "user_id").join(business_codes, "business_id")
-        coded = materialize(coded.select("user", "business", "stars"))
-
-        def estimate(side: str, rows: DataFrame, other_bias: str) -> DataFrame:
-            residual = F.col("stars") - F.lit(mean_stars) - F.col(other_bias)
-            bias = F.sum(residual) / (F.count("*") + shrinkage)
-            return materialize(rows.groupBy(side).agg(bias.alias(f"{side}_bias")))
-
-        with_user_bias = coded.withColumn("user_bias", F.lit(0.0))
-        for _ in range(sweeps):
-            businesses = estimate("business", with_user_bias, "user_bias")
-            users = estimate("user", coded.join(businesses, "business"), "business_bias")
-            with_user_bias = coded.join(users, "user")
-        return cls(
-            mean_stars,
-            user_codes.join(users, "user").drop("user"),
-            business_codes.join(businesses, "business").drop("business"),
-        )
+        mean_stars = cells.agg(F.avg("stars")).first()[0]
+        with swept_matrix(cells) as matrix:
+            biases = {"user": matrix.ids["user"].withColumn("user_bias", F.lit(0.0))}
+            for side in ("business", "user") * sweeps:
+                other = OTHER_SIDE[side]
+                bias = F.sum(F.col("stars") - F.lit(mean_stars) - F.col(f"{other}_bias")) / (F.count("*") + shrinkage)
+                own_cells = matrix.cells_with(other, biases[other]).groupBy(side)
+                estimates = own_cells.agg(F.count("*").alias(f"{side}_cells"), bias.alias(f"{side}_bias"))
+                biases[side] = materialize(estimates)
+        by_id = (matrix.ids[side].join(biases[side], side).select(f"{side}_id", f"{side}_bias") for side in OTHER_SIDE)
+        return cls(mean_stars, *by_id)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `user_bias`, `business_bias` and the unclipped `prediction`. An unknown id has no bias."""

@@ -1,20 +1,23 @@
-"""Matrix factorisation: a collaborative score that needs no table of business pairs."""
+"""Matrix factorisation: a collaborative score that needs no table of business pairs.
+
+Stars are the overall mean, plus a bias of the user and of the business, plus the product of their taste vectors.
+The two sides are solved for in turn by least squares (Zhou et al., 2008). An id's normal equations are plain sums
+over its cells, so even the most popular business is summed by many tasks and still has one vector.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip
-from starcast.models.biases import BiasModel
-from starcast.operators.ordering import with_row_index
-from starcast.session import run_concurrently, task_count
+from starcast.operators.sweeps import OTHER_SIDE, SweptMatrix, swept_matrix
 from starcast.settings import NEUTRAL_STARS, STAR_SCALE
-from starcast.sources.schemas import PAIR
-from starcast.storage.scratch import materialize, materialize_counted
+from starcast.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -22,82 +25,74 @@ class FactorSettings:
     """How the taste vectors are learned.
 
     Attributes:
-        cells_per_vector: ALS solves each vector in one task. An id with more cells than this is
-            split by hash into shards, each with a vector of its own.
+        regularisation: Penalty on a vector's squared length, per cell of its id.
+        shrinkage: Each bias is averaged as if its id had this many more cells without any bias.
     """
 
     rank: int = 8
     regularisation: float = 0.25
+    shrinkage: float = 5.0
     iterations: int = 6
-    bias_sweeps: int = 2
-    cells_per_vector: int = 100_000
     seed: int = 1
 
 
-def _coded(cells: DataFrame, side: str, cells_per_vector: int) -> DataFrame:
-    """Each id with its mean stars, its number of shards and the first of their consecutive codes."""
-    ids = cells.groupBy(f"{side}_id").agg(
-        F.avg("stars").alias(f"{side}_mean"), F.ceil(F.count("*") / cells_per_vector).alias(f"{side}_shards")
-    )
-    shards = ids.withColumn("shard", F.explode(F.sequence(F.lit(1).cast("long"), f"{side}_shards")))
-    return with_row_index(shards, [f"{side}_id", "shard"], f"{side}_first_code").where("shard = 1").drop("shard")
-
-
-def _pair_codes() -> dict[str, Column]:
-    """The 32-bit codes, as ALS requires them, of the two vectors that a pair uses."""
-    return {
-        f"{side}_code": (F.col(f"{side}_first_code") + F.pmod(F.xxhash64(*PAIR), f"{side}_shards")).try_cast("int")
-        for side in ("user", "business")
-    }
-
-
 def predict_latent_factors(
     cells: DataFrame, requests: DataFrame, settings: FactorSettings = FactorSettings()
 ) -> DataFrame:
     """Add `is_cold` and a `prediction` on the star scale to every request.
 
-    Taste vectors are learned by alternating least squares on what the bias baseline leaves
-    unexplained. A request is cold if its user or its business has no cell, and then gets the mean
-    of the business, else of the user, else of all cells. ALS fails beyond 2**31 users or businesses.
+    A request is cold if its user or its business has no cell, and then gets the mean of the business, else of the
+    user, else of all cells. The result does not depend on how the cells are partitioned.
     """
-    spark = cells.sparkSession
-    cells, n_cells = materialize_counted(cells)
-    if n_cells == 0:
+    cells = materialize(cells)
+    mean_stars = cells.agg(F.avg("stars")).first()[0]
+    if mean_stars is None:
         return requests.withColumns({"is_cold": F.lit(True), "prediction": F.lit(NEUTRAL_STARS)})
 
-    biases, users, businesses = run_concurrently(
-        spark,
-        lambda: BiasModel.fit(cells, settings.bias_sweeps),
-        lambda: _coded(cells, "user", settings.cells_per_vector),
-        lambda: _coded(cells, "business", settings.cells_per_vector),
-    )
-
-    def with_baseline_and_codes(rows: DataFrame) -> DataFrame:
-        with_users = rows.join(users, "user_id", "left")
-        return biases.predict(with_users.join(businesses, "business_id", "left").withColumns(_pair_codes()))
-
-    residual = (F.col("stars") - F.col("prediction")).alias("residual")
-    n_blocks = task_count(spark, n_cells, min_rows=50_000, max_rows=10_000_000)
-    factors = ALS(
-        userCol="user_code",
-        itemCol="business_code",
-        ratingCol="residual",
-        rank=settings.rank,
-        regParam=settings.regularisation,
-        maxIter=settings.iterations,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=settings.seed,
-    ).fit(materialize(with_baseline_and_codes(cells).select("user_code", "business_code", residual)))
-
-    products = F.zip_with("user_tastes", "business_tastes", lambda user, business: user * business)
-    affinity = F.coalesce(F.aggregate(products, F.lit(0.0), lambda total, product: total + product), F.lit(0.0))
-    is_cold = F.col("user_mean").isNull() | F.col("business_mean").isNull()
-    fallback = F.coalesce("business_mean", "user_mean", F.lit(biases.mean_stars))
-    prediction = clip(F.when(is_cold, fallback).otherwise(F.col("prediction") + affinity), *STAR_SCALE)
+    with swept_matrix(cells) as matrix:
+        learned = {"user": matrix.ids["user"].withColumn("factors", _first_guess(settings))}
+        for side in ("business", "user") * settings.iterations:
+            learned[side] = materialize(_solved(matrix, side, learned[OTHER_SIDE[side]], mean_stars, settings))
+
+    scored = requests
+    for side, factors in learned.items():
+        known = matrix.ids[side].join(factors.select(side, F.col("factors").alias(f"{side}_factors")), side)
+        scored = scored.join(known, f"{side}_id", "left")
+    user, business = F.col("user_factors"), F.col("business_factors")
+    modelled = mean_stars + user[0] + business[0] + sum(user[k] * business[k] for k in range(1, settings.rank + 1))
+    prediction = clip(F.coalesce(modelled, "business_mean", "user_mean", F.lit(mean_stars)), *STAR_SCALE)
+    is_cold = user.isNull() | business.isNull()
+    return scored.select(*requests.columns, is_cold.alias("is_cold"), prediction.alias("prediction"))
+
+
+def _first_guess(settings: FactorSettings) -> Column:
+    """`factors` are a bias followed by a vector. A user starts without bias, and with a vector hashed from the id."""
+    hashes = (F.xxhash64(F.lit(settings.seed), F.lit(k), "user_id") for k in range(settings.rank))
+    return F.array(F.lit(0.0), *(value / 2.0**64 for value in hashes))
+
+
+def _solved(matrix: SweptMatrix, side: str, fixed: DataFrame, mean_stars: float, settings: FactorSettings) -> DataFrame:
+    """The best `factors` of one side, given those of the other."""
+    size = settings.rank + 1
+    rows, columns = np.triu_indices(size)
+    per_cell, shrinkage = settings.regularisation, settings.shrinkage
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def solve(packed: pa.Array) -> pa.Array:
+        targets, products = np.hsplit(packed.flatten().to_numpy().reshape(len(packed), -1), [size])
+        systems = np.empty((len(packed), size, size))
+        systems[:, rows, columns] = systems[:, columns, rows] = products
+        systems[:, range(size), range(size)] += np.where(np.arange(size) == 0, shrinkage, per_cell * products[:, :1])
+        solutions = np.linalg.solve(systems, targets[:, :, None])
+        return pa.ListArray.from_arrays(np.arange(len(packed) + 1) * size, solutions.ravel())
+
+    inputs = ["1D", *(f"factors[{k}]" for k in range(1, size))]
+    terms = [f"residual * {value}" for value in inputs] + [f"{inputs[i]} * {inputs[j]}" for i, j in zip(rows, columns)]
+    sums = F.array(*(F.expr(f"sum({term})") for term in terms))
     return (
-        with_baseline_and_codes(requests)
-        .join(materialize(factors.userFactors.toDF("user_code", "user_tastes")), "user_code", "left")
-        .join(materialize(factors.itemFactors.toDF("business_code", "business_tastes")), "business_code", "left")
-        .select(*requests.columns, is_cold.alias("is_cold"), prediction.alias("prediction"))
+        matrix.cells_with(OTHER_SIDE[side], fixed)
+        .withColumn("residual", F.col("stars") - mean_stars - F.col("factors")[0])
+        .groupBy(side)
+        .agg(F.count("*").alias(f"{side}_cells"), sums.alias("sums"))
+        .select(side, f"{side}_cells", solve("sums").alias("factors"))
     )

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import at_nine_decimals
 from starcast.operators.joins import join_summary
 from starcast.operators.similarity import links_between_businesses
+from starcast.operators.sweeps import OTHER_SIDE, swept_matrix
 from starcast.sources.schemas import PAIR
 from starcast.storage.scratch import materialize, materialize_counted
 
@@ -15,24 +18,24 @@ from starcast.storage.scratch import materialize, materialize_counted
 def dense_core(cells: DataFrame, min_user_cells: int = 5, min_business_cells: int = 10) -> DataFrame:
     """The largest set of cells in which every user and every business has enough cells.
 
-    Users and businesses are thinned in turn until the number of businesses stops falling. Only
-    the surviving ids are stored between passes; the cells are written once.
+    Users and businesses are thinned in turn, and the cells of those who go are taken off the other
+    side's counts. A pass therefore shuffles only what it removes.
     """
-
-    def supported(rows: DataFrame, side: str, minimum: int) -> DataFrame:
-        counts = rows.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_cells"))
-        return counts.where(F.col(f"{side}_cells") >= minimum)
-
+    minimum = {"user": min_user_cells, "business": min_business_cells}
     cells = materialize(cells)
-    businesses, n_businesses = materialize_counted(supported(cells, "business", min_business_cells))
-    n_before = None
-    while n_businesses != n_before:
-        n_before = n_businesses
-        users = materialize(supported(cells.join(businesses, "business_id", "left_semi"), "user", min_user_cells))
-        businesses = supported(cells.join(users, "user_id", "left_semi"), "business", min_business_cells)
-        businesses, n_businesses = materialize_counted(businesses)
-    core = cells.join(users, "user_id").join(businesses, "business_id")
-    return core.select(*PAIR, "stars", "user_cells", "business_cells")
+    with swept_matrix(cells) as matrix:
+        alive = {side: ids.withColumn("n_left", F.col(f"{side}_cells")) for side, ids in matrix.ids.items()}
+        for turn, (side, other) in enumerate(cycle(OTHER_SIDE.items())):
+            is_sparse = F.col("n_left") < minimum[side]
+            going, alive[side] = alive[side].where(is_sparse), alive[side].where(~is_sparse)
+            if turn > 0 and going.isEmpty():
+                break
+            counted = alive[other].join(matrix.cells_with(side, going).groupBy(other).count(), other, "left")
+            n_left = F.col("n_left") - F.zeroifnull("count")
+            alive[other] = materialize(counted.withColumn("n_left", n_left).drop("count"))
+    for side, ids in alive.items():
+        cells = cells.join(ids.select(f"{side}_id", F.col("n_left").alias(f"{side}_cells")), f"{side}_id")
+    return cells.select(*PAIR, "stars", "user_cells", "business_cells")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_counted
 
 # The largest group that is sent to a single task to be numbered.
 MAX_WINDOW_ROWS = 100_000
@@ -62,22 +62,27 @@ def with_group_index(
 ) -> DataFrame:
     """Add `group_size`, and `group_index` from 0 in the given order, for non-null groups of any size.
 
-    Groups are counted first. If none has more than `MAX_WINDOW_ROWS`, a window numbers them.
-    Otherwise all rows are numbered by `with_row_index`, and each group's first number is taken off.
+    Groups are counted first. A window numbers those of up to `MAX_WINDOW_ROWS`. The rows of larger
+    ones are numbered by `with_row_index`, and each group's first number is taken off.
 
     Args:
         deduplicate: Merges rows within groups before they are numbered, in the same shuffle.
     """
     whole_group = Window.partitionBy(group).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= MAX_WINDOW_ROWS:
+
+    def by_window(small: DataFrame) -> DataFrame:
         index = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long") - 1
         size = F.count("*").over(whole_group.orderBy(*order))
-        return deduplicate(rows.repartition(group)).withColumns({"group_size": size, "group_index": index})
+        return deduplicate(small.repartition(group)).withColumns({"group_size": size, "group_index": index})
+
+    oversized, n_oversized = materialize_counted(rows.groupBy(group).count().where(F.col("count") > MAX_WINDOW_ROWS))
+    if n_oversized == 0:
+        return by_window(rows)
 
     # A group meets its totals block by block, so that no join key is hot.
     block = F.floor(F.col("_index") / MAX_WINDOW_ROWS)
-    indexed = with_row_index(deduplicate(rows), [group, *order], "_index").withColumn("_block", block)
+    large = deduplicate(materialize(rows.join(oversized, group, "left_semi")))
+    indexed = with_row_index(large, [group, *order], "_index").withColumn("_block", block)
     blocks = indexed.groupBy(group, "_block").agg(F.min("_index").alias("_first"), F.count("*").alias("group_size"))
     totals = blocks.withColumns(
         {"_first": F.min("_first").over(whole_group), "group_size": F.sum("group_size").over(whole_group)}
@@ -86,4 +91,5 @@ def with_group_index(
         indexed.join(materialize(totals), [group, "_block"])
         .withColumn("group_index", F.col("_index") - F.col("_first"))
         .drop("_index", "_block", "_first")
+        .unionByName(by_window(rows.join(oversized, group, "left_anti")))
     )

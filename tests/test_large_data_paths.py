@@ -11,7 +11,7 @@ from starcast.operators.evaluation import labelled
 from starcast.operators.matrix import rating_cells, user_histories
 from starcast.plans import evaluation, matrix, neighbourhood
 from starcast.sources.tables import read_table
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -37,9 +37,12 @@ def test_histories_joined_from_many_pages(spark, sample_dir):
     assert_matches_sql(histories, matrix.USER_HISTORY_SQL, sample_dir)
 
 
-def test_factors_with_popular_ids_split_into_shards(spark, sample_dir):
+def test_spreading_popular_ids_over_many_tasks_changes_no_factor(spark, sample_dir, monkeypatch):
     cells, requests = rating_cells(read_table(spark, sample_dir, "ratings")), read_table(spark, sample_dir, "requests")
-    predictions = predict_latent_factors(cells, labelled(requests), FactorSettings(cells_per_vector=100))
+    whole = predict_latent_factors(cells, labelled(requests), FactorSettings(iterations=2))
+    monkeypatch.setattr("starcast.operators.sweeps.SHARD_CELLS", 100)
+    predictions = predict_latent_factors(cells, labelled(requests), FactorSettings(iterations=2))
+    assert_same_rows(predictions, whole)
     error = root_mean_square(F.col("prediction") - F.col("stars"))
     n, rmse, spread = predictions.agg(F.count("prediction"), error, F.stddev_pop("stars")).first()
     assert n == labelled(requests).count()
