@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -12,21 +12,32 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.features import Profiles, imputed_columns, known_value, training_rows, with_features
-from starcast.session import task_count
+from starcast.models.binning import binned, measure_features
+from starcast.operators.features import Profiles, training_rows, with_features
 from starcast.settings import NEUTRAL_STARS, TreeSettings
 from starcast.storage.filesystem import read_json, write_json
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_counted
 
 _log = logging.getLogger(__name__)
 
 # Running predictions go to the shared checkpoint folder this often, which bounds what a lost executor costs.
 _TREES_PER_CHECKPOINT = 20
 
+# Spark samples the square of this many rows for its split candidates. At the largest value that it can square, it
+# sees every bin, and makes no more candidates than there are bins.
+_UNSAMPLED_BINS = 46_340
 
-def _with_vector(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
-    """Replace the feature columns by one `features` vector without missing values."""
-    return rows.withColumn("features", array_to_vector(F.array(*imputed_columns(fill_values)))).drop(*fill_values)
+# Spark's trees have no penalty on leaf values, so fine bins would let them single out a few noisy rows.
+_MIN_LEAF_SHARE = 0.001
+
+
+def fit_partitions(n_examples: int) -> int:
+    """A fit runs thousands of short stages, so small data gets few tasks. The count follows from the data alone."""
+    return math.ceil(max(math.sqrt(n_examples / 5_000), n_examples / 2_000_000))
+
+
+def _as_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*features))).drop(*features)
 
 
 @dataclass(frozen=True)
@@ -36,12 +47,14 @@ class RatingModel:
     Attributes:
         fill_values: The features in vector order, each with the training mean that replaces a
             missing value.
+        bin_edges: For each feature, the upper edges of the bins whose numbers the trees see.
         n_rows: The number of training rows.
         trees: None if there were no training rows; the model then predicts `mean_stars`.
     """
 
     settings: TreeSettings
     fill_values: dict[str, float]
+    bin_edges: dict[str, list[float]]
     n_rows: int
     mean_stars: float
     trees: GBTRegressionModel | None
@@ -53,29 +66,20 @@ class RatingModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, settings: TreeSettings = TreeSettings()) -> RatingModel:
-        """Fit rows that hold finite `stars` and the feature columns."""
+        """Fit rows that hold finite `stars` and the feature columns. Their order and partitioning do not matter."""
         features = list(settings.features)
-        # Under squared error, rows with equal features act as one weighted row with their mean stars.
-        examples = materialize(
-            rows.groupBy(*(known_value(name).alias(name) for name in features)).agg(
-                F.avg("stars").alias("stars"), F.count("*").alias("weight")
-            )
-        )
-        weight = F.col("weight")
-        means = (
-            F.try_divide(F.sum(weight * F.col(name)), F.sum(F.when(F.col(name).isNotNull(), weight))).alias(name)
-            for name in (*features, "stars")
-        )
-        summary = examples.agg(F.count("*").alias("n_examples"), F.sum(weight).alias("n_rows"), *means).first()
-        fill_values = {name: summary[name] or 0.0 for name in features}
-        if summary["n_examples"] == 0:
+        rows, n_rows = materialize_counted(rows.select(*features, "stars"))
+        fill_values, bin_edges = measure_features(rows, features, settings.max_bins)
+        if n_rows == 0:
             _log.warning("There are no training rows, so the model predicts %s stars throughout.", NEUTRAL_STARS)
-            return cls(settings, fill_values, 0, NEUTRAL_STARS, None)
-
-        # The layout depends only on the values. That makes the seeded choice of split candidates
-        # repeatable, and lets a recomputed partition line up with its checkpointed predictions.
-        n_tasks = task_count(rows.sparkSession, summary["n_examples"], min_rows=15_000, max_rows=2_000_000)
-        laid_out = examples.repartition(n_tasks, *features).sortWithinPartitions(*features)
+            return cls(settings, fill_values, bin_edges, 0, NEUTRAL_STARS, None)
+
+        # Under squared error, rows in the same bins act as one weighted row with their mean stars.
+        merged = F.avg("stars").alias("stars"), F.count("*").alias("weight")
+        examples = materialize(binned(rows, fill_values, bin_edges).groupBy(features).agg(*merged))
+        n_examples, total_stars = examples.agg(F.count("*"), F.sum(F.col("weight") * F.col("stars"))).first()
+        # The layout depends only on the values, so a recomputed partition lines up with its checkpointed predictions.
+        laid_out = examples.repartition(fit_partitions(n_examples), *features).sortWithinPartitions(*features)
         learner = GBTRegressor(
             labelCol="stars",
             weightCol="weight",
@@ -83,17 +87,23 @@ class RatingModel:
             # Spark fits each tree to the gradient of the squared error, which is twice the residual.
             stepSize=settings.learning_rate / 2,
             maxDepth=settings.depth,
+            maxBins=_UNSAMPLED_BINS,
+            minWeightFractionPerNode=_MIN_LEAF_SHARE,
             seed=settings.seed,
             checkpointInterval=_TREES_PER_CHECKPOINT,
         )
-        trees = learner.fit(_with_vector(laid_out, fill_values))
-        return cls(settings, fill_values, summary["n_rows"], summary["stars"], trees)
+        trees = learner.fit(_as_vector(laid_out, features))
+        return cls(settings, fill_values, bin_edges, n_rows, total_stars / n_rows, trees)
+
+    def _with_vector(self, rows: DataFrame) -> DataFrame:
+        """Replace the feature columns by one `features` vector of bin numbers."""
+        return _as_vector(binned(rows, self.fill_values, self.bin_edges), self.settings.features)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns of `rows` by a finite `model_score`."""
         if self.trees is None:
             return rows.drop(*self.fill_values).withColumn("model_score", F.lit(self.mean_stars))
-        scored = self.trees.transform(_with_vector(rows, self.fill_values), {self.trees.predictionCol: "model_score"})
+        scored = self.trees.transform(self._with_vector(rows), {self.trees.predictionCol: "model_score"})
         return scored.drop("features")
 
     def score(self, requests: DataFrame, profiles: Profiles) -> DataFrame:
@@ -107,7 +117,7 @@ class RatingModel:
         if self.trees is None or rows.isEmpty():
             return dict.fromkeys(counts)
         labelled = rows.select(*self.fill_values, "stars", F.lit(1.0).alias("weight"))
-        errors = self.trees.evaluateEachIteration(_with_vector(labelled, self.fill_values), "squared")
+        errors = self.trees.evaluateEachIteration(self._with_vector(labelled), "squared")
         return {count: math.sqrt(error) for count, error in zip(counts, errors, strict=True)}
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -117,6 +127,7 @@ class RatingModel:
         description = {
             "settings": asdict(self.settings),
             "fill_values": self.fill_values,
+            "bin_edges": self.bin_edges,
             "n_rows": self.n_rows,
             "mean_stars": self.mean_stars,
         }

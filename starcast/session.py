@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -35,15 +34,6 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
-    """Partitions for an iterative fit: one per core, unless tasks would then be too small or too large.
-
-    Such a fit runs thousands of short stages, so every superfluous task is paid for many times over.
-    """
-    one_wave = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / min_rows))
-    return max(1, one_wave, math.ceil(n_rows / max_rows))
-
-
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any], limit: int = 6) -> list[Any]:
     """Submit independent steps side by side and return their results in order.
 

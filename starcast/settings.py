@@ -70,6 +70,7 @@ class TreeSettings:
 
     Attributes:
         learning_rate: Share of the remaining error that each added tree corrects.
+        max_bins: Most ranges into which a feature's values are cut; trees split only between them.
         flags: Whether a service flag means that the attribute says true ("value") or that it
             is stated at all ("presence").
     """
@@ -80,11 +81,13 @@ class TreeSettings:
     seed: int = 1
     features: tuple[str, ...] = MODEL_FEATURES
     flags: FlagMode = "value"
+    max_bins: int = 256
 
     def __post_init__(self) -> None:
         _require(self.trees >= 1, "trees must be at least 1")
         _require(0 < self.learning_rate <= 1, "learning_rate must lie in (0, 1]")
         _require(self.depth >= 1, "depth must be at least 1")
+        _require(2 <= self.max_bins <= 32_768, "max_bins must lie between 2 and 32,768")
         _require(len(self.features) >= 1, "features must not be empty")
         _require(self.flags in ("value", "presence"), "flags must be value or presence")
 
