@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip, is_finite, root_mean_square
 from starcast.operators import neighbours
+from starcast.operators.joins import matching
 from starcast.operators.matrix import positioned_cells, rating_cells
 from starcast.operators.ordering import top_per_group
 from starcast.operators.similarity import measured_links
@@ -31,14 +32,6 @@ def _are_few(requests: DataFrame, table: DataFrame) -> bool:
     return 50 * requests.count() < table.count()
 
 
-def _ids(requests: DataFrame, key: str) -> DataFrame:
-    return materialize(requests.select(key).distinct())
-
-
-def _matching(table: DataFrame, requests: DataFrame, key: str) -> DataFrame:
-    return materialize(table.join(_ids(requests, key), key, "left_semi"))
-
-
 @dataclass(frozen=True)
 class PearsonNeighbours:
     """Histories and measured similarities, prepared once to answer any number of requests."""
@@ -58,7 +51,8 @@ class PearsonNeighbours:
         cells = positioned_cells(ratings)
         if only_for is None or not _are_few(only_for, cells):
             return cls.prepare(cells, cells, settings)
-        return cls.prepare(cells, _matching(cells, only_for, "user_id"), settings, _ids(only_for, "business_id"))
+        asked_about = materialize(only_for.select("business_id").distinct())
+        return cls.prepare(cells, matching(cells, only_for, ["user_id"]), settings, asked_about)
 
     @classmethod
     def prepare(
@@ -76,7 +70,7 @@ class PearsonNeighbours:
         """The part of the model that a small batch needs, so that scoring it scans the rest but never shuffles it."""
         if not _are_few(requests, self.pages):
             return self
-        pages, links = _matching(self.pages, requests, "user_id"), _matching(self.links, requests, "business_id")
+        pages, links = matching(self.pages, requests, ["user_id"]), matching(self.links, requests, ["business_id"])
         return replace(self, pages=pages, links=links, link_counts=materialize(neighbours.link_counts(links)))
 
     def cells(self) -> DataFrame:
@@ -128,7 +122,7 @@ class EqualNeighbours:
         """The part of the model that a small batch needs."""
         if not _are_few(requests, self.user_scores):
             return self
-        return replace(self, user_scores=_matching(self.user_scores, requests, "user_id"))
+        return replace(self, user_scores=matching(self.user_scores, requests, ["user_id"]))
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add `n_neighbours` and `cf_score` to every request; 0 and null for a user without ratings."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions import attributes
 from starcast.functions.numeric import finite_or_null, is_finite
-from starcast.operators.joins import with_membership
+from starcast.operators.joins import matching, with_membership
 from starcast.settings import MODEL_FEATURES, FlagMode
 from starcast.sources.schemas import PAIR
 
@@ -36,6 +36,10 @@ class Profiles(NamedTuple):
     users: DataFrame
     businesses: DataFrame
 
+    def narrowed_to(self, rows: DataFrame) -> Profiles:
+        """The profiles of the users and businesses that a batch of rows names."""
+        return Profiles(matching(self.users, rows, ["user_id"]), matching(self.businesses, rows, ["business_id"]))
+
 
 def user_features(users: DataFrame) -> DataFrame:
     review_count = F.col("review_count").alias("user_review_count")

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_counted
+
+# The most distinct keys that `matching` broadcasts: some 30 MB of ids.
+MAX_BROADCAST_KEYS = 250_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,6 +23,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str | Sequence[str],
     return rows.join(materialize(summary), key if isinstance(key, str) else list(key), how)
 
 
+def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of a large table that has the `key` of any of the `rows`, as a scratch table.
+
+    The keys are counted. If they are few they are broadcast, so the table is scanned but never shuffled.
+    """
+    keys, n_keys = materialize_counted(rows.select(*key).distinct())
+    keys = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+    return materialize(table.join(keys, list(key), "left_semi").select(table.columns))
+
+
 def with_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Add the flag `name`: whether the row matches one of the distinct `members`, on all their columns."""
     marked = rows.join(members.withColumn(name, F.lit(True)), members.columns, "left")

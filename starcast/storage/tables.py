@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,13 +85,17 @@ class KeyedTable(_VersionedTable):
         if len(self._since_last_snapshot()) > self._max_change_sets:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame.
+
+        Args:
+            narrow: Picks rows by their key, before the snapshot and the changes are merged.
+        """
         versions = self._since_last_snapshot()
-        stored, change_sets = self._scan(versions[:1]), versions[1:]
+        stored, change_sets = narrow(self._scan(versions[:1])), versions[1:]
         if not change_sets:
             return stored
-        changes = self._scan(change_sets)
+        changes = narrow(self._scan(change_sets))
         if len(change_sets) > 1:
             newest = F.max_by(F.struct(*stored.columns), "_version").alias("newest")
             changes = changes.groupBy(self.key).agg(newest).select("newest.*")

@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import root_mean_square
+from starcast.functions.numeric import squared
 from starcast.operators.features import Profiles, training_rows
 from starcast.operators.feed import is_late, rated_on, usable_events
+from starcast.operators.joins import matching
 from starcast.operators.matrix import usable_ratings
 from starcast.operators.rating_stats import user_rating_stats
 from starcast.operators.scores import latest_scores
 from starcast.sources.schemas import PAIR
 from starcast.storage.scratch import materialize
-from starcast.streaming.runner import StreamJob, keep_current, start
+from starcast.streaming.runner import StreamJob, keep_current, keep_totals, start
 
 
 def _once(events: DataFrame) -> DataFrame:
@@ -37,8 +38,15 @@ def track_rating_matrix(feed: DataFrame, folder: str, every: str | None = None)
 
 def track_user_stats(feed: DataFrame, profiles: Profiles, folder: str, every: str | None = None) -> StreamJob:
     """Keep each user's count, extremes and spread, over the events that have both profiles."""
-    stats = user_rating_stats(training_rows(_once(usable_ratings(feed)), profiles))
-    return keep_current(stats.drop("sum_sq_dev"), ["user_id"], folder, every)
+
+    def summarise(events: DataFrame) -> DataFrame:
+        return user_rating_stats(training_rows(events, profiles.narrowed_to(events))).drop("mean_sq_dev")
+
+    schema = "user_id STRING, n_ratings BIGINT, min_stars DOUBLE, max_stars DOUBLE, sum_sq_dev DOUBLE"
+    combine = {"n_ratings": F.sum, "min_stars": F.min, "max_stars": F.max, "sum_sq_dev": F.sum}
+    job = keep_totals(_once(usable_ratings(feed)), summarise, schema, combine, folder, every)
+    mean_sq_dev = (F.col("sum_sq_dev") / F.col("n_ratings")).alias("mean_sq_dev")
+    return job.showing("user_id", "n_ratings", "min_stars", "max_stars", mean_sq_dev)
 
 
 def track_daily_ratings(feed: DataFrame, folder: str, every: str | None = None, max_delay_hours: int = 24) -> StreamJob:
@@ -65,15 +73,22 @@ def track_daily_ratings(feed: DataFrame, folder: str, every: str | None = None,
 def track_prediction_error(feed: DataFrame, scores: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each scorer's coverage and RMSE per day, comparing arriving ratings with the scores issued earlier."""
     scorers = scores.agg(F.collect_set("scorer")).first()[0]
-    days = (
-        _once(usable_events(feed))
-        .withColumn("scorer", F.explode(F.lit(scorers).cast("array<string>")))
-        .join(materialize(latest_scores(scores)), ["scorer", *PAIR], "left")
-        .groupBy("scorer", rated_on())
-        .agg(
-            F.count("score").alias("n_scored"),
-            F.count_if(F.col("score").isNull()).alias("n_unscored"),
-            root_mean_square(F.col("score") - F.col("stars")).alias("rmse"),
+    issued = materialize(latest_scores(scores))
+
+    def summarise(events: DataFrame) -> DataFrame:
+        return (
+            events.withColumn("scorer", F.explode(F.lit(scorers).cast("array<string>")))
+            .join(matching(issued, events, PAIR), ["scorer", *PAIR], "left")
+            .groupBy("scorer", rated_on())
+            .agg(
+                F.count("score").alias("n_scored"),
+                F.count_if(F.col("score").isNull()).alias("n_unscored"),
+                F.sum(squared(F.col("score") - F.col("stars"))).alias("squared_error"),
+            )
         )
-    )
-    return keep_current(days, ["scorer", "rated_on"], folder, every)
+
+    schema = "scorer STRING, rated_on DATE, n_scored BIGINT, n_unscored BIGINT, squared_error DOUBLE"
+    combine = dict.fromkeys(["n_scored", "n_unscored", "squared_error"], F.sum)
+    job = keep_totals(_once(usable_events(feed)), summarise, schema, combine, folder, every)
+    rmse = F.sqrt(F.try_divide("squared_error", "n_scored")).alias("rmse")
+    return job.showing("scorer", "rated_on", "n_scored", "n_unscored", rmse)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from starcast.operators.joins import matching
+from starcast.storage.scratch import materialize, scratch_path, short_lived_scratch
 from starcast.storage.tables import KeyedTable
 
 
@@ -27,6 +31,10 @@ class StreamJob(NamedTuple):
             self.stop()
         return self.read()
 
+    def showing(self, *columns: Column | str) -> StreamJob:
+        """The same job, read as these columns of what it stores."""
+        return StreamJob(self.queries, lambda: self.read().select(*columns))
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -47,3 +55,37 @@ def keep_current(aggregate: DataFrame, key: Sequence[str], folder: str, every: s
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", key, schema=aggregate.schema)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return StreamJob([start(writer, f"{folder}/checkpoint", every)], table.read)
+
+
+def keep_totals(
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    schema: str,
+    combine: Mapping[str, Callable[[str], Column]],
+    folder: str,
+    every: str | None,
+) -> StreamJob:
+    """Fold a summary of each batch into a stored table, for summaries that join the stream to large static tables.
+
+    Within a batch, those tables can be narrowed to its keys and a hot key can be split, neither of which Spark does
+    in a stateful query. Each stored row remembers its last batch, so one that is replayed is not added again.
+
+    Args:
+        schema: Of the summaries. The columns that `combine` has no aggregate for are their key.
+    """
+    spark = rows.sparkSession
+    key = [name for name in StructType.fromDDL(schema).names if name not in combine]
+    table = KeyedTable(spark, f"{folder}/table", key, schema=f"{schema}, batch_id BIGINT")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(spark):
+            # Read back in the caller's session, since the stream's own has adaptive execution switched off.
+            batch.write.parquet(path := scratch_path(spark))
+            summary = materialize(summarise(spark.read.schema(batch.schema).parquet(path)))
+            earlier = table.read(lambda stored: matching(stored, summary, key))
+            if earlier.where(F.col("batch_id") == batch_id).isEmpty():
+                both = summary.unionByName(earlier.drop("batch_id")).groupBy(key)
+                totals = both.agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
+                table.upsert(totals.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    return StreamJob([start(rows.writeStream.foreachBatch(add), f"{folder}/checkpoint", every)], table.read)

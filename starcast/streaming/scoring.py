@@ -59,7 +59,8 @@ def serve_hybrid(
     predictor = HybridPredictor.load(spark, _prepare_once(spark, folder, fit_and_save))
 
     def score(batch: DataFrame) -> DataFrame:
-        return replace(predictor, neighbours=predictor.neighbours.narrowed_to(batch)).predict(batch, profiles)
+        narrowed = replace(predictor, neighbours=predictor.neighbours.narrowed_to(batch))
+        return narrowed.predict(batch, profiles.narrowed_to(batch))
 
     return _serve(requests, score, SCORE_COLUMNS, folder, every)
 

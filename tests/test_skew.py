@@ -1,4 +1,4 @@
-"""No task receives a hot group whole.
+"""No task receives a hot group whole, and no pass or micro-batch shuffles a large table again.
 
 The queries run on tables in which one user, one business and one pair each hold a quarter of the
 rows. Broadcasts are off and the size thresholds are scaled down, so that small tables are planned
@@ -13,15 +13,34 @@ import sys
 from collections import defaultdict
 from pathlib import Path
 
+import pytest
 from pyspark.sql import SparkSession
 
-from starcast.operators import ordering
-from starcast.plans import features, inputs, matrix, neighbourhood, scores
+from starcast.models.biases import BiasModel
+from starcast.operators import ordering, sweeps
+from starcast.plans import features, inputs, matrix, neighbourhood, scores, streams
 from starcast.session import build_session
+from starcast.settings import HybridSettings, NeighbourSettings, TreeSettings
+from starcast.sources.tables import read_table
 
 N_ROWS = 80_000
 HOT_ROWS = N_ROWS // 4
+BATCH_ROWS = 200
+
+
+def bias_baseline(spark, data_dir):
+    return BiasModel.fit(read_table(spark, data_dir, "ratings").where("user_id <> 'same'"), sweeps=1).businesses
+
+
+def stream_hybrid_scoring(spark, data_dir):
+    settings = HybridSettings(NeighbourSettings(similarity="constant"), TreeSettings(trees=1))
+    return streams.stream_hybrid_scoring(spark, f"{data_dir}/few_requests", settings=settings)
+
+
+STREAMS = (streams.stream_user_rating_stats, streams.stream_prediction_error, stream_hybrid_scoring)
 QUERIES = (
+    bias_baseline,
+    matrix.dense_rating_core,
     inputs.request_coverage,
     matrix.item_raters,
     features.feature_matrix,
@@ -57,7 +76,12 @@ def write_skewed_tables(spark: SparkSession, data_dir: str) -> None:
         "prior_scores": rows.selectExpr("*", "id AS score_no", "'model' AS scorer", "stars AS prediction"),
         "user_profiles": rows.select("user_id").distinct().selectExpr("*", "3d AS average_stars", *counts),
         "business_profiles": rows.select("business_id").distinct().selectExpr("*", "3d AS stars"),
+        "rating_feed": rows.where(f"id < {BATCH_ROWS}").selectExpr(
+            "*", "id AS event_id", "timestamp_seconds(id) AS rated_at", "timestamp_seconds(id) AS received_at"
+        ),
     }
+    tables |= {f"few_requests/{name}": tables[name] for name in ("ratings", "user_profiles", "business_profiles")}
+    tables["few_requests/requests"] = tables["requests"].where(f"request_no < {BATCH_ROWS}")
     for name, table in tables.items():
         table.write.parquet(f"{data_dir}/{name}.parquet")
 
@@ -70,35 +94,52 @@ def run_queries(folder: str) -> None:
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
     }
-    ordering.MAX_WINDOW_ROWS = HOT_ROWS // 10
+    ordering.MAX_WINDOW_ROWS = sweeps.SHARD_CELLS = HOT_ROWS // 10
     spark = build_session("local[8]", SCALED_DOWN | logged)
     write_skewed_tables(spark, f"{folder}/data")
-    for query in QUERIES:
+    for query in QUERIES + STREAMS:
         spark.sparkContext.setLocalProperty("query", query.__name__)
         query(spark, f"{folder}/data").write.format("noop").mode("append").save()
+    dense = spark.range(N_ROWS).selectExpr("id % 400 AS user_id", "id DIV 400 AS business_id", "4d AS stars")
+    with sweeps.swept_matrix(dense) as swept:
+        spark.sparkContext.setLocalProperty("query", "one sweep")
+        for side, ids in swept.ids.items():
+            swept.cells_with(side, ids).write.format("noop").mode("append").save()
     spark.stop()
 
 
-def largest_shuffle_reads(event_log: Path) -> dict[str, int]:
-    """Per query, the most shuffled rows that any one task read."""
-    query_of_stage, largest = {}, defaultdict(int)
-    with event_log.open() as lines:
+@pytest.fixture(scope="module")
+def shuffle_reads(tmp_path_factory):
+    """The shuffled rows that each task read, by query and by whether the task was part of a micro-batch."""
+    folder = tmp_path_factory.mktemp("skew")
+    (folder / "events").mkdir()
+    command = [sys.executable, "-m", "tests.test_skew", str(folder)]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=900)
+    origins, reads = {}, defaultdict(list)
+    with next((folder / "events").glob("local-*")).open() as lines:
         for event in map(json.loads, lines):
             if event["Event"] == "SparkListenerStageSubmitted":
-                query_of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"].get("query")
-            elif event["Event"] == "SparkListenerTaskEnd" and (query := query_of_stage[event["Stage ID"]]):
+                properties = event["Properties"]
+                in_batch = "sql.streaming.queryId" in properties
+                origins[event["Stage Info"]["Stage ID"]] = properties.get("query"), in_batch
+            elif event["Event"] == "SparkListenerTaskEnd":
                 rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                largest[query] = max(largest[query], rows)
-    return largest
+                reads[origins[event["Stage ID"]]].append(rows)
+    return reads
 
 
-def test_no_task_reads_a_hot_group_whole(tmp_path):
-    (tmp_path / "events").mkdir()
-    command = [sys.executable, "-m", "tests.test_skew", str(tmp_path)]
-    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=900)
-    largest = largest_shuffle_reads(next((tmp_path / "events").glob("local-*")))
-    assert len(largest) == len(QUERIES)
-    assert {query: rows for query, rows in largest.items() if rows > 0.6 * HOT_ROWS} == {}
+@pytest.mark.parametrize("query", QUERIES)
+def test_no_task_reads_a_hot_group_whole(shuffle_reads, query):
+    assert max(shuffle_reads[query.__name__, False]) <= 0.6 * HOT_ROWS
+
+
+@pytest.mark.parametrize("query", STREAMS)
+def test_a_micro_batch_shuffles_in_proportion_to_its_own_size(shuffle_reads, query):
+    assert 0 < sum(shuffle_reads[query.__name__, True]) < 15 * BATCH_ROWS
+
+
+def test_a_sweep_shuffles_the_ids_and_not_the_matrix(shuffle_reads):
+    assert sum(shuffle_reads["one sweep", False]) == 400 + N_ROWS // 400
 
 
 if __name__ == "__main__":
