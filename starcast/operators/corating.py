@@ -5,13 +5,15 @@ users would cause nearly all of it. `pair_moments` avoids that with prefix filte
 Ganti and Kaushik, 2006):
 
 1. Users are ranked by the length of their history, and each business sets its `d` top-ranked
-   raters aside.
+   raters aside. For a support of `t`, that is two thirds of `t`, and up to `t - 1` if their
+   histories are long.
 2. The remaining cells are paired. Since all businesses share one ranking, the common raters
    that a pair misses were all set aside by the same one of its two businesses, so there are at
-   most `d`. A pair that needs `t` common raters is therefore found with at least `t - d`.
+   most its `d`. A pair with `t` common raters is therefore found with at least `t - d`.
 3. Each pair that is found is completed by looking up those `d` raters.
 
-No rating is dropped, and a user who rated everything is looked up but never paired.
+No rating is dropped. Users who rated everything are looked up but never paired, unless there are
+`t` of them, in which case every pair is in the result.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.correlation import MOMENTS, moment_sums, moment_terms
 from starcast.operators.joins import with_membership
-from starcast.operators.ordering import top_per_group, with_codes
+from starcast.operators.ordering import top_per_group, with_codes, with_group_index
 from starcast.storage.scratch import materialize
 
 BUSINESS_PAIR = ["business_a", "business_b"]
@@ -49,7 +51,11 @@ def join_both_sides(pairs: DataFrame, businesses: DataFrame, key: str = "busines
 
 
 def pair_moments(
-    cells: DataFrame, min_coraters: int, touching: DataFrame | None = None, tile_size: int = TILE_SIZE
+    cells: DataFrame,
+    min_coraters: int,
+    touching: DataFrame | None = None,
+    skipping: DataFrame | None = None,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """The `MOMENTS` of every pair of different businesses with at least `min_coraters` common raters.
 
@@ -57,22 +63,24 @@ def pair_moments(
         cells: The rating matrix, from `positioned_cells`.
         min_coraters: At least 2.
         touching: If given, only pairs with one of its distinct `business_id`s are computed.
+        skipping: Pairs that are left out, because their moments are known.
     """
     if min_coraters < 2:
         raise ValueError("min_coraters must be at least 2")
-    # Setting more aside pairs fewer cells, but lets more pairs through to the lookups.
-    n_aside = 2 * min_coraters // 3
-
-    businesses = _most_active_raters(cells, n_aside, min_coraters)
+    businesses = _most_active_raters(cells, min_coraters, long_history=tile_size)
     if touching is None:
         businesses = with_codes(businesses, "code").withColumn("is_wanted", F.lit(True))
     else:
         businesses = with_codes(with_membership(businesses, touching.select("business_id"), "is_wanted"), "code")
 
     remaining = cells.join(businesses, "business_id").where(F.struct("history_size", "user_id") < F.col("cut"))
-    found = _sum_over_tiles(remaining, tile_size).where(F.col("n_coraters") >= min_coraters - n_aside)
-    completed = _add_set_aside_raters(join_both_sides(found, businesses, "code"), cells)
-    if n_aside > 1:
+    found = _sum_over_tiles(remaining, tile_size).where(F.col("n_coraters") + F.col("most_aside") >= min_coraters)
+    found = join_both_sides(found, businesses, "code").where(F.col("n_coraters") + _n_missable() >= min_coraters)
+    if skipping is not None:
+        skipped = skipping.select(F.array(*BUSINESS_PAIR).alias("pair"))
+        found = found.withColumn("pair", F.sort_array(F.array(*BUSINESS_PAIR))).join(skipped, "pair", "left_anti")
+    completed = _add_set_aside_raters(found, cells)
+    if min_coraters > 2:
         completed = completed.groupBy(BUSINESS_PAIR).agg(*(F.sum(name).alias(name) for name in MOMENTS))
     return _smaller_id_first(completed.where(F.col("n_coraters") >= min_coraters))
 
@@ -83,10 +91,30 @@ def own_moments(cells: DataFrame) -> DataFrame:
     return sums.select(*(F.col("business_id").alias(side) for side in BUSINESS_PAIR), *MOMENTS)
 
 
-def every_corated_pair(cells: DataFrame) -> DataFrame:
-    """The pairs of different businesses that share any rater. Their number grows with the square of each history."""
-    pairs = _sum_over_tiles(cells.withColumns({"code": F.col("business_id"), "is_wanted": F.lit(True)}), TILE_SIZE)
-    return pairs.select(ordered_pair("code_a", "code_b"))
+def overlap_candidates(cells: DataFrame, min_raters: int, min_overlap: float) -> DataFrame:
+    """Few pairs that include all whose audiences, of `min_raters` or more, have a Jaccard overlap of `min_overlap`.
+
+    The overlap implies a least number of common raters that grows with an audience, so a business can set a fixed
+    share of its raters aside: the larger it is, the more. A pair stays only if the raters that it may have missed
+    could still make up the number that its two sizes ask for.
+    """
+
+    def needed(size_a: Column, size_b: Column) -> Column:
+        return F.ceil((size_a + size_b) * min_overlap / (1 + min_overlap) - 1e-9)
+
+    size = F.col("group_size")
+    fewest = needed(size, F.greatest(size * min_overlap, F.lit(min_raters)))
+    ranked = with_group_index(cells, "business_id", _most_active_first()).where(size >= min_raters)
+    ranked = materialize(ranked.withColumn("is_aside", _is_aside(F.col("group_index") + 1, fewest, TILE_SIZE)))
+    summaries = ranked.groupBy("business_id").agg(F.count("*").alias("n_raters"), *_aside_summary(F.col("is_aside")))
+    businesses = with_codes(summaries, "code").withColumn("is_wanted", F.lit(True))
+    found = _sum_over_tiles(ranked.where("NOT is_aside").join(businesses, "business_id"), TILE_SIZE)
+    sizes = F.col("n_raters_a"), F.col("n_raters_b")
+    return (
+        join_both_sides(found, businesses, "code")
+        .where(F.least(F.col("n_coraters") + _n_missable(), *sizes) >= needed(*sizes))
+        .select(ordered_pair(*BUSINESS_PAIR))
+    )
 
 
 def common_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -156,16 +184,39 @@ def _with_other_rating(raters: DataFrame, cells: DataFrame, how: str) -> DataFra
     )
 
 
-def _most_active_raters(cells: DataFrame, n_aside: int, min_raters: int) -> DataFrame:
-    """Per business with enough raters: those it sets `aside`, and as `cut` the rank key of the last one."""
-    is_aside = F.col("rank_no") <= n_aside
+def _most_active_first() -> list[Column]:
+    return [F.desc("history_size"), F.desc("user_id")]
+
+
+def _is_aside(rank_no: Column, support: Column, long_history: int) -> Column:
+    # Setting more aside pairs fewer cells, but lets more pairs through to the lookups.
+    return (3 * rank_no <= 2 * support) | ((rank_no < support) & (F.col("history_size") > long_history))
+
+
+def _aside_summary(is_aside: Column) -> list[Column]:
+    """Aggregates: how many raters a business sets aside, and as `cut` the rank key of the last one."""
+    cut = F.min(F.when(is_aside, F.struct("history_size", "user_id")))
+    return [F.count_if(is_aside).alias("n_aside"), cut.alias("cut")]
+
+
+def _lower_cut_is_a() -> Column:
+    return F.coalesce(F.col("cut_a") <= F.col("cut_b"), F.isnull("cut_b"))
+
+
+def _n_missable() -> Column:
+    return _side("n_aside", _lower_cut_is_a())
+
+
+def _most_active_raters(cells: DataFrame, min_raters: int, long_history: int) -> DataFrame:
+    """Per business with enough raters: those it sets `aside`, and their `_aside_summary`."""
+    is_aside = _is_aside(F.col("rank_no"), F.lit(min_raters), long_history)
     return (
-        top_per_group(cells, ["business_id"], [F.desc("history_size"), F.desc("user_id")], min_raters)
+        top_per_group(cells, ["business_id"], _most_active_first(), min_raters)
         .groupBy("business_id")
         .agg(
             F.max("rank_no").alias("last_rank"),
             F.collect_list(F.when(is_aside, F.struct("user_id", "stars"))).alias("aside"),
-            F.min(F.when(is_aside, F.struct("history_size", "user_id"))).alias("cut"),
+            *_aside_summary(is_aside),
         )
         .where(F.col("last_rank") == min_raters)
         .drop("last_rank")
@@ -185,15 +236,17 @@ def _sum_over_tiles(cells: DataFrame, tile_size: int) -> DataFrame:
         "code",
         "stars",
         "is_wanted",
+        "n_aside",
     )
     face_each_other = F.col("a.edge") + F.col("b.edge") == 0
     wanted_once = F.col("a.is_wanted") & ((F.col("a.code") < F.col("b.code")) | ~F.col("b.is_wanted"))
+    most_aside = F.max(F.greatest("a.n_aside", "b.n_aside")).alias("most_aside")
     return (
         tiled.alias("a")
         .join(tiled.alias("b"), ["user_id", "tile"])
         .where(face_each_other & wanted_once)
         .groupBy(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"))
-        .agg(*moment_sums(F.col("a.stars"), F.col("b.stars")))
+        .agg(*moment_sums(F.col("a.stars"), F.col("b.stars")), most_aside)
     )
 
 
@@ -202,7 +255,7 @@ def _add_set_aside_raters(found: DataFrame, cells: DataFrame) -> DataFrame:
 
     The result has a row per lookup, and a pair's rows add up to its moments.
     """
-    from_a = F.col("cut_a") <= F.col("cut_b")
+    from_a = _lower_cut_is_a()
     raters = found.select(*BUSINESS_PAIR, *MOMENTS, from_a.alias("from_a"), F.posexplode(_side("aside", from_a)))
     paired = F.when(F.col("pos") == 0, F.struct(*MOMENTS)).alias("paired")
     lookups = _with_other_rating(raters.select(*BUSINESS_PAIR, paired, "from_a", "col.*"), cells, "left")

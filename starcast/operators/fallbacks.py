@@ -3,15 +3,13 @@
 The report is kept like an account. Pairs of businesses are entered under a reason, and taken out
 again with a negative entry when a better one is found, so the large sets are never joined.
 
-A user's lookups are their requests times their cells. For a few giants that would be most pairs of
+A user's lookups are their requests times their cells. For giants that would be most pairs of
 businesses, so their lookups are counted rather than listed; see `_Giants`.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
-from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +19,16 @@ from starcast.operators import corating
 from starcast.operators.corating import BUSINESS_PAIR, ordered_pair
 from starcast.operators.matrix import distinct_pairs, positioned_cells
 from starcast.operators.neighbours import all_candidates, cell_pages
+from starcast.operators.ordering import with_codes
 from starcast.operators.similarity import supported_moments
 from starcast.session import run_concurrently
 from starcast.sources.literals import literal_table
+from starcast.sources.schemas import PAIR
 from starcast.storage.scratch import materialize
 
 REASONS = ("no_coraters", "few_coraters", "constant", "zero", "negative", "positive")
 
 _COUNTS = ("n_lookups", "n_pairs")
-_MAX_GIANTS = 4
 
 
 def fallback_report(
@@ -38,26 +37,25 @@ def fallback_report(
     """Count lookups and distinct business pairs under each of the `REASONS`.
 
     Args:
-        giant_factor: A giant has this many times more lookups than the matrix has cells, which is
-            about where counting becomes cheaper than listing. The result does not depend on it.
+        giant_factor: A giant has this many times more lookups, or pairs of own cells, than the matrix has
+            cells, which is about where counting becomes cheaper than listing. The result does not depend on it.
     """
     spark = ratings.sparkSession
     cells, pairs = positioned_cells(ratings), distinct_pairs(requests)
-    # Giants alone must not give a pair enough raters, or it could be supported without being listed.
-    giant_ids = _find_giants(cells, pairs, giant_factor, limit=min(_MAX_GIANTS, min_coraters - 1))
-    if giant_ids:
-        lookups, entries = _Giants(giant_ids, cells, pairs).split()
-    else:
-        lookups, entries = materialize(_per_pair(_listed_lookups(cells, pairs))), []
-
-    corated, verdicts = run_concurrently(
+    giants, pages, verdicts = run_concurrently(
         spark,
-        lambda: corating.pairs_with_common_rater(lookups, cells),
+        lambda: _find_giants(cells, pairs, giant_factor),
+        lambda: cell_pages(cells),
         lambda: materialize(_verdicts(cells, min_coraters)),
     )
+    if giants.isEmpty():
+        lookups, entries = materialize(_per_pair(_listed_lookups(pairs, pages))), []
+    else:
+        lookups, entries = _Giants(giants, cells, pairs).split(pages, verdicts.select(BUSINESS_PAIR))
+
     entries += [
         _enter(lookups, under=F.lit("no_coraters")),
-        _enter(corated, under=F.lit("few_coraters"), out_of=F.lit("no_coraters")),
+        _enter(corating.pairs_with_common_rater(lookups, cells), F.lit("few_coraters"), out_of=F.lit("no_coraters")),
         _enter(lookups.join(verdicts, BUSINESS_PAIR), under=F.col("verdict"), out_of=F.lit("few_coraters")),
     ]
     balances = (F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS)
@@ -66,15 +64,15 @@ def fallback_report(
     return reasons.join(counts, "reason", "left").fillna(0)
 
 
-def _find_giants(cells: DataFrame, pairs: DataFrame, factor: float, limit: int) -> list[str]:
-    n_lookups = F.col("count").cast("double") * F.col("history_size")
-    users = pairs.groupBy("user_id").count().join(cells.where(F.col("position") == 0), "user_id")
-    giants = users.where(n_lookups > factor * cells.count()).orderBy(n_lookups.desc(), "user_id").take(limit)
-    return [giant.user_id for giant in giants]
+def _find_giants(cells: DataFrame, pairs: DataFrame, factor: float) -> DataFrame:
+    """The `user_id` of each giant, and a numeric code as `giant`."""
+    users = cells.where(F.col("position") == 0).join(pairs.groupBy("user_id").count(), "user_id", "left")
+    work = F.greatest("count", "history_size").cast("double") * F.col("history_size")
+    return with_codes(users.where(work > factor * cells.count()).select("user_id"), "giant")
 
 
-def _listed_lookups(cells: DataFrame, pairs: DataFrame) -> DataFrame:
-    candidates = all_candidates(pairs, cell_pages(cells))
+def _listed_lookups(pairs: DataFrame, pages: DataFrame) -> DataFrame:
+    candidates = all_candidates(pairs, pages)
     return candidates.select(*ordered_pair("business_id", "neighbour_id"), F.lit(1).alias("n_lookups"))
 
 
@@ -98,62 +96,70 @@ def _enter(counted: DataFrame, under: Column | None = None, out_of: Column | Non
 
 
 class _Giants:
-    """The lookups of the few users who have by far the most.
+    """The lookups of the users who have by far the most, however many such users there are.
 
-    Each business gets two bit masks: the giants who `asked` about it and those who `rated` it. For a
-    pair that no other user looks up or co-rates, the masks decide both its lookups and its reason.
-    Such pairs are counted by multiplying the numbers of businesses with equal masks.
+    Each business gets two lists: the giants who `asked` about it and those who `rated` it. For a pair
+    that other users add nothing to, the lists decide both its lookups and its reason. Such pairs are
+    counted by multiplying the numbers of businesses of a kind, that is, with equal lists.
     """
 
-    def __init__(self, user_ids: list[str], cells: DataFrame, pairs: DataFrame) -> None:
-        is_giant = F.col("user_id").isin(user_ids)
-        bit = F.pow(2, F.array_position(F.lit(user_ids), F.col("user_id")) - 1).cast("int")
-        asked = pairs.where(is_giant).select("business_id", bit.alias("asked"), F.lit(0).alias("rated"))
-        marks = asked.union(cells.where(is_giant).select("business_id", F.lit(0), bit))
-        self._masks = materialize(
-            marks.groupBy("business_id").agg(F.bit_or("asked").alias("asked"), F.bit_or("rated").alias("rated"))
+    def __init__(self, giants: DataFrame, cells: DataFrame, pairs: DataFrame) -> None:
+        asked, rated = (
+            rows.join(giants, "user_id").select("business_id", F.col("giant").alias(name))
+            for name, rows in (("asked", pairs), ("rated", cells))
         )
-        self._other_cells, self._other_pairs = cells.where(~is_giant), pairs.where(~is_giant)
+        lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("asked", "rated"))
+        self._lists = materialize(asked.unionByName(rated, allowMissingColumns=True).groupBy("business_id").agg(*lists))
+        self._other_cells, self._other_pairs = (rows.join(giants, "user_id", "left_anti") for rows in (cells, pairs))
 
-    def split(self) -> tuple[DataFrame, list[DataFrame]]:
+    def split(self, pages: DataFrame, supported: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         """The pairs that must be judged one by one, with all their lookups, and entries for all other pairs."""
         is_one_business = F.col("business_a") == F.col("business_b")
-        listed = corating.join_both_sides(self._pairs_of_other_users(), self._masks, how="left").fillna(0)
-        by_giants = F.when(is_one_business, self._asked("a", "b")).otherwise(self._lookups())
-        listed = materialize(listed.withColumn("by_giants", by_giants).where("n_lookups + by_giants > 0"))
+        listed = corating.join_both_sides(self._special_pairs(pages, supported), self._lists, how="left")
+        by_giants = F.when(is_one_business, F.size(self._asked("a", "b"))).otherwise(self._lookups())
+        listed = listed.select(*BUSINESS_PAIR, *_COUNTS, by_giants.alias("by_giants"), self._reason().alias("assumed"))
+        listed = materialize(listed.where("n_lookups + by_giants > 0"))
         counted_twice = listed.where(~is_one_business & (F.col("by_giants") > 0))
         return (
             listed.select(*BUSINESS_PAIR, (F.col("n_lookups") + F.col("by_giants")).alias("n_lookups"), "n_pairs"),
             [
                 _enter(self._counted_pairs(), under=self._reason()),
-                _enter(counted_twice.withColumn("n_lookups", F.col("by_giants")), out_of=self._reason()),
+                _enter(counted_twice.withColumn("n_lookups", F.col("by_giants")), out_of=F.col("assumed")),
             ],
         )
 
-    def _pairs_of_other_users(self) -> DataFrame:
-        """The pairs that other users look up or co-rate, with their lookups, and each business with itself."""
-        marked_cells = self._other_cells.join(self._masks, "business_id", "left_semi")
-        own_pairs = self._masks.select(ordered_pair("business_id", "business_id"))
-        unasked = corating.every_corated_pair(marked_cells).union(own_pairs).withColumn("n_lookups", F.lit(0))
-        return _per_pair(_listed_lookups(self._other_cells, self._other_pairs).union(unasked))
+    def _special_pairs(self, pages: DataFrame, supported: DataFrame) -> DataFrame:
+        """The pairs that the lists alone may misjudge, with the lookups of other users.
+
+        A giant who rated what they ask about is a common rater of all those lookups. So it only matters what
+        else other users rated alongside a business that a giant asked about without having rated it.
+        """
+        unrated = self._lists.where(F.size(F.array_except("asked", "rated")) > 0)
+        alongside = _listed_lookups(self._other_cells.join(unrated, "business_id", "left_semi").select(PAIR), pages)
+        own_pairs = self._lists.select(ordered_pair("business_id", "business_id"))
+        unasked = alongside.select(BUSINESS_PAIR).union(own_pairs).union(supported).withColumn("n_lookups", F.lit(0))
+        return _per_pair(_listed_lookups(self._other_pairs, pages).union(unasked))
 
     def _counted_pairs(self) -> DataFrame:
         """All pairs of different businesses that a giant looks up, in one row per two kinds of business."""
-        # Two masks of at most four bits make at most 256 kinds.
-        kinds = self._masks.groupBy("asked", "rated").count().collect()
-        mixed = [(*a[:2], *b[:2], a["count"] * b["count"]) for a, b in combinations(kinds, 2)]
-        alike = [(*kind[:2], *kind[:2], comb(kind["count"], 2)) for kind in kinds]
-        schema = "asked_a INT, rated_a INT, asked_b INT, rated_b INT, n_pairs BIGINT"
-        counted = literal_table(self._masks.sparkSession, mixed + alike, schema).where(self._lookups() > 0)
-        return counted.withColumn("n_lookups", F.col("n_pairs") * self._lookups())
+        kinds = with_codes(self._lists.groupBy("asked", "rated").count(), "kind")
+        asking, rating = (
+            kinds.select(F.explode(name).alias("giant"), F.col("kind").alias(name)) for name in ("asked", "rated")
+        )
+        linked = asking.join(rating, "giant")
+        ends = F.least("asked", "rated").alias("kind_a"), F.greatest("asked", "rated").alias("kind_b")
+        n_pairs = F.expr("IF(kind_a = kind_b, count_a * (count_a - 1) DIV 2, count_a * count_b)")
+        return corating.join_both_sides(linked.select(*ends).distinct(), kinds, "kind").withColumns(
+            {"n_pairs": n_pairs, "n_lookups": n_pairs * self._lookups()}
+        )
 
     @staticmethod
     def _asked(about: str, having_rated: str) -> Column:
-        return F.bit_count(F.col(f"asked_{about}").bitwiseAND(F.col(f"rated_{having_rated}")))
+        return F.coalesce(F.array_intersect(f"asked_{about}", f"rated_{having_rated}"), F.array())
 
     def _lookups(self) -> Column:
-        return self._asked("a", "b") + self._asked("b", "a")
+        return F.size(self._asked("a", "b")) + F.size(self._asked("b", "a"))
 
     @staticmethod
     def _reason() -> Column:
-        return F.when(F.col("rated_a").bitwiseAND(F.col("rated_b")) != 0, "few_coraters").otherwise("no_coraters")
+        return F.when(F.arrays_overlap("rated_a", "rated_b"), "few_coraters").otherwise("no_coraters")

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import amplify, measured_correlation
 from starcast.functions.numeric import at_nine_decimals
-from starcast.operators.corating import BUSINESS_PAIR, audience_sizes, join_both_sides, own_moments, pair_moments
+from starcast.operators import corating
+from starcast.operators.corating import BUSINESS_PAIR, own_moments, pair_moments
 from starcast.operators.matrix import positioned_cells, rating_cells
 from starcast.operators.ordering import top_per_group
 from starcast.settings import NeighbourSettings
 from starcast.storage.scratch import materialize
 
 
-def item_similarities(
-    ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings(), touching: DataFrame | None = None
-) -> DataFrame:
-    """Similarity and amplified weight of each pair of different businesses with enough common raters.
+def item_similarities(ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> DataFrame:
+    """`similarities_from` the pairs of different businesses with enough common raters."""
+    return similarities_from(pair_moments(positioned_cells(ratings), settings.min_coraters), settings)
+
+
+def similarities_from(moments: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> DataFrame:
+    """Each pair's similarity and amplified weight.
 
     The similarity is the Pearson correlation over the common raters. Where that is undefined or
-    zero, the default stands in and `is_fallback` is true. `touching` is as in `pair_moments`.
+    zero, the default stands in and `is_fallback` is true.
     """
-    moments = pair_moments(positioned_cells(ratings), settings.min_coraters, touching)
     similarity = F.coalesce("correlation", F.lit(settings.default_similarity))
     return moments.withColumn("correlation", measured_correlation()).select(
         *BUSINESS_PAIR,
@@ -83,17 +84,16 @@ def sample_histories(ratings: DataFrame, size: int = 100, seed: int = 1) -> Data
 def shared_audiences(ratings: DataFrame, min_raters: int = 10, min_overlap: float = 0.5) -> DataFrame:
     """Pairs of businesses whose sets of raters have a Jaccard `overlap` of at least `min_overlap`.
 
-    The two thresholds imply a least number of common raters, which lets the prefix filter of
-    `pair_moments` find the pairs without comparing all of them and without missing any.
+    Only `overlap_candidates` are counted, and no pair is missed.
     """
-    min_shared = math.ceil(2 * min_raters * min_overlap / (1 + min_overlap) - 1e-9)
+    if not 0 < min_overlap <= 1:
+        raise ValueError("min_overlap must lie in (0, 1]")
     cells = positioned_cells(ratings)
-    audiences = materialize(audience_sizes(cells).where(F.col("n_raters") >= min_raters))
-    pairs = pair_moments(cells, min_shared)
-    n_shared = F.col("n_coraters")
-    overlap = n_shared / (F.col("n_raters_a") + F.col("n_raters_b") - n_shared)
+    candidates = materialize(corating.overlap_candidates(cells, min_raters, min_overlap))
+    pairs = corating.common_ratings(candidates, cells).groupBy(BUSINESS_PAIR).agg(F.count("*").alias("n_shared"))
+    overlap = F.col("n_shared") / (F.col("n_raters_a") + F.col("n_raters_b") - F.col("n_shared"))
     return (
-        join_both_sides(pairs, audiences)
-        .select(*BUSINESS_PAIR, n_shared.alias("n_shared"), overlap.alias("overlap"))
+        corating.join_both_sides(pairs, materialize(corating.audience_sizes(cells)))
+        .select(*BUSINESS_PAIR, "n_shared", overlap.alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
     )

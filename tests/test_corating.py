@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starcast.operators.corating import common_ratings, pair_moments, pairs_with_common_rater
+from starcast.operators.corating import common_ratings, overlap_candidates, pair_moments, pairs_with_common_rater
 from starcast.operators.matrix import positioned_cells
+from starcast.operators.similarity import shared_audiences
 from starcast.sources import schemas
 from tests.brute_force import Matrix
 from tests.comparison import assert_same_rows
@@ -42,16 +44,32 @@ def test_only_pairs_with_a_touched_business_are_computed(table):
 
 
 def test_users_who_rated_everything_are_counted_but_never_paired(spark, table):
-    # Pairing these three histories would take fifteen billion rows.
-    crawlers = spark.range(300_000).selectExpr(
-        "'crawler' || id % 3 AS user_id", "'b' || id DIV 3 AS business_id", "1d + id % 5 AS stars"
+    # Pairing these nine histories would take 45 billion rows.
+    crawlers = spark.range(900_000).selectExpr(
+        "'crawler' || id % 9 AS user_id", "'b' || id DIV 9 AS business_id", "1d + id % 5 AS stars"
     )
     ratings = random_ratings(2)
-    relevant = [(f"crawler{n % 3}", f"b{n // 3}", 1.0 + n % 5) for n in range(3 * 18)]
+    relevant = [(f"crawler{n % 9}", f"b{n // 9}", 1.0 + n % 5) for n in range(9 * 18)]
     cells = positioned_cells(crawlers.union(table(ratings, schemas.RATINGS)))
     assert_same_rows(pair_moments(cells, 10), Matrix(ratings + relevant).moments(10))
 
 
+@pytest.mark.parametrize(("min_raters", "min_overlap"), [(1, 0.2), (10, 0.6)])
+def test_shared_audiences_match_brute_force(table, min_raters, min_overlap):
+    ratings = [*random_ratings(4, n_users=60), ("u1", "tiny a", 1.0), ("u1", "tiny b", 1.0), ("u2", "tiny b", 1.0)]
+    matrix = Matrix(ratings)
+    sizes = {business: len(raters) for business, raters in matrix.raters.items()}
+    overlaps = [(a, b, n, n / (sizes[a] + sizes[b] - n)) for a, b, n, *_ in matrix.moments(1)]
+    expected = [row for row in overlaps if row[3] >= min_overlap and min(sizes[row[0]], sizes[row[1]]) >= min_raters]
+    assert 0 < len(expected) < len(overlaps)
+    assert_same_rows(shared_audiences(table(ratings, schemas.RATINGS), min_raters, min_overlap), expected)
+
+
+def test_many_common_raters_do_not_make_a_candidate_of_a_small_overlap(table):
+    ratings = [(f"u{80 * business + n}", f"b{business}", 4.0) for business in range(6) for n in range(100)]
+    assert overlap_candidates(positioned_cells(table(ratings, schemas.RATINGS)), 10, 0.5).isEmpty()
+
+
 def test_a_common_rater_is_found_across_the_shards_of_large_audiences(table):
     draw = random.Random(3)
     ratings = [(f"u{user}", f"b{size}", 4.0) for size in range(1, 30) for user in draw.sample(range(400), size)]

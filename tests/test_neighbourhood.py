@@ -108,10 +108,12 @@ def test_counting_the_lookups_of_giants_equals_listing_them(spark, sample_dir, g
 
 def test_billions_of_lookups_are_counted_without_being_listed(spark, table):
     n = 100_000
-    crawled = spark.range(n).selectExpr("'crawler' AS user_id", "'b' || id AS business_id", "4d AS stars")
+    crawled = spark.range(6 * n).selectExpr(
+        "'crawler' || id % 6 AS user_id", "'b' || id DIV 6 AS business_id", "4d AS stars"
+    )
     ratings = crawled.union(table([("local", "b0", 3.0), ("local", "corner shop", 3.0)], schemas.RATINGS))
-    requests = crawled.union(table([("crawler", "corner shop", None)], schemas.RATINGS))
+    requests = crawled.where("user_id <> 'crawler5'").union(table([("crawler0", "corner shop", None)], schemas.RATINGS))
     assert_same_rows(
         fallback_report(ratings, requests).where("n_pairs > 0"),
-        [("few_coraters", n * n + 1, n * (n + 1) // 2 + 1), ("no_coraters", n - 1, n - 1)],
+        [("few_coraters", 5 * n * n + 1, n * (n + 1) // 2 + 1), ("no_coraters", n - 1, n - 1)],
     )
