@@ -16,6 +16,7 @@ from starcast.operators.evaluation import accuracy_report, scored_requests
 from starcast.session import build_session
 from starcast.settings import STAR_SCALE, HybridSettings, NeighbourSettings, TreeSettings
 from starcast.sources.files import InputFolder, read_requests, read_scores
+from starcast.storage.scratch import job_folder
 
 _DEFAULTS = HybridSettings()
 
@@ -23,7 +24,7 @@ _DEFAULTS = HybridSettings()
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = HybridSettings(
         NeighbourSettings(args.k, args.min_coraters, similarity=args.similarity),
-        TreeSettings(args.trees, args.learning_rate, args.depth, args.seed, flags=args.flags),
+        TreeSettings(args.trees, args.learning_rate, args.depth, args.seed, flags=args.flags, max_bins=args.max_bins),
         args.cf_weight,
         args.clip,
     )
@@ -34,9 +35,13 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "predict-model":
         predict.predict_model_based(spark, *paths, settings.model, args.single_file)
     elif args.command == "predict-raw":
-        predict.predict_from_raw_files(spark, *paths, settings, args.single_file, args.work_dir)
+        work_dir = job_folder(spark, args.work_dir)
+        predict.predict_from_raw_files(spark, *paths, settings, args.single_file, work_dir)
+        print(f"Quarantined lines: {work_dir}/*/*/quarantine")
     else:
-        predict.predict_hybrid(spark, *paths, settings, args.single_file, args.work_dir)
+        run = predict.HybridRun(spark, folder, args.request_file, args.work_dir, settings)
+        run.finish(args.output, args.single_file)
+        print(f"Neighbourhood scores: {run.score_files['cf_scores']}\nModel scores: {run.score_files['model_scores']}")
 
 
 def _blend(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +78,7 @@ def _blend_and_file_options() -> argparse.ArgumentParser:
     add("--cf-weight", type=float, default=_DEFAULTS.cf_weight, help="share of the neighbourhood score in a blend")
     add("--clip", action="store_const", const=STAR_SCALE, help="keep blended predictions between 1 and 5")
     add("--multiline", action="store_true", help="allow line breaks in quoted CSV fields; files are then not split")
-    add("--single-file", action="store_true", help="write one part file instead of several")
+    add("--single-file", action="store_true", help="write a plain file instead of a folder of parts")
     return options
 
 
@@ -89,7 +94,8 @@ def _training_options() -> argparse.ArgumentParser:
     add("--trees", type=int, default=model.trees, help="number of boosted trees")
     add("--learning-rate", type=float, default=model.learning_rate, help="share of the error that a tree corrects")
     add("--depth", type=int, default=model.depth, help="depth of each tree")
-    add("--seed", type=int, default=model.seed, help="seed for the split candidates")
+    add("--seed", type=int, default=model.seed, help="seed of the tree learner")
+    add("--max-bins", type=int, default=model.max_bins, help="most ranges into which a feature is cut")
     add("--flags", choices=("value", "presence"), default=model.flags, help="what a service flag means")
     add("--work-dir", help="folder for branch scores and quarantined lines; give it again to resume")
     return options

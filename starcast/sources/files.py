@@ -7,13 +7,15 @@ breaks, but each file is then read by a single task. For dirty exports see `sour
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatch
 from functools import reduce
 from operator import and_
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.features import Profiles
@@ -21,11 +23,14 @@ from starcast.operators.ordering import newest_per_key, with_row_index
 from starcast.sources import schemas
 from starcast.sources.lines import file_block, file_position
 from starcast.sources.schemas import PAIR
-from starcast.storage.filesystem import expand_glob, list_entries
-from starcast.storage.scratch import materialize
+from starcast.storage.filesystem import copy_file, expand_glob, is_folder, list_entries
+from starcast.storage.scratch import materialize, scratch_path, short_lived_scratch
+
+_log = logging.getLogger(__name__)
+
+_MAX_HEADER_SPELLINGS = 100
 
 _CSV_FORMAT = {
-    "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -62,11 +67,18 @@ class InputFolder:
         return f"{self.path}/{self.businesses_name}"
 
 
-def drop_header_rows(rows: DataFrame) -> DataFrame:
-    """Drop headers that were read as data: the ids are the column names and no number could be read."""
-    named = [F.trim(column).eqNullSafe(column) for column in PAIR]
+def _ids_as_names() -> Column:
+    return F.array(*(F.btrim(column, F.lit(" \ufeff")) for column in PAIR))
+
+
+def drop_header_rows(rows: DataFrame, headers: Sequence[Sequence[str]] = (PAIR,)) -> DataFrame:
+    """Drop headers that were read as data: no number could be read, and the ids are the names in one of the `headers`.
+
+    Spaces and a byte-order mark around a name do not count.
+    """
     unread = [F.col(name).isNull() for name, kind in rows.dtypes if kind in ("double", "bigint")]
-    return rows.where(~reduce(and_, named + unread))
+    is_named = _ids_as_names().isin(*(F.lit(list(names)).cast("array<string>") for names in headers))
+    return rows.where(~reduce(and_, [*unread, is_named]))
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
@@ -75,29 +87,45 @@ def _header(spark: SparkSession, path: str) -> list[str]:
 
 
 def _scan_csv(spark: SparkSession, path: str, schema: str, multiline: bool) -> DataFrame:
+    """The records, parsed once, each with its `_position`. Every file's first line is dropped wherever it recurs."""
+    matches = expand_glob(spark, path)
+    if len(matches) > 1:
+        _log.warning("%s matches %d paths, and all are read: %s", path, len(matches), ", ".join(matches[:10]))
     # Any null marker other than "" keeps a quoted empty id apart from a missing one.
     reader = spark.read.schema(schema).options(**_CSV_FORMAT, nullValue="\0", multiLine=multiline)
-    return reader.csv(expand_glob(spark, path))
+    rows = materialize(reader.csv(matches).withColumn("_position", file_position(file_block())))
+    openings = rows.where(F.col("_position.block.start") == 0).groupBy("_position.block.path")
+    first_lines = openings.agg(F.min_by(_ids_as_names(), "_position.serial").alias("names"))
+    spellings = first_lines.agg(F.slice(F.collect_set("names"), 1, _MAX_HEADER_SPELLINGS + 1)).first()[0]
+    if len(spellings) > _MAX_HEADER_SPELLINGS:
+        raise ValueError(f"the files of {path} have too many different first lines for those to be headers")
+    return drop_header_rows(rows, [PAIR, *spellings])
 
 
 def _scan_csv_in_order(spark: SparkSession, path: str, schema: str, number: str, multiline: bool) -> DataFrame:
     """Rows led by a `number` that rises in input order: the file's fourth column of that name, else from 0."""
     if _header(spark, path)[3:] == [number]:
-        rows = drop_header_rows(_scan_csv(spark, path, f"{schema}, {number} BIGINT", multiline))
+        rows = _scan_csv(spark, path, f"{schema}, {number} BIGINT", multiline)
     else:
-        placed = _scan_csv(spark, path, schema, multiline).withColumn("_position", file_position(file_block()))
-        rows = with_row_index(drop_header_rows(placed), ["_position"], number).drop("_position")
-    return rows.select(number, *rows.drop(number).columns)
+        rows = with_row_index(_scan_csv(spark, path, schema, multiline), ["_position"], number)
+    return rows.select(number, *rows.drop(number, "_position").columns)
 
 
 def read_ratings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """`user_id,business_id,stars`."""
-    return drop_header_rows(_scan_csv(spark, path, schemas.RATINGS, multiline))
+    return _scan_csv(spark, path, schemas.RATINGS, multiline).drop("_position")
 
 
 def read_requests(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """`user_id,business_id[,stars[,request_no]]`. Repeated requests stay apart by their `request_no`."""
-    return _scan_csv_in_order(spark, path, schemas.RATINGS, "request_no", multiline)
+    """`user_id,business_id[,stars[,request_no]]`.
+
+    Repeated requests stay apart by their `request_no`, so a file in which one is blank or repeated is refused.
+    """
+    requests = _scan_csv_in_order(spark, path, schemas.RATINGS, "request_no", multiline)
+    if fault := requests.groupBy("request_no").count().where("count > 1 OR request_no IS NULL").head():
+        problem = "a blank request_no" if fault.request_no is None else f"request_no {fault.request_no} more than once"
+        raise ValueError(f"{path} has {problem}; leave that column out to number the requests by position")
+    return requests
 
 
 def read_scores(spark: SparkSession, path: str, number: str = "score_no", multiline: bool = False) -> DataFrame:
@@ -107,11 +135,15 @@ def read_scores(spark: SparkSession, path: str, number: str = "score_no", multil
 
 def _read_profile_file(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
     rows = spark.read.schema(schema).json(expand_glob(spark, path)).withColumn("_position", file_position(file_block()))
-    return materialize(newest_per_key(rows.where(F.col(key).isNotNull()), [key], ["_position"]).drop("_position"))
+    dropped = Observation()
+    rows = materialize(rows.observe(dropped, F.count_if(F.col(key).isNull()).alias("n")).where(F.col(key).isNotNull()))
+    if dropped.get["n"]:
+        _log.warning("%d lines of %s are malformed or have no %s, and are left out.", dropped.get["n"], path, key)
+    return materialize(newest_per_key(rows, [key], ["_position"]).drop("_position"))
 
 
 def read_profiles(spark: SparkSession, folder: InputFolder) -> Profiles:
-    """Both profile files, parsed once. Where an id comes twice, its last line counts."""
+    """Both profile files, parsed once. An id's last line counts, and the number of bad lines is logged."""
     return Profiles(
         _read_profile_file(spark, folder.users, schemas.USERS, "user_id"),
         _read_profile_file(spark, folder.businesses, schemas.BUSINESSES, "business_id"),
@@ -119,11 +151,13 @@ def read_profiles(spark: SparkSession, folder: InputFolder) -> Profiles:
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    rows.write.options(**_CSV_FORMAT).csv(path, mode=mode)
+    rows.write.options(**_CSV_FORMAT).csv(path, mode=mode, header=True)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
+def check_replaceable(spark: SparkSession, path: str, single_file: bool = False) -> None:
     """Refuse an output path that holds anything but earlier predictions, so that a typo costs no data."""
+    if single_file and is_folder(spark, path):
+        raise IsADirectoryError(f"{path} is a folder, which a single file does not replace")
     names = [entry.name for entry in list_entries(spark, path) if not entry.name.startswith(("_", "."))]
     is_one_csv = names == [PurePosixPath(path).name] or all(fnmatch(name, "part-*.csv") for name in names)
     if names and not (is_one_csv and _header(spark, path) == [*PAIR, "prediction"]):
@@ -134,9 +168,15 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Fal
     """Write `user_id,business_id,prediction` in request order, in place of any earlier output.
 
     The path becomes a folder of headed part files, which are in order when taken by name. With
-    `single_file` there is just one, at the price of passing every row through one task.
+    `single_file` it becomes a plain file, at the price of passing every row through one task.
     """
-    check_replaceable(predictions.sparkSession, path)
+    spark = predictions.sparkSession
+    check_replaceable(spark, path, single_file)
     rows = predictions.select(order, *PAIR, "prediction")
-    ordered = rows.repartition(1).sortWithinPartitions(order) if single_file else rows.orderBy(order)
-    write_csv(ordered.drop(order), path, mode="overwrite")
+    if not single_file:
+        write_csv(rows.orderBy(order).drop(order), path, mode="overwrite")
+        return
+    with short_lived_scratch(spark):
+        folder = scratch_path(spark)
+        write_csv(rows.repartition(1).sortWithinPartitions(order).drop(order), folder)
+        copy_file(spark, *expand_glob(spark, f"{folder}/part-*"), path)

@@ -27,6 +27,11 @@ def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in system.globStatus(location) or []] or [pattern]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def list_entries(spark: SparkSession, path: str) -> list[FileInfo]:
     """What a file, folder or glob holds, one level deep and sorted by name; empty if nothing is there."""
     system, location = _resolve(spark, path)
@@ -53,6 +58,14 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write one file's bytes to `target`, in place of those of a file that is there."""
+    source_system, source_location = _resolve(spark, source)
+    target_system, target_location = _resolve(spark, target)
+    streams = source_system.open(source_location), target_system.create(target_location, True)
+    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, spark._jsc.hadoopConfiguration(), True)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     create_file(spark, path, json.dumps(value, indent=2).encode())
 

@@ -26,10 +26,11 @@ def test_predictions_round_trip_in_order_and_replace_earlier_ones(spark, table,
     scores = [1 / 3, -1e-300, None, 4.0]
     rows = [(n, name, name, scores[n % 4]) for n, name in enumerate([*ODD_IDS, "x", None] * 5)]
     output = tmp_path / "out.csv"
-    files.write_predictions(table([(0, "old", "old", 1.0)], NUMBERED_PREDICTIONS), str(output))
+    files.write_predictions(table([(0, "old", "old", 1.0)], NUMBERED_PREDICTIONS), str(output), single_file)
     files.write_predictions(table(rows[::-1], NUMBERED_PREDICTIONS), str(output), single_file)
 
-    parts = [list(csv.reader(part.read_text("utf-8").splitlines())) for part in sorted(output.glob("part-*"))]
+    written = [output] if single_file else sorted(output.glob("part-*"))
+    parts = [list(csv.reader(part.read_text("utf-8").splitlines())) for part in written]
     assert (len(parts) == 1) == single_file
     assert all(part[0] == ["user_id", "business_id", "prediction"] for part in parts)
     assert [record[0] for part in parts for record in part[1:]] == [row[1] or "" for row in rows]
@@ -41,6 +42,8 @@ def test_a_folder_with_other_content_is_never_overwritten(table, tmp_path):
     for path in (tmp_path, tmp_path / "train.csv"):
         with pytest.raises(FileExistsError):
             files.write_predictions(table([], NUMBERED_PREDICTIONS), str(path))
+        with pytest.raises((FileExistsError, IsADirectoryError)):
+            files.write_predictions(table([], NUMBERED_PREDICTIONS), str(path), single_file=True)
     assert (tmp_path / "train.csv").read_text() == "precious"
 
 
@@ -59,6 +62,28 @@ def test_repeated_headers_are_dropped(spark, tmp_path):
     assert_same_rows(files.read_ratings(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_repeated_header_is_dropped_whatever_its_names_or_byte_order_mark(spark, tmp_path, multiline):
+    (tmp_path / "1.csv").write_text("\ufeffuser_id,business_id\nu,a\n" * 2, "utf-8")
+    (tmp_path / "2.csv").write_text("user,business\nv,b\nuser,business\n\ufeffuser,business\n,\nw,c\n", "utf-8")
+    expected = [(0, "u", "a"), (1, "u", "a"), (2, "v", "b"), (3, None, None), (4, "w", "c")]
+    assert_same_rows(files.read_requests(spark, str(tmp_path), multiline).drop("stars"), expected)
+
+
+@pytest.mark.parametrize(("number", "complaint"), [("", "blank request_no"), ("1", "request_no 1 more than once")])
+def test_request_numbers_that_cannot_keep_requests_apart_are_refused(spark, tmp_path, number, complaint):
+    (tmp_path / "requests.csv").write_text(f"user_id,business_id,stars,request_no\nu,a,4,1\nv,a,4,{number}\n")
+    with pytest.raises(ValueError, match=complaint):
+        files.read_requests(spark, str(tmp_path))
+
+
+def test_a_name_that_matches_several_files_is_reported(spark, tmp_path, caplog):
+    for name in ("train.csv", "old_train.csv"):
+        (tmp_path / name).write_text("user_id,business_id,stars\nu,a,4\n")
+    assert files.read_ratings(spark, files.InputFolder(str(tmp_path)).ratings).count() == 2
+    assert "matches 2 paths" in caplog.text and "old_train.csv" in caplog.text
+
+
 @pytest.mark.usefixtures("small_splits", "many_partitions")
 def test_requests_are_numbered_across_files_and_splits(spark, tmp_path):
     (tmp_path / "1.csv").write_text("user_id,business_id\n" + "".join(f"u{n},b\n" for n in range(100)))
@@ -77,12 +102,13 @@ def test_raw_requests_are_numbered_and_bad_lines_quarantined(spark, tmp_path):
     assert load.quarantine.first().file_name.endswith("requests.csv")
 
 
-def test_the_last_line_of_a_profile_counts(spark, tmp_path):
+def test_the_last_line_of_a_profile_counts_and_bad_lines_are_reported(spark, tmp_path, caplog):
     (tmp_path / "user.json").write_text('{"user_id": "u", "fans": 1}\n{"user_id": "u", "fans": 2}\n{"fans": 3}\n{"us\n')
     (tmp_path / "business.json").write_text('{"business_id": "b", "attributes": {"HasTV": true, "BikeRack": null}}\n')
     profiles = files.read_profiles(spark, files.InputFolder(str(tmp_path)))
     assert_same_rows(profiles.users.select("user_id", "fans", "useful"), [("u", 2, None)])
     assert profiles.businesses.first().attributes == {"HasTV": "true", "BikeRack": None}
+    assert f"2 lines of {tmp_path}/user.json" in caplog.text and "business.json" not in caplog.text
 
 
 def test_json_lines_are_read_strictly(table):

@@ -6,6 +6,7 @@ import csv
 import json
 import random
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -56,7 +57,8 @@ def fits(monkeypatch):
 
 
 def delivered(output):
-    records = [row for part in sorted(output.glob("part-*")) for row in csv.DictReader(part.read_text().splitlines())]
+    parts = [output] if output.is_file() else sorted(output.glob("part-*"))
+    records = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert [(row["user_id"], row["business_id"]) for row in records] == [request[:2] for request in REQUESTS]
     return [float(row["prediction"]) if row["prediction"] else None for row in records]
 
@@ -116,10 +118,14 @@ def test_command_line_branches_blend_to_the_main_job(job, tmp_path, capsys):
     options = ["--similarity", "constant", "--trees", "2", "--depth", "2", "--single-file"]
     cf, model, blend = (str(tmp_path / name) for name in ("cf", "model", "blend"))
     cli.main(["predict", *job.paths, *options])
+    printed = dict(line.split(": ") for line in capsys.readouterr().out.splitlines()[:2])
     cli.main(["predict-cf", *job.paths[:2], cf, *options])
     cli.main(["predict-model", *job.paths[:2], model, *options])
     cli.main(["blend", cf, model, str(job.requests), blend, "--multiline"])
     assert delivered(tmp_path / "blend") == delivered(job.output)
+    assert job.output.is_file()
+    assert delivered(Path(printed["Neighbourhood scores"])) == delivered(Path(cf))
+    assert delivered(Path(printed["Model scores"])) == delivered(Path(model))
     cli.main(["evaluate", blend, str(job.requests)])
     assert "n|5\n" in capsys.readouterr().out.replace(" ", "")
 
