@@ -5,7 +5,13 @@ from __future__ import annotations
 import pytest
 
 from starcast.operators.features import Profiles, business_features, training_rows, with_features
-from starcast.operators.rating_stats import pair_summaries, user_rating_stats, user_totals, with_other_business_stats
+from starcast.operators.rating_stats import (
+    leave_one_out_stats,
+    pair_summaries,
+    user_rating_stats,
+    user_totals,
+    with_other_business_stats,
+)
 from starcast.sources import schemas
 from tests.comparison import assert_same_rows
 
@@ -68,3 +74,11 @@ def test_statistics_of_other_businesses_leave_out_only_the_rows_own_pair(table,
             ("nobody", "a", 0, None, None, None),
         ],
     )
+
+
+@pytest.mark.parametrize("own_stars", [5.0, 1e9, -1e200])
+def test_even_wild_stars_never_change_their_own_row(table, profiles, own_stars):
+    users = table([(name, 4.0, 1, 1, 1, 1, 1) for name in "uv"], schemas.USERS)
+    ratings = table([("u", "a", own_stars), ("u", "b", 5.0), ("u", "c", 2.5), ("v", "a", 3.5)], schemas.RATINGS)
+    own_row = leave_one_out_stats(ratings, profiles._replace(users=users)).where("user_id = 'u' AND business_id = 'a'")
+    assert_same_rows(own_row, [("u", "a", 2, 2.5, 5.0, 3.25 / 2, 1, 3.5)])
