@@ -30,6 +30,11 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def is_first(codes: np.ndarray) -> np.ndarray:
+    """For codes that number values in order of first appearance: whether each is that first appearance."""
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
     mixed = values.astype(np.uint64)

@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from starcast.llm.arrays import from_binary, mix, owners, run_starts, to_binary
+from starcast.llm.arrays import from_binary, is_first, mix, owners, run_starts, to_binary
 from starcast.llm.tasks import group_count, map_chunks
 
 # About how many fingerprints one task compares at a time.
@@ -113,7 +113,7 @@ def _exchange(
     def send(chunk: pa.RecordBatch) -> pa.RecordBatch:
         marks = mark(chunk)
         codes = _codes(marks.keys, marks.checks)
-        is_echo = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+        is_echo = ~is_first(codes)
         count, route = np.bincount(codes).take(codes), marks.keys.astype(np.uint32) % n_buckets
         count[is_echo] = 0
         fields = {

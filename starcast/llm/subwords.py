@@ -4,25 +4,28 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starcast.llm.arrays import bounds_of, from_binary, ranges, to_binary
+from starcast.llm.arrays import bounds_of, is_first, ranges
 from starcast.llm.words import WHITE_SPACE, Words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# Bounds on what one Python worker remembers: about 100 MB.
-_REMEMBERED_WORDS = 690_000
-_REMEMBERED_BYTES = 32
+# One Python worker remembers 2 to this power words and this many ids, which is about 100 MB.
+_MEMORY_BITS = 22
+_REMEMBERED_IDS = 10_000_000
 
 _WORDS_PER_CALL = 512
-_SEPARATOR = b" \x01 "
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _STOPS = b'!"#$%&()*+,-./:;?'
 
 
@@ -45,7 +48,10 @@ class Subwords:
 
 
 class _Encoder:
-    """Tokenizes each distinct word once, if a probe shows that words get the same ids wherever they stand."""
+    """Tokenizes each distinct word once, if a probe shows that words get the same ids wherever they stand.
+
+    Words are remembered by their 64-bit hash, in a table where a newcomer replaces the word in its slot.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
@@ -53,59 +59,75 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = np.min_scalar_type(self._tokenizer.get_vocab_size())
-        self._known: dict[bytes, bytes] = {}
-        self._separator = self._ids(_SEPARATOR)
-
-        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        blanks = [bytes([blank]) * run for blank in WHITE_SPACE for run in (1, 2)]
-        endings = [*blanks, *added, *(bytes([stop]) for stop in _STOPS), _SEPARATOR]
-        probe = b"".join(b"It's 42, Or so. Yes" + ending for ending in endings)
-        apart = np.concatenate([self._ids(word) for word in _words_and_stops(pa.array([probe])).strings().to_pylist()])
-        self._by_word = len(self._separator) == 1 and np.array_equal(self._ids(probe), apart)
+        self._hashes, self._spans = np.zeros(1 << _MEMORY_BITS, np.uint64), np.zeros((1 << _MEMORY_BITS, 2), np.int32)
+        self._ids, self._n_ids = np.empty(0, "<u4"), 0
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        endings = [chr(byte) * run for byte in WHITE_SPACE + _STOPS for run in (1, 2)]
+        probe = pa.array(["".join(f"It's 42, Or so. Yes{ending}" for ending in endings + added)])
+        self._by_word = np.array_equal(self._whole(probe)[0], self._whole(_words_and_stops(probe).strings())[0])
+
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model_alone.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[[no for token, no in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        probe = pa.array([*added, *(f"{chr(code)}ab{chr(code)}" for code in range(256))])
+        probe = probe.filter(pc.match_substring_regex(probe, _LATIN_WORD))
+        self._has_shortcut = all(map(np.array_equal, self._whole(probe), self._latin(probe)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
-            return self._unpack([self._ids(text or b"").tobytes() for text in texts.cast(pa.binary()).to_pylist()])
+            ids, sizes = self._whole(texts)
+            return ids, bounds_of(sizes)
         words = _words_and_stops(texts)
-        coded = words.strings().dictionary_encode()
-        ids, bounds = self._unpack(self._look_up(_as_bytes(coded.dictionary)))
-        codes = coded.indices.to_numpy()
-        sizes = np.diff(bounds).take(codes)
-        return ids.take(ranges(bounds.take(codes), sizes)), bounds_of(sizes)[words.bounds]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        # Frequent words are met early, so the newest entries make room.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - _REMEMBERED_WORDS)):
-            self._known.popitem()
-        for places in batched(missing, _WORDS_PER_CALL):
-            for place, ids in zip(places, self._ids_by_word([words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= _REMEMBERED_BYTES:
-                    self._known[words[place]] = ids
-        return found
-
-    def _ids_by_word(self, words: list[bytes]) -> list[bytes]:
-        """One call with separators costs half as much as a call per word, and serves unless a word holds one."""
-        ids = self._ids(_SEPARATOR.join([*words, b""]))
-        ends = np.flatnonzero(ids == self._separator[0])
-        if len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        return _as_bytes(to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type)
-
-    def _unpack(self, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = from_binary(pa.array(packed, pa.large_binary()), self._id_type)
-        return ids.astype("<u4"), bounds
-
-
-def _as_bytes(values: pa.Array) -> list[bytes]:
-    return values.to_numpy(zero_copy_only=False).tolist()
+        starts, sizes = self._spans_of(words).T
+        return self._ids.take(ranges(starts, sizes)), bounds_of(sizes)[words.bounds]
+
+    def _spans_of(self, words: Words) -> np.ndarray:
+        """The start and the number of each word's ids in `_ids`."""
+        if self._n_ids > _REMEMBERED_IDS:
+            self._hashes[:], self._n_ids = 0, 0
+        hashes = words.hashes()
+        slots = (hashes >> 64 - _MEMORY_BITS).view(np.int64)
+        spans, missing = self._spans.take(slots, axis=0), np.flatnonzero(self._hashes.take(slots) != hashes)
+        codes = pd.factorize(hashes[missing])[0]
+        new = missing[is_first(codes)]
+        strings, new_spans = words.strings(new).view(pa.string()), np.empty((len(new), 2), np.int32)
+        is_latin = np.asarray(pc.match_substring_regex(strings, _LATIN_WORD), bool) & self._has_shortcut
+        new_spans[is_latin] = self._remember(*self._latin(strings.filter(is_latin)))
+        new_spans[~is_latin] = self._remember(*self._whole(strings.filter(~is_latin)))
+        spans[missing] = new_spans[codes]
+        taken, winners = np.unique(slots[new], return_index=True)
+        self._hashes[taken], self._spans[taken] = hashes[new[winners]], new_spans[winners]
+        return spans
+
+    def _remember(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        start, self._n_ids = self._n_ids, self._n_ids + len(ids)
+        if self._n_ids > len(self._ids):
+            self._ids = np.pad(self._ids[:start], (0, len(ids) + start // 2))
+        self._ids[start : self._n_ids] = ids
+        return np.column_stack((start + bounds_of(sizes)[:-1], sizes))
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts from the tokenizer as it is defined, and how many each text has."""
+        decoded = [(text or b"").decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+        found = [
+            encoding.ids
+            for part in batched(decoded, _WORDS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        ]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64)
+
+    def _latin(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A shortcut to `_whole` at a third of the cost, for words that need no splitting and only lower case."""
+        lowered = pc.utf8_lower(words).to_numpy(zero_copy_only=False).tolist()
+        found = (
+            self._model_alone.encode_batch_fast([list(part)], is_pretokenized=True, add_special_tokens=False)[0].ids
+            for part in batched(lowered, _WORDS_PER_CALL)
+        )
+        ids = np.fromiter(chain.from_iterable(found), "<u4")
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
 
 
 def _words_and_stops(texts: pa.Array) -> Words:
