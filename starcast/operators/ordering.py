@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.joins import with_membership
 from starcast.storage.scratch import materialize, materialize_counted
 
 # The largest group that is sent to a single task to be numbered.
@@ -79,10 +80,12 @@ def with_group_index(
     if n_oversized == 0:
         return by_window(rows)
 
+    # Stored, because Spark does not split a join's hot key if a window goes on to use the join's partitioning.
+    marked = materialize(with_membership(rows, oversized.select(group), "_is_large"))
+    large, small = (marked.where(F.col("_is_large") == wanted).drop("_is_large") for wanted in (True, False))
     # A group meets its totals block by block, so that no join key is hot.
     block = F.floor(F.col("_index") / MAX_WINDOW_ROWS)
-    large = deduplicate(materialize(rows.join(oversized, group, "left_semi")))
-    indexed = with_row_index(large, [group, *order], "_index").withColumn("_block", block)
+    indexed = with_row_index(deduplicate(large), [group, *order], "_index").withColumn("_block", block)
     blocks = indexed.groupBy(group, "_block").agg(F.min("_index").alias("_first"), F.count("*").alias("group_size"))
     totals = blocks.withColumns(
         {"_first": F.min("_first").over(whole_group), "group_size": F.sum("group_size").over(whole_group)}
@@ -91,5 +94,5 @@ def with_group_index(
         indexed.join(materialize(totals), [group, "_block"])
         .withColumn("group_index", F.col("_index") - F.col("_first"))
         .drop("_index", "_block", "_first")
-        .unionByName(by_window(rows.join(oversized, group, "left_anti")))
+        .unionByName(by_window(small))
     )
