@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import from_binary, run_starts, to_binary
+from starcast.llm.arrays import from_binary, is_first, run_starts, to_binary
 from starcast.llm.inputs import id_and_text, one_row_per_id, total
 from starcast.llm.parity import ShingleSets, banded_sketches, join_similar
 from starcast.llm.recurrence import Marks, summarise_recurrences
@@ -33,6 +33,9 @@ from starcast.storage.scratch import materialize, materialize_counted
 _CANDIDATE = "doc_id BIGINT, anchor BIGINT, crowd DOUBLE, pools ARRAY<BIGINT>"
 _LABELLED = "doc_id BIGINT, n_shingles BIGINT, pools ARRAY<BIGINT>, component BIGINT, is_copy BOOLEAN"
 
+# A set fills a block as if it had at least this many shingles, which bounds the pairs in a block of tiny sets.
+_LEAST_LOAD = 250
+
 
 def near_duplicate_components(
     documents: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 1_000_000
@@ -102,7 +105,13 @@ def _sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
         sized = chunk.drop_columns("text").append_column("n_shingles", sets.sizes)
         return sized.append_column("shingles", to_binary(*sets).take(wanted))
 
-    return map_chunks(texts.join(candidates, "doc_id", "left"), describe, f"{_CANDIDATE}, n_shingles BIGINT, shingles BINARY")
+    # Left to itself, Spark would broadcast the lists of pools by their compressed size, which is no bound.
+    marked = texts.join(candidates.hint("shuffle_hash"), "doc_id", "left")
+    return map_chunks(marked, describe, f"{_CANDIDATE}, n_shingles BIGINT, shingles BINARY")
+
+
+def _load() -> Column:
+    return F.greatest("n_shingles", F.lit(_LEAST_LOAD))
 
 
 def _compared_in_blocks(candidates: DataFrame, percent: int, block_shingles: int) -> DataFrame:
@@ -117,23 +126,23 @@ def _compared_in_blocks(candidates: DataFrame, percent: int, block_shingles: int
         sets = ShingleSets(*from_binary(block["shingles"], np.uint64))
         components = join_similar(sets, block["doc_id"].to_numpy(), everyone, everyone, percent)
         codes = block["shingles"].combine_chunks().dictionary_encode().indices.to_numpy()
-        is_copy = np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
         kept = {name: block[name] for name in ("doc_id", "n_shingles", "pools")}
-        return pa.table({**kept, "component": components, "is_copy": is_copy})
+        return pa.table({**kept, "component": components, "is_copy": ~is_first(codes)})
 
     # Powers of two, so that the members of a crowd mostly agree on the number.
-    n_blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("crowd") * F.col("n_shingles") / block_shingles)))).cast("long")
+    n_blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("crowd") * _load() / block_shingles)))).cast("long")
     blocks = F.array_distinct(F.array(*(F.pmod(F.xxhash64(F.lit(draw), "doc_id"), n_blocks) for draw in (1, 2))))
-    compared = candidates.withColumn("block", F.explode(blocks)).groupBy("anchor", "block").applyInArrow(compare, _LABELLED)
-    verdicts = F.min("component").alias("component"), F.max("component").alias("second"), F.max("is_copy").alias("is_copy")
+    by_block = candidates.withColumn("block", F.explode(blocks)).groupBy("anchor", "block")
+    compared = by_block.applyInArrow(compare, _LABELLED)
+    verdicts = map(F.expr, ["min(component) AS component", "max(component) AS other", "max(is_copy) AS is_copy"])
     labelled = materialize(compared.groupBy("doc_id", "n_shingles", "pools").agg(*verdicts))
-    ties = labelled.where("component <> second").selectExpr("component AS node", "second AS neighbour")
+    ties = labelled.where("component <> other").selectExpr("component AS node", "other AS neighbour")
     return _merged(labelled, ties)
 
 
 def _unsettled_members(labelled: DataFrame) -> DataFrame:
     """The sets in pools with several components, once per `host`: the component with the most sets in such a pool."""
-    postings = labelled.where("NOT is_copy").select("doc_id", "n_shingles", "component", F.explode("pools").alias("pool"))
+    postings = labelled.where("NOT is_copy").withColumn("pool", F.explode("pools"))
     host = F.max(F.struct("count", "component"))["component"].alias("host")
     pools = postings.groupBy("pool", "component").count().groupBy("pool").agg(host, F.count("*").alias("n_components"))
     members = join_summary(postings, pools.where("n_components > 1"), "pool")
@@ -145,9 +154,10 @@ def _tiles(members: DataFrame, shingles: DataFrame, block_shingles: int) -> Data
     is_outsider, draw = F.col("component") != F.col("host"), F.xxhash64("doc_id")
 
     def blocks_for(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("n_shingles")).otherwise(0)) / block_shingles)
+        return F.ceil(F.sum(F.when(condition, _load()).otherwise(0)) / block_shingles)
 
-    hosts = members.groupBy("host").agg(blocks_for(is_outsider).alias("n_outer"), blocks_for(~is_outsider).alias("n_inner"))
+    block_counts = blocks_for(is_outsider).alias("n_outer"), blocks_for(~is_outsider).alias("n_inner")
+    hosts = members.groupBy("host").agg(*block_counts)
     n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
     block = F.when(is_outsider, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
     others = F.sequence(F.lit(0), F.when(is_outsider, n_outer + n_inner).otherwise(n_outer) - 1)
