@@ -107,9 +107,7 @@ class LanguageIdentifier:
         ship_package(spark)
         labelled = one_row_per_id(id_and_text(documents, F.col("lang").cast("string")))
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).drop("text")
-        order = [F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id"]
-        drawn = materialize(top_per_group(usable, ["lang"], order, settings.examples_per_side))
-        languages = sorted(row.lang for row in drawn.select("lang").distinct().limit(MAX_DUELS).collect())
+        drawn, languages = _draw_examples(materialize(usable), settings)
 
         levels = _hierarchy(languages, families)
         duels = [(level, pair) for level, sides in levels.items() for pair in combinations(sides.values(), 2)]
@@ -180,6 +178,20 @@ class LanguageIdentifier:
         return languages, scores
 
 
+def _draw_examples(usable: DataFrame, settings: LanguageSettings) -> tuple[DataFrame, list[str]]:
+    """Each language's first documents in a hashed order, with their `rank_no`, and the sorted languages.
+
+    Only the start of that order is ranked, about twice what is needed, so no task sees a whole language.
+    """
+    counts = sorted(usable.groupBy("lang").count().limit(MAX_DUELS).collect())
+    shares = [(language, (2 * settings.examples_per_side + 100) / count) for language, count in counts]
+    draw = F.xxhash64(F.lit(settings.seed), "doc_id")
+    limits = literal_table(usable.sparkSession, shares, "lang STRING, share DOUBLE")
+    early = usable.join(F.broadcast(limits), "lang").where(draw / 2.0**64 + 0.5 <= F.col("share")).drop("share")
+    drawn = top_per_group(early, ["lang"], [draw, "doc_id"], settings.examples_per_side)
+    return materialize(drawn), [language for language, _ in counts]
+
+
 def _hierarchy(
     languages: Sequence[str], families: Mapping[str, Sequence[str]]
 ) -> dict[str | None, dict[str, list[str]]]:
