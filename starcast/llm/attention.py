@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from starcast.llm.arrays import bounds_of, owners, ranges
+from starcast.llm.arrays import bounds_of, owners, ranges, run_starts
 
 # Logits are clipped to this size, which keeps their exponentials finite without a pass for each row's maximum.
 _MAX_LOGIT = 30.0
-_SCORED_AT_ONCE = 12_000
+
+# Sizes at which the arrays of a step stay in the processor's cache.
+_ATTENDED_AT_ONCE = 4_000
+_DESCENDED_AT_ONCE = 48_000
 
 
 @dataclass(frozen=True)
@@ -156,12 +158,15 @@ class AttentionModel:
         """The natural logarithm of each id's probability after those before it in its window."""
         stride, weights = self.shape.stride, self.weights
         windows, _, real = self.windows(ids, bounds, stride)
-        step = _SCORED_AT_ONCE // stride + 1
+
+        def in_parts(rows: np.ndarray, n_targets: int) -> list[np.ndarray]:
+            return np.array_split(rows, min(len(rows), len(rows) * stride // n_targets + 1))
+
         found = []
-        for start in range(0, len(windows), step):
-            batch = windows[start : start + step]
-            states = self._attend(weights, batch[:, :-1], stride).states
-            found.append(self._descend(states, batch[:, -stride:].ravel()))
+        for part in in_parts(windows, _DESCENDED_AT_ONCE):
+            traces = (self._attend(weights, batch, stride) for batch in in_parts(part[:, :-1], _ATTENDED_AT_ONCE))
+            states = np.concatenate([trace.states for trace in traces])
+            found.append(self._descend(weights, states, part[:, -stride:].ravel()))
         return np.concatenate(found)[real.ravel()]
 
     def gradients(self, windows: np.ndarray, real: np.ndarray, draws: np.ndarray) -> list[tuple]:
@@ -187,8 +192,9 @@ class AttentionModel:
         d_scores -= np.einsum("wtd,wtd->wt", d_mixed, trace.mixed)[:, :, None]
         d_scores *= trace.attention
         d_queries = (d_scores @ trace.inputs).reshape(-1, width)
-        d_inputs = (d_scores.mT @ trace.queries + trace.attention.mT @ d_mixed).reshape(-1, width)
-        d_inputs += d_states + d_queries @ weights.query_key.T
+        d_inputs = d_queries @ weights.query_key.T
+        for part in (d_states, d_scores.mT @ trace.queries, trace.attention.mT @ d_mixed):
+            d_inputs += part.reshape(-1, width)
         d_distances = np.bincount(np.maximum(self._distances(context), 0).ravel(), d_scores.sum(axis=0).ravel())
 
         touched_forks, d_vectors, d_biases = _sum_by(forks, np.einsum("nd,n->nd", trace.states, d_logits), d_logits)
@@ -219,23 +225,24 @@ class AttentionModel:
         states += mixed.reshape(states.shape) @ weights.value
         return _Trace(inputs, queries, attention, mixed, states)
 
-    @cached_property
-    def _against_branches(self) -> tuple[np.ndarray, np.ndarray]:
-        """The vector and the bias that give the log-odds against each branch, for weights that no longer change."""
-        vectors, biases = self.weights.fork_vectors, self.weights.fork_biases
-        return np.hstack((-vectors, vectors)).reshape(-1, self.shape.width), np.column_stack((-biases, biases)).ravel()
+    def _descend(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Log-probabilities of the targets.
 
-    def _descend(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Log-probabilities of the targets. With the longest paths last, each level of the tree is one slice."""
-        vectors, biases = self._against_branches
-        depths = self.tree.depths.take(targets)
-        order = np.argsort(depths, kind="stable")
-        states, path_starts = states.take(order, axis=0), self.tree.bounds.take(targets.take(order))
-        odds_against = np.ones(len(targets))
-        for level, done in enumerate(np.bincount(depths).cumsum()[:-1]):
+        Sorted by depth and id, each level of the tree is one slice of them, and equal ones look their path up together.
+        """
+        order = np.lexsort((targets, self.tree.depths.take(targets)))
+        states, targets = states.take(order, axis=0), targets.take(order)
+        firsts = run_starts(targets)
+        repeats, distinct = np.diff(firsts, append=len(targets)), targets.take(firsts)
+        path_starts, odds_against = self.tree.bounds.take(distinct), np.ones(len(targets))
+        for level, done in enumerate(np.bincount(self.tree.depths.take(distinct)).cumsum()[:-1]):
             branches = self.tree.branches[level:].take(path_starts[done:])
-            logits = np.einsum("nd,nd->n", states[done:], vectors.take(branches, axis=0)) + biases.take(branches)
-            odds_against[done:] *= 1 + np.exp(np.minimum(logits, _MAX_LOGIT))
+            signs = (2 * (branches & 1) - 1).astype(states.dtype)
+            vectors = weights.fork_vectors.take(branches >> 1, axis=0) * signs[:, None]
+            logits = np.einsum("nd,nd->n", states[firsts[done] :], vectors.repeat(repeats[done:], axis=0))
+            logits += (weights.fork_biases.take(branches >> 1) * signs).repeat(repeats[done:])
+            np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
+            odds_against[firsts[done] :] *= logits + 1
         found = np.empty(len(targets))
         found[order] = -np.log(odds_against)
         return found
@@ -244,7 +251,7 @@ class AttentionModel:
 def _sum_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys, and each column's sums by key."""
     order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
-    firsts = np.flatnonzero(np.diff(keys.take(order), prepend=-1))
+    firsts = run_starts(keys.take(order))
     return keys.take(order.take(firsts)), *(np.add.reduceat(column.take(order, axis=0), firsts) for column in columns)
 
 
