@@ -30,6 +30,9 @@ _log = logging.getLogger(__name__)
 
 _MAX_HEADER_SPELLINGS = 100
 
+# What Spark leaves beside the part files of a finished or a stopped write.
+_WRITER_FILES = ("_SUCCESS", "_temporary", ".*.crc")
+
 _CSV_FORMAT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -158,7 +161,8 @@ def check_replaceable(spark: SparkSession, path: str, single_file: bool = False)
     """Refuse an output path that holds anything but earlier predictions, so that a typo costs no data."""
     if single_file and is_folder(spark, path):
         raise IsADirectoryError(f"{path} is a folder, which a single file does not replace")
-    names = [entry.name for entry in list_entries(spark, path) if not entry.name.startswith(("_", "."))]
+    entries = list_entries(spark, path)
+    names = [entry.name for entry in entries if not any(fnmatch(entry.name, pattern) for pattern in _WRITER_FILES)]
     is_one_csv = names == [PurePosixPath(path).name] or all(fnmatch(name, "part-*.csv") for name in names)
     if names and not (is_one_csv and _header(spark, path) == [*PAIR, "prediction"]):
         raise FileExistsError(f"{path} holds something other than earlier predictions")

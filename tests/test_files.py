@@ -47,6 +47,16 @@ def test_a_folder_with_other_content_is_never_overwritten(table, tmp_path):
     assert (tmp_path / "train.csv").read_text() == "precious"
 
 
+@pytest.mark.parametrize("name", [".settings", "_notes"])
+def test_hidden_files_beside_earlier_predictions_are_never_lost(table, tmp_path, name):
+    output, predictions = tmp_path / "out", table([(0, "u", "b", 1.0)], NUMBERED_PREDICTIONS)
+    files.write_predictions(predictions, str(output))
+    (output / name).write_text("precious")
+    with pytest.raises(FileExistsError):
+        files.write_predictions(predictions, str(output))
+    assert (output / name).read_text() == "precious"
+
+
 def test_earlier_predictions_in_a_plain_file_are_replaced(spark, table, tmp_path):
     output = tmp_path / "out.csv"
     output.write_text("user_id,business_id,prediction\nold,old,1.0\n")
