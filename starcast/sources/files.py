@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatch
 from functools import reduce
+from itertools import zip_longest
 from operator import and_
 from pathlib import PurePosixPath
 
@@ -23,12 +24,13 @@ from starcast.operators.ordering import newest_per_key, with_row_index
 from starcast.sources import schemas
 from starcast.sources.lines import file_block, file_position
 from starcast.sources.schemas import PAIR
-from starcast.storage.filesystem import copy_file, expand_glob, is_folder, list_entries
+from starcast.storage.filesystem import copy_file, create_file, expand_glob, is_folder, list_entries
 from starcast.storage.scratch import materialize, scratch_path, short_lived_scratch
 
 _log = logging.getLogger(__name__)
 
 _MAX_HEADER_SPELLINGS = 100
+_PREDICTION_HEADER = [*PAIR, "prediction"]
 
 # What Spark leaves beside the part files of a finished or a stopped write.
 _WRITER_FILES = ("_SUCCESS", "_temporary", ".*.crc")
@@ -153,34 +155,57 @@ def read_profiles(spark: SparkSession, folder: InputFolder) -> Profiles:
     )
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    rows.write.options(**_CSV_FORMAT).csv(path, mode=mode, header=True)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of headed part files; fails if the path is taken."""
+    rows.write.options(**_CSV_FORMAT).csv(path, header=True)
+
+
+def _content_names(spark: SparkSession, path: str) -> list[str]:
+    entries = list_entries(spark, path)
+    return [entry.name for entry in entries if not any(fnmatch(entry.name, pattern) for pattern in _WRITER_FILES)]
 
 
 def check_replaceable(spark: SparkSession, path: str, single_file: bool = False) -> None:
     """Refuse an output path that holds anything but earlier predictions, so that a typo costs no data."""
-    if single_file and is_folder(spark, path):
+    holds_parts = is_folder(spark, path)
+    if single_file and holds_parts:
         raise IsADirectoryError(f"{path} is a folder, which a single file does not replace")
-    entries = list_entries(spark, path)
-    names = [entry.name for entry in entries if not any(fnmatch(entry.name, pattern) for pattern in _WRITER_FILES)]
-    is_one_csv = names == [PurePosixPath(path).name] or all(fnmatch(name, "part-*.csv") for name in names)
-    if names and not (is_one_csv and _header(spark, path) == [*PAIR, "prediction"]):
+    names = _content_names(spark, path)
+    is_one_csv = all(fnmatch(name, "part-*.csv") if holds_parts else name == PurePosixPath(path).name for name in names)
+    if names and not (is_one_csv and _header(spark, path) == _PREDICTION_HEADER):
         raise FileExistsError(f"{path} holds something other than earlier predictions")
 
 
 def write_predictions(predictions: DataFrame, path: str, single_file: bool = False, order: str = "request_no") -> None:
-    """Write `user_id,business_id,prediction` in request order, in place of any earlier output.
+    """Write `user_id,business_id,prediction` in request order, in place of any earlier predictions.
 
-    The path becomes a folder of headed part files, which are in order when taken by name. With
+    A new path becomes a folder of headed part files, which are in order when taken by name. With
     `single_file` it becomes a plain file, at the price of passing every row through one task.
+
+    Nothing at the path is ever removed. Once the new rows are complete in scratch space, they are
+    copied into the earlier files: a plain file stays one, and parts left over keep only their header.
+    That copy runs on one machine and has to be repeated if it is stopped, so give a large output, or
+    one that others are reading, a new path.
     """
     spark = predictions.sparkSession
     check_replaceable(spark, path, single_file)
-    rows = predictions.select(order, *PAIR, "prediction")
-    if not single_file:
-        write_csv(rows.orderBy(order).drop(order), path, mode="overwrite")
-        return
+    rows = predictions.select(order, *_PREDICTION_HEADER)
     with short_lived_scratch(spark):
-        folder = scratch_path(spark)
-        write_csv(rows.repartition(1).sortWithinPartitions(order).drop(order), folder)
-        copy_file(spark, *expand_glob(spark, f"{folder}/part-*"), path)
+        staged = scratch_path(spark)
+        if is_folder(spark, path):
+            write_csv(rows.orderBy(order).drop(order), staged)
+            _rewrite_parts(spark, staged, path)
+        elif single_file or list_entries(spark, path):
+            write_csv(rows.repartition(1).sortWithinPartitions(order).drop(order), staged)
+            copy_file(spark, *expand_glob(spark, f"{staged}/part-*"), path)
+        else:
+            write_csv(rows.orderBy(order).drop(order), path)
+
+
+def _rewrite_parts(spark: SparkSession, staged: str, folder: str) -> None:
+    """Give the parts in `folder`, taken by name, the content of the staged ones, adding parts where it has too few."""
+    parts, earlier = _content_names(spark, staged), _content_names(spark, folder)
+    header_only = scratch_path(spark)
+    create_file(spark, header_only, f"{','.join(_PREDICTION_HEADER)}\n".encode())
+    for name, part in zip_longest(sorted(earlier + parts[len(earlier) :]), parts):
+        copy_file(spark, f"{staged}/{part}" if part else header_only, f"{folder}/{name}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.jobs import ingest
 from starcast.sources import files, schemas
@@ -37,6 +38,35 @@ def test_predictions_round_trip_in_order_and_replace_earlier_ones(spark, table,
     assert sorted(map(tuple, files.read_scores(spark, str(output)).collect())) == rows
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_writing_again_removes_no_file_and_leaves_no_earlier_row(spark, table, tmp_path):
+    output, earlier_files = tmp_path / "out", set()
+    for n_rows in (3, 40, 2, 0, 25):
+        rows = [(n, f"u{n}", "b", float(n_rows)) for n in range(n_rows)]
+        files.write_predictions(table(rows, NUMBERED_PREDICTIONS), str(output))
+        assert_same_rows(files.read_scores(spark, str(output)), rows)
+        assert earlier_files <= set(output.iterdir())
+        earlier_files = set(output.iterdir())
+
+
+def test_earlier_predictions_outlast_a_job_that_fails(spark, table, tmp_path):
+    output, rows = str(tmp_path / "out"), [(0, "u", "b", 1.0)]
+    predictions = table(rows, NUMBERED_PREDICTIONS)
+    files.write_predictions(predictions, output)
+    with pytest.raises(Exception, match="no score"):
+        files.write_predictions(predictions.withColumn("prediction", F.raise_error("no score").cast("double")), output)
+    assert_same_rows(files.read_scores(spark, output), rows)
+
+
+def test_what_a_stopped_write_left_does_not_reach_the_output(spark, table, tmp_path):
+    finished_task = tmp_path / "_temporary" / "0" / "task_1_m_000000"
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-00000.csv").write_text("user_id,business_id,prediction\nold,old,1.0\n")
+    rows = [(0, "u", "b", 2.0)]
+    files.write_predictions(table(rows, NUMBERED_PREDICTIONS), str(tmp_path))
+    assert_same_rows(files.read_scores(spark, str(tmp_path)), rows)
+
+
 def test_a_folder_with_other_content_is_never_overwritten(table, tmp_path):
     (tmp_path / "train.csv").write_text("precious")
     for path in (tmp_path, tmp_path / "train.csv"):
