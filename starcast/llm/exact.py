@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starcast.llm.inputs import id_and_text, one_row_per_id, total
 from starcast.llm.tasks import CHUNK_BYTES, group_count, map_chunks, run_step
 from starcast.llm.words import WHITE_SPACE
-from starcast.storage.scratch import materialize, scratch_path
+from starcast.operators.joins import join_summary
+from starcast.storage.scratch import materialize, materialize_counted, scratch_path
 from starcast.storage.versions import VersionedFolder
 
 # Bounds the directory, which is broadcast. With this many bits, buckets of 32 MB hold 130 TB.
@@ -32,6 +33,7 @@ MAX_DEPTH = 22
 
 _KEY_BITS = 63
 _ENTRY_OVERHEAD_BYTES = 400
+_CROWD_SALTS = 1024
 
 # An entry stands for `copies` equal texts, of which the one in row `entry_id` is the best.
 _ENTRY = [("key", pa.int64()), ("entry_id", pa.int64()), ("n_chars", pa.int64()), ("copies", pa.int64())]
@@ -100,7 +102,8 @@ class TextIndex:
         stage = partial(_staged, key_bits=self._key_bits)
         texts = one_row_per_id(id_and_text(documents))
         staged = materialize(map_chunks(texts, stage, from_arrow_schema(_STAGED), limit=4 * CHUNK_BYTES))
-        new = staged.where(F.col("doc_id") == F.col("entry_id")).select(*_ENTRY_COLUMNS, F.lit(True).alias("is_new"))
+        new, pointers = _entries_and_pointers(staged, self._bucket_bytes)
+        new = new.withColumn("is_new", F.lit(True))
 
         directory = self.directory()
         touched = np.isin(directory.buckets, directory.buckets[_loads(new, directory.depth) > 0])
@@ -116,7 +119,7 @@ class TextIndex:
 
         verdicts = self._buckets(version.path).select("entry_id", "keep_id", F.col("copies").alias("group_size"))
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-        return staged.join(verdicts, "entry_id").select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+        return pointers.join(verdicts, "entry_id").select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
     def directory(self) -> Directory:
         if (latest := self._folder.latest()) is None:
@@ -169,7 +172,7 @@ def _loads(entries: DataFrame, depth: int) -> np.ndarray:
 
 
 def _staged(chunk: pa.RecordBatch, key_bits: int) -> pa.RecordBatch:
-    """A row per document. Copies within the chunk share one entry, so an owner sees a hot text once per chunk."""
+    """A row per document. Copies within the chunk share one entry, which the best one's row holds."""
     texts = chunk["text"].fill_null("")
     groups: dict[bytes, list[tuple[int, int]]] = {}
     for text, n_chars, doc_id in zip(
@@ -189,6 +192,29 @@ def _staged(chunk: pa.RecordBatch, key_bits: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _STAGED)
 
 
+def _entries_and_pointers(staged: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The entries for the owners, and each document's `text_sha256` and `entry_id`.
+
+    A text that is everywhere has an entry in every chunk, and no split of a bucket parts them. Where the repeats of
+    one key would overfill a bucket, equal texts are therefore merged beforehand, first in salted groups.
+    """
+    entries = staged.where(F.col("doc_id") == F.col("entry_id")).select(_ENTRY_COLUMNS)
+    pointers = staged.select("doc_id", "text_sha256", "entry_id")
+    repeats = entries.groupBy("key").agg((F.sum("n_bytes") - F.max("n_bytes")).alias("n_bytes"))
+    crowded, n_crowded = materialize_counted(repeats.where(F.col("n_bytes") > bucket_bytes).select("key"))
+    if n_crowded == 0:
+        return entries, pointers
+
+    text, merge = ["key", "n_bytes", "content"], [F.min("rank").alias("rank"), F.sum("copies").alias("copies")]
+    crowd = entries.join(crowded, "key").withColumn("rank", F.struct(-F.col("n_chars"), "entry_id", "n_chars"))
+    salted = crowd.groupBy(*text, F.pmod(F.xxhash64("entry_id"), F.lit(_CROWD_SALTS))).agg(*merge)
+    merged = materialize(salted.groupBy(text).agg(*merge).select(*text, "rank.entry_id", "rank.n_chars", "copies"))
+    moves = crowd.join(merged.select(*text, F.col("entry_id").alias("merged_id")), text).select("entry_id", "merged_id")
+    moved = join_summary(pointers, moves, "entry_id", "left")
+    pointers = moved.select("doc_id", "text_sha256", F.coalesce("merged_id", "entry_id").alias("entry_id"))
+    return entries.join(crowded, "key", "left_anti").unionByName(merged), pointers
+
+
 def _own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chain a bucket's entries by key. The best entry of each text keeps the bytes; the others point to it."""
     chains: dict[int, list[tuple[bytes, list[dict]]]] = {}

@@ -32,6 +32,17 @@ def test_the_longest_text_stays_and_then_the_smallest_id(table):
     assert_same_rows(find_exact_copies(table(rows, TEXTS)).drop("text_sha256"), expected)
 
 
+@pytest.mark.parametrize("key_bits", [63, 1], ids=["own_keys", "colliding_keys"])
+def test_a_text_that_is_in_every_chunk_reaches_its_owner_once(spark, table, configure, tmp_path, key_bits):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(n, "every" + " " * (n % 7) + "where" if n % 3 == 0 else f"text {n}") for n in range(300)]
+    found = TextIndex(spark, str(tmp_path), bucket_bytes=8000, key_bits=key_bits).add(table(rows, TEXTS))
+    expected = [(n, 6, 100, n == 6) if n % 3 == 0 else (n, n, 1, True) for n in range(300)]
+    assert_same_rows(found.drop("text_sha256"), expected)
+    owned = spark.read.parquet(str(next(tmp_path.glob("*/buckets"))))
+    assert owned.where("keep_id = 6").count() == 1
+
+
 def test_the_directory_doubles_only_for_a_bucket_that_uses_all_its_bits():
     grown = Directory().split_overfull(np.array([6, 6, 1, 1, 1, 1, 1, 1]), capacity=10)
     assert grown.buckets.tolist() == [0b1000, 0b1001, 0b101, 0b101, 0b11, 0b11, 0b11, 0b11]
