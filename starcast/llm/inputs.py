@@ -10,7 +10,11 @@ from starcast.storage.scratch import materialize
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`documents` (doc_id, text, lang, source), `embeddings` (vec_id, embedding) or `pages` (page_id, url, html)."""
+    """One table of a data folder.
+
+    These are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic), `embeddings`
+    (vec_id, embedding) and `pages` (page_id, url, html).
+    """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

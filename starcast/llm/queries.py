@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.archive import read_archive, write_archive
 from starcast.llm.exact import find_exact_copies
+from starcast.llm.filter_audit import audit_orders, failure_masks, mask_counts
 from starcast.llm.inputs import in_fold, read_corpus_table
 from starcast.llm.jaccard import near_duplicate_components
 from starcast.llm.language import LanguageIdentifier
@@ -20,6 +21,7 @@ from starcast.llm.scoring import score_documents
 from starcast.llm.substrings import remove_repeats
 from starcast.llm.subwords import Subwords
 from starcast.llm.tasks import run_step
+from starcast.llm.token_counts import count_tokens
 from starcast.llm.warc import describe_records, page_records
 from starcast.llm.words import WORD_PATTERN
 from starcast.storage.scratch import scratch_path
@@ -183,3 +185,47 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     """The placed pieces with a CRC-32 in place of their ids, which are therefore never shuffled."""
     pieces = cut_documents(documents, Subwords(documents.sparkSession))
     return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether those are more than a context of 1,024."""
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes and what it costs, in every order of applying them."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_orders(run_step(spark, lambda: mask_counts(failure_masks(documents), labels)))
+
+
+FILTER_INTERACTIONS_SQL = f"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), failures AS (
+    SELECT part, quality, toxic, list_filter([
+        CASE WHEN len(words) < 50 THEN 'A' END,
+        CASE WHEN 100 * len(list_distinct(words)) < 65 * len(words) THEN 'B' END,
+        CASE WHEN 100 * len(regexp_extract_all(content, '[A-Z]')) > 5 * length(content) THEN 'C' END,
+        CASE WHEN regexp_matches(content, '[#$%&*|]') THEN 'D' END,
+        CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY content) THEN 'E' END
+    ], lambda letter: letter IS NOT NULL) AS failed
+    FROM (
+        SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content, {_words_sql(lower=False)} AS words
+        FROM documents
+    ) LEFT JOIN labels USING (doc_id)
+), fates AS (
+    SELECT *, list_contains(failed, filter_order[step]) AS fails,
+           coalesce(list_min(list_transform(failed, lambda letter: strpos(filter_order, letter))), 6) AS removed_at
+    FROM failures, orders, range(1, 6) steps(step) WHERE length(filter_order) = 5
+), report AS (
+    SELECT part, filter_order, step::INT AS step, count(*) FILTER (removed_at > step) AS kept,
+           count(*) FILTER (removed_at = step) AS removed, count(*) FILTER (fails AND removed_at < step) AS redundant,
+           count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+           count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+           count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+    FROM fates GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM report
+"""
