@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import with_membership
+from starcast.sources.literals import literal_table
 from starcast.storage.scratch import materialize, materialize_counted
 
 # The largest group that is sent to a single task to be numbered.
@@ -55,6 +57,46 @@ def with_row_index(rows: DataFrame, order: Sequence[Column | str], name: str = "
     return stamped.withColumn(name, F.col("_serial") + shift).drop("_slice", "_serial")
 
 
+def with_split_index(rows: DataFrame, split: str, name: str = "row_index") -> DataFrame:
+    """Number the rows of a file scan from 0, without gaps: by `split`, and within one as they stand in the file.
+
+    No row is sorted or shuffled. Each split numbers its own, and one count per split shifts those numbers into place.
+
+    Args:
+        split: A column that tells the input splits apart and sorts them, such as `file_block`. It is dropped.
+    """
+    stamped = with_codes(rows, "_serial")
+    return _shifted(stamped, split, sorted(stamped.groupBy(split).agg(*_extent()).collect()), name)
+
+
+def with_presorted_index(rows: DataFrame, split: str, key: str, name: str = "row_index") -> DataFrame:
+    """`with_row_index` by `key`, for a file scan that was probably written in that order.
+
+    If no two splits overlap in their keys, they are numbered as in `with_split_index`. Otherwise all rows are sorted.
+    """
+    stamped = with_codes(rows.sortWithinPartitions(key), "_serial")
+    keys = F.min(key).alias("low"), F.max(key).alias("high"), F.count(key).alias("n_keys")
+    splits = stamped.groupBy(split).agg(*_extent(), *keys).collect()
+    if all(part.n_keys == part.n_rows for part in splits):
+        splits.sort(key=lambda part: part.low)
+        if all(earlier.high < later.low for earlier, later in pairwise(splits)):
+            return _shifted(stamped, split, splits, name)
+    return with_row_index(stamped.drop(split, "_serial"), [key], name)
+
+
+def _extent() -> list[Column]:
+    return [F.min("_serial").alias("first_serial"), F.count("*").alias("n_rows")]
+
+
+def _shifted(stamped: DataFrame, split: str, splits: Sequence[Row], name: str) -> DataFrame:
+    """The shifts are broadcast. There is one per split, and Spark's driver holds a list of those to plan the scan."""
+    rows_before = accumulate((part.n_rows for part in splits), initial=0)
+    shifts = [(part[split], before - part.first_serial) for part, before in zip(splits, rows_before)]
+    schema = stamped.select(split, F.col("_serial").alias("_shift")).schema
+    placed = stamped.join(F.broadcast(literal_table(stamped.sparkSession, shifts, schema)), split)
+    return placed.withColumn(name, F.col("_serial") + F.col("_shift")).drop(split, "_serial", "_shift")
+
+
 def with_group_index(
     rows: DataFrame,
     group: str,

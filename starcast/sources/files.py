@@ -7,12 +7,13 @@ breaks, but each file is then read by a single task. For dirty exports see `sour
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatch
-from functools import reduce
-from itertools import zip_longest
+from functools import partial, reduce
 from operator import and_
 from pathlib import PurePosixPath
 
@@ -20,20 +21,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.features import Profiles
-from starcast.operators.ordering import newest_per_key, with_row_index
+from starcast.operators.ordering import newest_per_key, with_split_index
+from starcast.session import run_concurrently
 from starcast.sources import schemas
 from starcast.sources.lines import file_block, file_position
 from starcast.sources.schemas import PAIR
-from starcast.storage.filesystem import copy_file, create_file, expand_glob, is_folder, list_entries
-from starcast.storage.scratch import materialize, scratch_path, short_lived_scratch
+from starcast.storage.filesystem import expand_glob, is_folder, list_entries, read_start
+from starcast.storage.outputs import MANIFESTS, PartFolder, replace_single_file
+from starcast.storage.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
+_MAX_HEADER_BYTES = 16_384
 _MAX_HEADER_SPELLINGS = 100
-_PREDICTION_HEADER = [*PAIR, "prediction"]
+_PADDING = " \ufeff"
+_PREDICTION_HEADER = (*PAIR, "prediction")
 
-# What Spark leaves beside the part files of a finished or a stopped write.
-_WRITER_FILES = ("_SUCCESS", "_temporary", ".*.crc")
+# What lies beside the part files of a finished or a stopped write.
+_WRITER_FILES = ("_SUCCESS", "_temporary", ".*.crc", MANIFESTS)
 
 _CSV_FORMAT = {
     "escape": '"',
@@ -73,7 +78,7 @@ class InputFolder:
 
 
 def _ids_as_names() -> Column:
-    return F.array(*(F.btrim(column, F.lit(" \ufeff")) for column in PAIR))
+    return F.array(*(F.btrim(column, F.lit(_PADDING)) for column in PAIR))
 
 
 def drop_header_rows(rows: DataFrame, headers: Sequence[Sequence[str]] = (PAIR,)) -> DataFrame:
@@ -86,39 +91,50 @@ def drop_header_rows(rows: DataFrame, headers: Sequence[Sequence[str]] = (PAIR,)
     return rows.where(~reduce(and_, [*unread, is_named]))
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first_line = spark.read.text(expand_glob(spark, path)).head()
-    return first_line.value.split(",") if first_line else []
+class _CsvFiles:
+    """Headed CSV files, of which only the first lines have been read."""
 
+    def __init__(self, spark: SparkSession, paths: list[str], multiline: bool = False) -> None:
+        self._spark, self._paths, self._multiline = spark, paths, multiline
+        openings = (partial(self._first_record, file) for file in sorted(spark.read.text(paths).inputFiles()))
+        headers = [record for record in run_concurrently(spark, *openings, limit=16) if record]
+        self.header = headers[0] if headers else ()
+        self._spellings = {tuple(name.strip(_PADDING) or None for name in (*names, "")[:2]) for names in headers}
+        if len(self._spellings) > _MAX_HEADER_SPELLINGS:
+            raise ValueError(f"the files of {paths[0]} have too many different first lines for those to be headers")
 
-def _scan_csv(spark: SparkSession, path: str, schema: str, multiline: bool) -> DataFrame:
-    """The records, parsed once, each with its `_position`. Every file's first line is dropped wherever it recurs."""
-    matches = expand_glob(spark, path)
-    if len(matches) > 1:
-        _log.warning("%s matches %d paths, and all are read: %s", path, len(matches), ", ".join(matches[:10]))
-    # Any null marker other than "" keeps a quoted empty id apart from a missing one.
-    reader = spark.read.schema(schema).options(**_CSV_FORMAT, nullValue="\0", multiLine=multiline)
-    rows = materialize(reader.csv(matches).withColumn("_position", file_position(file_block())))
-    openings = rows.where(F.col("_position.block.start") == 0).groupBy("_position.block.path")
-    first_lines = openings.agg(F.min_by(_ids_as_names(), "_position.serial").alias("names"))
-    spellings = first_lines.agg(F.slice(F.collect_set("names"), 1, _MAX_HEADER_SPELLINGS + 1)).first()[0]
-    if len(spellings) > _MAX_HEADER_SPELLINGS:
-        raise ValueError(f"the files of {path} have too many different first lines for those to be headers")
-    return drop_header_rows(rows, [PAIR, *spellings])
-
-
-def _scan_csv_in_order(spark: SparkSession, path: str, schema: str, number: str, multiline: bool) -> DataFrame:
-    """Rows led by a `number` that rises in input order: the file's fourth column of that name, else from 0."""
-    if _header(spark, path)[3:] == [number]:
-        rows = _scan_csv(spark, path, f"{schema}, {number} BIGINT", multiline)
-    else:
-        rows = with_row_index(_scan_csv(spark, path, schema, multiline), ["_position"], number)
-    return rows.select(number, *rows.drop(number, "_position").columns)
+    @classmethod
+    def matching(cls, spark: SparkSession, path: str, multiline: bool = False) -> _CsvFiles:
+        matches = expand_glob(spark, path)
+        if len(matches) > 1:
+            _log.warning("%s matches %d paths, and all are read: %s", path, len(matches), ", ".join(matches[:10]))
+        return cls(spark, matches, multiline)
+
+    def _first_record(self, file: str) -> tuple[str, ...]:
+        start = read_start(self._spark, file, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+        return tuple(next(csv.reader(io.StringIO(start.lstrip(), newline="")), ()))
+
+    def records(self, schema: str, *more: Column) -> DataFrame:
+        """Every file's first line is dropped wherever it recurs."""
+        # Any null marker other than "" keeps a quoted empty id apart from a missing one.
+        reader = self._spark.read.schema(schema).options(**_CSV_FORMAT, nullValue="\0", multiLine=self._multiline)
+        return drop_header_rows(reader.csv(self._paths).select("*", *more), [*self._spellings | {tuple(PAIR)}])
+
+    def states(self, number: str) -> bool:
+        return self.header[3:] == (number,)
+
+    def numbered(self, schema: str, number: str) -> DataFrame:
+        """Records led by a `number` that rises in input order: the fourth column if it has that name, else from 0."""
+        if self.states(number):
+            rows = materialize(self.records(f"{schema}, {number} BIGINT"))
+        else:
+            rows = with_split_index(self.records(schema, file_block().alias("_block")), "_block", number)
+        return rows.select(number, *rows.drop(number).columns)
 
 
 def read_ratings(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """`user_id,business_id,stars`."""
-    return _scan_csv(spark, path, schemas.RATINGS, multiline).drop("_position")
+    return _CsvFiles.matching(spark, path, multiline).records(schemas.RATINGS)
 
 
 def read_requests(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -126,16 +142,26 @@ def read_requests(spark: SparkSession, path: str, multiline: bool = False) -> Da
 
     Repeated requests stay apart by their `request_no`, so a file in which one is blank or repeated is refused.
     """
-    requests = _scan_csv_in_order(spark, path, schemas.RATINGS, "request_no", multiline)
-    if fault := requests.groupBy("request_no").count().where("count > 1 OR request_no IS NULL").head():
+    found = _CsvFiles.matching(spark, path, multiline)
+    requests = found.numbered(schemas.RATINGS, "request_no")
+    faults = requests.groupBy("request_no").count().where("count > 1 OR request_no IS NULL")
+    if found.states("request_no") and (fault := faults.head()):
         problem = "a blank request_no" if fault.request_no is None else f"request_no {fault.request_no} more than once"
         raise ValueError(f"{path} has {problem}; leave that column out to number the requests by position")
     return requests
 
 
 def read_scores(spark: SparkSession, path: str, number: str = "score_no", multiline: bool = False) -> DataFrame:
-    """`user_id,business_id,prediction[,<number>]`."""
-    return _scan_csv_in_order(spark, path, schemas.PREDICTIONS, number, multiline)
+    """`user_id,business_id,prediction[,<number>]`.
+
+    From a folder that `write_predictions` wrote, this gives the rows of its last finished write and no others. It
+    raises `IncompleteOutputError` if there is none, if a part is damaged, or if another write finishes meanwhile.
+    """
+    folder = PartFolder(spark, path)
+    if not folder.uses_manifests():
+        return _CsvFiles.matching(spark, path, multiline).numbered(schemas.PREDICTIONS, number)
+    with folder.live_parts() as parts:
+        return _CsvFiles(spark, parts, multiline).numbered(schemas.PREDICTIONS, number)
 
 
 def _read_profile_file(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
@@ -172,40 +198,21 @@ def check_replaceable(spark: SparkSession, path: str, single_file: bool = False)
         raise IsADirectoryError(f"{path} is a folder, which a single file does not replace")
     names = _content_names(spark, path)
     is_one_csv = all(fnmatch(name, "part-*.csv") if holds_parts else name == PurePosixPath(path).name for name in names)
-    if names and not (is_one_csv and _header(spark, path) == _PREDICTION_HEADER):
+    if names and not (is_one_csv and _CsvFiles(spark, [path]).header == _PREDICTION_HEADER):
         raise FileExistsError(f"{path} holds something other than earlier predictions")
 
 
 def write_predictions(predictions: DataFrame, path: str, single_file: bool = False, order: str = "request_no") -> None:
     """Write `user_id,business_id,prediction` in request order, in place of any earlier predictions.
 
-    A new path becomes a folder of headed part files, which are in order when taken by name. With
-    `single_file` it becomes a plain file, at the price of passing every row through one task.
-
-    Nothing at the path is ever removed. Once the new rows are complete in scratch space, they are
-    copied into the earlier files: a plain file stays one, and parts left over keep only their header.
-    That copy runs on one machine and has to be repeated if it is stopped, so give a large output, or
-    one that others are reading, a new path.
+    The path becomes a `PartFolder` of headed files, which are in order when taken by name. With `single_file`, or if
+    it is one already, it becomes a plain file, at the price of passing every row through one task. Either way
+    `read_scores` gives the earlier predictions until the new ones are complete.
     """
     spark = predictions.sparkSession
     check_replaceable(spark, path, single_file)
     rows = predictions.select(order, *_PREDICTION_HEADER)
-    with short_lived_scratch(spark):
-        staged = scratch_path(spark)
-        if is_folder(spark, path):
-            write_csv(rows.orderBy(order).drop(order), staged)
-            _rewrite_parts(spark, staged, path)
-        elif single_file or list_entries(spark, path):
-            write_csv(rows.repartition(1).sortWithinPartitions(order).drop(order), staged)
-            copy_file(spark, *expand_glob(spark, f"{staged}/part-*"), path)
-        else:
-            write_csv(rows.orderBy(order).drop(order), path)
-
-
-def _rewrite_parts(spark: SparkSession, staged: str, folder: str) -> None:
-    """Give the parts in `folder`, taken by name, the content of the staged ones, adding parts where it has too few."""
-    parts, earlier = _content_names(spark, staged), _content_names(spark, folder)
-    header_only = scratch_path(spark)
-    create_file(spark, header_only, f"{','.join(_PREDICTION_HEADER)}\n".encode())
-    for name, part in zip_longest(sorted(earlier + parts[len(earlier) :]), parts):
-        copy_file(spark, f"{staged}/{part}" if part else header_only, f"{folder}/{name}")
+    if single_file or (not is_folder(spark, path) and list_entries(spark, path)):
+        replace_single_file(spark, path, partial(write_csv, rows.repartition(1).sortWithinPartitions(order).drop(order)))
+    else:
+        PartFolder(spark, path).replace(partial(write_csv, rows.orderBy(order).drop(order)))

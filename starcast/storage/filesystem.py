@@ -21,6 +21,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob. Spark's readers accept the glob itself, but log a stack trace for it."""
     system, location = _resolve(spark, pattern)
@@ -58,12 +64,34 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.close()
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write one file's bytes to `target`, in place of those of a file that is there."""
-    source_system, source_location = _resolve(spark, source)
-    target_system, target_location = _resolve(spark, target)
-    streams = source_system.open(source_location), target_system.create(target_location, True)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(*streams, spark._jsc.hadoopConfiguration(), True)
+def empty_file(spark: SparkSession, path: str) -> None:
+    """Overwrite a file with no content."""
+    system, location = _resolve(spark, path)
+    system.create(location, True).close()
+
+
+def put_in_place(spark: SparkSession, finished: str, target: str) -> None:
+    """Let a finished file become `target`, on the same file system. That overwrites it without copying a byte."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, destination = (hadoop.Path(qualified(spark, path)) for path in (finished, target))
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(destination.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, destination, options)
+
+
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first bytes of one of a scan's `inputFiles`, decompressed as Spark's readers would."""
+    hadoop, configuration = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(configuration).getCodec(location)
+    stream = location.getFileSystem(configuration).open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
@@ -80,14 +108,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 class TemporaryFolder:
-    """A new folder with a random name, which is removed on request or else when the application ends."""
+    """A new folder with a random name. It is removed after a `with` block, or else when the application ends.
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent}/starcast-scratch-{uuid.uuid4().hex}"
+    Args:
+        hidden: Whether Spark's readers are to skip it when they read its parent.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, hidden: bool = False) -> None:
+        self.path = f"{parent}/{'_' * hidden}starcast-scratch-{uuid.uuid4().hex}"
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.storage.filesystem import TemporaryFolder
@@ -42,14 +42,13 @@ def job_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that this thread makes inside the block, for applications that never end."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    token = _block_scratch.set(folder)
-    try:
-        yield
-    finally:
-        _block_scratch.reset(token)
-        folder.remove()
+    """Remove the scratch tables that are made inside the block, for applications that never end."""
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        token = _block_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _block_scratch.reset(token)
 
 
 def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
@@ -89,8 +88,14 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return _stored_at(path, build())
 
 
+def materialize_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize`, with the values of aggregates over all rows taken on the way."""
+    observation, named = Observation(), {f"figure_{place}": figure for place, figure in enumerate(aggregates)}
+    table = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in named.items())))
+    return table, list(map(observation.get.get, named))
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, with the number of rows taken on the way."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, F.count(F.lit(1)).alias("n")))
-    return table, observation.get["n"]
+    table, [n_rows] = materialize_observed(rows, F.count(F.lit(1)))
+    return table, n_rows

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import gzip
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +12,21 @@ from pyspark.sql import functions as F
 from starcast.jobs import ingest
 from starcast.sources import files, schemas
 from starcast.sources.lines import parse_business_lines, read_lines
+from starcast.storage import outputs, versions
 from tests.awkward_data import ODD_IDS
 from tests.comparison import assert_same_rows
 
 NUMBERED_PREDICTIONS = f"request_no BIGINT, {schemas.PREDICTIONS}"
 
 
+def filled_parts(folder):
+    return [part for part in sorted(folder.glob("part-*")) if part.stat().st_size]
+
+
+def scored(n_rows, prediction):
+    return [(n, f"u{n}", "b", prediction) for n in range(n_rows)]
+
+
 @pytest.fixture
 def small_splits(configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
@@ -30,7 +41,7 @@ def test_predictions_round_trip_in_order_and_replace_earlier_ones(spark, table,
     files.write_predictions(table([(0, "old", "old", 1.0)], NUMBERED_PREDICTIONS), str(output), single_file)
     files.write_predictions(table(rows[::-1], NUMBERED_PREDICTIONS), str(output), single_file)
 
-    written = [output] if single_file else sorted(output.glob("part-*"))
+    written = [output] if single_file else filled_parts(output)
     parts = [list(csv.reader(part.read_text("utf-8").splitlines())) for part in written]
     assert (len(parts) == 1) == single_file
     assert all(part[0] == ["user_id", "business_id", "prediction"] for part in parts)
@@ -49,6 +60,77 @@ def test_writing_again_removes_no_file_and_leaves_no_earlier_row(spark, table, t
         earlier_files = set(output.iterdir())
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    ("module", "step", "n_done", "is_replaced"),
+    [(outputs, "put_in_place", 2, False), (versions, "create_file", 0, False), (outputs, "empty_file", 2, True)],
+    ids=["moving_parts", "before_the_manifest", "emptying_old_parts"],
+)
+def test_a_stopped_overwrite_reads_as_all_old_or_all_new(spark, table, tmp_path, module, step, n_done, is_replaced):
+    def write(rows):
+        files.write_predictions(table(rows, NUMBERED_PREDICTIONS), str(tmp_path))
+
+    def stop_halfway(*arguments):
+        if next(permits, None) is None:
+            raise OSError("machine lost")
+        carry_out(*arguments)
+
+    old, new, newest = scored(30, 1.0), scored(40, 2.0), scored(4, 3.0)
+    write(old)
+    carry_out, permits = getattr(module, step), iter(range(n_done))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+        patch.setattr(module, step, stop_halfway)
+        write(new)
+    assert_same_rows(files.read_scores(spark, str(tmp_path)), new if is_replaced else old)
+
+    write(newest)
+    records = [record for part in filled_parts(tmp_path) for record in part.read_text().splitlines()[1:]]
+    assert records == [f"u{n},b,3.0" for n in range(4)]
+    assert len(list(tmp_path.rglob("*.csv"))) <= 2 * 7
+
+
+def test_an_unfinished_or_damaged_output_is_refused(spark, table, tmp_path):
+    predictions = table(scored(5, 1.0), NUMBERED_PREDICTIONS)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(versions, "create_file", Mock(side_effect=KeyboardInterrupt))
+        files.write_predictions(predictions, str(tmp_path))
+    with pytest.raises(outputs.IncompleteOutputError, match="has finished"):
+        files.read_scores(spark, str(tmp_path))
+
+    files.write_predictions(predictions, str(tmp_path))
+    folder = outputs.PartFolder(spark, str(tmp_path))
+    with pytest.raises(outputs.IncompleteOutputError, match="while it was read"), folder.live_parts():
+        files.write_predictions(predictions, str(tmp_path))
+    filled_parts(tmp_path)[0].write_text("user_id,business_id,prediction\n")
+    with pytest.raises(outputs.IncompleteOutputError, match="differ from its manifest"):
+        files.read_scores(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("single_file", [False, True])
+def test_the_delivered_files_are_the_very_ones_that_the_tasks_wrote(table, tmp_path, monkeypatch, single_file):
+    def write_and_note(rows, path):
+        write_csv(rows, path)
+        written[:] = [part.stat().st_ino for part in tmp_path.rglob("parts/part-*")]
+
+    output, write_csv, written = tmp_path / "my output", files.write_csv, []
+    monkeypatch.setattr(files, "write_csv", write_and_note)
+    for prediction in (1.0, 2.0, 3.0):
+        files.write_predictions(table(scored(5, prediction), NUMBERED_PREDICTIONS), str(output), single_file)
+        assert [part.stat().st_ino for part in ([output] if single_file else filled_parts(output))] == written
+    assert not list(tmp_path.rglob("*scratch*"))
+
+
+def test_a_plain_folder_of_predictions_stays_readable_until_it_is_replaced(spark, table, tmp_path):
+    output, new = str(tmp_path / "out"), table(scored(2, 2.0), NUMBERED_PREDICTIONS)
+    files.write_csv(table(scored(3, 1.0), NUMBERED_PREDICTIONS).drop("request_no"), output)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(outputs, "put_in_place", Mock(side_effect=OSError))
+        files.write_predictions(new, output)
+    assert_same_rows(files.read_scores(spark, output), scored(3, 1.0))
+    files.write_predictions(new, output)
+    assert spark.read.csv(output, header=True).count() == 2
+
+
 def test_earlier_predictions_outlast_a_job_that_fails(spark, table, tmp_path):
     output, rows = str(tmp_path / "out"), [(0, "u", "b", 1.0)]
     predictions = table(rows, NUMBERED_PREDICTIONS)
@@ -128,7 +210,9 @@ def test_a_name_that_matches_several_files_is_reported(spark, tmp_path, caplog):
 def test_requests_are_numbered_across_files_and_splits(spark, tmp_path):
     (tmp_path / "1.csv").write_text("user_id,business_id\n" + "".join(f"u{n},b\n" for n in range(100)))
     (tmp_path / "2.csv").write_text("user_id,business_id,stars\n" + "".join(f"u{n},b,4\n" for n in range(100, 500)))
-    expected = [(n, f"u{n}", "b", 4.0 if n >= 100 else None) for n in range(500)]
+    (tmp_path / "3 empty.csv").touch()
+    (tmp_path / "4 packed.csv.gz").write_bytes(gzip.compress(b"\nwho,what\nu500,b,4\nwho,what\n"))
+    expected = [(n, f"u{n}", "b", 4.0 if n >= 100 else None) for n in range(501)]
     assert_same_rows(files.read_requests(spark, str(tmp_path)), expected)
 
 

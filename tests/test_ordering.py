@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
-from starcast.operators.ordering import newest_per_key, with_group_index, with_row_index
+from starcast.operators import ordering
+from starcast.operators.ordering import newest_per_key, with_group_index, with_presorted_index, with_row_index
+from starcast.sources.lines import file_block
 from tests.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -16,6 +20,25 @@ def test_row_index_has_no_gaps(spark, size):
     assert_same_rows(with_row_index(rows, ["key"]), [(-3 * n, size - 1 - n) for n in range(size)])
 
 
+@pytest.mark.parametrize(
+    ("parts", "is_sorted_afresh"),
+    [
+        pytest.param([[50, 70], [9, -4, 2], [], [80], [10, 30, 20, 40]], False, id="each_file_has_its_own_range"),
+        pytest.param([[1, 5], [4, 9], [20]], True, id="ranges_overlap"),
+        pytest.param([[1, 2], [3, None]], True, id="a_key_is_null"),
+        pytest.param([[]], False, id="empty"),
+    ],
+)
+def test_files_in_key_order_are_numbered_without_a_sort(spark, tmp_path, monkeypatch, parts, is_sorted_afresh):
+    for number, keys in enumerate(parts):
+        (tmp_path / f"{number}.csv").write_text("".join(f"{key}\n" for key in keys))
+    monkeypatch.setattr(ordering, "with_row_index", sort := Mock(wraps=with_row_index))
+    scan = spark.read.csv(str(tmp_path), "key INT").withColumn("block", file_block()).coalesce(2)
+    expected = sorted(sum(parts, []), key=lambda key: (key is not None, key))
+    assert_same_rows(with_presorted_index(scan, "block", "key"), [(key, place) for place, key in enumerate(expected)])
+    assert sort.called == is_sorted_afresh
+
+
 @pytest.mark.parametrize("max_window_rows", [1, 40, 1000])
 def test_group_index_is_the_same_however_groups_are_split(table, monkeypatch, max_window_rows):
     monkeypatch.setattr("starcast.operators.ordering.MAX_WINDOW_ROWS", max_window_rows)

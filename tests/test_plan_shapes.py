@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starcast.plans import evaluation, features, inputs, matrix, neighbourhood, recommendations, scores
+from starcast.sources.files import read_requests
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Window .*\n.*\n.*Exchange SinglePartition"
 
@@ -64,3 +65,10 @@ def test_filters_and_columns_reach_the_scan(plans_of, configure):
 @pytest.mark.parametrize("query", [features.business_features, features.nested_attribute_flags])
 def test_attribute_features_need_no_shuffle(plans_of, query):
     assert "Exchange" not in plans_of(query)
+
+
+def test_request_files_are_numbered_without_shuffling_a_row(plans_of, tmp_path):
+    for name in ("1.csv", "2.csv"):
+        (tmp_path / name).write_text("user_id,business_id\nu,a\nu,b\n")
+    plans = plans_of(lambda spark, _: read_requests(spark, str(tmp_path))) + plans_of(inputs.index_requests)
+    assert "FileScan csv" in plans and not re.search(r"\bExchange", plans)
