@@ -16,15 +16,17 @@ from starcast.operators.evaluation import accuracy_report, scored_requests
 from starcast.session import build_session
 from starcast.settings import STAR_SCALE, HybridSettings, NeighbourSettings, TreeSettings
 from starcast.sources.files import InputFolder, read_requests, read_scores
+from starcast.sources.tables import read_profile_tables
 from starcast.storage.scratch import job_folder
 
 _DEFAULTS = HybridSettings()
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    tree_options = ("trees", "learning_rate", "depth", "seed", "flags", "max_bins", "absent_profile_weight")
     settings = HybridSettings(
         NeighbourSettings(args.k, args.min_coraters, similarity=args.similarity),
-        TreeSettings(args.trees, args.learning_rate, args.depth, args.seed, flags=args.flags, max_bins=args.max_bins),
+        TreeSettings(**{name: getattr(args, name) for name in tree_options}),
         args.cf_weight,
         args.clip,
     )
@@ -56,6 +58,10 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     accuracy_report(scored, {args.score_file: F.col("score")}).show(truncate=False, vertical=True)
 
 
+def _bucket_profiles(spark: SparkSession, args: argparse.Namespace) -> None:
+    read_profile_tables(spark, args.data_dir).in_buckets(args.output_dir, args.buckets)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = args.query(spark, args.data_dir, **({"work_dir": args.work_dir} if args.work_dir else {}))
     if args.output:
@@ -96,6 +102,12 @@ def _training_options() -> argparse.ArgumentParser:
     add("--depth", type=int, default=model.depth, help="depth of each tree")
     add("--seed", type=int, default=model.seed, help="seed of the tree learner")
     add("--max-bins", type=int, default=model.max_bins, help="most ranges into which a feature is cut")
+    add(
+        "--absent-profile-weight",
+        type=float,
+        default=model.absent_profile_weight,
+        help="also train on each row without its profiles, at this weight, to score unknown ids better",
+    )
     add("--flags", choices=("value", "presence"), default=model.flags, help="what a service flag means")
     add("--work-dir", help="folder for branch scores and quarantined lines; give it again to resume")
     return options
@@ -126,6 +138,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("blend", "blend two score files", _blend, paths, _blend_and_file_options())
     command("evaluate", "RMSE and error histogram of a score file", _evaluate, ("score_file", "request_file"))
 
+    summary = "copy the two profile tables of a data folder into buckets, so that no query shuffles them"
+    buckets = command("bucket-profiles", summary, _bucket_profiles, ("data_dir", "output_dir"))
+    buckets.add_argument("--buckets", type=int, help="how many; otherwise as many as shuffle partitions")
+
     query = command("query", "run a query of starcast.plans on a folder of Parquet tables", _query, ())
     query.add_argument("query", type=_find_query, help="module and function, such as similarity.similar_businesses")
     query.add_argument("data_dir")

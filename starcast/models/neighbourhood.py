@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from starcast.settings import STAR_SCALE, NeighbourSettings
 from starcast.sources.literals import literal_table
 from starcast.sources.schemas import PAIR
 from starcast.storage.filesystem import read_json, write_json
+from starcast.storage.key_ranges import RangedTable
 from starcast.storage.scratch import materialize
 
 
@@ -36,7 +38,7 @@ def _are_few(requests: DataFrame, table: DataFrame) -> bool:
 class PearsonNeighbours:
     """Histories and measured similarities, prepared once to answer any number of requests."""
 
-    TABLES: ClassVar[tuple[str, ...]] = ("pages", "links", "link_counts")
+    TABLES: ClassVar[dict[str, str]] = {"pages": "user_id", "links": "business_id", "link_counts": "business_id"}
 
     settings: NeighbourSettings
     pages: DataFrame
@@ -66,13 +68,6 @@ class PearsonNeighbours:
         )
         return cls(settings, pages, links, materialize(neighbours.link_counts(links)))
 
-    def narrowed_to(self, requests: DataFrame) -> PearsonNeighbours:
-        """The part of the model that a small batch needs, so that scoring it scans the rest but never shuffles it."""
-        if not _are_few(requests, self.pages):
-            return self
-        pages, links = matching(self.pages, requests, ["user_id"]), matching(self.links, requests, ["business_id"])
-        return replace(self, pages=pages, links=links, link_counts=materialize(neighbours.link_counts(links)))
-
     def cells(self) -> DataFrame:
         """The rating matrix that the model was fitted to."""
         cells = neighbours.unpack_pages(self.pages, "user_id")
@@ -105,7 +100,7 @@ class PearsonNeighbours:
 class EqualNeighbours:
     """With equal weights the requested business is irrelevant, and each user has a single score."""
 
-    TABLES: ClassVar[tuple[str, ...]] = ("user_scores",)
+    TABLES: ClassVar[dict[str, str]] = {"user_scores": "user_id"}
 
     settings: NeighbourSettings
     user_scores: DataFrame
@@ -118,12 +113,6 @@ class EqualNeighbours:
         )
         return cls(settings, materialize(scores))
 
-    def narrowed_to(self, requests: DataFrame) -> EqualNeighbours:
-        """The part of the model that a small batch needs."""
-        if not _are_few(requests, self.user_scores):
-            return self
-        return replace(self, user_scores=matching(self.user_scores, requests, ["user_id"]))
-
     def score(self, requests: DataFrame) -> DataFrame:
         """Add `n_neighbours` and `cf_score` to every request; 0 and null for a user without ratings."""
         return requests.join(self.user_scores, "user_id", "left").fillna({"n_neighbours": 0})
@@ -141,16 +130,40 @@ def fit_neighbours(
     return PearsonNeighbours.fit(ratings, settings, only_for)
 
 
+@dataclass(frozen=True)
+class StoredNeighbours:
+    """A saved model. Each of its `TABLES` is stored by the id through which a request reaches it."""
+
+    settings: NeighbourSettings
+    tables: dict[str, RangedTable]
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredNeighbours:
+        settings = NeighbourSettings(**read_json(spark, f"{path}/settings.json"))
+        return cls(settings, {name: RangedTable.load(spark, f"{path}/{name}") for name in _kind_of(settings).TABLES})
+
+    def whole(self) -> NeighbourModel:
+        return _kind_of(self.settings)(self.settings, **{name: table.scan() for name, table in self.tables.items()})
+
+    def narrowed_to(self, requests: DataFrame) -> NeighbourModel:
+        """The part of the model that a batch needs. Only the key ranges of its users and businesses are read."""
+        lookups = (partial(table.matching, requests) for table in self.tables.values())
+        parts = run_concurrently(requests.sparkSession, *lookups)
+        return _kind_of(self.settings)(self.settings, **dict(zip(self.tables, parts)))
+
+
+def _kind_of(settings: NeighbourSettings) -> type[NeighbourModel]:
+    return EqualNeighbours if settings.similarity == "constant" else PearsonNeighbours
+
+
 def save_neighbours(spark: SparkSession, model: NeighbourModel, path: str) -> None:
-    for name in model.TABLES:
-        getattr(model, name).write.parquet(f"{path}/{name}")
+    for name, key in model.TABLES.items():
+        RangedTable.write(getattr(model, name), [key], f"{path}/{name}")
     write_json(spark, f"{path}/settings.json", asdict(model.settings))
 
 
 def load_neighbours(spark: SparkSession, path: str) -> NeighbourModel:
-    settings = NeighbourSettings(**read_json(spark, f"{path}/settings.json"))
-    kind = EqualNeighbours if settings.similarity == "constant" else PearsonNeighbours
-    return kind(settings, **{name: spark.read.parquet(f"{path}/{name}") for name in kind.TABLES})
+    return StoredNeighbours.open(spark, path).whole()
 
 
 def predict_centered(

@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions import attributes
 from starcast.functions.numeric import finite_or_null, is_finite
-from starcast.operators.joins import matching, with_membership
+from starcast.operators.joins import join_buckets, with_membership
 from starcast.settings import MODEL_FEATURES, FlagMode
 from starcast.sources.schemas import PAIR
+from starcast.storage.buckets import bucket_count, read_buckets, write_buckets
+from starcast.storage.key_ranges import RangedTable
+from starcast.storage.scratch import scratch_path
+
+PROFILE_TABLES = ("user_profiles", "business_profiles")
 
 ATTRIBUTE_FEATURES = (
     "price_range",
@@ -29,16 +34,63 @@ ATTRIBUTE_FEATURES = (
     "has_tv",
 )
 
+USER_FEATURES = ("average_stars", "user_review_count", "useful", "fans", "compliment_note", "compliment_hot")
+BUSINESS_FEATURES = ("business_stars", "business_review_count", "is_open", *ATTRIBUTE_FEATURES)
+
+# The ways in which a row can lack profiles, each with the features that it then lacks.
+ABSENCES = {
+    "without_user": USER_FEATURES,
+    "without_business": BUSINESS_FEATURES,
+    "without_both": USER_FEATURES + BUSINESS_FEATURES,
+}
+
 
 class Profiles(NamedTuple):
-    """The two profile tables, each with one row per id."""
+    """The two profile tables, each with one row per id.
+
+    Attributes:
+        n_buckets: Above 0 if both are bucketed by their id. Joins then shuffle only the rows that they enrich.
+    """
 
     users: DataFrame
     businesses: DataFrame
+    n_buckets: int = 0
+
+    def in_buckets(self, folder: str | None = None, n_buckets: int | None = None) -> Profiles:
+        """A bucketed copy, which pays where profiles too large to broadcast are joined more than once.
+
+        Args:
+            folder: Gets the two tables under the names that a data folder has. By default a `scratch_path`.
+            n_buckets: Also the number of tasks in each join. By default the session's shuffle partitions.
+        """
+        spark = self.users.sparkSession
+        folder = folder or scratch_path(spark)
+        n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        for rows, name, key in zip((self.users, self.businesses), PROFILE_TABLES, PAIR):
+            write_buckets(rows, f"{folder}/{name}.parquet", key, n_buckets)
+        return self.from_buckets(spark, folder)
+
+    @classmethod
+    def from_buckets(cls, spark: SparkSession, folder: str) -> Profiles | None:
+        """What `in_buckets` wrote to a folder, or None if its profiles are not bucketed."""
+        paths = [f"{folder}/{name}.parquet" for name in PROFILE_TABLES]
+        n_buckets = min(bucket_count(spark, path) for path in paths)
+        return cls(*(read_buckets(spark, path) for path in paths), n_buckets) if n_buckets else None
+
+
+class ProfileIndex(NamedTuple):
+    """A copy of the profiles from which a stream's batches read only the key ranges of their own ids."""
+
+    users: RangedTable
+    businesses: RangedTable
+
+    @classmethod
+    def of(cls, profiles: Profiles) -> ProfileIndex:
+        return cls(*(RangedTable.write(rows, [key]) for rows, key in zip((profiles.users, profiles.businesses), PAIR)))
 
     def narrowed_to(self, rows: DataFrame) -> Profiles:
         """The profiles of the users and businesses that a batch of rows names."""
-        return Profiles(matching(self.users, rows, ["user_id"]), matching(self.businesses, rows, ["business_id"]))
+        return Profiles(self.users.matching(rows), self.businesses.matching(rows))
 
 
 def user_features(users: DataFrame) -> DataFrame:
@@ -64,8 +116,15 @@ def business_features(businesses: DataFrame, flags: FlagMode = "value") -> DataF
 
 
 def _join_profiles(rows: DataFrame, profiles: Profiles, flags: FlagMode, how: str) -> DataFrame:
-    with_users = rows.join(user_features(profiles.users), "user_id", how)
-    return with_users.join(business_features(profiles.businesses, flags), "business_id", how)
+    users, businesses = user_features(profiles.users), business_features(profiles.businesses, flags)
+    if not profiles.n_buckets:
+        return rows.join(users, "user_id", how).join(businesses, "business_id", how)
+    # One pass without a shuffle finds every id with more than this share of the rows, and at most its inverse in all.
+    share = min(max(1 / profiles.n_buckets, 0.0001), 0.01)
+    salt = F.xxhash64(F.spark_partition_id(), *PAIR)
+    for table, key, frequent in zip((users, businesses), PAIR, rows.freqItems(PAIR, share).first()):
+        rows = join_buckets(rows, table, key, sorted(set(frequent) - {None}), salt, how)
+    return rows
 
 
 def training_rows(ratings: DataFrame, profiles: Profiles, flags: FlagMode = "value") -> DataFrame:
@@ -93,6 +152,11 @@ def known_value(name: str) -> Column:
     return finite_or_null(F.col(name).cast("double"))
 
 
+def without_features(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Make those of the named features missing that the rows have."""
+    return rows.withColumns({name: F.lit(None).cast("double") for name in rows.columns if name in names})
+
+
 def feature_means(rows: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> dict[str, float]:
     """Each feature's mean over the rows that have it, or 0 if none does."""
     means = rows.agg(*(F.avg(known_value(name)).alias(name) for name in names)).first()

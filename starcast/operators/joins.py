@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.storage.scratch import materialize, materialize_counted
-
-# The most distinct keys that `matching` broadcasts: some 30 MB of ids.
-MAX_BROADCAST_KEYS = 250_000
+from starcast.storage.key_ranges import Keys
+from starcast.storage.scratch import materialize
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,11 +24,34 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str | Sequence[str],
 def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of a large table that has the `key` of any of the `rows`, as a scratch table.
 
-    The keys are counted. If they are few they are broadcast, so the table is scanned but never shuffled.
+    The keys are counted. If they are few they are broadcast, so the table is scanned but never shuffled. A table that
+    is asked again and again is better kept as a `RangedTable`, which spares the scan too.
+    """
+    return materialize(Keys(rows, key).pick(table))
+
+
+def join_buckets(
+    rows: DataFrame, table: DataFrame, key: str, frequent: Sequence[str], salt: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a table that is bucketed by its distinct string `key`, and that is not shuffled.
+
+    Spark cannot split a hot key of such a join. The table's rows for the `frequent` keys, one each, are therefore
+    broadcast, while the rows that have those keys, or none, pass through buckets chosen by the `salt`.
     """
-    keys, n_keys = materialize_counted(rows.select(*key).distinct())
-    keys = F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
-    return materialize(table.join(keys, list(key), "left_semi").select(table.columns))
+
+    def prefixed(part: DataFrame, prefix: str) -> DataFrame:
+        return part.toDF(*(prefix + name for name in table.columns))
+
+    is_frequent = F.col(key).isin(list(frequent))
+    is_routed = F.col(key).isNotNull() & ~is_frequent
+    joined = (
+        rows.withColumn("_route", F.when(is_routed, F.col(key)).otherwise(salt.cast("string")))
+        .join(prefixed(table, "_routed_"), (F.col("_route") == F.col(f"_routed_{key}")) & is_routed, "left")
+        .join(F.broadcast(prefixed(table.where(is_frequent), "_sent_")), F.col(key) == F.col(f"_sent_{key}"), "left")
+    )
+    found = {name: F.coalesce(f"_routed_{name}", f"_sent_{name}").alias(name) for name in table.columns}
+    is_matched = found.pop(key).isNotNull()
+    return (joined if how == "left" else joined.where(is_matched)).select(key, *rows.drop(key).columns, *found.values())
 
 
 def with_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:

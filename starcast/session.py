@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,7 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams remember every event id, which outgrows the heap.
+    # The streams keep a row for every rated pair, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -38,8 +39,8 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], Any], limit: int
     """Submit independent steps side by side and return their results in order.
 
     A chain of short jobs, such as a tree fit, leaves executors idle between its stages. Other
-    steps fill those gaps. They inherit the caller's job group and scheduler pool.
+    steps fill those gaps. They inherit the caller's job group, scheduler pool and scratch folder.
     """
     with ThreadPoolExecutor(limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

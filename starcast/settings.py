@@ -73,6 +73,10 @@ class TreeSettings:
         max_bins: Most ranges into which a feature's values are cut; trees split only between them.
         flags: Whether a service flag means that the attribute says true ("value") or that it
             is stated at all ("presence").
+        min_leaf_share: Least share of the training rows in a leaf. Spark's trees have no penalty on
+            leaf values, so fine bins would otherwise let them single out a few noisy rows.
+        absent_profile_weight: Above 0, each row is also trained on without its user's profile, without
+            its business's and without both, at this weight each. The trees then learn to score unknown ids.
     """
 
     trees: int = 500
@@ -82,12 +86,16 @@ class TreeSettings:
     features: tuple[str, ...] = MODEL_FEATURES
     flags: FlagMode = "value"
     max_bins: int = 256
+    min_leaf_share: float = 0.001
+    absent_profile_weight: float = 0.0
 
     def __post_init__(self) -> None:
         _require(self.trees >= 1, "trees must be at least 1")
         _require(0 < self.learning_rate <= 1, "learning_rate must lie in (0, 1]")
         _require(self.depth >= 1, "depth must be at least 1")
         _require(2 <= self.max_bins <= 32_768, "max_bins must lie between 2 and 32,768")
+        _require(0 <= self.min_leaf_share < 0.5, "min_leaf_share must lie in [0, 0.5)")
+        _require(0 <= self.absent_profile_weight <= 1, "absent_profile_weight must lie in [0, 1]")
         _require(len(self.features) >= 1, "features must not be empty")
         _require(self.flags in ("value", "presence"), "flags must be value or presence")
 
@@ -115,6 +123,9 @@ class HybridSettings:
 COMPACT_TREES = TreeSettings(trees=20, learning_rate=0.4)
 COMPACT_HYBRID = HybridSettings(model=COMPACT_TREES)
 
+# The production model, taught to score users and businesses that have no profile.
+COLD_START_TREES = TreeSettings(absent_profile_weight=0.125)
+
 # For consumers whose stored scores were made with equal weights and key-presence flags.
 LEGACY_HYBRID = HybridSettings(
     neighbours=NeighbourSettings(similarity="constant"),

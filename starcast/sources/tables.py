@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators.features import Profiles
+from starcast.operators.features import PROFILE_TABLES, Profiles
 from starcast.sources import schemas
 
 TABLE_SCHEMAS = {
@@ -26,7 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_profile_tables(spark: SparkSession, data_dir: str) -> Profiles:
-    return Profiles(read_table(spark, data_dir, "user_profiles"), read_table(spark, data_dir, "business_profiles"))
+    """Both profile tables, with their buckets if `Profiles.in_buckets` wrote them."""
+    bucketed = Profiles.from_buckets(spark, data_dir)
+    return bucketed or Profiles(*(read_table(spark, data_dir, name) for name in PROFILE_TABLES))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 1000) -> DataFrame:

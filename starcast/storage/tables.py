@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.sources.literals import literal_table
+from starcast.storage.key_ranges import Keys, RangedTable
+from starcast.storage.scratch import materialize, short_lived_scratch
 from starcast.storage.versions import Version, VersionedFolder
 
 _SNAPSHOT = "snapshot"
@@ -68,7 +71,7 @@ class KeyedTable(_VersionedTable):
 
     def replace(self, rows: DataFrame) -> None:
         with self._folder.commit(_SNAPSHOT) as version:
-            rows.write.parquet(version.path)
+            self._write(rows, version.path)
 
     def seed(self, rows: DataFrame) -> None:
         """Fill the table, unless it exists."""
@@ -81,21 +84,23 @@ class KeyedTable(_VersionedTable):
             self.replace(rows)
             return
         with self._folder.commit(_CHANGES) as version:
-            rows.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
+            self._write(rows.withColumn("_version", F.lit(version.number)), version.path)
         if len(self._since_last_snapshot()) > self._max_change_sets:
             self.replace(self.read())
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame.
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned DataFrame."""
+        return self._current(self._scan)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
-        Args:
-            narrow: Picks rows by their key, before the snapshot and the changes are merged.
-        """
+    def _current(self, scan: Callable[[Sequence[Version]], DataFrame]) -> DataFrame:
         versions = self._since_last_snapshot()
-        stored, change_sets = narrow(self._scan(versions[:1])), versions[1:]
+        stored, change_sets = scan(versions[:1]), versions[1:]
         if not change_sets:
             return stored
-        changes = narrow(self._scan(change_sets))
+        changes = scan(change_sets)
         if len(change_sets) > 1:
             newest = F.max_by(F.struct(*stored.columns), "_version").alias("newest")
             changes = changes.groupBy(self.key).agg(newest).select("newest.*")
@@ -109,3 +114,35 @@ class KeyedTable(_VersionedTable):
             if version.label == _SNAPSHOT:
                 break
         return versions
+
+
+class IndexedTable(KeyedTable):
+    """A `KeyedTable` whose snapshot and changes are `RangedTable`s, for jobs that need a few of its rows at a time.
+
+    Args:
+        index: The columns by which rows are looked up, by default the key. An upsert must not change them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        index: Sequence[str] | None = None,
+        schema: StructType | str | None = None,
+    ) -> None:
+        super().__init__(spark, path, key, schema)
+        self._index = list(index or key)
+        self._open = lru_cache(self._max_change_sets + 1)(partial(RangedTable.load, spark))
+
+    def lookup(self, keys: Keys) -> DataFrame:
+        """The current rows whose index has one of the `keys`."""
+        return self._current(lambda versions: keys.pick(self._scan(versions, keys)))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        with short_lived_scratch(self._spark):
+            RangedTable.write(materialize(rows), self._index, path)
+
+    def _scan(self, versions: Sequence[Version], keys: Keys | None = None) -> DataFrame:
+        parts = [self._open(version.path).scan(keys) for version in versions]
+        return reduce(DataFrame.unionByName, parts) if parts else super()._scan(versions)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from starcast.operators.joins import matching
+from starcast.storage.key_ranges import Keys
 from starcast.storage.scratch import materialize, scratch_path, short_lived_scratch
-from starcast.storage.tables import KeyedTable
+from starcast.storage.tables import IndexedTable, KeyedTable
 
 
 class StreamJob(NamedTuple):
@@ -75,14 +75,14 @@ def keep_totals(
     """
     spark = rows.sparkSession
     key = [name for name in StructType.fromDDL(schema).names if name not in combine]
-    table = KeyedTable(spark, f"{folder}/table", key, schema=f"{schema}, batch_id BIGINT")
+    table = IndexedTable(spark, f"{folder}/table", key, schema=f"{schema}, batch_id BIGINT")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         with short_lived_scratch(spark):
             # Read back in the caller's session, since the stream's own has adaptive execution switched off.
             batch.write.parquet(path := scratch_path(spark))
             summary = materialize(summarise(spark.read.schema(batch.schema).parquet(path)))
-            earlier = table.read(lambda stored: matching(stored, summary, key))
+            earlier = materialize(table.lookup(Keys(summary, key)))
             if earlier.where(F.col("batch_id") == batch_id).isEmpty():
                 both = summary.unionByName(earlier.drop("batch_id")).groupBy(key)
                 totals = both.agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))

@@ -2,6 +2,7 @@
 
 The predictor is saved in the job folder on the first start and loaded from there on every start,
 so a resumed stream keeps giving the same answers. They are appended to the `BatchTable` `predictions`.
+A batch reads only the key ranges of its own users and businesses, of the predictor as of the profiles.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.hybrid import HybridPredictor
-from starcast.models.neighbourhood import fit_neighbours, load_neighbours, save_neighbours
-from starcast.operators.features import Profiles
+from starcast.models.hybrid import NEIGHBOURS_FOLDER, HybridPredictor
+from starcast.models.neighbourhood import StoredNeighbours, fit_neighbours, save_neighbours
+from starcast.operators.features import ProfileIndex, Profiles
 from starcast.operators.scores import SCORE_COLUMNS
 from starcast.settings import HybridSettings, NeighbourSettings
 from starcast.sources.schemas import PAIR
@@ -34,7 +35,7 @@ def serve_item_cf(
     """Give each streamed request its neighbourhood `prediction`."""
     spark = requests.sparkSession
     saved = _prepare_once(spark, folder, lambda path: save_neighbours(spark, fit_neighbours(ratings, settings), path))
-    model = load_neighbours(spark, saved)
+    model = StoredNeighbours.open(spark, saved)
 
     def score(batch: DataFrame) -> DataFrame:
         return model.narrowed_to(batch).score(batch).withColumn("prediction", F.col("cf_score"))
@@ -56,11 +57,12 @@ def serve_hybrid(
     def fit_and_save(path: str) -> None:
         HybridPredictor.fit(ratings, profiles, settings).save(spark, path)
 
-    predictor = HybridPredictor.load(spark, _prepare_once(spark, folder, fit_and_save))
+    saved = _prepare_once(spark, folder, fit_and_save)
+    predictor, index = HybridPredictor.load(spark, saved), ProfileIndex.of(profiles)
+    neighbours = StoredNeighbours.open(spark, f"{saved}/{NEIGHBOURS_FOLDER}")
 
     def score(batch: DataFrame) -> DataFrame:
-        narrowed = replace(predictor, neighbours=predictor.neighbours.narrowed_to(batch))
-        return narrowed.predict(batch, profiles.narrowed_to(batch))
+        return replace(predictor, neighbours=neighbours.narrowed_to(batch)).predict(batch, index.narrowed_to(batch))
 
     return _serve(requests, score, SCORE_COLUMNS, folder, every)
 

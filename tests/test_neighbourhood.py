@@ -7,7 +7,13 @@ import random
 
 import pytest
 
-from starcast.models.neighbourhood import PearsonNeighbours, fit_neighbours, load_neighbours, save_neighbours
+from starcast.models.neighbourhood import (
+    PearsonNeighbours,
+    StoredNeighbours,
+    fit_neighbours,
+    load_neighbours,
+    save_neighbours,
+)
 from starcast.operators.fallbacks import fallback_report
 from starcast.operators.neighbours import PAGE_SIZE
 from starcast.operators.similarity import item_similarities
@@ -81,12 +87,14 @@ def test_long_histories_with_many_links_match_brute_force(table, k):
 
 
 @pytest.mark.parametrize("similarity", ["pearson", "constant"])
-def test_a_model_cut_down_to_a_few_requests_answers_them_alike(table, similarity):
+def test_a_model_cut_down_to_a_few_requests_answers_them_alike(spark, table, tmp_path, monkeypatch, similarity):
+    monkeypatch.setattr("starcast.storage.key_ranges.RANGE_ROWS", 20)
     bystanders = [(f"other{n}", business, 1.0 + n % 5) for n in range(300) for business in ("X", "Y")]
     ratings, settings = table(RATINGS + bystanders, schemas.RATINGS), NeighbourSettings(similarity=similarity)
     requests = table([("guest", "A"), ("u0", "A"), ("guest", None), (None, "B")], PAIRS)
     whole = fit_neighbours(ratings, settings)
-    narrowed = whole.narrowed_to(requests)
+    save_neighbours(spark, whole, str(tmp_path))
+    narrowed = StoredNeighbours.open(spark, str(tmp_path)).narrowed_to(requests)
     assert all(getattr(narrowed, name).count() < getattr(whole, name).count() for name in whole.TABLES)
     expected = whole.score(requests).collect()
     assert_same_rows(narrowed.score(requests), expected)

@@ -10,8 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starcast.session import run_concurrently
+from starcast.storage import key_ranges
+from starcast.storage.key_ranges import Keys, RangedTable
 from starcast.storage.scratch import materialize, materialize_counted, shared_folder, short_lived_scratch
-from starcast.storage.tables import BatchTable, KeyedTable
+from starcast.storage.tables import BatchTable, IndexedTable, KeyedTable
 from tests.comparison import assert_same_rows
 
 SCHEMA = "key STRING, value INT"
@@ -30,6 +33,31 @@ def test_upserts_replace_or_add_and_are_folded_into_snapshots(spark, table, tmp_
     assert_same_rows(first_view, [("kept", 0), ("changed", 0)])
 
 
+@pytest.mark.parametrize(("max_broadcast_keys", "most_read"), [(100, 120), (1, 302)])
+def test_a_lookup_finds_all_rows_of_its_keys(spark, table, tmp_path, monkeypatch, max_broadcast_keys, most_read):
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS", 20)
+    monkeypatch.setattr(key_ranges, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    rows = [(f"k{n % 150}", n) for n in range(300)] + [("", -1), (None, -2)]
+    RangedTable.write(table(rows, SCHEMA), ["key"], str(tmp_path / "ranged"))
+    stored = RangedTable.load(spark, str(tmp_path / "ranged"))
+    asked = table([(key, 0) for key in ("k7", "k7", "", "absent", None)], SCHEMA)
+    assert_same_rows(stored.matching(asked), [("k7", 7), ("k7", 157), ("", -1)])
+    assert stored.scan(Keys(asked, ["key"])).count() <= most_read
+    assert stored.matching(asked.limit(0)).isEmpty()
+    assert_same_rows(stored.scan(), rows)
+
+
+def test_a_lookup_sees_the_upserts_since_the_snapshot(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_ranges, "RANGE_ROWS", 4)
+    schema, keys = "owner STRING, key INT, value INT", Keys(table([("1",)], "owner STRING"), ["owner"])
+    stored = IndexedTable(spark, str(tmp_path), ["key"], ["owner"], schema)
+    assert stored.lookup(keys).isEmpty()
+    for value, numbers in enumerate([range(20), range(10, 30), [21]]):
+        stored.upsert(table([(str(n % 10), n, value) for n in numbers], schema))
+    assert_same_rows(stored.lookup(keys), [("1", 1, 0), ("1", 11, 1), ("1", 21, 2)])
+    assert stored.read().count() == 30
+
+
 def test_a_failed_write_changes_nothing(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"])
     stored.replace(table([("0", 7)], SCHEMA))
@@ -60,9 +88,10 @@ def test_only_the_scratch_tables_of_a_block_are_removed_at_its_end(spark):
     before = materialize(spark.range(3))
     with short_lived_scratch(spark):
         inside = materialize(spark.range(3))
+        [in_a_step] = run_concurrently(spark, lambda: materialize(spark.range(3)))
     after = materialize(spark.range(3))
-    exist = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (before, inside, after)]
-    assert exist == [True, False, True]
+    exist = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (before, inside, in_a_step, after)]
+    assert exist == [True, False, False, True]
 
 
 @pytest.mark.parametrize("size", [0, 5])
