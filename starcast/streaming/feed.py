@@ -1,7 +1,7 @@
 """Tables kept current from the stream of rating events.
 
 No event is too late to count, whatever the order of arrival, so these jobs set no watermark and
-remember every event id. `session.RECOMMENDED_CONFIG` keeps that state in RocksDB, off the heap.
+remember every event id, as one bit each. `session.RECOMMENDED_CONFIG` keeps state off the heap.
 
 Where the feed is known to arrive in order of receipt, pass `feed.withWatermark("received_at", ...)`
 and older ids are forgotten. A redelivery carries its first time of receipt, so one that comes
@@ -14,37 +14,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import squared
-from starcast.operators.features import Profiles, training_rows
+from starcast.operators.features import ProfileIndex, Profiles, training_rows
 from starcast.operators.feed import is_late, rated_on, usable_events
-from starcast.operators.joins import matching
 from starcast.operators.matrix import usable_ratings
 from starcast.operators.rating_stats import user_rating_stats
 from starcast.operators.scores import latest_scores
 from starcast.sources.schemas import PAIR
+from starcast.storage.key_ranges import RangedTable
 from starcast.storage.scratch import materialize
+from starcast.streaming.redeliveries import first_deliveries
 from starcast.streaming.runner import StreamJob, keep_current, keep_totals, start
 
 
-def _once(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["event_id", "received_at"])
-
-
 def track_rating_matrix(feed: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each pair's latest rating and its number of events. An older event never replaces a newer one."""
     latest = F.max(F.struct("rated_at", "event_id", "stars")).alias("latest")
-    cells = _once(usable_events(feed)).groupBy(PAIR).agg(latest, F.count("*").alias("n_events"))
+    cells = first_deliveries(usable_events(feed)).groupBy(PAIR).agg(latest, F.count("*").alias("n_events"))
     return keep_current(cells.select(*PAIR, "latest.stars", "latest.event_id", "n_events"), PAIR, folder, every)
 
 
 def track_user_stats(feed: DataFrame, profiles: Profiles, folder: str, every: str | None = None) -> StreamJob:
     """Keep each user's count, extremes and spread, over the events that have both profiles."""
+    index = ProfileIndex.of(profiles)
 
     def summarise(events: DataFrame) -> DataFrame:
-        return user_rating_stats(training_rows(events, profiles.narrowed_to(events))).drop("mean_sq_dev")
+        return user_rating_stats(training_rows(events, index.narrowed_to(events))).drop("mean_sq_dev")
 
     schema = "user_id STRING, n_ratings BIGINT, min_stars DOUBLE, max_stars DOUBLE, sum_sq_dev DOUBLE"
     combine = {"n_ratings": F.sum, "min_stars": F.min, "max_stars": F.max, "sum_sq_dev": F.sum}
-    job = keep_totals(_once(usable_ratings(feed)), summarise, schema, combine, folder, every)
+    job = keep_totals(first_deliveries(usable_ratings(feed)), summarise, schema, combine, folder, every)
     mean_sq_dev = (F.col("sum_sq_dev") / F.col("n_ratings")).alias("mean_sq_dev")
     return job.showing("user_id", "n_ratings", "min_stars", "max_stars", mean_sq_dev)
 
@@ -57,7 +55,7 @@ def track_daily_ratings(feed: DataFrame, folder: str, every: str | None = None,
     """
     events, late = usable_events(feed), is_late(max_delay_hours)
     days = (
-        _once(events)
+        first_deliveries(events)
         .groupBy("business_id", rated_on())
         .agg(
             F.count_if(~late).alias("n_on_time"),
@@ -66,19 +64,20 @@ def track_daily_ratings(feed: DataFrame, folder: str, every: str | None = None,
         )
     )
     daily = keep_current(days, ["business_id", "rated_on"], folder, every)
-    side_output = _once(events.where(late)).writeStream.format("parquet").option("path", f"{folder}/late_events")
+    late_events = first_deliveries(events.where(late))
+    side_output = late_events.writeStream.format("parquet").option("path", f"{folder}/late_events")
     return StreamJob([*daily.queries, start(side_output, f"{folder}/late_checkpoint", every)], daily.read)
 
 
 def track_prediction_error(feed: DataFrame, scores: DataFrame, folder: str, every: str | None = None) -> StreamJob:
     """Keep each scorer's coverage and RMSE per day, comparing arriving ratings with the scores issued earlier."""
     scorers = scores.agg(F.collect_set("scorer")).first()[0]
-    issued = materialize(latest_scores(scores))
+    issued = RangedTable.write(materialize(latest_scores(scores)), PAIR)
 
     def summarise(events: DataFrame) -> DataFrame:
         return (
             events.withColumn("scorer", F.explode(F.lit(scorers).cast("array<string>")))
-            .join(matching(issued, events, PAIR), ["scorer", *PAIR], "left")
+            .join(issued.matching(events), ["scorer", *PAIR], "left")
             .groupBy("scorer", rated_on())
             .agg(
                 F.count("score").alias("n_scored"),
@@ -89,6 +88,6 @@ def track_prediction_error(feed: DataFrame, scores: DataFrame, folder: str, ever
 
     schema = "scorer STRING, rated_on DATE, n_scored BIGINT, n_unscored BIGINT, squared_error DOUBLE"
     combine = dict.fromkeys(["n_scored", "n_unscored", "squared_error"], F.sum)
-    job = keep_totals(_once(usable_events(feed)), summarise, schema, combine, folder, every)
+    job = keep_totals(first_deliveries(usable_events(feed)), summarise, schema, combine, folder, every)
     rmse = F.sqrt(F.try_divide("squared_error", "n_scored")).alias("rmse")
     return job.showing("scorer", "rated_on", "n_scored", "n_unscored", rmse)

@@ -18,6 +18,8 @@ from starcast.storage import versions
 from starcast.storage.tables import BatchTable
 from starcast.streaming.feed import track_rating_matrix
 from starcast.streaming.ingest import ingest_rating_files
+from starcast.streaming.redeliveries import first_deliveries
+from starcast.streaming.runner import start
 from tests.awkward_data import awkward_tables, write_table, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -128,6 +130,25 @@ def test_a_watermark_on_receipt_bounds_the_state_and_still_counts_each_event_onc
     assert max(state.numRowsTotal for state in job.queries[0].lastProgress.stateOperators) <= 3
 
 
+def test_redeliveries_are_dropped_with_one_row_of_state_for_thousands_of_ids(spark, configure, tmp_path):
+    # The first of these moments is in the hour that New York's clocks repeat.
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    moments = datetime(2025, 11, 2, 5, 30, 0, 1, UTC), datetime(9999, 1, 1, tzinfo=UTC)
+    deliveries = [[*range(-5000, 20_000, 2), *[7] * 15_000, 2**63 - 1], [*range(15_000), -(2**63), 2**63 - 1, None]]
+    (tmp_path / "rating_feed.parquet").mkdir()
+    for number, event_ids in enumerate(deliveries):
+        events = [(event_id, "é", None, 4.5, *moments) for event_id in event_ids]
+        write_table(tmp_path / "rating_feed.parquet" / f"{number}.parquet", "rating_feed", events)
+        writer = first_deliveries(stream_table(spark, str(tmp_path), "rating_feed")).writeStream.format("parquet")
+        query = start(writer.option("path", f"{tmp_path}/once"), f"{tmp_path}/checkpoint", every=None)
+        query.awaitTermination()
+
+    once, feed = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("once", "rating_feed.parquet"))
+    expected = feed.where("event_id IS NOT NULL").distinct()
+    assert once.exceptAll(expected).isEmpty() and once.count() == expected.count() > 20_000
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 9
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
     landing.mkdir()
