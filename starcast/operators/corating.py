@@ -123,7 +123,7 @@ def common_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     Each pair walks the smaller of its two audiences, so a very popular business is only looked up.
     """
     sizes = materialize(audience_sizes(cells))
-    raters = _from_smaller_side(pairs.select(BUSINESS_PAIR), sizes).join(cells, "business_id")
+    raters = with_smaller_side(pairs.select(BUSINESS_PAIR), sizes).join(cells, "business_id")
     return _with_other_rating(raters, cells, "inner").select(*BUSINESS_PAIR, "user_id", "stars_a", "stars_b")
 
 
@@ -150,7 +150,7 @@ def pairs_with_common_rater(pairs: DataFrame, cells: DataFrame, shard_size: int
     n_other_shards = _side("n_shards", other_is_a)
     other_shards = F.array_distinct(F.transform("raters", lambda rater: shard_of(rater, n_other_shards)))
     return (
-        _from_smaller_side(pairs, sizes)
+        with_smaller_side(pairs, sizes)
         .join(shards, "business_id")
         .withColumn("other_id", _side("business", other_is_a))
         .withColumn("other_shard", F.explode(F.when(n_other_shards > 1, other_shards).otherwise(F.lit([0]))))
@@ -161,7 +161,7 @@ def pairs_with_common_rater(pairs: DataFrame, cells: DataFrame, shard_size: int
     )
 
 
-def _from_smaller_side(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+def with_smaller_side(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add `business_id`, the side with the smaller audience, and `from_a`, whether that is side a."""
     from_a = F.col("n_raters_a") <= F.col("n_raters_b")
     return join_both_sides(pairs, sizes).withColumns({"from_a": from_a, "business_id": _side("business", from_a)})

@@ -46,22 +46,27 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(directions), *(column for column in pairs.columns if column not in BUSINESS_PAIR))
 
 
-def supported_moments(positioned: DataFrame, min_coraters: int, touching: DataFrame | None = None) -> DataFrame:
-    """`pair_moments`, together with each business that has enough raters paired with itself."""
-    own = own_moments(positioned).where(F.col("n_coraters") >= min_coraters)
-    return pair_moments(positioned, min_coraters, touching).unionByName(own)
+def with_own_moments(moments: DataFrame, cells: DataFrame, min_coraters: int) -> DataFrame:
+    """Add each business that has enough raters, paired with itself."""
+    return moments.unionByName(own_moments(cells).where(F.col("n_coraters") >= min_coraters))
 
 
-def measured_links(positioned: DataFrame, min_coraters: int, touching: DataFrame | None = None) -> DataFrame:
-    """Every similarity that is measured rather than defaulted, in both directions.
+def supported_moments(positioned: DataFrame, min_coraters: int, touching: DataFrame | None = None) -> DataFrame:
+    """`pair_moments`, `with_own_moments`."""
+    return with_own_moments(pair_moments(positioned, min_coraters, touching), positioned, min_coraters)
 
-    `touching` is as in `pair_moments`.
-    """
-    moments = supported_moments(positioned, min_coraters, touching)
+
+def links_from(moments: DataFrame) -> DataFrame:
+    """Every similarity that is measured rather than defaulted, in both directions."""
     measured = moments.select(*BUSINESS_PAIR, "n_coraters", measured_correlation().alias("similarity"))
     return both_directions(measured.where(F.col("similarity").isNotNull()))
 
 
+def measured_links(positioned: DataFrame, min_coraters: int, touching: DataFrame | None = None) -> DataFrame:
+    """The `links_from` the `supported_moments`. `touching` is as in `pair_moments`."""
+    return links_from(supported_moments(positioned, min_coraters, touching))
+
+
 def links_between_businesses(links: DataFrame) -> DataFrame:
     return links.where(F.col("business_id") != F.col("neighbour_id"))
 
