@@ -1,43 +1,97 @@
 """Bins for the tree learner, derived from all training rows and from nothing else about them.
 
 Left to itself, Spark would draw its split candidates from a sample that depends on the partitioning.
+
+Spark's trees also take no missing values. They are therefore given a feature with gaps in several views, which
+differ only in the bin of the missing values (Twala, Jones and Hand, 2008): with the lowest, and alone above the
+highest. By choosing a view, a split chooses their side, and it may also part the missing from all the known values.
+A first view has them in the median's bin. It wins the tie wherever no training row tells the sides apart.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.features import imputed_columns, known_value
+from starcast.operators.features import known_value
 
 # Values are counted in steps of this relative width: at most 2,303 counts per feature and power of ten.
 _RESOLUTION = 0.001
 
 
-def measure_features(
-    rows: DataFrame, features: Sequence[str], max_bins: int
-) -> tuple[dict[str, float], dict[str, list[float]]]:
-    """Each feature's mean, which stands in for a missing value, and the upper edges of all its bins but the last."""
-    values = rows.select(F.posexplode(F.array(*map(known_value, features))).alias("feature_no", "value"))
-    steps = values.groupBy("feature_no", F.signum("value"), F.floor(F.log(F.abs("value")) / _RESOLUTION))
-    counts, sums = [Counter() for _ in features], [[] for _ in features]
-    for feature_no, _, _, largest, count, total in steps.agg(F.max("value"), F.count("*"), F.sum("value")).collect():
-        counts[feature_no][largest] = count
-        sums[feature_no].append(total or 0.0)
+class Rule(NamedTuple):
+    """A split: values up to `threshold` go left."""
+
+    feature: str
+    threshold: float
+    missing_left: bool
+
+
+@dataclass(frozen=True)
+class Bins:
+    """How feature rows become the vectors that the trees see.
+
+    Attributes:
+        edges: For each feature, the upper edges of all bins of its known values but the last.
+        missing_bins: For each feature, the bin of a missing value in each of its views.
+    """
+
+    edges: dict[str, list[float]]
+    missing_bins: dict[str, list[int]]
+
+    @classmethod
+    def measure(cls, rows: DataFrame, features: Sequence[str], max_bins: int, all_have_gaps: bool = False) -> Bins:
+        """Only features that are missing in some of the rows get several views, unless `all_have_gaps`."""
+        values = rows.select(F.posexplode(F.array(*map(known_value, features))).alias("feature_no", "value"))
+        steps = values.groupBy("feature_no", F.signum("value"), F.floor(F.log(F.abs("value")) / _RESOLUTION))
+        counts = [Counter() for _ in features]
+        for feature_no, _, _, largest, count in steps.agg(F.max("value"), F.count("*")).collect():
+            counts[feature_no][largest] = count
+
+        edges, missing_bins = {}, {}
+        for name, known in zip(features, counts):
+            has_gaps = known.pop(None, 0) > 0 or all_have_gaps
+            edges[name] = equal_frequency_edges(known, max_bins)
+            ends = [0, len(edges[name]) + 1] if known and has_gaps else []
+            missing_bins[name] = list(dict.fromkeys([bisect_left(edges[name], _median(known)), *ends]))
+        return cls(edges, missing_bins)
+
+    @property
+    def views(self) -> list[tuple[str, int]]:
+        """The feature and the bin of its missing values, for each place of the vector."""
+        return [(name, missing_bin) for name, own in self.missing_bins.items() for missing_bin in own]
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Replace each feature by its bin, which is the number of edges below its value. A missing one is null."""
+        splits = [
+            [-math.inf, *(math.nextafter(edge, math.inf) for edge in own), sys.float_info.max, math.inf]
+            for own in self.edges.values()
+        ]
+        bins = {f"_bin_of_{name}": name for name in self.edges}
+        known = rows.withColumns({name: known_value(name) for name in self.edges})
+        numbered = Bucketizer(splitsArray=splits, inputCols=list(self.edges), outputCols=list(bins)).transform(known)
+        return numbered.drop(*self.edges).withColumnsRenamed(bins)
+
+    def as_vector(self, numbered: DataFrame) -> DataFrame:
+        """Replace the bins by one `features` vector of all `views`."""
+        views = F.array(*(F.coalesce(name, F.lit(float(missing_bin))) for name, missing_bin in self.views))
+        return numbered.withColumn("features", array_to_vector(views)).drop(*self.edges)
 
-    means, edges = {}, {}
-    for name, own_counts, own_sums in zip(features, counts, sums):
-        n_missing = own_counts.pop(None, 0)
-        # Rounding takes off the noise that the order of summation leaves.
-        means[name] = float(f"{math.fsum(own_sums) / max(own_counts.total(), 1):.10g}")
-        edges[name] = equal_frequency_edges(own_counts + Counter({means[name]: n_missing}), max_bins)
-    return means, edges
+    def rule(self, place: int, last_left_bin: int) -> Rule:
+        """A split at one place of the vector, in the units of its feature."""
+        name, missing_bin = self.views[place]
+        return Rule(name, [*self.edges[name], sys.float_info.max][last_left_bin], missing_bin <= last_left_bin)
 
 
 def equal_frequency_edges(counts: Mapping[float, int], max_bins: int) -> list[float]:
@@ -52,13 +106,6 @@ def equal_frequency_edges(counts: Mapping[float, int], max_bins: int) -> list[fl
     return edges
 
 
-def binned(rows: DataFrame, fill_values: Mapping[str, float], edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace each feature by its bin number, which is the number of edges below its value."""
-    splits = [
-        [-math.inf, *(math.nextafter(edge, math.inf) for edge in own), sys.float_info.max, math.inf]
-        for own in edges.values()
-    ]
-    bins = {f"_bin_of_{name}": name for name in edges}
-    filled = rows.withColumns(dict(zip(fill_values, imputed_columns(fill_values))))
-    numbered = Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=list(bins)).transform(filled)
-    return numbered.drop(*edges).withColumnsRenamed(bins)
+def _median(counts: Counter[float]) -> float:
+    values = sorted(counts)
+    return values[bisect_left(list(accumulate(map(counts.get, values))), counts.total() / 2)] if values else 0.0

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip
-from starcast.models.studies import pair_fold
+from starcast.models.tuning import pair_fold
 from starcast.operators.evaluation import labelled
 from starcast.settings import NEUTRAL_STARS, STAR_SCALE
 from starcast.sources.literals import literal_table

@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.models.binning import binned, measure_features
-from starcast.operators.features import Profiles, training_rows, with_features
+from starcast.models.binning import Bins
+from starcast.operators.features import ABSENCES, Profiles, training_rows, with_features, without_features
 from starcast.settings import NEUTRAL_STARS, TreeSettings
 from starcast.storage.filesystem import read_json, write_json
-from starcast.storage.scratch import materialize, materialize_counted
+from starcast.storage.scratch import materialize_counted, materialize_observed
 
 _log = logging.getLogger(__name__)
 
@@ -27,34 +26,87 @@ _TREES_PER_CHECKPOINT = 20
 # sees every bin, and makes no more candidates than there are bins.
 _UNSAMPLED_BINS = 46_340
 
-# Spark's trees have no penalty on leaf values, so fine bins would let them single out a few noisy rows.
-_MIN_LEAF_SHARE = 0.001
-
 
 def fit_partitions(n_examples: int) -> int:
     """A fit runs thousands of short stages, so small data gets few tasks. The count follows from the data alone."""
     return math.ceil(max(math.sqrt(n_examples / 5_000), n_examples / 2_000_000))
 
 
-def _as_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*features))).drop(*features)
+@dataclass(frozen=True)
+class TrainingSet:
+    """Training rows, binned and merged once for any number of fits.
+
+    Attributes:
+        examples: Under squared error, rows in the same bins act as one with their `weight` and their mean `stars`.
+    """
+
+    settings: TreeSettings
+    bins: Bins
+    examples: DataFrame
+    n_examples: int
+    n_rows: int
+    mean_stars: float
+
+    @classmethod
+    def of(cls, rows: DataFrame, settings: TreeSettings = TreeSettings()) -> TrainingSet:
+        """From rows that hold finite `stars` and the feature columns. Their order and partitioning do not matter."""
+        features = list(settings.features)
+        figures = F.count(F.lit(1)), F.coalesce(F.avg("stars"), F.lit(NEUTRAL_STARS))
+        rows, (n_rows, mean_stars) = materialize_observed(rows.select(*features, "stars"), *figures)
+        bins = Bins.measure(rows, features, settings.max_bins, all_have_gaps=settings.absent_profile_weight > 0)
+        versions = [bins.numbered(rows).withColumn("weight", F.lit(1.0))]
+        if settings.absent_profile_weight:
+            lighter = versions[0].withColumn("weight", F.lit(settings.absent_profile_weight))
+            versions += [without_features(lighter, absent) for absent in ABSENCES.values()]
+        merged = F.expr("sum(weight * stars) / sum(weight) AS stars"), F.sum("weight").alias("weight")
+        examples = reduce(DataFrame.unionByName, versions).groupBy(features).agg(*merged)
+        return cls(settings, bins, *materialize_counted(examples), n_rows, mean_stars)
+
+    def fit(self, trees: int, depth: int, learning_rate: float, validation: DataFrame | None = None) -> RatingModel:
+        """Fit that many trees, or stop before the first that raises the error on the labelled `validation` rows."""
+        settings = replace(self.settings, trees=trees, depth=depth, learning_rate=learning_rate)
+        if self.n_rows == 0:
+            _log.warning("There are no training rows, so the model predicts %s stars throughout.", self.mean_stars)
+            return RatingModel(settings, self.bins, 0, self.mean_stars, None)
+
+        learner = GBTRegressor(
+            labelCol="stars",
+            weightCol="weight",
+            maxIter=trees,
+            # Spark fits each tree to the gradient of the squared error, which is twice the residual.
+            stepSize=learning_rate / 2,
+            maxDepth=depth,
+            maxBins=_UNSAMPLED_BINS,
+            minWeightFractionPerNode=settings.min_leaf_share,
+            seed=settings.seed,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
+            validationTol=0.0,
+        )
+        # The layout depends only on the values, so a recomputed partition lines up with its checkpointed predictions.
+        features = settings.features
+        rows = self.examples.repartition(fit_partitions(self.n_examples), *features).sortWithinPartitions(*features)
+        if validation is not None:
+            watched = self.bins.numbered(_weighted(validation, settings)).withColumn("is_watched", F.lit(True))
+            rows = rows.withColumn("is_watched", F.lit(False)).unionByName(watched)
+            learner.setValidationIndicatorCol("is_watched")
+        fitted = learner.fit(self.bins.as_vector(rows))
+        return RatingModel(replace(settings, trees=fitted.getNumTrees), self.bins, self.n_rows, self.mean_stars, fitted)
 
 
 @dataclass(frozen=True)
 class RatingModel:
     """Fitted trees, with all that is needed to build their input the same way again.
 
+    A null or non-finite feature is missing. Each split sends it to the side that suits the training rows which
+    lack it there, and where there are none, to the side of the feature's median.
+
     Attributes:
-        fill_values: The features in vector order, each with the training mean that replaces a
-            missing value.
-        bin_edges: For each feature, the upper edges of the bins whose numbers the trees see.
         n_rows: The number of training rows.
         trees: None if there were no training rows; the model then predicts `mean_stars`.
     """
 
     settings: TreeSettings
-    fill_values: dict[str, float]
-    bin_edges: dict[str, list[float]]
+    bins: Bins
     n_rows: int
     mean_stars: float
     trees: GBTRegressionModel | None
@@ -67,44 +119,24 @@ class RatingModel:
     @classmethod
     def fit(cls, rows: DataFrame, settings: TreeSettings = TreeSettings()) -> RatingModel:
         """Fit rows that hold finite `stars` and the feature columns. Their order and partitioning do not matter."""
-        features = list(settings.features)
-        rows, n_rows = materialize_counted(rows.select(*features, "stars"))
-        fill_values, bin_edges = measure_features(rows, features, settings.max_bins)
-        if n_rows == 0:
-            _log.warning("There are no training rows, so the model predicts %s stars throughout.", NEUTRAL_STARS)
-            return cls(settings, fill_values, bin_edges, 0, NEUTRAL_STARS, None)
-
-        # Under squared error, rows in the same bins act as one weighted row with their mean stars.
-        merged = F.avg("stars").alias("stars"), F.count("*").alias("weight")
-        examples = materialize(binned(rows, fill_values, bin_edges).groupBy(features).agg(*merged))
-        n_examples, total_stars = examples.agg(F.count("*"), F.sum(F.col("weight") * F.col("stars"))).first()
-        # The layout depends only on the values, so a recomputed partition lines up with its checkpointed predictions.
-        laid_out = examples.repartition(fit_partitions(n_examples), *features).sortWithinPartitions(*features)
-        learner = GBTRegressor(
-            labelCol="stars",
-            weightCol="weight",
-            maxIter=settings.trees,
-            # Spark fits each tree to the gradient of the squared error, which is twice the residual.
-            stepSize=settings.learning_rate / 2,
-            maxDepth=settings.depth,
-            maxBins=_UNSAMPLED_BINS,
-            minWeightFractionPerNode=_MIN_LEAF_SHARE,
-            seed=settings.seed,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
-        trees = learner.fit(_as_vector(laid_out, features))
-        return cls(settings, fill_values, bin_edges, n_rows, total_stars / n_rows, trees)
-
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
-        """Replace the feature columns by one `features` vector of bin numbers."""
-        return _as_vector(binned(rows, self.fill_values, self.bin_edges), self.settings.features)
+        return TrainingSet.of(rows, settings).fit(settings.trees, settings.depth, settings.learning_rate)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns of `rows` by a finite `model_score`."""
+        return self._predict_from_bins(self.bins.numbered(rows), "model_score")
+
+    def predict_cold_starts(self, rows: DataFrame) -> DataFrame:
+        """Like `predict`, with one more column for each of the `ABSENCES`: the score if those profiles were unknown."""
+        features = self.settings.features
+        rows = self.bins.numbered(rows).withColumn("_bins", F.struct(*features)).drop(*features)
+        for name, absent in {"model_score": (), **ABSENCES}.items():
+            rows = self._predict_from_bins(without_features(rows.select("*", "_bins.*"), absent), name)
+        return rows.drop("_bins")
+
+    def _predict_from_bins(self, numbered: DataFrame, name: str) -> DataFrame:
         if self.trees is None:
-            return rows.drop(*self.fill_values).withColumn("model_score", F.lit(self.mean_stars))
-        scored = self.trees.transform(self._with_vector(rows), {self.trees.predictionCol: "model_score"})
-        return scored.drop("features")
+            return numbered.drop(*self.settings.features).withColumn(name, F.lit(self.mean_stars))
+        return self.trees.transform(self.bins.as_vector(numbered), {self.trees.predictionCol: name}).drop("features")
 
     def score(self, requests: DataFrame, profiles: Profiles) -> DataFrame:
         """Add a finite `model_score` to every request, whether or not its ids have profiles."""
@@ -116,26 +148,26 @@ class RatingModel:
         counts = range(1, self.settings.trees + 1)
         if self.trees is None or rows.isEmpty():
             return dict.fromkeys(counts)
-        labelled = rows.select(*self.fill_values, "stars", F.lit(1.0).alias("weight"))
-        errors = self.trees.evaluateEachIteration(self._with_vector(labelled), "squared")
+        labelled = self.bins.as_vector(self.bins.numbered(_weighted(rows, self.settings)))
+        errors = self.trees.evaluateEachIteration(labelled, "squared")
         return {count: math.sqrt(error) for count, error in zip(counts, errors, strict=True)}
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder. The description comes last, so a partial save cannot be loaded."""
         if self.trees is not None:
             self.trees.save(f"{path}/trees")
-        description = {
-            "settings": asdict(self.settings),
-            "fill_values": self.fill_values,
-            "bin_edges": self.bin_edges,
-            "n_rows": self.n_rows,
-            "mean_stars": self.mean_stars,
-        }
+        figures = {"n_rows": self.n_rows, "mean_stars": self.mean_stars}
+        description = {"settings": asdict(self.settings), "bins": asdict(self.bins), **figures}
         write_json(spark, f"{path}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         description = read_json(spark, f"{path}/model.json")
-        settings = TreeSettings(**{**description.pop("settings"), "features": tuple(description["fill_values"])})
+        bins = Bins(**description.pop("bins"))
+        settings = TreeSettings(**{**description.pop("settings"), "features": tuple(bins.edges)})
         trees = GBTRegressionModel.load(f"{path}/trees") if description["n_rows"] else None
-        return cls(settings=settings, trees=trees, **description)
+        return cls(settings, bins, trees=trees, **description)
+
+
+def _weighted(labelled: DataFrame, settings: TreeSettings) -> DataFrame:
+    return labelled.select(*settings.features, "stars", F.lit(1.0).alias("weight"))
