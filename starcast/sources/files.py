@@ -213,6 +213,7 @@ def write_predictions(predictions: DataFrame, path: str, single_file: bool = Fal
     check_replaceable(spark, path, single_file)
     rows = predictions.select(order, *_PREDICTION_HEADER)
     if single_file or (not is_folder(spark, path) and list_entries(spark, path)):
-        replace_single_file(spark, path, partial(write_csv, rows.repartition(1).sortWithinPartitions(order).drop(order)))
+        in_one_task = rows.repartition(1).sortWithinPartitions(order)
+        replace_single_file(spark, path, partial(write_csv, in_one_task.drop(order)))
     else:
         PartFolder(spark, path).replace(partial(write_csv, rows.orderBy(order).drop(order)))
