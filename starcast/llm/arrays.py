@@ -23,6 +23,11 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of `size` positions lie in any of the half-open ranges."""
+    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which any of the equally long arrays takes a new value."""
     changed = np.ones(len(keys[0]), bool)

@@ -8,7 +8,7 @@
 3. Pools that still hold several components are searched exhaustively, in tiles of bounded size.
 
 Wherever sets are compared, pairs within a component are skipped, and the others must pass the Hamming bound of
-their bit sketches before their shingles are intersected.
+their bit sketches before their shingles are intersected. Sets travel as their texts, so no hash decides a link.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import from_binary, is_first, run_starts, to_binary
+from starcast.llm.arrays import is_first, run_starts, to_binary
 from starcast.llm.inputs import id_and_text, one_row_per_id, total
 from starcast.llm.parity import ShingleSets, banded_sketches, join_similar
 from starcast.llm.recurrence import Marks, summarise_recurrences
@@ -36,6 +36,9 @@ _LABELLED = "doc_id BIGINT, n_shingles BIGINT, pools ARRAY<BIGINT>, component BI
 # A set fills a block as if it had at least this many shingles, which bounds the pairs in a block of tiny sets.
 _LEAST_LOAD = 250
 
+# The same for the members of a group of copies. Their blocks do not meet each other, so small ones cost nothing.
+_LEAST_GROUP_LOAD = 2_500
+
 
 def near_duplicate_components(
     documents: DataFrame, width: int = 5, percent: int = 75, block_shingles: int = 1_000_000
@@ -56,10 +59,10 @@ def near_duplicate_components(
     def components() -> DataFrame:
         texts = one_row_per_id(id_and_text(documents))
         sets = materialize(_sets(texts, materialize(_candidates(texts, width, percent)), width))
-        labelled = _compared_in_blocks(sets.where(F.col("anchor").isNotNull()), percent, block_shingles)
-        tiles = _tiles(_unsettled_members(labelled), sets.select("doc_id", "shingles"), block_shingles)
+        labelled = _compared_in_blocks(sets.where(F.col("anchor").isNotNull()), width, percent, block_shingles)
+        tiles = _tiles(_unsettled_members(labelled), sets.select("doc_id", "text"), block_shingles)
         by_tile = tiles.groupBy("host", "first_block", "second_block")
-        links = by_tile.applyInArrow(lambda tile: _links_in_tile(tile, percent), "node BIGINT, neighbour BIGINT")
+        links = by_tile.applyInArrow(lambda tile: _links_in_tile(tile, width, percent), "node BIGINT, neighbour BIGINT")
         named = sets.join(_merged(labelled, links).select("doc_id", "component"), "doc_id", "left")
         return named.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
@@ -97,24 +100,24 @@ def _candidates(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """Every document's `n_shingles`; for a candidate also its `shingles` and its other columns."""
+    """Every document's `n_shingles`; for a candidate also its `text` and its other columns."""
 
     def describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
         sets = ShingleSets.of(chunk["text"], width)
         wanted = pa.array(np.arange(len(chunk)), mask=chunk["anchor"].is_null().to_numpy(zero_copy_only=False))
         sized = chunk.drop_columns("text").append_column("n_shingles", sets.sizes)
-        return sized.append_column("shingles", to_binary(*sets).take(wanted))
+        return sized.append_column("text", chunk["text"].take(wanted))
 
     # Left to itself, Spark would broadcast the lists of pools by their compressed size, which is no bound.
     marked = texts.join(candidates.hint("shuffle_hash"), "doc_id", "left")
-    return map_chunks(marked, describe, f"{_CANDIDATE}, n_shingles BIGINT, shingles BINARY")
+    return map_chunks(marked, describe, f"{_CANDIDATE}, n_shingles BIGINT, text STRING")
 
 
-def _load() -> Column:
-    return F.greatest("n_shingles", F.lit(_LEAST_LOAD))
+def _load(least: int) -> Column:
+    return F.greatest("n_shingles", F.lit(least))
 
 
-def _compared_in_blocks(candidates: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+def _compared_in_blocks(candidates: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
     """Each candidate's `component` as far as its blocks show it, and whether it `is_copy` of a set with a smaller id.
 
     A crowd too large for one block is hashed into several. Each set then goes to two, which ties the blocks together.
@@ -123,14 +126,14 @@ def _compared_in_blocks(candidates: DataFrame, percent: int, block_shingles: int
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("doc_id")
         everyone = np.ones(len(block), bool)
-        sets = ShingleSets(*from_binary(block["shingles"], np.uint64))
+        sets = ShingleSets.numbered(block["text"].combine_chunks(), width)
         components = join_similar(sets, block["doc_id"].to_numpy(), everyone, everyone, percent)
-        codes = block["shingles"].combine_chunks().dictionary_encode().indices.to_numpy()
+        codes = to_binary(*sets).dictionary_encode().indices.to_numpy()
         kept = {name: block[name] for name in ("doc_id", "n_shingles", "pools")}
         return pa.table({**kept, "component": components, "is_copy": ~is_first(codes)})
 
     # Powers of two, so that the members of a crowd mostly agree on the number.
-    n_blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("crowd") * _load() / block_shingles)))).cast("long")
+    n_blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("crowd") * _load(_LEAST_GROUP_LOAD) / block_shingles)))).cast("long")
     blocks = F.array_distinct(F.array(*(F.pmod(F.xxhash64(F.lit(draw), "doc_id"), n_blocks) for draw in (1, 2))))
     by_block = candidates.withColumn("block", F.explode(blocks)).groupBy("anchor", "block")
     compared = by_block.applyInArrow(compare, _LABELLED)
@@ -149,28 +152,28 @@ def _unsettled_members(labelled: DataFrame) -> DataFrame:
     return materialize(members.select("host", "doc_id", "n_shingles", "component").distinct())
 
 
-def _tiles(members: DataFrame, shingles: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(members: DataFrame, texts: DataFrame, block_shingles: int) -> DataFrame:
     """Hash a host's members into blocks, outsiders first, and pair each block of outsiders with every block."""
     is_outsider, draw = F.col("component") != F.col("host"), F.xxhash64("doc_id")
 
-    def blocks_for(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, _load()).otherwise(0)) / block_shingles)
+    def blocks_for(condition: Column, least_load: int) -> Column:
+        return F.ceil(F.sum(F.when(condition, _load(least_load)).otherwise(0)) / block_shingles)
 
-    block_counts = blocks_for(is_outsider).alias("n_outer"), blocks_for(~is_outsider).alias("n_inner")
-    hosts = members.groupBy("host").agg(*block_counts)
+    block_counts = blocks_for(is_outsider, _LEAST_LOAD), blocks_for(~is_outsider, _LEAST_GROUP_LOAD)
+    hosts = members.groupBy("host").agg(*block_counts).toDF("host", "n_outer", "n_inner")
     n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
     block = F.when(is_outsider, F.pmod(draw, n_outer)).otherwise(n_outer + F.pmod(draw, n_inner))
     others = F.sequence(F.lit(0), F.when(is_outsider, n_outer + n_inner).otherwise(n_outer) - 1)
-    placed = join_summary(members, hosts, "host").join(shingles, "doc_id")
-    paired = placed.select("host", "component", "shingles", block.alias("block"), F.explode(others).alias("other"))
+    placed = join_summary(members, hosts, "host").join(texts, "doc_id")
+    paired = placed.select("host", "component", "text", block.alias("block"), F.explode(others).alias("other"))
     return paired.withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
 
 
-def _links_in_tile(tile: pa.Table, percent: int) -> pa.Table:
+def _links_in_tile(tile: pa.Table, width: int, percent: int) -> pa.Table:
     """Enough links to join the components that similar sets of the two blocks join."""
     sides = (tile["block"].to_numpy() == tile[side][0].as_py() for side in ("first_block", "second_block"))
     before = tile["component"].to_numpy()
-    after = join_similar(ShingleSets(*from_binary(tile["shingles"], np.uint64)), before, *sides, percent)
+    after = join_similar(ShingleSets.numbered(tile["text"].combine_chunks(), width), before, *sides, percent)
     nodes, rows = np.unique(before, return_index=True)
     return pa.table({"node": nodes, "neighbour": after[rows]}).filter(nodes != after[rows])
 

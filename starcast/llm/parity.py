@@ -2,7 +2,8 @@
 
 A sketch has segments. Each shingle is hashed to one of them and XORed into it, so shingles that two sets share
 cancel out, and every segment in which their sketches differ is owed to a shingle that only one set has. The
-Hamming distance, counted in segments, is thus a lower bound on the size of the symmetric difference.
+Hamming distance, counted in segments, is thus a lower bound on the size of the symmetric difference. That holds
+even if hashes collide. Whether two shingles are the same is only ever decided by their words.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from starcast.llm.arrays import bounds_of, mix, owners, ranges, run_starts
@@ -17,26 +19,37 @@ from starcast.llm.words import Words, rolling_hashes
 
 _FIRST_BAND = 4
 _SPARE_SEGMENTS = 48
+_VERIFIED_AT_ONCE = 128
 
 
 class ShingleSets(NamedTuple):
-    """Set i is `values[bounds[i]:bounds[i + 1]]`: distinct 64-bit hashes in ascending order."""
+    """Set i is `values[bounds[i]:bounds[i + 1]]`: a value for each of its different shingles, in ascending order.
+
+    A text's shingles are its runs of `width` words, with A to Z folded. Fewer words make one, and no words none.
+    """
 
     values: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
-        """The runs of `width` words, with A to Z folded. Fewer words make one shingle, and no words none."""
-        words = Words.of(texts, lower=True)
-        widths = np.clip(words.counts, 1, width)
-        counts = words.counts - widths + 1
-        row = owners(counts)
-        values = rolling_hashes(words.hashes(), ranges(words.bounds[:-1], counts), widths[row])
-        for of_one_text in np.split(values, bounds_of(counts)[1:-1]):
+        """With 64-bit hashes as values, on which all tasks agree but which different shingles may share."""
+        words, row, starts, widths = _shingles(texts, width)
+        values = rolling_hashes(words.hashes(), starts, widths)
+        alike = np.flatnonzero(pd.Index(values + row.astype(np.uint64)).duplicated(keep=False))
+        repeats = alike[pd.Index(mix(row[alike] << 32 | words.run_codes(starts[alike], widths[alike]))).duplicated()]
+        values, bounds = np.delete(values, repeats), np.searchsorted(np.delete(row, repeats), np.arange(len(texts) + 1))
+        for of_one_text in np.split(values, bounds[1:-1]):
             of_one_text.sort()
-        distinct = run_starts(row, values)
-        return cls(values[distinct], np.searchsorted(distinct, bounds_of(counts)))
+        return cls(values, bounds)
+
+    @classmethod
+    def numbered(cls, texts: pa.Array, width: int) -> ShingleSets:
+        """With values from 0 that tell all shingles of these texts apart."""
+        words, row, starts, widths = _shingles(texts, width)
+        members = np.sort(row << 32 | words.run_codes(starts, widths))
+        members = members[run_starts(members)]
+        return cls(members & 0xFFFFFFFF, np.searchsorted(members >> 32, np.arange(len(texts) + 1)))
 
     @property
     def sizes(self) -> np.ndarray:
@@ -102,34 +115,47 @@ def bit_sketches(sets: ShingleSets, bits_per_shingle: int = 4) -> np.ndarray:
     """Equally wide sketches with one-bit segments, as rows of 64-bit words, for comparing many pairs cheaply."""
     n_sets = len(sets.sizes)
     n_words = bits_per_shingle * len(sets.values) // (64 * n_sets) + 1
-    sketches = np.zeros(n_sets * n_words, np.uint64)
-    word = owners(sets.sizes) * n_words + ((sets.values >> 6) % n_words).astype(np.int64)
-    np.bitwise_xor.at(sketches, word, np.uint64(1) << (sets.values & 63))
+    sketches, hashes = np.zeros(n_sets * n_words, np.uint64), mix(sets.values)
+    word = owners(sets.sizes) * n_words + ((hashes >> 6) % n_words).astype(np.int64)
+    np.bitwise_xor.at(sketches, word, np.uint64(1) << (hashes & 63))
     return sketches.reshape(n_sets, n_words)
 
 
 def join_similar(
     sets: ShingleSets, labels: np.ndarray, first: np.ndarray, second: np.ndarray, percent: int
 ) -> np.ndarray:
-    """New labels, in which each similar pair with a set in each of the two masks shares the smaller of its two."""
-    sizes, sketches = sets.sizes, bit_sketches(sets)
-    labels, unseen = labels.copy(), second.copy()
-    for row in np.flatnonzero(first):
-        unseen[row] = False
-        others = np.flatnonzero(unseen & (labels != labels[row]))
+    """New labels, in which each similar pair with a set in each of the two masks shares the smaller of its two.
+
+    Two of the `numbered` sets differ at least in the shingles that each has alone. A set therefore meets only those
+    with few enough of them, and pages that fill one template with too much text of their own are never paired.
+    """
+    sizes, sketches, holders = sets.sizes, bit_sketches(sets), np.bincount(sets.values)
+    alone = np.diff(bounds_of(holders[sets.values] == 1)[sets.bounds])
+    by_alone = np.argsort(alone)
+    n_partners = np.searchsorted(alone[by_alone], (sizes - alone) * (100 - percent) // percent - alone, "right")
+    labels, unseen, held_by = labels.copy(), second.copy(), np.full(len(holders), -1)
+    for row in np.flatnonzero(first & (n_partners > 0)):
+        unseen[row], held_by[sets.at(row)] = False, row
+        others = by_alone[: n_partners[row]]
+        others = others[unseen[others] & (labels[others] != labels[row])]
         distance = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1, dtype=np.int64)
-        for other in others[distance * (100 + percent) <= (sizes[others] + sizes[row]) * (100 - percent)]:
-            low, high = sorted((labels[row], labels[other]))
-            if low != high and _are_similar(sets.at(row), sets.at(other), percent):
-                labels[labels == high] = low
+        near = others[distance * (100 + percent) <= (sizes[others] + sizes[row]) * (100 - percent)]
+        while len(near := near[labels[near] != labels[row]]):
+            batch, near = near[:_VERIFIED_AT_ONCE], near[_VERIFIED_AT_ONCE:]
+            is_common = held_by[sets.values[ranges(sets.bounds[batch], sizes[batch])]] == row
+            common = np.diff(bounds_of(is_common)[bounds_of(sizes[batch])])
+            if len(linked := batch[100 * common >= percent * (sizes[batch] + sizes[row] - common)]):
+                joined = labels[np.append(linked, row)]
+                labels[np.isin(labels, joined, kind="sort")] = joined.min()
     return labels
 
 
-def _are_similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
-    both = np.concatenate((left, right))
-    both.sort(kind="stable")
-    common = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * common >= percent * (len(both) - common)
+def _shingles(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, and for each occurrence of a shingle its text, its first word and its number of words."""
+    words = Words.of(texts, lower=True)
+    widths = np.clip(words.counts, 1, width)
+    counts = words.counts - widths + 1
+    return words, owners(counts), ranges(words.bounds[:-1], counts), widths.repeat(counts)
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:

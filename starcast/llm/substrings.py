@@ -3,14 +3,16 @@
 Every text is cut into non-overlapping blocks of half a window. Wherever a window recurs, the other occurrence
 holds one whole block, so probing the blocks with every rolling run of that length misses no repeat.
 
-A hit is not extended against each partner in turn, which would cost the square of a passage's copies. It is
-extended to the left and right in every way that makes a window, and equal extensions are grouped by a
-fingerprint of over 96 bits. Windows confirmed side by side then join into maximal repeats.
+A hit is not extended against each partner in turn, which would cost the square of a passage's copies, nor against
+one of them, which would miss what only the others share. It is extended to the left and right in every way that makes
+a window, and equal extensions are grouped by 96 bits of the SHA-256 of their words. The rolling hash thus only
+nominates places. Windows confirmed side by side then join into maximal repeats.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import run_starts
+from starcast.llm.arrays import covered, from_binary, run_starts
 from starcast.llm.inputs import id_and_text, one_row_per_id, total
 from starcast.llm.recurrence import Marks, read_places, recurring_places
 from starcast.llm.tasks import map_chunks, run_step
@@ -67,15 +69,22 @@ def _extensions(chunk: pa.RecordBatch, block: int, window: int) -> Marks:
     words = Words.of(chunk["text"])
     hit_row, hit = read_places(chunk["places"])
     hit = words.bounds[hit_row] + hit
-    reached = _covered(words.bounds[-1], np.maximum(hit - (window - block), words.bounds[hit_row]), hit + 1)
+    reached = covered(words.bounds[-1], np.maximum(hit - (window - block), words.bounds[hit_row]), hit + 1)
     row, place = words.windows(window)
     starts = words.bounds[row] + place
     chosen = reached[starts]
-    hashes = words.hashes()
-    keys, checks = (rolling_hashes(hashes, starts[chosen], window, seed) for seed in (1, 2))
+    keys, checks = _digests(words, starts[chosen], window).T
     return Marks(chunk["doc_id"].to_numpy()[row[chosen]], place[chosen], keys, checks)
 
 
+def _digests(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
+    """Twice 64 bits of the SHA-256 of each window's words, each followed by one space."""
+    spaced, edges = from_binary(pc.binary_join_element_wise(words.strings(), b"", b" "), np.uint8)
+    text, spans = spaced.tobytes(), zip(memoryview(edges[starts]), memoryview(edges[starts + window]))
+    digests = np.fromiter((sha256(text[start:end]).digest() for start, end in spans), "S16", len(starts))
+    return digests.view(np.uint64).reshape(-1, 2)
+
+
 def _without_repeats(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words = Words.of(chunk["text"])
     row, place = read_places(chunk["places"])
@@ -84,7 +93,7 @@ def _without_repeats(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
     end = (start + np.diff(firsts, append=len(place)) + window - 1).astype(np.int32)
     repeats = pa.StructArray.from_arrays([start, end], ["start", "end"])
 
-    kept = np.flatnonzero(~_covered(words.bounds[-1], words.bounds[row] + start, words.bounds[row] + end))
+    kept = np.flatnonzero(~covered(words.bounds[-1], words.bounds[row] + start, words.bounds[row] + end))
     kept_bounds = np.searchsorted(kept, words.bounds)
     return pa.record_batch(
         {
@@ -95,8 +104,3 @@ def _without_repeats(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
             "repeats": pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(chunk) + 1)), repeats),
         }
     )
-
-
-def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of `size` positions lie in any of the half-open ranges."""
-    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0

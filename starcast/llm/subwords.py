@@ -3,27 +3,24 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starcast.llm.arrays import bounds_of, is_first, ranges
-from starcast.llm.words import WHITE_SPACE, Words
+from starcast.llm.arrays import bounds_of, from_binary, to_binary
+from starcast.llm.words import WHITE_SPACE, WordMemo, Words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# One Python worker remembers 2 to this power words and this many ids, which is about 100 MB.
-_MEMORY_BITS = 22
-_REMEMBERED_IDS = 10_000_000
-
+_CUT_SEARCH = 16
 _WORDS_PER_CALL = 512
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _STOPS = b'!"#$%&()*+,-./:;?'
@@ -46,12 +43,27 @@ class Subwords:
         ids, bounds = _encoder(self._definition.value).encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has, without an end."""
+        return np.diff(_encoder(self._definition.value).encode(texts)[1])
 
-class _Encoder:
-    """Tokenizes each distinct word once, if a probe shows that words get the same ids wherever they stand.
+    def prefix_length(self, text: str, n_ids: int) -> int:
+        """The characters of a start of the text that has `n_ids` ids by itself, or a few less if no cut gives that.
 
-    Words are remembered by their 64-bit hash, in a table where a newcomer replaces the word in its slot.
-    """
+        A word's start is not tokenized like the whole word, so the count falls as well as rises within a word.
+        """
+
+        def ids_in(length: int) -> int:
+            return self.count(pa.array([text[:length]]))[0]
+
+        crossing = bisect_right(range(len(text) + 1), n_ids, key=ids_in) - 1
+        nearby = range(max(crossing - _CUT_SEARCH, 0), min(crossing + _CUT_SEARCH, len(text)) + 1)
+        by_distance = sorted(nearby, key=lambda length: abs(length - crossing))
+        return next((length for length in by_distance if ids_in(length) == n_ids), crossing)
+
+
+class _Encoder:
+    """Tokenizes each distinct word once, if a probe shows that words get the same ids wherever they stand."""
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
@@ -59,8 +71,6 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._hashes, self._spans = np.zeros(1 << _MEMORY_BITS, np.uint64), np.zeros((1 << _MEMORY_BITS, 2), np.int32)
-        self._ids, self._n_ids = np.empty(0, "<u4"), 0
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         endings = [chr(byte) * run for byte in WHITE_SPACE + _STOPS for run in (1, 2)]
@@ -75,39 +85,22 @@ class _Encoder:
         probe = pa.array([*added, *(f"{chr(code)}ab{chr(code)}" for code in range(256))])
         probe = probe.filter(pc.match_substring_regex(probe, _LATIN_WORD))
         self._has_shortcut = all(map(np.array_equal, self._whole(probe), self._latin(probe)))
+        self._memo = WordMemo(self._ids_by_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
             ids, sizes = self._whole(texts)
             return ids, bounds_of(sizes)
         words = _words_and_stops(texts)
-        starts, sizes = self._spans_of(words).T
-        return self._ids.take(ranges(starts, sizes)), bounds_of(sizes)[words.bounds]
-
-    def _spans_of(self, words: Words) -> np.ndarray:
-        """The start and the number of each word's ids in `_ids`."""
-        if self._n_ids > _REMEMBERED_IDS:
-            self._hashes[:], self._n_ids = 0, 0
-        hashes = words.hashes()
-        slots = (hashes >> 64 - _MEMORY_BITS).view(np.int64)
-        spans, missing = self._spans.take(slots, axis=0), np.flatnonzero(self._hashes.take(slots) != hashes)
-        codes = pd.factorize(hashes[missing])[0]
-        new = missing[is_first(codes)]
-        strings, new_spans = words.strings(new).view(pa.string()), np.empty((len(new), 2), np.int32)
-        is_latin = np.asarray(pc.match_substring_regex(strings, _LATIN_WORD), bool) & self._has_shortcut
-        new_spans[is_latin] = self._remember(*self._latin(strings.filter(is_latin)))
-        new_spans[~is_latin] = self._remember(*self._whole(strings.filter(~is_latin)))
-        spans[missing] = new_spans[codes]
-        taken, winners = np.unique(slots[new], return_index=True)
-        self._hashes[taken], self._spans[taken] = hashes[new[winners]], new_spans[winners]
-        return spans
-
-    def _remember(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        start, self._n_ids = self._n_ids, self._n_ids + len(ids)
-        if self._n_ids > len(self._ids):
-            self._ids = np.pad(self._ids[:start], (0, len(ids) + start // 2))
-        self._ids[start : self._n_ids] = ids
-        return np.column_stack((start + bounds_of(sizes)[:-1], sizes))
+        ids, bounds = from_binary(self._memo.answers(words), "<u4")
+        return ids, bounds[words.bounds]
+
+    def _ids_by_word(self, words: pa.Array) -> pa.Array:
+        words = words.view(pa.string())
+        is_latin = np.asarray(pc.match_substring_regex(words, _LATIN_WORD), bool) & self._has_shortcut
+        found = self._whole(words.filter(~is_latin)), self._latin(words.filter(is_latin))
+        by_kind = pa.concat_arrays([to_binary(ids, bounds_of(sizes)) for ids, sizes in found])
+        return by_kind.take(np.argsort(np.argsort(is_latin, kind="stable")))
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts from the tokenizer as it is defined, and how many each text has."""

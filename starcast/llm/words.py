@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from starcast.llm.arrays import from_binary, mix, owners, ranges, to_binary
+from starcast.llm.arrays import covered, from_binary, mix, owners, ranges, to_binary
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -20,6 +22,15 @@ BYTES_PER_WORD = 6
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
 
+# A `WordMemo` has 2 to this power slots, and starts afresh once its words and answers take this many bytes.
+_MEMO_BITS = 22
+_MEMO_BYTES = 48 << 20
+
+
+def is_blank(data: np.ndarray) -> np.ndarray:
+    """Which bytes are `WHITE_SPACE`."""
+    return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -34,8 +45,7 @@ class Words:
         """Split texts, of which a null one has no words. `lower` folds A to Z and nothing else."""
         texts = (pc.ascii_lower(texts) if lower else texts).cast(pa.binary()).fill_null(b"")
         data, offsets = from_binary(pc.binary_join_element_wise(texts, b"", b" "), np.uint8)
-        blank = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
-        edges = np.flatnonzero(np.diff(blank, prepend=True))
+        edges = np.flatnonzero(np.diff(is_blank(data), prepend=True))
         return cls(data, edges, np.searchsorted(edges, offsets) // 2)
 
     @property
@@ -48,7 +58,10 @@ class Words:
         return words_and_gaps.take(np.arange(0, len(self.edges), 2) if chosen is None else 2 * chosen)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, taking eight bytes of all words per step."""
+        """A 64-bit hash of each word, taking eight bytes of all words per step.
+
+        Collisions are easy to make on purpose, so a hash may say where to look but never that two words are equal.
+        """
         starts, sizes = self.edges[::2], self.edges[1::2] - self.edges[::2]
         eight_bytes = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
         first = eight_bytes[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
@@ -63,18 +76,52 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[starts[word] : starts[word] + sizes[word]])
         return hashes
 
+    def run_codes(self, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """Number runs of words from 0. Two get the same number only if their words are the same, byte for byte."""
+        needed = np.flatnonzero(covered(self.bounds[-1], starts, starts + widths))
+        word_codes, codes = np.zeros(self.bounds[-1], np.int64), np.zeros(len(starts), np.int64)
+        word_codes[needed] = self.strings(needed).dictionary_encode().indices.to_numpy() + 1
+        for step in range(widths.max(initial=0)):
+            codes = pd.factorize(mix(codes << 32 | word_codes.take(starts + step, mode="clip") * (step < widths)))[0]
+        return codes
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the position in it of every run of `width` words."""
         counts = np.maximum(self.counts - width + 1, 0)
         return owners(counts), ranges(0, counts)
 
 
-def rolling_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: np.ndarray | int, seed: int = 0) -> np.ndarray:
-    """Polynomial hashes of the runs of `width` words from `starts`, in constant time per run.
+class WordMemo:
+    """Remembers the answers of a costly function of a word's bytes, from one chunk of text to the next.
 
-    Each seed has its own base, so hashes under two seeds make one fingerprint of twice the length.
+    A word's hash picks a slot, which names the word that came there last. Its answer counts if the bytes agree.
     """
-    base = xxhash.xxh3_64_intdigest(b"", seed) | 1
+
+    def __init__(self, answer: Callable[[pa.Array], pa.Array]) -> None:
+        self._answer = answer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._slots, self._words = np.zeros(1 << _MEMO_BITS, np.int32), pa.array([b""])
+        self._answers = self._answer(self._words)
+
+    def answers(self, words: Words) -> pa.Array:
+        if self._words.nbytes + self._answers.nbytes > _MEMO_BYTES:
+            self._forget()
+        strings, slots = words.strings(), (words.hashes() >> 64 - _MEMO_BITS).view(np.int64)
+        entries = self._slots.take(slots)
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), strings))
+        if len(unknown):
+            new = strings.take(unknown).dictionary_encode()
+            self._answers = pa.concat_arrays([self._answers, self._answer(new.dictionary)])
+            self._slots[slots[unknown]] = entries[unknown] = len(self._words) + new.indices.to_numpy()
+            self._words = pa.concat_arrays([self._words, new.dictionary])
+        return self._answers.take(entries)
+
+
+def rolling_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: np.ndarray | int) -> np.ndarray:
+    """Polynomial hashes of the runs of `width` words from `starts`, in constant time per run."""
+    base = xxhash.xxh3_64_intdigest(b"") | 1
     powers, inverses = (
         np.cumprod(np.full(len(word_hashes), factor, np.uint64)) for factor in (base, pow(base, -1, 1 << 64))
     )

@@ -17,6 +17,9 @@ SYLLABLES = {
     "fi": "ää kk yö ssa inen uu tt lla ki".split(),
 }
 
+# Two words with the same `Words.hashes`; the second is made up to collide.
+COLLIDING_WORDS = ("responsibilities", "rvedzgworc1zb8ov")
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "bucket count component digest domain epoch held_out ids key kept length offset phase places rank_no row score "

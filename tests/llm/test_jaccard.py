@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from starcast.llm.jaccard import near_duplicate_components
-from starcast.llm.parity import ShingleSets, banded_sketches, bit_sketches
+from starcast.llm.parity import ShingleSets, banded_sketches, bit_sketches, join_similar
 from starcast.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
+from starcast.llm.words import Words
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import TEXTS, edited, fold_case, prose, words_of
+from tests.llm.corpus import COLLIDING_WORDS, TEXTS, edited, fold_case, prose, words_of
 
 
 def brute_force(texts, width, percent):
@@ -61,6 +63,33 @@ def test_borderline_pairs(table, width, percent, block_shingles):
     assert_same_rows(components, brute_force(texts, width, percent))
 
 
+def test_words_with_one_hash_make_no_link_and_cost_none(table):
+    draw = random.Random(2)
+    one_hash_throughout = " ".join(draw.choices(COLLIDING_WORDS, k=200))
+    texts = [*COLLIDING_WORDS, *(f"a b c d {word} e f g h" for word in COLLIDING_WORDS)]
+    texts += [f"{one_hash_throughout} {ending}" for ending in ("u v w", "x y z")]
+    expected = brute_force(texts, 5, 75)
+    assert [label for *_, label in expected] == [0, 1, 2, 3, 4, 4]
+    assert_same_rows(near_duplicate_components(table(list(enumerate(texts)), TEXTS)), expected)
+
+
+def test_a_hash_of_one_bit_changes_no_size_and_no_link(monkeypatch):
+    texts, hashes = borderline_texts(3), Words.hashes
+    monkeypatch.setattr(Words, "hashes", lambda words: hashes(words) & 1)
+    everyone, ids = np.ones(len(texts), bool), np.arange(len(texts))
+    labels = join_similar(ShingleSets.numbered(pa.array(texts), 5), ids, everyone, everyone, 75)
+    assert list(zip(ids, ShingleSets.of(pa.array(texts), 5).sizes, labels)) == brute_force(texts, 5, 75)
+
+
+def test_pages_of_one_template_just_under_the_threshold_are_never_paired():
+    template = " ".join(f"t{n}" for n in range(204))
+    pages = [" ".join([template, *(f"{page}-{n}" for n in range(36))]) for page in range(2000)]
+    sets, everyone = ShingleSets.numbered(pa.array([*pages, pages[0]]), 5), np.ones(2001, bool)
+    with patch.object(np, "bitwise_count", wraps=np.bitwise_count) as distances:
+        assert join_similar(sets, np.arange(2001), everyone, everyone, 75).tolist() == [*range(2000), 0]
+    assert sum(len(call.args[0]) for call in distances.call_args_list) < 5 * len(pages)
+
+
 def test_hamming_distance_never_exceeds_the_symmetric_difference():
     sets = ShingleSets.of(pa.array(borderline_texts(1)[:60]), 5)
     sketches = bit_sketches(sets)

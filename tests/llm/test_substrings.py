@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starcast.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from starcast.llm.substrings import remove_repeats
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import TEXTS, words_of
+from tests.llm.corpus import COLLIDING_WORDS, TEXTS, words_of
 
 
 def brute_force(texts, window):
@@ -56,3 +56,9 @@ def test_a_repeat_of_one_window_is_found_at_every_alignment_and_a_shorter_one_ne
     for row in cleaned.collect():
         side, lead, size = cases[row.doc_id]
         assert list(map(tuple, row.repeats)) == [(lead * side % 18, lead * side % 18 + size)] * (size >= 35)
+
+
+def test_words_with_one_hash_make_no_repeat(table):
+    texts = [" ".join([*map(str, range(20)), word, *map(str, range(20, 60))]) for word in COLLIDING_WORDS]
+    cleaned = remove_repeats(table(list(enumerate(texts)), TEXTS))
+    assert_same_rows(cleaned.drop("repeats"), brute_force(texts, 35))
