@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ class ModelShape:
         stride: How far scoring windows advance. Each scores that many ids, and repeats the others as context.
     """
 
-    width: int = 8
+    width: int = 16
     context: int = 16
     stride: int = 12
 
@@ -78,11 +79,11 @@ class Weights(NamedTuple):
     """Views of one flat vector.
 
     With a single head, the usual query and key projections only ever act as their product, which is `query_key`.
+    Each of the `forks` is a vector followed by a bias.
     """
 
     embeddings: np.ndarray
-    fork_vectors: np.ndarray
-    fork_biases: np.ndarray
+    forks: np.ndarray
     query_key: np.ndarray
     value: np.ndarray
     distance_biases: np.ndarray
@@ -90,7 +91,7 @@ class Weights(NamedTuple):
     @staticmethod
     def shapes(n_ids: int, shape: ModelShape) -> list[tuple[int, ...]]:
         width = shape.width
-        return [(n_ids, width), (n_ids - 1, width), (n_ids - 1,), (width, width), (width, width), (shape.context,)]
+        return [(n_ids, width), (n_ids - 1, width + 1), (width, width), (width, width), (shape.context,)]
 
     @classmethod
     def over(cls, flat: np.ndarray, n_ids: int, shape: ModelShape) -> Weights:
@@ -109,6 +110,23 @@ class _Trace(NamedTuple):
     states: np.ndarray
 
 
+class _Descent(NamedTuple):
+    """Every decision on the way to the targets of one depth, in blocks of equal targets.
+
+    Attributes:
+        forks, signs: By block and level, the fork and -1 or 1 for its first or second branch.
+        vectors: Those forks' weights.
+        states: By block, its targets' states followed by a one. Rows of zeros fill the block up.
+        odds: By block, level and row, the odds against the branch that leads to the target.
+    """
+
+    forks: np.ndarray
+    signs: np.ndarray
+    vectors: np.ndarray
+    states: np.ndarray
+    odds: np.ndarray
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """The largest id is the end mark. It closes every text, and stands for everything before a text's start."""
@@ -125,7 +143,7 @@ class AttentionModel:
         weights, random = model.weights, np.random.default_rng(seed)
         weights.embeddings[:] = random.normal(0, 0.1, weights.embeddings.shape)
         weights.value[:] = random.normal(0, 0.5 / np.sqrt(shape.width), weights.value.shape)
-        weights.fork_biases[:] = model.tree.log_odds
+        weights.forks[:, -1] = model.tree.log_odds
         weights.distance_biases[1:2] = 2.0
         return model
 
@@ -166,27 +184,27 @@ class AttentionModel:
         for part in in_parts(windows, _DESCENDED_AT_ONCE):
             traces = (self._attend(weights, batch, stride) for batch in in_parts(part[:, :-1], _ATTENDED_AT_ONCE))
             states = np.concatenate([trace.states for trace in traces])
-            found.append(self._descend(weights, states, part[:, -stride:].ravel()))
-        return np.concatenate(found)[real.ravel()]
+            rows, descents = self._descend(weights, states, part[:, -stride:].ravel(), _DESCENDED_AT_ONCE)
+            found.append(np.concatenate([np.log(descent.odds + 1).sum(axis=1) for descent in descents], None)[rows])
+        return -np.concatenate(found, dtype=float)[real.ravel()]
 
-    def gradients(self, windows: np.ndarray, real: np.ndarray, draws: np.ndarray) -> list[tuple]:
+    def gradients(self, windows: np.ndarray, real: np.ndarray) -> list[tuple]:
         """For each of the `Weights`, the touched rows and the gradient of the log-likelihood there.
 
-        Every position is a target. Each contributes one decision on its path, chosen by its draw from [0, 1) and
-        weighted by the length of the path, which is unbiased and costs a tenth of the whole path.
+        Every `real` position is a target, with all the decisions on its path.
         """
         weights, (n_windows, context), width = self.weights, real.shape, self.shape.width
         inputs, targets = windows[:, :-1], windows[:, 1:].ravel()
         trace = self._attend(weights, inputs, context)
-        depths = self.tree.depths.take(targets)
-        branches = self.tree.branches.take(self.tree.bounds.take(targets) + (draws * depths).astype(np.int64))
-        forks = branches >> 1
-        vectors = weights.fork_vectors.take(forks, axis=0)
-        logits = np.einsum("nd,nd->n", trace.states, vectors) + weights.fork_biases.take(forks)
-        to_second = 1 / (1 + np.exp(np.minimum(logits, _MAX_LOGIT)))
-        d_logits = (to_second - (branches & 1).astype(logits.dtype)) * (depths * real.ravel())
-
-        d_states = np.einsum("nd,n->nd", vectors, d_logits)
+        rows, descents = self._descend(weights, trace.states, targets, len(targets), np.flatnonzero(~real))
+        d_blocks, d_forks = [], []
+        for descent in descents:
+            d_logits = (1 / (descent.odds + 1) - 1) * descent.signs
+            d_blocks.append((d_logits.mT @ descent.vectors[:, :, :-1]).reshape(-1, width))
+            d_forks.append((d_logits @ descent.states).reshape(-1, width + 1))
+
+        d_states = np.concatenate(d_blocks).take(rows, axis=0)
+        d_states[~real.ravel()] = 0
         d_mixed = (d_states @ weights.value.T).reshape(n_windows, context, width)
         d_scores = d_mixed @ trace.inputs.mT
         d_scores -= np.einsum("wtd,wtd->wt", d_mixed, trace.mixed)[:, :, None]
@@ -197,14 +215,12 @@ class AttentionModel:
             d_inputs += part.reshape(-1, width)
         d_distances = np.bincount(np.maximum(self._distances(context), 0).ravel(), d_scores.sum(axis=0).ravel())
 
-        touched_forks, d_vectors, d_biases = _sum_by(forks, np.einsum("nd,n->nd", trace.states, d_logits), d_logits)
         return [
             _sum_by(inputs.ravel(), d_inputs),
-            (touched_forks, d_vectors),
-            (touched_forks, d_biases),
+            _sum_by(np.concatenate([descent.forks for descent in descents], None), np.concatenate(d_forks)),
             (slice(None), trace.inputs.reshape(-1, width).T @ d_queries),
             (slice(None), trace.mixed.reshape(-1, width).T @ d_states),
-            (slice(None), d_distances.astype(logits.dtype)),
+            (slice(None), d_distances.astype(d_states.dtype)),
         ]
 
     def _distances(self, n_queries: int) -> np.ndarray:
@@ -225,34 +241,59 @@ class AttentionModel:
         states += mixed.reshape(states.shape) @ weights.value
         return _Trace(inputs, queries, attention, mixed, states)
 
-    def _descend(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Log-probabilities of the targets.
+    def _descend(
+        self, weights: Weights, states: np.ndarray, targets: np.ndarray, scale: int, muted: np.ndarray | None = None
+    ) -> tuple[np.ndarray, list[_Descent]]:
+        """Each target's row among those of all blocks, and the blocks by depth.
+
+        Equal targets share their path, so all decisions of a block are one matrix product.
 
-        Sorted by depth and id, each level of the tree is one slice of them, and equal ones look their path up together.
+        Args:
+            scale: A block has as many rows as an id of its depth is expected to fill among this many targets.
+            muted: Targets whose state is taken as zero, like that of the rows which fill a block up.
         """
-        order = np.lexsort((targets, self.tree.depths.take(targets)))
-        states, targets = states.take(order, axis=0), targets.take(order)
-        firsts = run_starts(targets)
-        repeats, distinct = np.diff(firsts, append=len(targets)), targets.take(firsts)
-        path_starts, odds_against = self.tree.bounds.take(distinct), np.ones(len(targets))
-        for level, done in enumerate(np.bincount(self.tree.depths.take(distinct)).cumsum()[:-1]):
-            branches = self.tree.branches[level:].take(path_starts[done:])
-            signs = (2 * (branches & 1) - 1).astype(states.dtype)
-            vectors = weights.fork_vectors.take(branches >> 1, axis=0) * signs[:, None]
-            logits = np.einsum("nd,nd->n", states[firsts[done] :], vectors.repeat(repeats[done:], axis=0))
-            logits += (weights.fork_biases.take(branches >> 1) * signs).repeat(repeats[done:])
-            np.exp(np.minimum(logits, _MAX_LOGIT, out=logits), out=logits)
-            odds_against[firsts[done] :] *= logits + 1
-        found = np.empty(len(targets))
-        found[order] = -np.log(odds_against)
-        return found
-
-
-def _sum_by(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys, and each column's sums by key."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+        tree, order = self.tree, _sorting(targets)
+        firsts = run_starts(targets.take(order))
+        by_depth = np.argsort(tree.depths[targets[order[firsts]]], kind="stable")
+        firsts, repeats = firsts[by_depth], np.diff(firsts, append=len(targets))[by_depth]
+        distinct = targets[order[firsts]]
+        depths = tree.depths[distinct].astype(np.int64)
+        heights = np.clip(1 << scale.bit_length() >> depths + 1, 2, 128)
+        n_blocks = -(-repeats // heights)
+        edges = bounds_of(n_blocks * heights)
+
+        rows, sources = np.empty_like(order), np.full(edges[-1], -1)
+        rows[order.take(ranges(firsts, repeats))] = ranges(edges[:-1], repeats)
+        sources[rows] = np.arange(len(rows))
+        extended = np.ones((len(states) + 1, self.shape.width + 1), states.dtype)
+        extended[:-1, :-1], extended[-1] = states, 0
+        if muted is not None:
+            extended[muted] = 0
+
+        descents = []
+        for start, stop in pairwise([*run_starts(depths).tolist(), len(depths)]):
+            paths = tree.bounds[distinct[start:stop]].repeat(n_blocks[start:stop])
+            branches = tree.branches.take(paths[:, None] + np.arange(depths[start]))
+            signs = (2 * (branches[:, :, None] & 1) - 1).astype(states.dtype)
+            vectors = weights.forks.take(branches >> 1, axis=0)
+            blocks = extended.take(sources[edges[start] : edges[stop]].reshape(len(paths), -1), axis=0)
+            odds = vectors @ blocks.mT
+            odds *= signs
+            np.exp(np.minimum(odds, _MAX_LOGIT, out=odds), out=odds)
+            descents.append(_Descent(branches >> 1, signs, vectors, blocks, odds))
+        return rows, descents
+
+
+def _sorting(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of keys from 0, which takes linear time for those below 65,536."""
+    return np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+
+
+def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the sum of each one's rows."""
+    order = _sorting(keys)
     firsts = run_starts(keys.take(order))
-    return keys.take(order.take(firsts)), *(np.add.reduceat(column.take(order, axis=0), firsts) for column in columns)
+    return keys.take(order.take(firsts)), np.add.reduceat(values.take(order, axis=0), firsts)
 
 
 def train(
@@ -265,8 +306,7 @@ def train(
     windows, _, real = model.windows(ids, bounds, model.shape.context)
     random = np.random.default_rng(seed)
     for batch in np.array_split(random.permutation(len(windows)), min(steps, len(windows))):
-        draws = random.random(len(batch) * model.shape.context)
-        gradients = trained.gradients(windows.take(batch, axis=0), real.take(batch, axis=0), draws)
+        gradients = trained.gradients(windows.take(batch, axis=0), real.take(batch, axis=0))
         for values, seen, (rows, gradient) in zip(weights, squares, gradients):
             seen[rows] = grown = seen[rows] + gradient * gradient
             values[rows] += learning_rate * gradient / np.sqrt(grown)

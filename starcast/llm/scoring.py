@@ -1,9 +1,10 @@
 """Scoring documents with an attention model that is trained on the corpus itself.
 
-Training is one pass over every token of every training text. The texts are hashed into phases of growing size, and
-a phase into shards. Each task trains its own copy of the model on one shard, and the changes are averaged before
-the next phase starts (McDonald, Hall and Mann, 2010). The early phases are small, so that the copies agree on what
-their coordinates mean before they run far. Only the model, whose size follows from the vocabulary, is collected.
+Training is one pass over every token of every training text. The texts are hashed into phases of doubling size, so a
+larger corpus has more of them, and a phase into shards. Each task trains its own copy of the model on one shard, and
+the changes are averaged before the next phase starts (McDonald, Hall and Mann, 2010). The early phases are small, so
+that the copies agree on what their coordinates mean before they run far. Only the model, whose size follows from the
+vocabulary, is collected.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import from_binary, to_binary
 from starcast.llm.attention import AttentionModel, ModelShape, train
-from starcast.llm.inputs import id_and_text, one_row_per_id
+from starcast.llm.inputs import id_and_text, one_row_per_id, total
 from starcast.llm.subwords import Subwords
 from starcast.llm.tasks import map_chunks, run_step
 from starcast.llm.unigrams import unigram_scores
@@ -35,15 +36,17 @@ class TrainingSettings:
     """How the model is trained.
 
     Attributes:
-        phases: How many there are. Up to the end of each, four times as many texts have been seen as before it.
+        first_phase_bytes: About the most text in the first phase. Each later one has as much as all before it.
         shard_tokens: About how many tokens one task trains on.
         steps: Into how many batches it divides them.
+        boost: The mean change of many copies has little of their noise, and is therefore taken up to this many times.
     """
 
     shape: ModelShape = ModelShape()
-    phases: int = 3
-    shard_tokens: int = 8_000_000
-    steps: int = 400
+    first_phase_bytes: int = 500_000
+    shard_tokens: int = 4_000_000
+    steps: int = 200
+    boost: float = 1.5
     learning_rate: float = 0.25
     seed: int = 1
 
@@ -83,8 +86,10 @@ def _tokenized(texts: DataFrame, subwords: Subwords, settings: TrainingSettings)
         packed = to_binary(ids.astype(np.min_scalar_type(subwords.size)), bounds)
         return chunk.drop_columns("text").append_column("n_subwords", np.diff(bounds)).append_column("ids", packed)
 
-    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(4 ** (settings.phases - 1)))
-    phase = sum(((draw >= 4**passed).cast("int") for passed in range(settings.phases - 1)), F.lit(0))
+    n_bytes = total(texts.where(~F.col("held_out")), F.octet_length("text"))
+    doublings = (n_bytes // settings.first_phase_bytes).bit_length()
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(2**doublings))
+    phase = sum(((draw >= 2**passed).cast("int") for passed in range(doublings)), F.lit(0))
     phased = texts.select("doc_id", F.when(F.col("held_out"), _NOT_TRAINED_ON).otherwise(phase).alias("phase"), "text")
     return materialize(map_chunks(phased, encode, "doc_id BIGINT, phase INT, n_subwords BIGINT, ids BINARY"), ["phase"])
 
@@ -117,7 +122,8 @@ def _after_phase(model: AttentionModel, tokens: DataFrame, n_shards: int, settin
     shards = tokens.select("doc_id", "ids", shard).repartitionById(n_shards, "shard").groupBy("shard")
     change = _summed(shards.applyInArrow(learn, "slot BIGINT, amount BIGINT"), len(model.flat))
     shared.unpersist()
-    return replace(model, flat=(model.flat + change * _CHANGE_UNIT / n_shards).astype(np.float32))
+    boost = settings.boost - (settings.boost - 1) / n_shards
+    return replace(model, flat=(model.flat + change * _CHANGE_UNIT * boost / n_shards).astype(np.float32))
 
 
 def _scored(tokens: DataFrame, model: AttentionModel) -> DataFrame:

@@ -9,34 +9,49 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import owners, run_starts
+from starcast.llm.arrays import owners
 from starcast.llm.tasks import chunks, ship_package
 from starcast.llm.words import Words
 from starcast.storage.scratch import materialize
 
-_CHUNKS_PER_COUNT = 16
+_CHUNKS_PER_COUNT = 8
 _PARTS = "doc_id BIGINT, n_words BIGINT, n_known BIGINT, log_counts DOUBLE"
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """The `count` of every `word`, which is the 64-bit hash of a word with A to Z folded."""
+    """The `count` of every `word`, with A to Z folded."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = (Words.of(chunk["text"], lower=True).hashes() for batch in batches for chunk in chunks(batch, "text"))
-        for words in map(np.concatenate, batched(hashes, _CHUNKS_PER_COUNT)):
-            words.sort()
-            firsts = run_starts(words)
-            yield pa.record_batch({"word": words[firsts].view(np.int64), "count": np.diff(firsts, append=len(words))})
+        words = (Words.of(chunk["text"], lower=True).strings() for batch in batches for chunk in chunks(batch, "text"))
+        for some in map(pa.chunked_array, batched(words, _CHUNKS_PER_COUNT)):
+            yield pa.record_batch(some.value_counts().flatten(), names=["word", "count"])
 
     ship_package(texts.sparkSession)
-    counted = texts.select("text").mapInArrow(count, "word BIGINT, count BIGINT")
+    counted = texts.select("text").mapInArrow(count, "word BINARY, count BIGINT")
     # Rows are already summed within their task, so Spark is kept from trying that again.
     return counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+class _FrequentWords:
+    """Counts, found by a word's hash and confirmed by its bytes. Of words that share a hash, it holds the first."""
+
+    def __init__(self, counts: pa.Table) -> None:
+        words = counts["word"].combine_chunks()
+        hashes = pd.Index(Words.of(words).hashes())
+        kept = np.flatnonzero(~hashes.duplicated())
+        self._hashes, self._words = hashes[kept], pa.concat_arrays([pa.array([b""], words.type), words.take(kept)])
+        self._log_counts = np.append(0, np.log10(counts["count"].to_numpy()[kept] + 1))
+
+    def log_counts(self, words: Words) -> np.ndarray:
+        """log10(c + 1) for each word that is held, and 0 for the others."""
+        places = self._hashes.get_indexer(words.hashes()) + 1
+        return self._log_counts[places] * np.asarray(pc.equal(self._words.take(places), words.strings()), bool)
+
+
 def unigram_scores(texts: DataFrame, training: DataFrame, frequent_words: int = 1_000_000) -> DataFrame:
     """For rows of a distinct `doc_id` and a `text`: `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
@@ -53,30 +68,27 @@ def unigram_scores(texts: DataFrame, training: DataFrame, frequent_words: int =
     for _, least, distinct, tokens in sorted(octaves, reverse=True):
         n_tokens, n_distinct = n_tokens + tokens, n_distinct + distinct
         frequent_from = least if n_distinct <= frequent_words else frequent_from
-    frequent = counts.where(F.col("count") >= frequent_from).toArrow()
-    shared = texts.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["count"].to_numpy()))
+    frequent = counts.where(F.col("count") >= frequent_from).toArrow().sort_by([("count", "descending")])
+    shared = texts.sparkSession.sparkContext.broadcast(_FrequentWords(frequent))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, log_counts = pd.Index(shared.value[0]), np.append(np.log10(shared.value[1] + 1), 0)
         for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
             words = Words.of(chunk["text"], lower=True)
-            hashes = words.hashes().view(np.int64)
-            places = index.get_indexer(hashes)
-            rare = np.flatnonzero(places < 0)
+            log_counts = shared.value.log_counts(words)
+            rare = np.flatnonzero(log_counts == 0)
             rare_bounds = np.searchsorted(rare, words.bounds)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_words": words.counts,
                     "n_known": words.counts - np.diff(rare_bounds),
-                    "log_counts": np.bincount(owners(words.counts), log_counts[places], len(chunk)).astype(float),
-                    "rare": pa.ListArray.from_arrays(rare_bounds, hashes[rare]),
+                    "log_counts": np.bincount(owners(words.counts), log_counts, len(chunk)).astype(float),
+                    "rare": pa.ListArray.from_arrays(rare_bounds, words.strings(rare)),
                 }
             )
 
-    parts = materialize(texts.select("doc_id", "text").mapInArrow(look_up, f"{_PARTS}, rare ARRAY<BIGINT>"))
-    rare_counts = counts.where(F.col("count") < frequent_from)
-    rare = parts.select("doc_id", F.explode("rare").alias("word")).join(rare_counts, "word")
+    parts = materialize(texts.select("doc_id", "text").mapInArrow(look_up, f"{_PARTS}, rare ARRAY<BINARY>"))
+    rare = parts.select("doc_id", F.explode("rare").alias("word")).join(counts, "word")
     rare_parts = rare.select("doc_id", F.lit(0), F.lit(1), F.log10(F.col("count") + 1))
     sums = parts.drop("rare").union(rare_parts).groupBy("doc_id")
     own_tokens = F.sum("n_words") + 1
