@@ -1,4 +1,4 @@
-"""The wording of short public licences and of the usual notices, by SPDX identifier."""
+"""Public licences and the usual notices by SPDX identifier: short ones by wording, and long ones by digest."""
 
 from __future__ import annotations
 
@@ -63,6 +63,59 @@ _FULL_TEXTS = {
     "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
 }
 
+# What `licenses.catalogue_of` gives for the published plain texts: by identifier and opening, the digest for each
+# length. A second length is that of the terms alone, without the appendix on how to apply them.
+_LONG_TEXTS = {
+    ("Apache-2.0", "apache license version 2 0 january 2004 "): {
+        9860: "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+        8844: "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe",
+    },
+    ("Artistic-1.0-Perl", "the artistic license preamble the intent"): {
+        5796: "4834e699353522cfb463bd8b374752ecf02156bb3f5dfb53d0edb502a112a651",
+    },
+    ("BSD-3-Clause", "redistribution and use in source and bin"): {
+        1355: "d0a339eb5454123c6a1f2696aace557e0561866f3fe33b93ffad58ecfcab7060",
+    },
+    ("CC0-1.0", "creative commons legal code cc0 1 0 univ"): {
+        6675: "3633a2c2b2f80628a6560179a9e8d291edd1e4f2cdc17231f3e839a9bba62ddd",
+    },
+    ("GFDL-1.2-only", "gnu free documentation license version 1"): {
+        19539: "9052931302c5d70673b1528e04d697d358165dbf8aa89a10b2951d199d6bbf63",
+    },
+    ("GFDL-1.3-only", "gnu free documentation license version 1"): {
+        21969: "26e634f962eeea2918b0df668d2376688e76988021c3ce3dda556c010844ddaf",
+    },
+    ("GPL-1.0-only", "gnu general public license version 1 feb"): {
+        11724: "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b",
+        9376: "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4",
+    },
+    ("GPL-2.0-only", "gnu general public license version 2 jun"): {
+        17072: "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b",
+        14440: "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39",
+    },
+    ("GPL-3.0-only", "gnu general public license version 3 29 "): {
+        33326: "819b06c3996f37850917e7a4bd9811c4ff2e4e1b9fa0722a8cfb495eab6588cf",
+        30890: "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1",
+    },
+    ("LGPL-2.0-only", "gnu library general public license versi"): {
+        24067: "62c306bba7828a02209a0800a2da19ae063811f86f71a2638a0ef1d8b335004f",
+        22216: "2894b2cb46a2c83844eec54a57337498c55bc0779fe2dbdd14bc94a567a3c32e",
+    },
+    ("LGPL-2.1-only", "gnu lesser general public license versio"): {
+        25152: "b62d04c0ab535d82cb96aefa3f4237155d798a1f839aca5ae98ba49f03f3bc7b",
+        23302: "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3",
+    },
+    ("LGPL-3.0-only", "gnu lesser general public license versio"): {
+        7064: "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",
+    },
+    ("MPL-1.1", "mozilla public license version 1 1 defin"): {
+        22403: "a1ea0c4b634aa7b4256d56525c941092a1facf7d3e96c4ecb68ba71bc6744f7d",
+    },
+    ("MPL-2.0", "mozilla public license version 2 0 defin"): {
+        14299: "2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b",
+    },
+}
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
@@ -121,3 +174,12 @@ def known_texts() -> list[tuple[str, str]]:
             for name in [license_id, *names]
         ]
     return texts
+
+
+def known_digests() -> list[tuple[str, int, str, str]]:
+    """The identifier, length, opening and digest of each long licence."""
+    return [
+        (license_id, length, opening, digest)
+        for (license_id, opening), digests in _LONG_TEXTS.items()
+        for length, digest in digests.items()
+    ]

@@ -2,22 +2,35 @@
 
 Texts that differ in case, punctuation, layout, copyright lines, list numbering or spelling have the same
 canonical form. Its SHA-256 is joined to the digests of a catalogue. Only entire texts match: a document, one of
-its paragraphs or one of its lines. A licence with a changed word, or a mention within a sentence, does not.
+its paragraphs or lines, or for a long licence the stretch of that length which follows its opening words. A licence
+with a changed word, or a mention within a sentence, does not.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.llm.inputs import id_and_text, one_row_per_id
-from starcast.llm.license_texts import known_texts
+from starcast.llm.license_texts import known_digests, known_texts
 from starcast.sources.literals import literal_table
 from starcast.storage.scratch import materialize_counted
 
 # A catalogue with more digests is joined by shuffling.
 MAX_BROADCAST_DIGESTS = 500_000
 
+# A wording of this many characters is looked for anywhere in a document, by its first `OPENING_CHARS`.
+LONG_WORDING = 400
+OPENING_CHARS = 40
+
+# The openings form one pattern, so a catalogue with more different ones is refused.
+MAX_OPENINGS = 5_000
+
+_WORDING = "license_id STRING, length INT, opening STRING, digest STRING"
+
 # Spellings that count as equal, after the SPDX matching guidelines: a word's beginning, and what replaces it.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -46,56 +59,93 @@ SPELLINGS = {
 
 # What opens a line without being part of the terms: comment marks, then a copyright statement or a list number.
 _MARKS = r"[^\p{L}\p{N}\n]*"
-_COPYRIGHT = r"(?:copyright:? *(?:\(c\)|©|\d{4}|[<\[{])|(?:\(c\)|©) *(?:\d{4}|copyright))[^\n]*"
-LINE_OPENING = rf"\n{_MARKS}?(?:{_COPYRIGHT}(?:\n{_MARKS}all rights reserved)?|(?:\d{{1,2}}|[a-h])[.)][ \t])"
+# After "copyright", these words show that the line is the middle of a sentence and not a statement without a year.
+_PROSE = "also|and|disclaimer|for|holder|in|interest|is|law|licen[cs]e|line|notice|of|on|or|owner|permission|statement"
+_SIGN = rf"copyright:? *(?:\(c\)|©|\d{{4}}|[<\[{{])|(?:\(c\)|©) *(?:\d{{4}}|copyright)|copyright (?!(?:{_PROSE})s?\b)"
+# A statement ends with its line, or before a word with which terms begin. On a long line it ends with its sentence.
+_TERMS = "permission|redistribution|licen[cs]ed under|released under|distributed under|this|everyone|spdx"
+_HOLDERS = rf"[^\n]{{0,160}}?(?=\n|\z|\b(?:{_TERMS})\b)|[^\n.]{{0,160}}\."
+_COPYRIGHT = rf"(?:{_SIGN})(?:{_HOLDERS})(?:\n{_MARKS}all rights reserved)?"
+LINE_OPENING = rf"\n{_MARKS}?(?:{_COPYRIGHT}|(?:\d{{1,2}}|[a-h])[.)][ \t])"
 PUNCTUATION = r"[^\p{L}\p{N}\n]+"
 
 
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """For rows of `license_id` and `text`: the `length`, `opening` and `digest` of each wording that is not empty."""
+    wordings = _canonical(texts.select("license_id", _plain_lines(F.col("text")).alias("wording")))
+    figures = F.length("wording"), F.substring("wording", 1, OPENING_CHARS), F.sha2("wording", 256)
+    return wordings.where("wording <> ''").select("license_id", *figures).toDF(*StructType.fromDDL(_WORDING).names)
+
+
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """`license_id` and `text` of the short licences, headers and notices in `license_texts`."""
-    return literal_table(spark, known_texts(), "license_id STRING, text STRING")
+    """The licences, headers and notices of `license_texts`."""
+    short = catalogue_of(literal_table(spark, known_texts(), "license_id STRING, text STRING"))
+    return short.union(literal_table(spark, known_digests(), _WORDING))
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """A catalogue from a folder with one `<license_id>.txt` per licence, as the SPDX licence list has."""
     files = spark.read.text(path, wholetext=True)
     license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return files.select(license_id.alias("license_id"), F.col("value").alias("text"))
+    return catalogue_of(files.select(license_id.alias("license_id"), F.col("value").alias("text")))
 
 
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One row per document: its `canonical_sha256`, `is_license_text`, and the sorted `licenses` that it states.
 
-    `is_license_text` says that the whole document is a catalogue text. A null or blank text has the digest of the
-    empty string and states nothing. Texts of any length are read whole. If several licences share a wording, all
-    are listed. Ids follow `one_row_per_id`, and an empty table gives an empty result.
+    `is_license_text` says that the whole document is a catalogue text; notices that such a text quotes are not
+    listed. A null or blank text has the digest of the empty string and states nothing. Texts of any length are read
+    whole. If several licences share a wording, all are listed. Ids follow `one_row_per_id`, and an empty table gives
+    an empty result.
 
     Args:
-        catalogue: Rows of `license_id` and `text`; by default the `builtin_catalogue`.
+        catalogue: From `catalogue_of`; by default the `builtin_catalogue`.
     """
     catalogue = builtin_catalogue(documents.sparkSession) if catalogue is None else catalogue
-    wordings = _canonical(catalogue.select("license_id", _plain_lines(F.col("text")).alias("wording")))
-    digest = F.when(F.col("wording") != "", F.sha2("wording", 256)).alias("digest")
-    digests, n_digests = materialize_counted(wordings.select("license_id", digest).distinct())
+    catalogue, n_digests = materialize_counted(catalogue.distinct())
+    digests = catalogue.select("digest", "license_id")
 
     plain = one_row_per_id(id_and_text(documents)).select("doc_id", _plain_lines(F.col("text")).alias("plain"))
     parts = F.array_distinct(F.concat(F.array("plain"), F.split("plain", "\n\n"), F.split("plain", "\n")))
-    units = plain.select("doc_id", F.posexplode(parts).alias("part_no", "wording"))
-    hashed = _canonical(units).select("doc_id", "part_no", F.sha2("wording", 256).alias("digest"))
+    units = _canonical(plain.select("doc_id", F.posexplode(parts).alias("part_no", "wording")))
+    own = F.array(F.sha2("wording", 256))
+    candidates = F.when(F.col("part_no") == 0, F.concat(own, _stretch_digests(catalogue))).otherwise(own)
+    hashed = units.select("doc_id", "part_no", F.posexplode(candidates).alias("stretch_no", "digest"))
     looked_up = hashed.join(F.broadcast(digests) if n_digests <= MAX_BROADCAST_DIGESTS else digests, "digest", "left")
 
-    is_whole, is_known = F.col("part_no") == 0, F.col("license_id").isNotNull()
+    is_whole, is_known = F.col("part_no") + F.col("stretch_no") == 0, F.col("license_id").isNotNull()
+    is_license_text, as_a_whole = F.bool_or(is_whole & is_known), F.collect_set(F.when(is_whole, F.col("license_id")))
     return (
         looked_up.where(is_whole | is_known)
         .groupBy("doc_id")
         .agg(
             F.max(F.when(is_whole, F.col("digest"))).alias("canonical_sha256"),
-            F.bool_or(is_whole & is_known).alias("is_license_text"),
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
+            is_license_text.alias("is_license_text"),
+            F.sort_array(F.when(is_license_text, as_a_whole).otherwise(F.collect_set("license_id"))).alias("licenses"),
         )
     )
 
 
+def _stretch_digests(catalogue: DataFrame) -> Column:
+    """The digests of the stretches of `wording` that open like a long catalogue text and have that text's length."""
+    long = catalogue.where(F.col("length") >= LONG_WORDING).groupBy("opening").agg(F.collect_set("length"))
+    lengths = dict(long.limit(MAX_OPENINGS + 1).collect())
+    if len(lengths) > MAX_OPENINGS:
+        raise ValueError(f"the catalogue's long texts open in more than {MAX_OPENINGS} ways")
+    if not lengths:
+        return F.array().cast("array<string>")
+
+    def digests_of(stretch: Column) -> Column:
+        wanted = F.from_json(F.lit(json.dumps(lengths)), "MAP<STRING, ARRAY<INT>>")[stretch.substr(1, OPENING_CHARS)]
+        return F.transform(wanted, lambda length: F.sha2(F.left(stretch, length), 256))
+
+    # Only the lookahead captures, so stretches may overlap. The first letter spares most places the alternatives.
+    longest = "|".join(f"{opening}.{{0,{max(own) - OPENING_CHARS}}}" for opening, own in lengths.items())
+    initials = "".join({opening[0] for opening in lengths})
+    stretches = F.regexp_extract_all(F.concat(F.lit(" "), "wording"), F.lit(f" (?=[{initials}])(?=({longest}))"))
+    return F.flatten(F.transform(stretches, digests_of))
+
+
 def _plain_lines(text: Column) -> Column:
     """Lower-case words and numbers between single spaces, line for line."""
     lines = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
