@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. All but the last return the columns they were given, extra ones
-included. Rows without an id are left out, and rows that share one count once (`one_row_per_id`). An empty table
-passes through as an empty result.
+included. Rows without an id are left out, and rows that share one count once (`one_row_per_id`). Very long texts
+are judged whole like any other, and an empty table passes through as an empty result.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from starcast.llm.exact import find_exact_copies
 from starcast.llm.inputs import one_row_per_id, read_corpus_table
 from starcast.llm.jaccard import near_duplicate_components
 from starcast.llm.language import LanguageIdentifier
-from starcast.llm.mixing import mix_documents
-from starcast.llm.queries import TRAINING_MIXTURE, packing_manifest
+from starcast.llm.packing import assemble_sequences, cut_documents, place_pieces
+from starcast.llm.queries import TRAINING_MIXTURE
+from starcast.llm.subwords import Subwords
 from starcast.llm.tasks import run_step
+from starcast.llm.token_budget import mix_subwords
 from starcast.storage.scratch import materialize_counted
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -50,13 +52,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, whole, the documents that the mixture uses. It uses none without words; null labels form a leaf."""
-    return _only(docs, mix_documents(docs, SINGLE_EPOCH_MIXTURE))
+    """Keep each leaf's budget of subwords: its last document is cut to fit, and `n_chars` with it.
+
+    A text without subwords is not used, and null labels form a leaf.
+    """
+    uses = mix_subwords(docs, SINGLE_EPOCH_MIXTURE, Subwords(spark))
+    rows, chosen = one_row_per_id(docs), _stored_for_joining(uses.select("doc_id", "kept_chars"))
+    kept_chars = chosen["kept_chars"]
+    if_cut = {"text": F.left(rows["text"], kept_chars), "n_chars": kept_chars}
+    columns = (
+        F.coalesce(if_cut[name].cast(kind), rows[name]).alias(name) if name in if_cut else rows[place]
+        for place, (name, kind) in enumerate(rows.dtypes)
+    )
+    return rows.join(chosen, rows["doc_id"] == chosen["doc_id"]).select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in sequences of 4,096 tokens, one result row per piece. A null text is its end id alone."""
-    return packing_manifest(docs)
+    """The sequences of 4,096 ids to train on, one per row, with their documents. A null text is its end id alone."""
+    return assemble_sequences(place_pieces(cut_documents(one_row_per_id(docs), Subwords(spark))))
 
 
 STAGES = [
@@ -76,8 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _stored_for_joining(decisions: DataFrame) -> DataFrame:
+    stored, n_rows = materialize_counted(decisions)
+    return F.broadcast(stored) if n_rows <= MAX_BROADCAST_IDS else stored
+
+
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    ids, n_ids = materialize_counted(chosen.select("doc_id"))
-    ids = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids
-    rows = one_row_per_id(docs)
+    rows, ids = one_row_per_id(docs), _stored_for_joining(chosen.select("doc_id"))
     return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_semi")

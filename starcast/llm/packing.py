@@ -2,7 +2,8 @@
 
 A piece longer than capacity / (k + 1) and at most capacity / k is in class k, and a sequence of that class
 holds exactly k pieces. No task therefore needs to know what another has packed. Plain harmonic packing pads
-about a fifth of every sequence; here documents are first cut so that each piece nearly fills its slot.
+about a fifth of every sequence; here documents are first cut so that each piece nearly fills its slot. Only
+the pieces that are too few for a last sequence of their class share one with other classes.
 
     pieces = cut_documents(documents, Subwords(spark))
     sequences = assemble_sequences(place_pieces(pieces))
@@ -32,7 +33,7 @@ class PackingSettings:
     Attributes:
         capacity: Most tokens in a sequence.
         end_id: Follows the ids of every document.
-        classes: Pieces of which this many or more fit into a sequence form one class of small pieces.
+        uncut_class: Pieces of this class and the higher ones fit their slots well enough, and are never cut.
         slack: Share of its slot that a piece may leave empty; a worse fit is cut. At 1, only documents longer
             than a sequence are cut.
         shard_pieces: About how many pieces one task packs at a time.
@@ -40,13 +41,13 @@ class PackingSettings:
 
     capacity: int = 4096
     end_id: int = 2
-    classes: int = 8
+    uncut_class: int = 16
     slack: float = 0.02
     shard_pieces: int = 20_000
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.classes, self.shard_pieces) < 1 or not 0 <= self.slack <= 1:
-            raise ValueError("capacity, classes and shard_pieces must be positive, and slack must lie in [0, 1]")
+        if min(self.capacity, self.uncut_class, self.shard_pieces) < 1 or not 0 <= self.slack <= 1:
+            raise ValueError("capacity, uncut_class and shard_pieces must be positive, and slack must lie in [0, 1]")
 
 
 def piece_lengths(tokens: int, settings: PackingSettings) -> list[int]:
@@ -55,7 +56,7 @@ def piece_lengths(tokens: int, settings: PackingSettings) -> list[int]:
     lengths = [settings.capacity] * whole
     while rest:
         size_class = settings.capacity // rest
-        fits = size_class >= settings.classes or rest >= (1 - settings.slack) * (settings.capacity // size_class)
+        fits = size_class >= settings.uncut_class or rest >= (1 - settings.slack) * (settings.capacity // size_class)
         lengths.append(rest if fits else settings.capacity // (size_class + 1))
         rest -= lengths[-1]
     return lengths
@@ -90,8 +91,9 @@ def cut_documents(documents: DataFrame, subwords: Subwords, settings: PackingSet
 
 
 def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
-    """Give each piece a `sequence_id` and its `offset` there, gapless from 0. Other columns are carried along.
+    """Give each piece a `sequence_id` and its `offset` there, gapless from 0.
 
+    Columns of those two names are replaced, so placed pieces can be placed again. All others are carried along.
     Pieces are hashed into shards that are packed independently. Ties in length go to the smaller `doc_id` and
     `start`, so the layout does not depend on the order or partitioning of the input.
     """
@@ -117,25 +119,26 @@ def place_pieces(pieces: DataFrame, settings: PackingSettings = PackingSettings(
 
 
 def assemble_sequences(placed: DataFrame, settings: PackingSettings = PackingSettings(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: `n_tokens`, the `offsets` of its pieces for attention masks, and `ids`.
+    """One row per sequence: `n_tokens`, `ids`, and the `offsets`, `doc_ids` and `starts` of its pieces.
 
     `ids` is padded to the capacity, unless the sequence's length is a power of two.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids"))).alias("pieces")
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     padded = F.rpad(joined, 4 * settings.capacity, F.lit(pad_id.to_bytes(4, "little")))
     ids = F.when(F.bit_count("n_tokens") == 1, joined).otherwise(padded)
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
+    origins = (F.col("pieces")[name].alias(f"{name}s") for name in ("offset", "doc_id", "start"))
+    return sequences.select("sequence_id", "n_tokens", ids.alias("ids"), *origins)
 
 
 def _harmonic_bins(lengths: np.ndarray, settings: PackingSettings) -> np.ndarray:
-    """The bin of each of the descending lengths. Small pieces, and those a class has left over, share bins."""
+    """The bin of each of the descending lengths. What the classes have left over shares bins."""
     size_class = settings.capacity // lengths
     firsts = run_starts(size_class)
     counts = np.diff(firsts, append=len(lengths))
     per_bin = size_class[firsts]
-    full_bins = np.where(per_bin < settings.classes, counts // per_bin, 0)
+    full_bins = counts // per_bin
     bin_in_class = ranges(0, counts) // size_class
     bins = np.repeat(bounds_of(full_bins)[:-1], counts) + bin_in_class
     loose = bin_in_class >= np.repeat(full_bins, counts)

@@ -69,7 +69,8 @@ def test_empty_table(spark, no_documents):
 
 
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(table):
-    placed = table([(n, 0, n, b"\1\0\0\0" * n) for n in (2, 3)], "sequence_id INT, offset INT, length INT, ids BINARY")
+    rows = [(n, 0, n, n, 0, b"\1\0\0\0" * n) for n in (2, 3)]
+    placed = table(rows, f"{PIECES}, sequence_id INT, offset INT, ids BINARY")
     sequences = sorted(assemble_sequences(placed, PackingSettings(capacity=5), pad_id=7).collect())
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [[1, 1], [1, 1, 1, 7, 7]]
 
@@ -83,11 +84,18 @@ def test_pieces_fill_their_slots():
 def test_a_class_puts_a_fixed_count_in_each_sequence_and_pools_what_is_left(table):
     lengths = [12, 6, 6, 5, 4, 4, 4, 4, 2, 1]
     pieces = table([(n, 0, length) for n, length in enumerate(lengths)], PIECES)
-    placed = place_pieces(pieces, PackingSettings(12, classes=4))
+    placed = place_pieces(pieces, PackingSettings(12))
     contents = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list("length"), False))
     assert_same_rows(contents, [(0, [12]), (1, [6, 6]), (2, [4, 4, 4]), (3, [5, 4, 2, 1])])
 
 
+def test_short_pieces_are_packed_by_class_too(table):
+    pieces = table([(n, 0, 20 + n % 300) for n in range(15_000)], PIECES)
+    classes = place_pieces(pieces).groupBy("sequence_id").agg(F.collect_list(F.floor(4096 / F.col("length"))))
+    pooled = Counter(size_class for _, own in classes.collect() if own != [len(own)] * len(own) for size_class in own)
+    assert all(count < size_class for size_class, count in pooled.items())
+
+
 def test_the_layout_ignores_the_order_of_the_input(table):
     rows, settings = [(n, 0, n % 7 + 1) for n in range(200)], PackingSettings(16, shard_pieces=50)
     assert_same_rows(place_pieces(table(rows, PIECES), settings), place_pieces(table(rows[::-1], PIECES), settings))

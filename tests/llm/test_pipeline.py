@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
+from functools import cache
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starcast.llm.mixing import leaf_budgets
 from starcast.llm.queries import EXACT_DUPLICATES_SQL, NEAR_DUPLICATES_SQL
+from starcast.llm.subwords import DEFAULT_VOCABULARY
 from tests.comparison import sql_rows
 from tests.llm.corpus import odd_documents, words_of
 
@@ -17,13 +22,33 @@ def ids(data_dir, statement="FROM documents", condition="true"):
     return sorted(row[0] for row in sql_rows(str(data_dir), f"SELECT doc_id FROM ({statement}) WHERE {condition}"))
 
 
-def words_by_leaf(data_dir):
+@cache
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+
+
+@cache
+def tokens_of(text):
+    return [*tokenizer().encode(text, add_special_tokens=False).ids, 2]
+
+
+def tokens_by_leaf(data_dir):
     totals, domains = Counter(), corpus_pipeline.SINGLE_EPOCH_MIXTURE.source_domains
     for text, lang, source in sql_rows(str(data_dir), "SELECT text, lang, source FROM documents"):
-        totals[domains[source], lang, source] += len(words_of(text))
+        totals[domains[source], lang, source] += len(tokens_of(text))
     return totals
 
 
+def unpacked(sequences):
+    """Each document's ids, put together again from the sequences."""
+    pieces = defaultdict(list)
+    for row in sequences.collect():
+        contents = np.split(np.frombuffer(row.ids, "<u4")[: row.n_tokens], row.offsets[1:])
+        for doc_id, start, content in zip(row.doc_ids, row.starts, contents):
+            pieces[doc_id].append((start, content.tolist()))
+    return {doc_id: [token for _, content in sorted(own) for token in content] for doc_id, own in pieces.items()}
+
+
 def test_sample(spark, sample_dir, tmp_path, monkeypatch):
     def recording(name, stage):
         def record_input(session, docs, sf_dir):
@@ -34,21 +59,27 @@ def test_sample(spark, sample_dir, tmp_path, monkeypatch):
         return name, record_input
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [recording(*stage) for stage in corpus_pipeline.STAGES])
-    pieces = corpus_pipeline.run(spark, sample_dir)
+    sequences = corpus_pipeline.run(spark, sample_dir)
     raw, identified, distinct, distant, mixed = (tmp_path / name for name, _ in corpus_pipeline.STAGES)
     assert len(ids(identified)) > 0.99 * len(ids(raw))
     assert ids(distinct) == ids(identified, EXACT_DUPLICATES_SQL, "kept") != ids(identified)
     assert ids(distant) == ids(distinct, NEAR_DUPLICATES_SQL, "doc_id = component_id") != ids(distinct)
     assert set(ids(mixed)) < set(ids(distant))
-    assert words_by_leaf(mixed) >= Counter(leaf_budgets(words_by_leaf(distant), corpus_pipeline.SINGLE_EPOCH_MIXTURE))
-    assert sorted(row.doc_id for row in pieces.where("start = 0").collect()) == ids(mixed)
+
+    budgets, taken = leaf_budgets(tokens_by_leaf(distant), corpus_pipeline.SINGLE_EPOCH_MIXTURE), tokens_by_leaf(mixed)
+    shortfalls = Counter(budget - taken[leaf] for leaf, budget in budgets.items())
+    assert set(shortfalls) <= {0, 1, 2} and shortfalls[0] > 0.9 * len(budgets)
+    texts, whole = (dict(sql_rows(str(stage), "SELECT doc_id, text FROM documents")) for stage in (mixed, distant))
+    assert all(whole[doc_id].startswith(text) for doc_id, text in texts.items())
+    assert ids(mixed, condition="n_chars <> length(text)") == []
+    assert unpacked(sequences) == {doc_id: tokens_of(text) for doc_id, text in texts.items()}
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows(spark, unruly_documents, odd_dir, name):
     result = dict(corpus_pipeline.STAGES)[name](spark, unruly_documents, odd_dir)
     if name == "packing":
-        assert result.where("start = 0").count() == unruly_documents.count()
+        assert unpacked(result) == {doc_id: tokens_of(text or "") for doc_id, text, *_ in odd_documents()}
         return
     kept = sorted(row.doc_id for row in result.collect())
     assert result.dtypes == unruly_documents.dtypes and len(set(kept)) == len(kept) > 40
