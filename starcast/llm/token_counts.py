@@ -1,28 +1,30 @@
 """Exact token counts, from batch encoding in tasks that hand back only the lengths.
 
 A tokenizer needs a hundred times a text's size in memory. Long texts are therefore cut into pieces at places where
-that changes no token, and the pieces are encoded in batches of about equal bytes rather than equal rows. Nothing is
-shuffled.
+that changes no token, and the pieces are encoded in batches of about equal bytes rather than equal rows. Where the end
+of every word is such a place, texts are cut there too, and each worker encodes a word only once. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starcast.llm.arrays import bounds_of
+from starcast.llm.arrays import bounds_of, from_binary
 from starcast.llm.inputs import id_and_text
 from starcast.llm.tasks import map_chunks, slices
+from starcast.llm.words import WHITE_SPACE, WordMemo, Words, is_blank
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -49,6 +51,14 @@ class JsonTokenizer:
         self.boundary = re.compile("|".join(kinds)) if kinds else None
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.context = _CONTEXT + max((len(token.content) for token in added), default=0)
+        spans_words = any(token.rstrip or re.search(r"\s", token.content) for token in added)
+        self.cuts_at_words = _WORD_END in kinds and not spans_words and self._encodes_words_alike()
+
+    def _encodes_words_alike(self) -> bool:
+        """Rules out a tokenizer that treats the start of a text differently, for instance by adding a space."""
+        probe = "".join(f"It's 42, café.{chr(byte) * run}" for byte in WHITE_SPACE for run in (1, 2, 3))
+        words = spaced_words(pa.array([probe])).strings().to_pylist()
+        return self.ids(probe) == [token for word in words for token in self.ids(word.decode())]
 
     def _splits(self, sample: str) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -65,6 +75,7 @@ class PieceTokenizer:
     """A SentencePiece model. Unless one of its pieces goes on past the end of a word, no token spans a space."""
 
     context = _CONTEXT
+    cuts_at_words = False
 
     def __init__(self, definition: bytes) -> None:
         self._model = SentencePieceProcessor(model_proto=definition)
@@ -82,12 +93,26 @@ AnyTokenizer = JsonTokenizer | PieceTokenizer
 _FORMATS = {".json": JsonTokenizer, ".model": PieceTokenizer}
 
 
-@lru_cache(maxsize=2)
 def load_tokenizer(suffix: str, definition: bytes) -> AnyTokenizer:
-    """Python workers outlive their tasks, so each builds a tokenizer once."""
     return _FORMATS[suffix](definition)
 
 
+def spaced_words(texts: pa.Array) -> Words:
+    """Cut texts without nulls into words, each with the white space before it.
+
+    A cut must not follow one of Unicode's other spaces. It is therefore made only after a visible ASCII character
+    or one from U+00C0 to U+07FF, which has none.
+    """
+    data, offsets = from_binary(texts, np.uint8)
+    ends_word = data - np.uint8(0x21) <= 0x7E - 0x21
+    ends_word[1:] |= (data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3) & (data[1:] >= 0x80)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1 : len(data)] = ends_word[:-1] & is_blank(data[1:])
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return Words(data, cuts.repeat(2)[1:-1], np.searchsorted(cuts, offsets))
+
+
 def safe_pieces(text: str, tokenizer: AnyTokenizer, size: int) -> Iterator[str]:
     """Pieces of `size` characters or a few more, whose tokens together are those of the text.
 
@@ -110,13 +135,33 @@ def safe_pieces(text: str, tokenizer: AnyTokenizer, size: int) -> Iterator[str]:
 
 def token_lengths(texts: Sequence[str], tokenizer: AnyTokenizer, piece_chars: int, batch_bytes: int) -> np.ndarray:
     """The number of tokens in each text."""
-    by_text = [list(safe_pieces(text, tokenizer, piece_chars)) for text in texts]
+    by_text = [[*safe_pieces(text, tokenizer, piece_chars)] if len(text) > piece_chars else (text,) for text in texts]
     pieces = [piece for own in by_text for piece in own]
     batches = slices(np.array([len(piece.encode()) for piece in pieces]), batch_bytes)
     lengths = np.array([length for batch in batches for length in tokenizer.lengths(pieces[batch])])
     return np.diff(bounds_of(lengths)[bounds_of(np.array([len(own) for own in by_text]))])
 
 
+@lru_cache(maxsize=2)
+def token_counter(suffix: str, definition: bytes, piece_chars: int, batch_bytes: int) -> Callable[[pa.Array], pa.Array]:
+    """A function from binary texts to their numbers of tokens. Python workers outlive their tasks, and so does it."""
+    tokenizer = load_tokenizer(suffix, definition)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        decoded = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+        return pa.array(token_lengths(decoded, tokenizer, piece_chars, batch_bytes))
+
+    if not tokenizer.cuts_at_words:
+        return encode
+    memo = WordMemo(encode)
+
+    def encode_new_words(texts: pa.Array) -> pa.Array:
+        words = spaced_words(texts)
+        return pa.array(np.diff(bounds_of(memo.answers(words).to_numpy())[words.bounds]))
+
+    return encode_new_words
+
+
 def count_tokens(
     documents: DataFrame,
     vocabulary: str | None = None,
@@ -145,10 +190,9 @@ def count_tokens(
     definition = documents.sparkSession.sparkContext.broadcast(file.read_bytes())
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        raw = chunk["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
-        texts = [text.decode(errors="replace") for text in raw]
-        n_tokens = token_lengths(texts, load_tokenizer(suffix, definition.value), piece_chars, batch_bytes)
-        return pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": list(map(len, raw)), "n_tokens": n_tokens})
+        texts = chunk["text"].cast(pa.large_binary()).fill_null(b"")
+        n_tokens = token_counter(suffix, definition.value, piece_chars, batch_bytes)(texts)
+        return pa.record_batch({"doc_id": chunk["doc_id"], "n_bytes": pc.binary_length(texts), "n_tokens": n_tokens})
 
     counts = map_chunks(id_and_text(documents), count, "doc_id BIGINT, n_bytes BIGINT, n_tokens BIGINT")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)

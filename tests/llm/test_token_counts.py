@@ -4,21 +4,32 @@ from __future__ import annotations
 
 import os
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm import queries
-from starcast.llm.token_counts import JsonTokenizer, count_tokens, load_tokenizer, safe_pieces, token_lengths
+from starcast.llm.token_counts import (
+    JsonTokenizer,
+    count_tokens,
+    load_tokenizer,
+    safe_pieces,
+    spaced_words,
+    token_counter,
+    token_lengths,
+)
 from tests.comparison import assert_same_rows, sql_rows
-from tests.llm.corpus import TEXTS
+from tests.llm.corpus import COLLIDING_WORDS, TEXTS
 
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
@@ -58,6 +69,34 @@ def test_no_cut_changes_a_token(name, text, size):
     assert [token for piece in safe_pieces(text, tokenizer_of(name), size) for token in encode(piece)] == encode(text)
 
 
+@pytest.mark.parametrize("name", VOCABULARIES[:2])
+@settings(max_examples=1500, deadline=None, derandomize=True)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=3))
+def test_no_cut_at_the_end_of_a_word_changes_a_token(name, texts):
+    encode, words = whole_encoder(name), spaced_words(pa.array(texts, pa.string()))
+    by_word = [encode(word.decode()) for word in words.strings().to_pylist()]
+    assert tokenizer_of(name).cuts_at_words
+    assert [sum(by_word[start:end], []) for start, end in pairwise(words.bounds)] == list(map(encode, texts))
+
+
+@pytest.mark.parametrize("change", ["none", "adds_a_leading_space", "a_special_string_swallows_spaces"])
+def test_words_are_only_encoded_alone_where_that_changes_nothing(change):
+    tokenizer, texts = Tokenizer.from_file(str(path_of(VOCABULARIES[0]))), ["a\nb\tc [x]   d", *COLLIDING_WORDS]
+    if change == "adds_a_leading_space":
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    elif change == "a_special_string_swallows_spaces":
+        tokenizer.add_special_tokens([AddedToken("[x]", rstrip=True)])
+    count = token_counter(".json", tokenizer.to_str().encode(), 100, 1000)
+    for some in (texts, texts[::-1]):
+        expected = [len(tokenizer.encode(text, add_special_tokens=False)) for text in some]
+        assert count(pa.array(some).cast(pa.binary())).to_pylist() == expected
+
+
+def test_a_text_of_twenty_megabytes(spark):
+    documents = spark.sql("SELECT 1L AS doc_id, repeat(' two words,\\n', 1700000) AS text")
+    assert_same_rows(count_tokens(documents), [(1, 20_400_000, 6_800_000, True)])
+
+
 @pytest.mark.parametrize("unit", ["two words ", "line\n", "中文没有空格。", "aGVsbG8+/9x", "<|endoftext|>a,"])
 def test_a_long_text_reaches_the_tokenizer_in_even_batches(unit):
     tokenizer, texts = tokenizer_of(VOCABULARIES[0]), [unit * 20_000, *["short"] * 5_000]
