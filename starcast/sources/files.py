@@ -198,7 +198,8 @@ def check_replaceable(spark: SparkSession, path: str, single_file: bool = False)
         raise IsADirectoryError(f"{path} is a folder, which a single file does not replace")
     names = _content_names(spark, path)
     is_one_csv = all(fnmatch(name, "part-*.csv") if holds_parts else name == PurePosixPath(path).name for name in names)
-    if names and not (is_one_csv and _CsvFiles(spark, [path]).header == _PREDICTION_HEADER):
+    is_ours = PartFolder(spark, path).uses_manifests()
+    if names and not (is_one_csv and (is_ours or _CsvFiles(spark, [path]).header == _PREDICTION_HEADER)):
         raise FileExistsError(f"{path} holds something other than earlier predictions")
 
 
