@@ -119,13 +119,20 @@ def describe_records(records: DataFrame) -> DataFrame:
 
 
 def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write a new folder with one WARC file per partition, each in the order of `record_no`."""
+    """Write a new folder with one WARC file per partition, each in the order of `record_no`.
+
+    Null and empty records are left out, repeated ones are written each time, and an empty table gives an empty file.
+    """
+    records = records.where(F.length("record") > 0)
     content = F.substring("record", 1, F.length("record") - len(BLANK_LINE)).cast("string")
     records.sortWithinPartitions("record_no").select(content).write.text(path, compression, lineSep=BLANK_LINE)
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files of up to 2 GB each, numbered from 0 by file name and position."""
+    """The records of plain or gzipped WARC files of up to 2 GB each, numbered from 0 by file name and position.
+
+    An empty file has no records, and one that is cut short or malformed fails the job.
+    """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in (row for batch in batches for row in zip(batch["path"], batch["content"])):

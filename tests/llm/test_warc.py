@@ -51,6 +51,17 @@ def test_odd_rows(spark, table, cluttered, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/archive/part=payloads").count() == len(_HTML) - 1
 
 
+def test_the_query_equals_comparing_every_pair_of_pages(spark, table, tmp_path):
+    table(ODD_PAGES, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in ODD_PAGES}, []
+    for page_id, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        kind = ("revisit", last) if len(payload) >= 1000 and page_id != last else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert_same_rows(web_archive(spark, str(tmp_path)).select(columns), expected)
+
+
 def test_empty_table(spark, table, tmp_path):
     table([], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert web_archive(spark, str(tmp_path)).collect() == []
@@ -102,6 +113,12 @@ def test_warc_files_hold_the_records_back_to_back(spark, table, tmp_path, compre
     assert_same_rows(read_warc_files(spark, f"{tmp_path}/files"), rows)
 
 
+@pytest.mark.parametrize("records", [[], [None, FOREIGN_RECORDS[0], b"", FOREIGN_RECORDS[0]]], ids=["none", "odd"])
+def test_warc_files_leave_out_null_and_empty_records(spark, table, tmp_path, records):
+    write_warc_files(table(list(enumerate(records)), RECORDS), f"{tmp_path}/files")
+    assert_same_rows(read_warc_files(spark, f"{tmp_path}/files"), list(enumerate(filter(None, records))))
+
+
 def test_a_file_that_is_cut_short_is_refused(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(FOREIGN_RECORDS[0][:-9])
     with pytest.raises(PySparkException, match="wrong length"):
