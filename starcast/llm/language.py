@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -47,6 +48,7 @@ MAX_DUELS = 4096
 _OTHER_FAMILY = "other"
 _MARGIN_SLOPE = 4.0
 _SNIPPET_WORDS = (3, 6, 12)
+_HASHED_AT_ONCE = 1 << 15
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
 # A mask and an odd multiplier for n-grams of one to four bytes.
 _GRAM_MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
@@ -209,11 +211,21 @@ def _decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
 
 
 def _features(text: str, bits: int) -> np.ndarray:
-    """Square roots of n-gram frequencies, a unit vector. Case, digits and ASCII punctuation are left out."""
-    letters = b" ".join([b"", *text.lower().encode().translate(_LETTERS_ONLY).split(), b"\0\0\0"])
-    four_bytes = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,)).copy()
-    slots = (four_bytes & _GRAM_MASKS) * _GRAM_MULTIPLIERS >> (32 - bits)
-    return np.sqrt(np.bincount(slots.ravel(), minlength=1 << bits) * (1 / slots.size))
+    """Square roots of n-gram frequencies, a unit vector. Case, digits and ASCII punctuation are left out.
+
+    N-grams are counted a stretch at a time, so that a long text needs only a few times its own size.
+    """
+    spaced = np.frombuffer(b" %b \0\0\0\0" % text.lower().encode().translate(_LETTERS_ONLY), np.uint8)
+    is_letter = spaced != ord(" ")
+    letters = spaced[:-1][is_letter[:-1] | is_letter[1:]]
+    four_bytes = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,))
+
+    def count(start: int) -> np.ndarray:
+        slots = (four_bytes[start : start + _HASHED_AT_ONCE].copy() & _GRAM_MASKS) * _GRAM_MULTIPLIERS >> (32 - bits)
+        return np.bincount(slots.ravel(), minlength=1 << bits)
+
+    counts = reduce(np.add, map(count, range(0, len(four_bytes), _HASHED_AT_ONCE)))
+    return np.sqrt(counts * (1 / (len(_GRAM_MASKS) * len(four_bytes))))
 
 
 def _fit_duel(examples: pa.Table, settings: LanguageSettings) -> pa.Table:

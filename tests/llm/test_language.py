@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+import tracemalloc
 import zlib
+from collections import Counter
+from itertools import combinations
 from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm.language import LanguageIdentifier, LanguageSettings
+from starcast.llm.language import _GRAM_MULTIPLIERS, LanguageIdentifier, LanguageSettings, Tournament
 from starcast.llm.queries import document_languages
 from starcast.llm.svm import SparseVector, fit_linear_svm
 from tests.comparison import assert_same_rows, sql_rows
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose
+from tests.llm.corpus import DOCUMENTS, SYLLABLES, odd_documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +63,48 @@ def test_the_whole_text_decides_and_a_foreign_script_scores_low(identifier):
     assert languages[0] == "de" and scores[1] < 0.5 < scores[0]
 
 
+def identify_gram_by_gram(identifier, text):
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0.0
+    letters, counts = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode()), Counter()
+    for size, multiplier in enumerate(_GRAM_MULTIPLIERS.ravel().tolist(), 1):
+        for gram, count in Counter(letters[start : start + size] for start in range(len(letters))).items():
+            counts[int.from_bytes(gram, "little") * multiplier % 2**32 >> 32 - identifier.feature_bits] += count
+
+    name, score = None, 1.0
+    for _ in ("family", "language"):
+        tournament = identifier.tournaments[name]
+        worst = dict.fromkeys(tournament.names, math.inf)
+        for (first, second), weights in zip(combinations(tournament.names, 2), tournament.weights.tolist()):
+            margin = sum(weights[slot] * math.sqrt(count / (4 * len(letters))) for slot, count in counts.items())
+            worst[first], worst[second] = min(worst[first], margin), min(worst[second], -margin)
+        name = max(sorted(worst), key=worst.get)
+        score /= 1 + math.exp(-4 * worst[name])
+    return name, score
+
+
+def test_predictions_equal_playing_every_duel_on_counted_grams(identifier, table):
+    expected = [(doc_id, *identify_gram_by_gram(identifier, text)) for doc_id, text, _, _ in odd_documents()]
+    assert_same_rows(identifier.predict(table(odd_documents(), DOCUMENTS)), expected)
+
+
+def test_a_tie_goes_to_the_first_name_in_the_alphabet(identifier):
+    undecided = {level: Tournament(own.names, 0 * own.weights) for level, own in identifier.tournaments.items()}
+    languages, scores = LanguageIdentifier(undecided, identifier.feature_bits).identify(["anything"])
+    assert (languages[0], scores[0]) == ("de", 0.25)
+
+
+def test_a_text_of_twenty_megabytes_needs_a_few_times_its_size(identifier):
+    text = f"{prose(random.Random(6), 3500)}. " * 1000
+    tracemalloc.start()
+    try:
+        languages, _ = identifier.identify([text])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(text) > 20_000_000 and languages[0] == "en" and peak < 5 * len(text)
+
+
 def test_the_model_ignores_the_layout_of_its_input(six_languages, identifier):
     again = LanguageIdentifier.fit(six_languages.repartition(5), LanguageSettings(examples_per_side=50))
     for level, tournament in identifier.tournaments.items():
