@@ -34,6 +34,7 @@ MAX_DEPTH = 22
 _KEY_BITS = 63
 _ENTRY_OVERHEAD_BYTES = 400
 _CROWD_SALTS = 1024
+_BUCKETS_PER_OWNER = 4
 
 # An entry stands for `copies` equal texts, of which the one in row `entry_id` is the best.
 _ENTRY = [("key", pa.int64()), ("entry_id", pa.int64()), ("n_chars", pa.int64()), ("copies", pa.int64())]
@@ -113,7 +114,9 @@ class TextIndex:
             directory = self._with_room_for(entries, moved, touched.mean() or 1.0)
             slots = directory.table(self._spark)
             addressed = entries.join(F.broadcast(slots), _slot(directory.depth) == F.col("slot"))
-            owned = addressed.groupBy("bucket").applyInArrow(_own_bucket, from_arrow_schema(_STORED))
+            n_written = len(np.unique(directory.buckets[directory.versions == version.number]))
+            by_bucket = addressed.repartitionById(_owner_count(self._spark, n_written), "bucket").groupBy("bucket")
+            owned = by_bucket.applyInArrow(_own_bucket, from_arrow_schema(_STORED))
             owned.write.partitionBy("bucket").parquet(f"{version.path}/buckets")
             slots.write.parquet(f"{version.path}/directory")
 
@@ -159,6 +162,11 @@ def find_exact_copies(documents: DataFrame, **index_options: int) -> DataFrame:
     return run_step(spark, lambda: TextIndex(spark, scratch_path(spark), **index_options).add(documents))
 
 
+def _owner_count(spark: SparkSession, n_buckets: int) -> int:
+    """There are more owners as the index grows, so that none reads more, whatever the session's partitions."""
+    return max(1, min(n_buckets, group_count(spark, n_buckets, _BUCKETS_PER_OWNER)))
+
+
 def _slot(depth: int) -> Column:
     return F.shiftright("key", _KEY_BITS - depth)
 

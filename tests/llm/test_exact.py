@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ import pytest
 from starcast.llm.exact import Directory, TextIndex, find_exact_copies
 from starcast.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import TEXTS, prose
+from tests.llm.corpus import TEXTS, odd_documents, prose, words_of
 
 
 def test_sample(spark, sample_dir):
@@ -22,6 +24,22 @@ def test_odd_rows(unruly_documents, odd_dir, options):
     assert_matches_sql(find_exact_copies(unruly_documents, **options), EXACT_DUPLICATES_SQL, odd_dir)
 
 
+def test_the_query_equals_comparing_every_pair_of_texts(spark, odd_dir):
+    texts = {doc_id: text or "" for doc_id, text, _, _ in odd_documents()}
+    squeezed, expected = {doc_id: "".join(words_of(text)).encode() for doc_id, text in texts.items()}, []
+    for doc_id, content in squeezed.items():
+        equals = [other for other in texts if squeezed[other] == content]
+        keep_id = min(equals, key=lambda other: (-len(texts[other]), other))
+        expected.append((doc_id, keep_id, len(equals), doc_id == keep_id, hashlib.sha256(content).hexdigest()))
+    assert_same_rows(exact_duplicates(spark, odd_dir), expected)
+
+
+def test_a_larger_index_has_more_owners_than_the_session_has_partitions(spark, table, tmp_path):
+    TextIndex(spark, str(tmp_path), bucket_bytes=8000).add(table([(n, f"text {n}") for n in range(400)], TEXTS))
+    owners = Counter(part.name.split("-")[1] for part in tmp_path.glob("*/buckets/bucket=*/part-*"))
+    assert len(owners) > int(spark.conf.get("spark.sql.shuffle.partitions")) and max(owners.values()) <= 8
+
+
 def test_empty_table(no_documents):
     assert find_exact_copies(no_documents).collect() == []
 
