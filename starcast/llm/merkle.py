@@ -7,13 +7,14 @@ however large a group is.
 
     manifest = Manifest.build(documents, "manifests/v1")
     altered = Manifest.load(spark, "manifests/v1").verify(documents_today).where("NOT verified")
+    changes = Manifest.build(documents_today, "manifests/v2").changes_since(manifest)
 """
 
 from __future__ import annotations
 
 import math
 from binascii import hexlify
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -130,7 +131,7 @@ class Manifest:
         to one of them can fail the others too. An empty table gives an empty result.
         """
         claims = _with_copy_no(_leaves(documents, self.fields)).select(*_ROW_KEY, F.col("leaf").alias("claimed"))
-        entries = self.spark.read.parquet(f"{self.path}/entries").drop("group")
+        entries = self._entries().drop("group")
         located = materialize(claims.join(entries, _ROW_KEY, "left").select("key.doc_id", "*").drop(*_ROW_KEY))
         is_listed = F.col("tree").isNotNull()
         proven = self._with_proofs(located.where(is_listed), tier=0)
@@ -139,11 +140,40 @@ class Manifest:
         checked = rows.select("doc_id", "leaf", "subroot", root, "proof", folded.alias("folded_root"))
         return checked.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """The `doc_id` of every row that differs between two datasets, from their manifests alone.
+
+        `n_added` counts an id's rows that only this dataset has, and `n_removed` those that only the earlier one
+        has, so an altered row counts in both. Rows without an id count together under null. Blocks with the same
+        root hold the same rows, and only the leaves of the others are compared. A new or removed row shifts all later
+        blocks of its group, so that saves most where rows are altered or appended. Either dataset may be empty.
+        """
+        if list(self.fields) != list(earlier.fields) or "doc_id" not in self.fields:
+            raise ValueError("both manifests must digest the same fields, doc_id among them")
+        sides, sign = {1: self, -1: earlier}, F.col("sign")
+
+        def of_both(table: Callable[[Manifest], DataFrame]) -> DataFrame:
+            return DataFrame.union(*(table(side).withColumn("sign", F.lit(value)) for value, side in sides.items()))
+
+        blocks = of_both(lambda side: _read_tier(side.spark, side.path, 0).select(*_BLOCK_KEY, "root"))
+        unmatched = blocks.groupBy("root").agg(F.sum(sign).alias("surplus")).where("surplus <> 0")
+        differing = materialize(blocks.join(unmatched, "root").select("sign", *_BLOCK_KEY))
+        entries = of_both(lambda side: side._entries().withColumn("block_no", side._block_no()))
+        leaves = entries.join(differing, differing.columns).groupBy("key.doc_id", "leaf").agg(F.sum(sign).alias("sign"))
+        n_added, n_removed = (F.sum(F.greatest(surplus, F.lit(0))) for surplus in (sign, -sign))
+        return leaves.where(sign != 0).groupBy("doc_id").agg(n_added.alias("n_added"), n_removed.alias("n_removed"))
+
+    def _entries(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/entries")
+
+    def _block_no(self) -> Column:
+        return F.shiftright("position", self.block_height)
+
     def _with_proofs(self, leaves: DataFrame, tier: int) -> DataFrame:
         """Add the `proof` to rows that name distinct leaves of a tier by `tree` and `position`."""
         if tier == self.tiers:
             return leaves.withColumn("proof", F.array().cast(PROOF))
-        leaves = leaves.withColumn("block_no", F.shiftright("position", self.block_height))
+        leaves = leaves.withColumn("block_no", self._block_no())
         roots = leaves.select("tree", F.col("block_no").alias("position")).distinct()
         if tier + 1 == self.group_tiers:
             above = self._with_proofs(_in_top_tree(roots), tier + 1).selectExpr("position", "0L", "proof")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +75,23 @@ def test_only_unchanged_rows_are_verified(table, tmp_path):
     assert_same_rows(checked.select("doc_id", F.isnotnull("proof"), "verified"), expected)
 
 
+def test_changes_between_manifests_are_the_difference_of_their_rows(table, tmp_path):
+    copy = (None, "web", None, 4, "copy")
+    before = numbered(24, lambda n: "de" if n % 2 else "en") + [copy] * 4
+    altered = [(0, "web", "en", 0, ""), (1, "web", "fr", 1, "text 1")]
+    after = [*altered, *before[2:], *[copy] * 4, before[9], (50, *copy[1:])]
+    after.remove(before[22])
+    versions = [before, after, []]
+    manifests = [Manifest.build(table(rows, ROWS), f"{tmp_path}/{len(rows)}", block_height=2) for rows in versions]
+    for new, old in [(1, 0), (1, 1), (0, 2), (2, 1)]:
+        sides = Counter(versions[new]), Counter(versions[old])
+        added, removed = (Counter(row[0] for row in (own - other).elements()) for own, other in (sides, sides[::-1]))
+        expected = [(doc_id, added[doc_id], removed[doc_id]) for doc_id in added + removed]
+        assert_same_rows(manifests[new].changes_since(manifests[old]), expected)
+    with pytest.raises(ValueError, match="same fields"):
+        manifests[1].changes_since(replace(manifests[0], fields=["doc_id"]))
+
+
 def test_an_empty_dataset_has_no_root_and_verifies_nothing(table, tmp_path):
     manifest = Manifest.build(table([], ROWS), str(tmp_path))
     assert manifest.root is None and manifest.verify(table([], ROWS)).collect() == []
