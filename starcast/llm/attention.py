@@ -8,6 +8,8 @@ down a Huffman tree, so it is exactly normalised and costs about ten dot product
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,12 +18,19 @@ import numpy as np
 
 from starcast.llm.arrays import bounds_of, owners, ranges, run_starts
 
-# Logits are clipped to this size, which keeps their exponentials finite without a pass for each row's maximum.
-_MAX_LOGIT = 30.0
+# Logits are turned into bits, since powers and logarithms to base two take half the time of natural ones.
+_BITS_PER_NAT = math.log2(math.e)
+
+# They are clipped to this size, which keeps their powers finite without a pass for each row's maximum.
+_MAX_BITS = 30 * _BITS_PER_NAT
 
 # Sizes at which the arrays of a step stay in the processor's cache.
-_ATTENDED_AT_ONCE = 4_000
-_DESCENDED_AT_ONCE = 48_000
+_WINDOWS_AT_ONCE = 121
+_DESCENDED_AT_ONCE = 100_000
+_GATHERED_AT_ONCE = 4_096
+
+# How many rows of one key `_sum_by` takes as a group.
+_SUMMED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -101,30 +110,60 @@ class Weights(NamedTuple):
 
 
 class _Trace(NamedTuple):
-    """What a forward pass leaves for the backward pass."""
+    """What the forward pass over some windows leaves for the backward pass.
 
+    Attributes:
+        queries: Their place among those of all windows.
+        inputs: The embeddings, by window and position.
+        attention: A row per attended position and a column per query. NumPy is fast along such long rows.
+    """
+
+    queries: slice
     inputs: np.ndarray
-    queries: np.ndarray
     attention: np.ndarray
-    mixed: np.ndarray
-    states: np.ndarray
 
 
-class _Descent(NamedTuple):
-    """Every decision on the way to the targets of one depth, in blocks of equal targets.
+class _Blocks(NamedTuple):
+    """Targets in blocks of equal ones. These share their path, so all decisions of a block are one matrix product.
 
     Attributes:
-        forks, signs: By block and level, the fork and -1 or 1 for its first or second branch.
-        vectors: Those forks' weights.
-        states: By block, its targets' states followed by a one. Rows of zeros fill the block up.
-        odds: By block, level and row, the odds against the branch that leads to the target.
+        rows: Each target's row among those of all blocks.
+        sources: Each row's target, or the number of targets if it only fills its block up.
+        branches: The path of every block, one after the other.
+        stacks: For each depth, its number of blocks and the place of their rows and of their branches.
     """
 
-    forks: np.ndarray
-    signs: np.ndarray
-    vectors: np.ndarray
-    states: np.ndarray
-    odds: np.ndarray
+    rows: np.ndarray
+    sources: np.ndarray
+    branches: np.ndarray
+    stacks: list[tuple[int, slice, slice]]
+
+    @classmethod
+    def of(cls, tree: CodeTree, targets: np.ndarray) -> _Blocks:
+        """A block has about as many rows as an id of its depth is expected to fill."""
+        order = _sorting(targets)
+        firsts = run_starts(targets.take(order))
+        by_depth = np.argsort(tree.depths[targets[order[firsts]]], kind="stable")
+        firsts, repeats = firsts[by_depth], np.diff(firsts, append=len(targets))[by_depth]
+        distinct = targets[order[firsts]]
+        depths = tree.depths[distinct].astype(np.int64)
+        heights = np.clip((3 * len(targets) >> depths + 1) + 2, 2, 128)
+        n_blocks = -(-repeats // heights)
+        block_edges, row_edges, branch_edges = (bounds_of(n_blocks * size) for size in (1, heights, depths))
+
+        rows, sources = np.empty_like(order), np.full(row_edges[-1], len(targets))
+        placed, places = order.take(ranges(firsts, repeats)), ranges(row_edges[:-1], repeats)
+        rows[placed], sources[places] = places, placed
+        branches = tree.branches.take(ranges(tree.bounds[distinct].repeat(n_blocks), depths.repeat(n_blocks)))
+        cuts = np.append(run_starts(depths), len(depths))
+        spans = ([slice(*ends) for ends in pairwise(edges[cuts].tolist())] for edges in (row_edges, branch_edges))
+        return cls(rows, sources, branches, list(zip(np.diff(block_edges[cuts]).tolist(), *spans)))
+
+    def operands(self, states: np.ndarray, vectors: np.ndarray, keys: np.ndarray) -> Iterator[tuple]:
+        """For each stack its two places, and by block its rows' `states` and the `vectors` at its branches' `keys`."""
+        for n_blocks, rows, branches in self.stacks:
+            of_rows = states.take(self.sources[rows].reshape(n_blocks, -1), axis=0)
+            yield rows, branches, of_rows, vectors.take(keys[branches].reshape(n_blocks, -1), axis=0)
 
 
 @dataclass(frozen=True)
@@ -176,112 +215,123 @@ class AttentionModel:
         """The natural logarithm of each id's probability after those before it in its window."""
         stride, weights = self.shape.stride, self.weights
         windows, _, real = self.windows(ids, bounds, stride)
-
-        def in_parts(rows: np.ndarray, n_targets: int) -> list[np.ndarray]:
-            return np.array_split(rows, min(len(rows), len(rows) * stride // n_targets + 1))
+        against = np.hstack((-weights.forks, weights.forks)).reshape(-1, self.shape.width + 1)
+        against *= _BITS_PER_NAT
 
         found = []
-        for part in in_parts(windows, _DESCENDED_AT_ONCE):
-            traces = (self._attend(weights, batch, stride) for batch in in_parts(part[:, :-1], _ATTENDED_AT_ONCE))
-            states = np.concatenate([trace.states for trace in traces])
-            rows, descents = self._descend(weights, states, part[:, -stride:].ravel(), _DESCENDED_AT_ONCE)
-            found.append(np.concatenate([np.log(descent.odds + 1).sum(axis=1) for descent in descents], None)[rows])
-        return -np.concatenate(found, dtype=float)[real.ravel()]
+        for part in np.array_split(windows, min(len(windows), len(windows) * stride // _DESCENDED_AT_ONCE + 1)):
+            states = self._attend(weights, part[:, :-1], stride)
+            blocks = _Blocks.of(self.tree, part[:, -stride:].ravel())
+            bits = np.empty(len(blocks.sources), states.dtype)
+            for rows, _, of_rows, vectors in blocks.operands(states, against, blocks.branches):
+                odds = _powers(_side_by_side(vectors.mT.copy().mT, of_rows.mT))
+                odds += 1
+                np.log2(odds, out=odds).sum(axis=0, out=bits[rows])
+            found.append(bits.take(blocks.rows))
+        return np.divide(np.concatenate(found)[real.ravel()], -_BITS_PER_NAT, dtype=float)
 
     def gradients(self, windows: np.ndarray, real: np.ndarray) -> list[tuple]:
         """For each of the `Weights`, the touched rows and the gradient of the log-likelihood there.
 
         Every `real` position is a target, with all the decisions on its path.
         """
-        weights, (n_windows, context), width = self.weights, real.shape, self.shape.width
-        inputs, targets = windows[:, :-1], windows[:, 1:].ravel()
-        trace = self._attend(weights, inputs, context)
-        rows, descents = self._descend(weights, trace.states, targets, len(targets), np.flatnonzero(~real))
-        d_blocks, d_forks = [], []
-        for descent in descents:
-            d_logits = (1 / (descent.odds + 1) - 1) * descent.signs
-            d_blocks.append((d_logits.mT @ descent.vectors[:, :, :-1]).reshape(-1, width))
-            d_forks.append((d_logits @ descent.states).reshape(-1, width + 1))
-
-        d_states = np.concatenate(d_blocks).take(rows, axis=0)
-        d_states[~real.ravel()] = 0
-        d_mixed = (d_states @ weights.value.T).reshape(n_windows, context, width)
-        d_scores = d_mixed @ trace.inputs.mT
-        d_scores -= np.einsum("wtd,wtd->wt", d_mixed, trace.mixed)[:, :, None]
-        d_scores *= trace.attention
-        d_queries = (d_scores @ trace.inputs).reshape(-1, width)
-        d_inputs = d_queries @ weights.query_key.T
-        for part in (d_states, d_scores.mT @ trace.queries, trace.attention.mT @ d_mixed):
-            d_inputs += part.reshape(-1, width)
-        d_distances = np.bincount(np.maximum(self._distances(context), 0).ravel(), d_scores.sum(axis=0).ravel())
-
-        return [
-            _sum_by(inputs.ravel(), d_inputs),
-            _sum_by(np.concatenate([descent.forks for descent in descents], None), np.concatenate(d_forks)),
-            (slice(None), trace.inputs.reshape(-1, width).T @ d_queries),
-            (slice(None), trace.mixed.reshape(-1, width).T @ d_states),
-            (slice(None), d_distances.astype(d_states.dtype)),
-        ]
+        weights, context, width = self.weights, self.shape.context, self.shape.width
+        inputs, padding, traces = windows[:, :-1], np.flatnonzero(~real), []
+        states = self._attend(weights, inputs, context, traces)
+        states[padding] = 0
+        d_states, d_forks = self._descend(weights, states, windows[:, 1:].ravel())
+        d_states[padding] = 0
+
+        # An input acts as a query, as a value and as a key; `d_roles` holds the three side by side.
+        projections = np.ascontiguousarray(np.vstack((weights.query_key.T, weights.value.T, weights.query_key)))
+        value = np.asfortranarray(weights.value)
+        d_projections, d_logits = np.zeros((width, 2 * width), states.dtype), np.zeros((context, context))
+        for queries, embedded, attention in traces:
+            d_own, n_windows = d_states[queries], len(embedded)
+            d_scores = _side_by_side(embedded, _stacked(value @ d_own.T, n_windows))
+            d_scores -= np.einsum("kq,kq->q", d_scores, attention)
+            d_scores *= attention
+            d_logits += np.ones(n_windows, states.dtype) @ d_scores.reshape(context, n_windows, context)
+            d_scores, d_roles = _stacked(d_scores, n_windows), np.empty((n_windows, context, 3, width), states.dtype)
+            np.matmul(d_scores.mT, embedded, out=d_roles[:, :, 0])
+            np.matmul(_stacked(attention, n_windows), d_own.reshape(embedded.shape), out=d_roles[:, :, 1])
+            np.matmul(d_scores, embedded, out=d_roles[:, :, 2])
+            d_roles = d_roles.reshape(-1, 3 * width)
+            d_projections += embedded.reshape(-1, width).T @ d_roles[:, : 2 * width]
+            d_own += d_roles @ projections
+        d_distances = np.bincount(np.maximum(self._distances(context), 0).ravel(), d_logits.ravel())
+
+        dense = d_projections[:, :width], d_projections[:, width:], d_distances.astype(states.dtype)
+        return [_sum_by(inputs.ravel(), d_states), d_forks, *((np.arange(len(part)), part) for part in dense)]
 
     def _distances(self, n_queries: int) -> np.ndarray:
+        """From each position of a window, by row, to each of its last `n_queries`."""
         context = self.shape.context
-        return np.arange(context - n_queries, context)[:, None] - np.arange(context)
-
-    def _attend(self, weights: Weights, ids: np.ndarray, n_queries: int) -> _Trace:
-        """Masked attention from the last `n_queries` positions of each window to the positions up to their own."""
-        inputs = weights.embeddings.take(ids, axis=0)
-        states = weights.embeddings.take(ids[:, -n_queries:].ravel(), axis=0)
-        queries = (states @ weights.query_key).reshape(len(ids), n_queries, -1)
-        distances = self._distances(n_queries)
-        attention = queries @ inputs.mT
-        np.exp(np.clip(attention, -_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
-        attention *= np.exp(weights.distance_biases)[distances] * (distances >= 0)
-        attention *= 1 / np.einsum("wqk->wq", attention)[:, :, None]
-        mixed = attention @ inputs
-        states += mixed.reshape(states.shape) @ weights.value
-        return _Trace(inputs, queries, attention, mixed, states)
-
-    def _descend(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, scale: int, muted: np.ndarray | None = None
-    ) -> tuple[np.ndarray, list[_Descent]]:
-        """Each target's row among those of all blocks, and the blocks by depth.
-
-        Equal targets share their path, so all decisions of a block are one matrix product.
-
-        Args:
-            scale: A block has as many rows as an id of its depth is expected to fill among this many targets.
-            muted: Targets whose state is taken as zero, like that of the rows which fill a block up.
+        return np.arange(context - n_queries, context) - np.arange(context)[:, None]
+
+    def _attend(self, weights: Weights, ids: np.ndarray, n_queries: int, traces: list | None = None) -> np.ndarray:
+        """Masked attention from the last `n_queries` positions of each window to the positions up to their own.
+
+        Returns their states, each followed by a one, and a last row of zeros. Fills the list of `traces`, if given.
         """
-        tree, order = self.tree, _sorting(targets)
-        firsts = run_starts(targets.take(order))
-        by_depth = np.argsort(tree.depths[targets[order[firsts]]], kind="stable")
-        firsts, repeats = firsts[by_depth], np.diff(firsts, append=len(targets))[by_depth]
-        distinct = targets[order[firsts]]
-        depths = tree.depths[distinct].astype(np.int64)
-        heights = np.clip(1 << scale.bit_length() >> depths + 1, 2, 128)
-        n_blocks = -(-repeats // heights)
-        edges = bounds_of(n_blocks * heights)
-
-        rows, sources = np.empty_like(order), np.full(edges[-1], -1)
-        rows[order.take(ranges(firsts, repeats))] = ranges(edges[:-1], repeats)
-        sources[rows] = np.arange(len(rows))
-        extended = np.ones((len(states) + 1, self.shape.width + 1), states.dtype)
-        extended[:-1, :-1], extended[-1] = states, 0
-        if muted is not None:
-            extended[muted] = 0
-
-        descents = []
-        for start, stop in pairwise([*run_starts(depths).tolist(), len(depths)]):
-            paths = tree.bounds[distinct[start:stop]].repeat(n_blocks[start:stop])
-            branches = tree.branches.take(paths[:, None] + np.arange(depths[start]))
-            signs = (2 * (branches[:, :, None] & 1) - 1).astype(states.dtype)
-            vectors = weights.forks.take(branches >> 1, axis=0)
-            blocks = extended.take(sources[edges[start] : edges[stop]].reshape(len(paths), -1), axis=0)
-            odds = vectors @ blocks.mT
-            odds *= signs
-            np.exp(np.minimum(odds, _MAX_LOGIT, out=odds), out=odds)
-            descents.append(_Descent(branches >> 1, signs, vectors, blocks, odds))
-        return rows, descents
+        width, distances = self.shape.width, self._distances(n_queries)
+        factors = np.tile(np.exp(weights.distance_biases)[distances] * (distances >= 0), _WINDOWS_AT_ONCE)
+        query_key = weights.query_key * _BITS_PER_NAT
+        states = _rows_and_zeros(len(ids) * n_queries, width + 1, self.flat.dtype)
+        for start in range(0, len(ids), _WINDOWS_AT_ONCE):
+            inputs = weights.embeddings.take(ids[start : start + _WINDOWS_AT_ONCE], axis=0)
+            latest = inputs[:, -n_queries:].reshape(-1, width)
+            attention = _powers(_side_by_side(inputs, _stacked(query_key.T @ latest.T, len(inputs))))
+            attention *= factors[:, : len(latest)]
+            attention *= 1 / attention.sum(axis=0)
+            added = (_stacked(attention, len(inputs)).mT @ inputs).reshape(-1, width) @ weights.value
+            added += latest
+            queries = slice(start * n_queries, start * n_queries + len(latest))
+            states[queries, :-1], states[queries, -1] = added, 1
+            if traces is not None:
+                traces.append(_Trace(queries, inputs, attention))
+        return states
+
+    def _descend(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The gradient of all decisions on the way to the targets: at their states, and summed by fork."""
+        blocks, width = _Blocks.of(self.tree, targets), self.shape.width
+        forks, signs = blocks.branches >> 1, 1 - 2 * (blocks.branches & 1).astype(states.dtype)
+        d_rows = _rows_and_zeros(len(blocks.sources), width, states.dtype)
+        d_forks = _rows_and_zeros(len(forks), width + 1, states.dtype)
+        for rows, branches, of_rows, vectors in blocks.operands(states, weights.forks, forks):
+            # The slope of log sigmoid(sign * logit) is (sign - tanh(logit / 2)) / 2, which cannot overflow.
+            slopes = of_rows @ vectors.mT.copy()
+            slopes *= -0.5
+            np.tanh(slopes, out=slopes)
+            slopes += signs[branches].reshape(len(slopes), 1, -1)
+            slopes *= 0.5
+            np.matmul(slopes, vectors[:, :, :-1], out=d_rows[rows].reshape(len(slopes), -1, width))
+            np.matmul(slopes.mT, of_rows, out=d_forks[branches].reshape(vectors.shape))
+        return d_rows.take(np.append(blocks.rows, -1), axis=0), _sum_by(forks, d_forks)
+
+
+def _rows_and_zeros(n_rows: int, width: int, dtype: np.dtype) -> np.ndarray:
+    """Rows yet to be filled, and a last one of zeros with which to pad groups of them."""
+    rows = np.empty((n_rows + 1, width), dtype)
+    rows[-1] = 0
+    return rows
+
+
+def _stacked(matrix: np.ndarray, count: int) -> np.ndarray:
+    """A view of `count` matrices that stand side by side."""
+    return matrix.reshape(len(matrix), count, -1).swapaxes(0, 1)
+
+
+def _side_by_side(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The products of two stacks of matrices, side by side in one."""
+    products = np.empty((left.shape[1], len(right) * right.shape[2]), left.dtype)
+    np.matmul(left, right, out=_stacked(products, len(left)))
+    return products
+
+
+def _powers(bits: np.ndarray) -> np.ndarray:
+    """Two to the clipped values, in their place."""
+    return np.exp2(bits.clip(-_MAX_BITS, _MAX_BITS, out=bits), out=bits)
 
 
 def _sorting(keys: np.ndarray) -> np.ndarray:
@@ -290,10 +340,19 @@ def _sorting(keys: np.ndarray) -> np.ndarray:
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and the sum of each one's rows."""
+    """The distinct keys, and the sum of each one's rows. `values` has one more row, of zeros.
+
+    `reduceat` adds one number at a time, so each key's rows are first summed in groups, whole arrays at once.
+    """
     order = _sorting(keys)
     firsts = run_starts(keys.take(order))
-    return keys.take(order.take(firsts)), np.add.reduceat(values.take(order, axis=0), firsts)
+    repeats = np.diff(firsts, append=len(keys))
+    groups = bounds_of(-(-repeats // _SUMMED_AT_ONCE))
+    sources = np.full(groups[-1] * _SUMMED_AT_ONCE, len(keys))
+    sources[ranges(groups[:-1] * _SUMMED_AT_ONCE, repeats)] = order
+    parts = np.array_split(sources.reshape(-1, _SUMMED_AT_ONCE), len(sources) // _GATHERED_AT_ONCE + 1)
+    sums = np.concatenate([values.take(part.T, axis=0).sum(axis=0) for part in parts])
+    return keys.take(order.take(firsts)), np.add.reduceat(sums, groups[:-1])
 
 
 def train(
@@ -308,6 +367,6 @@ def train(
     for batch in np.array_split(random.permutation(len(windows)), min(steps, len(windows))):
         gradients = trained.gradients(windows.take(batch, axis=0), real.take(batch, axis=0))
         for values, seen, (rows, gradient) in zip(weights, squares, gradients):
-            seen[rows] = grown = seen[rows] + gradient * gradient
-            values[rows] += learning_rate * gradient / np.sqrt(grown)
+            seen[rows] = grown = seen.take(rows, axis=0) + gradient * gradient
+            values[rows] = values.take(rows, axis=0) + learning_rate * gradient / np.sqrt(grown)
     return trained.flat - model.flat
