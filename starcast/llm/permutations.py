@@ -1,31 +1,39 @@
 """Approximate largest-inner-product search with a permutation index (Amato and Savino, 2008).
 
 A vector is represented by its nearest pivots, in order. Vectors that point the same way order the pivots alike,
-which Spearman's footrule measures. Rows are hashed into shards. Within a shard, each pivot has an inverted file of
-the rows that rank it, from which a query adds up its footrule distances. The closest rows are reranked exactly.
+which Spearman's footrule measures. Rows are sorted by their nearest pivot and cut into equal shards. Each shard stores
+an inverted file per pivot, of the rows that rank it, from which a query adds up its footrule distances. The closest
+rows are reranked exactly.
 
-Every query visits every shard, so a dense cluster of vectors makes no task larger than another.
+A query goes only to the shards of its own first pivots. How many of those it needs is measured against brute force:
+few if the vectors form clusters, and all if they have no structure. A dense cluster fills several shards and a busy
+shard meets its queries in blocks, so no task is larger than another.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import bounds_of, from_binary, owners, ranges, to_binary
+from starcast.llm.arrays import bounds_of, from_binary, owners, ranges, run_starts, to_binary
 from starcast.llm.inputs import one_row_per_id
 from starcast.llm.tasks import ship_package
-from starcast.operators.ordering import top_per_group
-from starcast.storage.scratch import materialize, materialize_counted
-
-_ENCODED = "vec_id BIGINT, vector BINARY, permutation BINARY"
-_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, depth DOUBLE"
+from starcast.operators.ordering import top_per_group, with_row_index
+from starcast.storage.filesystem import read_json, write_json
+from starcast.storage.scratch import materialize
+
+_ENCODED = "vec_id BIGINT, vector BINARY, permutation ARRAY<SMALLINT>"
+_ROWS = "shard BIGINT, vec_id BIGINT, vector BINARY"
+_FILES = "shard BIGINT, pivot SMALLINT, rows BINARY, leads BINARY"
+_FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, reach BIGINT, depth DOUBLE"
 _ROWS_PER_PRODUCT = 1024
 
 
@@ -34,24 +42,37 @@ class PermutationSettings:
     """The shape of the index.
 
     Attributes:
-        pivots: How many there are. They are chosen from `sample_rows` rows, drawn by a hash of their ids.
+        pivots: How many there are. They are chosen from `sample_rows` rows, drawn by a hash of their ids. A query
+            meets at least the rows of one pivot, so a larger table wants more of them.
         prefix: How many of its nearest pivots represent a vector.
         shard_rows, block_queries: About how many rows and queries one task compares.
-        target_recall: What the length of the reranked lists is set for, by brute force on `trial_queries` queries.
+        target_recall: What the `Effort` of a search is set for, by brute force on `trial_queries` queries.
     """
 
     pivots: int = 1024
     prefix: int = 96
     sample_rows: int = 4096
-    shard_rows: int = 8192
-    block_queries: int = 1024
+    shard_rows: int = 4096
+    block_queries: int = 4096
     target_recall: float = 0.96
     trial_queries: int = 200
     seed: int = 1
 
     def __post_init__(self) -> None:
-        if not 1 <= self.prefix <= self.pivots <= 1 << 16 or not 0 < self.target_recall <= 1:
-            raise ValueError("expected 1 <= prefix <= pivots <= 65536, and target_recall in (0, 1]")
+        if not 1 <= self.prefix <= self.pivots <= 1 << 15 or not 0 < self.target_recall <= 1:
+            raise ValueError("expected 1 <= prefix <= pivots <= 32768, and target_recall in (0, 1]")
+
+
+class Effort(NamedTuple):
+    """How far a search looks. The defaults are brute force.
+
+    Attributes:
+        share: Of each visited shard, how much is reranked.
+        reach: A query visits the shards of this many of its nearest pivots; None means all shards.
+    """
+
+    share: float = 1.0
+    reach: int | None = None
 
 
 @dataclass(frozen=True)
@@ -61,107 +82,197 @@ class PermutationIndex:
     Vectors that are null, empty or zero, or have a null or non-finite component, take no part, as rows or as queries.
     Vectors of different lengths are compared as if padded with zeros. Ids follow `one_row_per_id`. An empty index
     finds nothing.
+
+    Attributes:
+        rows, files: The vectors and the inverted files, by shard.
+        pivots: In an order in which similar ones follow each other, and so share shards.
+        cell_sizes: For each pivot, how many rows have it as their nearest.
     """
 
     rows: DataFrame
-    n_rows: int
+    files: DataFrame
     pivots: np.ndarray
+    cell_sizes: np.ndarray
     settings: PermutationSettings
 
     @classmethod
     def build(cls, vectors: DataFrame, settings: PermutationSettings = PermutationSettings()) -> PermutationIndex:
-        """Choose the pivots from a bounded sample, and store the permutation of every row."""
+        """Choose the pivots from a bounded sample, and post every row in the files of its shard."""
         ship_package(vectors.sparkSession)
         usable = _usable(vectors)
         dimension = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
         sample = _drawn(usable, settings.sample_rows, settings.seed).toArrow().sort_by("vec_id")
-        pivots = _spread_out(_directions(_matrix(sample["embedding"].combine_chunks(), dimension))[0], settings.pivots)
-        return cls(*materialize_counted(_encoded(usable, pivots, settings.prefix)), pivots, settings)
+        directions, _ = _directions(_matrix(sample["embedding"].combine_chunks(), dimension))
+        pivots = _chained(_spread_out(directions, settings.pivots))
+
+        encoded, cell = materialize(_encoded(usable, pivots, settings.prefix)), F.col("permutation")[0]
+        cell_sizes = np.zeros(len(pivots), np.int64)
+        for pivot, size in encoded.groupBy(cell).count().collect():
+            cell_sizes[pivot] = size
+        n_rows = max(1, int(cell_sizes.sum()))
+        shard = F.expr(f"row_index * {math.ceil(n_rows / settings.shard_rows)} DIV {n_rows}")
+        placed = with_row_index(encoded, [cell, "vec_id"]).withColumn("shard", shard)
+        files = placed.select("shard", "vec_id", "permutation").groupBy("shard").applyInArrow(_files_of_shard, _FILES)
+        return cls(placed.select("shard", "vec_id", "vector"), materialize(files), pivots, cell_sizes, settings)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The description comes last, so a partial save cannot be loaded."""
+        self.rows.write.parquet(f"{path}/rows")
+        self.files.write.parquet(f"{path}/files")
+        arrays = {"pivots": self.pivots.tolist(), "shape": self.pivots.shape, "cell_sizes": self.cell_sizes.tolist()}
+        write_json(self.rows.sparkSession, f"{path}/index.json", {"settings": asdict(self.settings), **arrays})
 
-    def search(self, queries: DataFrame, k: int = 20, share: float | None = None) -> DataFrame:
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PermutationIndex:
+        ship_package(spark)
+        saved = read_json(spark, f"{path}/index.json")
+        return cls(
+            spark.read.schema(_ROWS).parquet(f"{path}/rows"),
+            spark.read.schema(_FILES).parquet(f"{path}/files"),
+            np.reshape(saved["pivots"], saved["shape"]),
+            np.array(saved["cell_sizes"], np.int64),
+            PermutationSettings(**saved["settings"]),
+        )
+
+    @property
+    def n_rows(self) -> int:
+        return int(self.cell_sizes.sum())
+
+    @property
+    def n_shards(self) -> int:
+        return max(1, math.ceil(self.n_rows / self.settings.shard_rows))
+
+    def search(self, queries: DataFrame, k: int = 20, effort: Effort | None = None) -> DataFrame:
         """The `k` best rows found for each query, other than its own id: `query_id`, `rank`, `vec_id` and `score`.
 
         `score` is the inner product of the original vectors in double precision. Ties go to the smaller id.
 
         Args:
-            share: Of each shard, how much is reranked; 1 is brute force. By default, the share in which the trial
-                queries find `target_recall` of their true neighbours.
+            effort: By default what `calibrate` finds for these queries. Passing it spares that visit to all shards.
         """
-        encoded, n_queries = materialize_counted(_encoded(_usable(queries), self.pivots, self.settings.prefix))
-        if share is None:
-            trial = _drawn(encoded, self.settings.trial_queries, self.settings.seed)
-            exact = self._nearest(trial, self.settings.trial_queries, k, 1.0)
-            share = exact.agg(F.percentile("depth", self.settings.target_recall)).first()[0] or 1.0
-        return self._nearest(encoded, n_queries, k, share).select("query_id", "rank", "vec_id", "score")
+        encoded = self._encoded_queries(queries)
+        found = self._nearest(encoded, k, effort or self._calibrated(encoded, k))
+        return found.select("query_id", "rank", "vec_id", "score")
+
+    def calibrate(self, queries: DataFrame, k: int = 20) -> Effort:
+        """The effort with which the trial queries among these find `target_recall` of their true neighbours."""
+        return self._calibrated(self._encoded_queries(queries), k)
+
+    def visits(self, queries: DataFrame, effort: Effort, k: int = 20) -> DataFrame:
+        """What a search would cost: one row per `query_id` and `shard` that it would visit."""
+        return self._routed(self._encoded_queries(queries), k, effort.reach).selectExpr("vec_id AS query_id", "shard")
 
     def recall(self, queries: DataFrame, k: int = 20) -> float | None:
         """The share of the brute-force neighbours that `search` finds, or None if there are none."""
         found = materialize(self.search(queries, k)).select("query_id", "vec_id", F.lit(1.0).alias("hit"))
-        judged = self.search(queries, k, share=1.0).join(found, ["query_id", "vec_id"], "left")
+        judged = self.search(queries, k, Effort()).join(found, ["query_id", "vec_id"], "left")
         return judged.agg(F.avg(F.coalesce("hit", F.lit(0.0)))).first()[0]
 
-    def _nearest(self, queries: DataFrame, n_queries: int, k: int, share: float) -> DataFrame:
-        n_shards = max(1, math.ceil(self.n_rows / self.settings.shard_rows))
-        n_blocks = max(1, math.ceil(n_queries / self.settings.block_queries))
-
-        def own(count: int) -> Column:
-            return F.pmod(F.xxhash64("vec_id"), F.lit(count))
-
-        def tiled(rows: DataFrame, tiles: Column) -> DataFrame:
+    def _encoded_queries(self, queries: DataFrame) -> DataFrame:
+        return materialize(_encoded(_usable(queries), self.pivots, self.settings.prefix))
+
+    def _calibrated(self, queries: DataFrame, k: int) -> Effort:
+        """Unvisited shards may cost a quarter of the neighbours that may be missed, and short lists the rest."""
+        trial, target = _drawn(queries, self.settings.trial_queries, self.settings.seed), self.settings.target_recall
+        exact = self._nearest(trial, k, Effort()).select("reach", "depth").toArrow()
+        if len(exact) == 0:
+            return Effort()
+        reaches, depths = exact["reach"].to_numpy(), exact["depth"].to_numpy()
+        reach = int(np.sort(reaches)[math.ceil((3 + target) / 4 * len(exact)) - 1])
+        share = float(np.sort(depths[reaches <= reach])[math.ceil(target * len(exact)) - 1])
+        return Effort(share, reach if reach <= self.settings.prefix else None)
+
+    def _spans(self) -> np.ndarray:
+        """The first and the last shard of each pivot's rows. A pivot without rows borrows a neighbour's shard."""
+        bounds = bounds_of(self.cell_sizes)
+        ends = np.column_stack((bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - 1)))
+        return np.minimum(ends * self.n_shards // max(1, self.n_rows), self.n_shards - 1)
+
+    def _routed(self, queries: DataFrame, k: int, reach: int | None) -> DataFrame:
+        """Each query once per `shard` that it visits; all of them if a single one might not fill its list."""
+        shards = F.sequence(F.lit(0).cast("long"), F.lit(self.n_shards - 1).cast("long"))
+        if reach is not None and k < self.n_rows // self.n_shards:
+            spans = F.from_json(F.lit(json.dumps(self._spans().tolist())), "ARRAY<ARRAY<BIGINT>>")
+            own = F.transform(F.slice("permutation", 1, reach), lambda pivot: spans[pivot.cast("int")])
+            shards = F.array_distinct(F.flatten(F.transform(own, lambda span: F.sequence(span[0], span[1]))))
+        return queries.withColumn("shard", F.explode(shards))
+
+    def _nearest(self, queries: DataFrame, k: int, effort: Effort) -> DataFrame:
+        def tiled(rows: DataFrame) -> GroupedData:
             # Tiles are small in bytes but not in work, so their partitions must not be merged by size.
             partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            return rows.withColumn("tile", F.explode(tiles)).repartition(partitions, "tile")
-
-        of_shard = F.sequence(own(n_shards) * n_blocks, (own(n_shards) + 1) * n_blocks - 1)
-        of_block = F.sequence(own(n_blocks), F.lit(n_shards * n_blocks - 1), F.lit(n_blocks))
-        tiles = tiled(self.rows, of_shard).groupBy("tile").cogroup(tiled(queries, of_block).groupBy("tile"))
-        found = tiles.applyInArrow(partial(_search_tile, len(self.pivots), k, share), _FOUND)
+            return rows.drop("n_blocks").repartition(partitions, "shard", "block").groupBy("shard", "block")
+
+        visits, n_blocks = self._routed(queries, k, effort.reach), F.col("n_blocks")
+        blocks_needed = F.ceil(F.count("*") / self.settings.block_queries).alias("n_blocks")
+        loads = materialize(visits.groupBy("shard").agg(blocks_needed))
+        visited = self.rows.unionByName(self.files, allowMissingColumns=True).join(loads, "shard")
+        shards = visited.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        blocks = visits.join(loads, "shard").withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks))
+        search_tile = partial(_search_tile, self._spans(), k, effort.share)
+        found = tiled(shards).cogroup(tiled(blocks)).applyInArrow(search_tile, _FOUND)
         return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k).withColumnRenamed("rank_no", "rank")
 
 
-class InvertedFiles:
-    """For each pivot, the rows that have it among their nearest, and how far from the end of their list."""
+def postings(permutations: np.ndarray) -> pa.Table:
+    """For each `pivot`, the `rows` that have it among their nearest, and their `leads`: how far from the list's end."""
+    prefix, order = permutations.shape[1], np.argsort(permutations.ravel(), kind="stable")
+    pivots = permutations.ravel().take(order)
+    bounds = np.append(run_starts(pivots), len(order))
+    rows, leads = (order // prefix).astype("<u4"), (prefix - order % prefix).astype("<u2")
+    return pa.table({"pivot": pivots[bounds[:-1]], "rows": to_binary(rows, bounds), "leads": to_binary(leads, bounds)})
 
-    def __init__(self, permutations: np.ndarray, n_pivots: int) -> None:
-        self._n_rows, self._prefix = permutations.shape
-        by_pivot = np.argsort(permutations.ravel(), kind="stable")
-        self._sizes = np.bincount(permutations.ravel(), minlength=n_pivots)
-        cuts = bounds_of(self._sizes)[1:-1]
-        self._rows = np.split(by_pivot // self._prefix, cuts)
-        self._leads = np.split((self._prefix - by_pivot % self._prefix).astype(float), cuts)
+
+class InvertedFiles:
+    """The `postings` of one shard, each file unpacked to one lead per row, which is 0 for those it does not list."""
+
+    def __init__(self, files: pa.Table, n_pivots: int) -> None:
+        (rows, bounds), (leads, _) = from_binary(files["rows"], "<u4"), from_binary(files["leads"], "<u2")
+        prefix = int(leads.max())
+        self.farthest = prefix * (prefix + 1)
+        self._file_of = np.full(n_pivots, len(files))
+        self._file_of[files["pivot"].to_numpy()] = np.arange(len(files))
+        self._leads = np.zeros((len(files) + 1, rows.max() + 1), np.min_scalar_type(prefix))
+        self._leads[owners(np.diff(bounds)), rows] = leads
+        self._own_leads = np.arange(prefix, 0, -1).astype(self._leads.dtype)[:, None].repeat(rows.max() + 1, axis=1)
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
         """Each row's sum of rank differences, in which a pivot beyond a list ranks just after its end.
 
-        Lists without a common pivot are prefix * (prefix + 1) apart. Each common pivot takes off twice the
-        smaller of its two leads, so only the files of the query's own pivots are read.
+        Lists without a common pivot are `farthest` apart. Each common pivot takes off twice the smaller of its two
+        leads, so only the files of the query's own pivots are read.
         """
-        pivots = permutation.tolist()
-        rows = np.concatenate([self._rows[pivot] for pivot in pivots])
-        leads = np.concatenate([self._leads[pivot] for pivot in pivots])
-        np.minimum(leads, np.repeat(np.arange(self._prefix, 0.0, -1), self._sizes[permutation]), out=leads)
-        return self._prefix * (self._prefix + 1) - 2 * np.bincount(rows, leads, self._n_rows)
+        leads = self._leads.take(self._file_of.take(permutation), axis=0)
+        np.minimum(leads, self._own_leads, out=leads)
+        return self.farthest - 2 * leads.sum(axis=0, dtype=np.min_scalar_type(self.farthest))
+
 
+def _files_of_shard(shard: pa.Table) -> pa.Table:
+    files = postings(_permutations(shard.sort_by("vec_id")))
+    return files.add_column(0, "shard", pa.repeat(shard["shard"][0], len(files)))
 
-def _search_tile(n_pivots: int, k: int, share: float, shard: pa.Table, block: pa.Table) -> pa.Table:
-    """Each query's `k` best in the shard. `depth` is the share of the shard that the index ranks up to that row."""
-    columns = [[np.empty(0, kind)] for kind in (np.int64, np.int64, float, float)]
+
+def _search_tile(spans: np.ndarray, k: int, share: float, shard: pa.Table, block: pa.Table) -> pa.Table:
+    """Each query's `k` best in the shard, with the least `reach` and the least share, or `depth`, that find them."""
+    columns = [[np.empty(0, kind)] for kind in (np.int64, np.int64, float, np.int64, float)]
     if len(shard) and len(block):
-        ids, vectors, permutations = _decoded(shard.sort_by("vec_id"))
-        files, lengths = InvertedFiles(permutations, n_pivots), _directions(vectors)[1]
-        farthest = permutations.shape[1] * (permutations.shape[1] + 1)
+        ids, vectors = _decoded(shard.filter(shard["pivot"].is_null()).sort_by("vec_id"))
+        files, lengths = InvertedFiles(shard.filter(shard["pivot"].is_valid()), len(spans)), _directions(vectors)[1]
+        shard_no, permutations = shard["shard"][0].as_py(), _permutations(block)
+        leads_here = ((spans[:, 0] <= shard_no) & (shard_no <= spans[:, 1]))[permutations]
+        reaches = np.where(leads_here.any(axis=1), leads_here.argmax(axis=1), permutations.shape[1]) + 1
         n_reranked = min(len(ids), max(4 * k, math.ceil(share * len(ids))))
-        for query_id, vector, permutation in zip(*_decoded(block)):
+        for query_id, vector, permutation, reach in zip(*_decoded(block), permutations, reaches):
             # The footrule stands for the angle alone, and an inner product also grows with the row's length.
-            promise = lengths * np.sqrt(1 - files.footrule(permutation) / (farthest + 1))
+            promise = lengths * np.sqrt(1 - files.footrule(permutation) / np.float32(files.farthest + 1))
             shortlist = np.flatnonzero((promise >= np.partition(promise, -n_reranked)[-n_reranked]) & (ids != query_id))
-            scores = np.einsum("ij,j->i", vectors[shortlist], vector)
+            scores = np.einsum("ij,j->i", vectors.take(shortlist, axis=0), vector)
             best = np.argsort(-scores, kind="stable")[:k]
-            ahead = np.count_nonzero(promise[shortlist] > promise[shortlist[best], None], axis=1)
-            found = np.full(len(best), query_id), ids[shortlist[best]], scores[best], (ahead + 1) / len(ids)
-            for column, values in zip(columns, found):
+            ahead = len(shortlist) - np.sort(promise[shortlist]).searchsorted(promise[shortlist[best]], "right")
+            found = query_id.repeat(len(best)), ids[shortlist[best]], scores[best], reach.repeat(len(best))
+            for column, values in zip(columns, (*found, (ahead + 1) / len(ids))):
                 column.append(values)
-    return pa.table([np.concatenate(column) for column in columns], names=["query_id", "vec_id", "score", "depth"])
+    return pa.table(list(map(np.concatenate, columns)), names=["query_id", "vec_id", "score", "reach", "depth"])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -197,14 +308,25 @@ def _spread_out(directions: np.ndarray, count: int) -> np.ndarray:
     return directions[chosen]
 
 
+def _chained(directions: np.ndarray) -> np.ndarray:
+    """Order directions by going from each to the nearest that is left, which keeps those of a cluster together."""
+    chosen, taken = [], np.zeros(len(directions), bool)
+    for _ in range(len(directions)):
+        chosen.append(np.where(taken, -np.inf, directions @ directions[chosen[-1] if chosen else 0]).argmax())
+        taken[chosen[-1]] = True
+    return directions[chosen]
+
+
 def _encoded(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     prefix = min(prefix, len(pivots))
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         matrix = _matrix(batch["embedding"], pivots.shape[1])
-        nearest = np.argsort(-_directions(matrix)[0] @ pivots.T, axis=1)[:, :prefix].astype(np.uint16)
-        packed = [to_binary(rows.ravel(), np.arange(len(batch) + 1) * rows.shape[1]) for rows in (matrix, nearest)]
-        return pa.record_batch([batch["vec_id"], *packed], names=["vec_id", "vector", "permutation"])
+        nearest = np.argsort(-_directions(matrix)[0] @ pivots.T, axis=1)[:, :prefix].astype(np.int16)
+        places = np.arange(len(batch) + 1)
+        packed = to_binary(matrix.ravel(), places * matrix.shape[1])
+        permutations = pa.ListArray.from_arrays(places * prefix, nearest.ravel())
+        return pa.record_batch([batch["vec_id"], packed, permutations], names=["vec_id", "vector", "permutation"])
 
     return vectors.mapInArrow(
         lambda batches: (
@@ -216,6 +338,9 @@ def _encoded(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     )
 
 
-def _decoded(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors, permutations = from_binary(rows["vector"], float)[0], from_binary(rows["permutation"], np.uint16)[0]
-    return rows["vec_id"].to_numpy(), vectors.reshape(len(rows), -1), permutations.reshape(len(rows), -1)
+def _decoded(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), from_binary(rows["vector"], float)[0].reshape(len(rows), -1)
+
+
+def _permutations(rows: pa.Table) -> np.ndarray:
+    return rows["permutation"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)

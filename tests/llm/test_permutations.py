@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from starcast.llm.permutations import InvertedFiles, PermutationIndex, PermutationSettings
+from starcast.llm.permutations import Effort, InvertedFiles, PermutationIndex, PermutationSettings, postings
 from starcast.llm.queries import nearest_neighbours
 from tests.comparison import assert_same_rows, sql_rows
 
@@ -48,7 +48,33 @@ def test_unequal_lengths_and_a_dense_cluster_over_many_tiles(table):
     measured = recall(index.search(queries, 10).collect(), exact)
     assert measured >= 0.9 and index.recall(queries, 10) == pytest.approx(measured)
     # Reranking a twentieth of the rows at random would find a twentieth of the neighbours.
-    assert recall(index.search(queries, 10, share=0.05).collect(), exact) > 0.7
+    assert recall(index.search(queries, 10, Effort(share=0.05)).collect(), exact) > 0.7
+
+
+def test_on_clustered_vectors_a_query_visits_few_shards_however_many_there_are(table):
+    random, visits = np.random.default_rng(3), []
+    for n_clusters in (15, 60):
+        centres = random.normal(size=(n_clusters, 24))[random.integers(n_clusters, size=80 * n_clusters)]
+        matrix = centres / np.linalg.norm(centres, axis=1, keepdims=True) + random.normal(0, 0.05, centres.shape)
+        rows, query_ids = list(enumerate(matrix.tolist())), range(0, len(matrix), 20)
+        vectors = table(rows, VECTORS)
+        index = PermutationIndex.build(vectors, PermutationSettings(pivots=256, shard_rows=160, trial_queries=40))
+        queries = vectors.where("vec_id % 20 = 0")
+        effort = index.calibrate(queries, 10)
+        assert recall(index.search(queries, 10, effort).collect(), brute_force(rows, query_ids, 10)) >= 0.9
+        visits.append(index.visits(queries, effort, 10).count() / len(query_ids))
+    assert index.n_shards == 30 and max(visits) < 3
+
+
+def test_a_saved_index_with_a_third_of_its_rows_equal_has_even_shards_and_fills_every_list(spark, table, tmp_path):
+    matrix = np.random.default_rng(4).integers(1, 9, size=(300, 6)) * [1.0, -1.0, 1.0, 1.0, -1.0, 1.0]
+    matrix[::3] = matrix[0]
+    rows = list(enumerate(matrix.tolist()))
+    PermutationIndex.build(table(rows, VECTORS), PermutationSettings(shard_rows=32)).save(f"{tmp_path}/index")
+    index, queries = PermutationIndex.load(spark, f"{tmp_path}/index"), table(rows[:4], VECTORS)
+    assert_same_rows(index.rows.groupBy("shard").count(), [(shard, 30) for shard in range(10)])
+    assert_same_rows(index.search(queries, 40, Effort(reach=1)), brute_force(rows, range(4), 40))
+    assert index.search(queries, 29, Effort(reach=1)).count() == 4 * 29
 
 
 def test_odd_rows(table, cluttered):
@@ -71,4 +97,4 @@ def test_inverted_files_give_the_footrule_distance():
     random = np.random.default_rng(2)
     query, *rows = (random.permutation(12)[:5] for _ in range(40))
     expected = [np.abs(ranks(row) - ranks(query)).sum() for row in rows]
-    assert InvertedFiles(np.array(rows), 12).footrule(query).tolist() == expected
+    assert InvertedFiles(postings(np.array(rows)), 12).footrule(query).tolist() == expected
