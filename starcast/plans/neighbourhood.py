@@ -34,8 +34,8 @@ def lookup_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """`neighbour_candidates`, each with its similarity to the requested business and its weight."""
     ratings, requests = _inputs(spark, data_dir)
     model = PearsonNeighbours.fit(ratings)
-    candidates = neighbours.all_candidates(distinct_pairs(requests), model.pages)
-    return neighbours.with_weights(candidates, model.links, model.settings.default_similarity)
+    candidates = neighbours.all_candidates(distinct_pairs(requests), model.pages, model.links)
+    return neighbours.with_weights(candidates, model.settings.default_similarity)
 
 
 LOOKUP_WEIGHTS_SQL = f"""

@@ -125,3 +125,9 @@ def test_billions_of_lookups_are_counted_without_being_listed(spark, table):
         fallback_report(ratings, requests).where("n_pairs > 0"),
         [("few_coraters", 5 * n * n + 1, n * (n + 1) // 2 + 1), ("no_coraters", n - 1, n - 1)],
     )
+
+
+def test_links_in_several_lists_and_pages_in_several_pieces_match_brute_force(table, configure, monkeypatch):
+    monkeypatch.setattr("starcast.operators.neighbours.LIST_SIZE", PAGE_SIZE)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    test_long_histories_with_many_links_match_brute_force(table, k=20)
