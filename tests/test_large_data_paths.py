@@ -47,3 +47,10 @@ def test_spreading_popular_ids_over_many_tasks_changes_no_factor(spark, sample_d
     n, rmse, spread = predictions.agg(F.count("prediction"), error, F.stddev_pop("stars")).first()
     assert n == labelled(requests).count()
     assert rmse < 0.9 * spread
+
+
+def test_lookups_among_busy_businesses_are_judged_too(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("starcast.operators.pairing.BLOCK_WORK", 3000)
+    monkeypatch.setattr("starcast.operators.fallbacks.all_candidates", lambda *_: pytest.fail("lookups were listed"))
+    report = neighbourhood.similarity_fallback_report(spark, sample_dir)
+    assert_matches_sql(report, neighbourhood.SIMILARITY_FALLBACK_REPORT_SQL, sample_dir)
