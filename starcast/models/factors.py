@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clip
-from starcast.operators.sweeps import OTHER_SIDE, SweptMatrix, swept_matrix
+from starcast.operators.sweeps import OTHER_SIDE, SweptMatrix, stored_matrix, swept_matrix
 from starcast.settings import NEUTRAL_STARS, STAR_SCALE
 from starcast.storage.scratch import materialize
 
@@ -44,7 +44,7 @@ def predict_latent_factors(
     A request is cold if its user or its business has no cell, and then gets the mean of the business, else of the
     user, else of all cells. The result does not depend on how the cells are partitioned.
     """
-    cells = materialize(cells)
+    cells = stored_matrix(cells)
     mean_stars = cells.agg(F.avg("stars")).first()[0]
     if mean_stars is None:
         return requests.withColumns({"is_cold": F.lit(True), "prediction": F.lit(NEUTRAL_STARS)})
@@ -89,10 +89,14 @@ def _solved(matrix: SweptMatrix, side: str, fixed: DataFrame, mean_stars: float,
     inputs = ["1D", *(f"factors[{k}]" for k in range(1, size))]
     terms = [f"residual * {value}" for value in inputs] + [f"{inputs[i]} * {inputs[j]}" for i, j in zip(rows, columns)]
     sums = F.array(*(F.expr(f"sum({term})") for term in terms))
-    return (
-        matrix.cells_with(OTHER_SIDE[side], fixed)
-        .withColumn("residual", F.col("stars") - mean_stars - F.col("factors")[0])
-        .groupBy(side)
-        .agg(F.count("*").alias(f"{side}_cells"), sums.alias("sums"))
-        .select(side, f"{side}_cells", solve("sums").alias("factors"))
-    )
+    residual = F.col("stars") - mean_stars - F.col("factors")[0]
+    cells, is_spread = matrix.cells_with(OTHER_SIDE[side], fixed), F.col(f"{side}_is_spread")
+
+    def equations(own: DataFrame) -> DataFrame:
+        figures = F.count("*").alias(f"{side}_cells"), sums.alias("sums")
+        return own.withColumn("residual", residual).groupBy(side).agg(*figures)
+
+    # A partial sum is several times the size of a vector, so it only pays for an id with many cells in a partition.
+    gathered = cells.where(~is_spread).select(side, "stars", "factors").repartition(side)
+    both = equations(gathered).union(equations(cells.where(is_spread)))
+    return both.select(side, f"{side}_cells", solve("sums").alias("factors"))

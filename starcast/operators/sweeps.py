@@ -6,26 +6,33 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import compressed, decompressed, runs_of
 from starcast.operators.ordering import with_codes
 from starcast.session import run_concurrently
-from starcast.storage.scratch import materialize_counted
+from starcast.storage.scratch import materialize, materialize_counted
 
 OTHER_SIDE = {"user": "business", "business": "user"}
 
 # The cells of an id with more than this many are spread over several partitions.
 SHARD_CELLS = 100_000
 
+_BATCHES_AT_ONCE = 200
+
 
 class SweptMatrix(NamedTuple):
     """The matrix with numeric codes for ids, partitioned and sorted once by user and once by business.
 
     Attributes:
         ids: For each side, its `<side>_id`, the code `<side>`, and the `<side>_cells` and `<side>_mean` of its stars.
+        layouts: The cells by each side. `<side>_is_spread` tells whether an id's cells lie in several shards.
     """
 
     ids: dict[str, DataFrame]
@@ -37,23 +44,70 @@ class SweptMatrix(NamedTuple):
         return self.layouts[side].join(table.withColumn("shard", shards), [side, "shard"]).drop("shard")
 
 
+def totals_by(rows: DataFrame, side: str, value: Column) -> DataFrame:
+    """For each code `<side>`, its number of rows as `<side>_cells`, and the `total` of a non-null value.
+
+    A partition holds few cells of any one id, so its partial sums are nearly as many as its rows. They travel as
+    compressed arrays, at less than half the size of rows.
+    """
+
+    def summed(codes: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+        distinct, places = np.unique(codes, return_inverse=True)
+        return [distinct, np.bincount(places, counts).astype(np.int64), np.bincount(places, totals)]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_AT_ONCE)):
+            blocks, codes, values = (own.to_numpy() for own in pa.Table.from_batches(some).sort_by("block").columns)
+            parcels = []
+            for start, n in zip(*runs_of(blocks)):
+                distinct, *sums = summed(codes[start : start + n], np.ones(n), values[start : start + n])
+                content = compressed([np.diff(distinct, prepend=0), *sums])
+                parcels.append({"block": blocks[start], "n_codes": len(distinct), "content": content})
+            yield pa.RecordBatch.from_pylist(parcels)
+
+    def receive(parcels: pa.Table) -> pa.Table:
+        parts = [decompressed(own["content"], 3 * own["n_codes"]).reshape(3, -1) for own in parcels.to_pylist()]
+        codes, (_, counts, totals) = np.concatenate([part[0].cumsum() for part in parts]), np.hstack(parts)
+        return pa.table(summed(codes, counts, totals.view(np.float64)), names=[side, f"{side}_cells", "total"])
+
+    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    addressed = rows.select(F.pmod(F.xxhash64(side), F.lit(n_blocks)).alias("block"), side, value.cast("double"))
+    parcels = addressed.toDF("block", "code", "value").mapInArrow(send, "block BIGINT, n_codes BIGINT, content BINARY")
+    return parcels.groupBy("block").applyInArrow(receive, f"{side} BIGINT, {side}_cells BIGINT, total DOUBLE")
+
+
+def stored_matrix(cells: DataFrame) -> DataFrame:
+    """The cells as a stored table, which `positioned_cells` already are."""
+    return cells if "history_no" in cells.columns else materialize(cells)
+
+
 @contextmanager
 def swept_matrix(cells: DataFrame) -> Iterator[SweptMatrix]:
-    """Keep both layouts of a stored matrix cached for the length of a block. Lost parts are shuffled again."""
-    spark = cells.sparkSession
+    """Keep both layouts of a stored matrix cached for the length of a block. Lost parts are shuffled again.
+
+    `positioned_cells` bring their users' codes along, which spares a join.
+    """
+    spark, cells = cells.sparkSession, cells.withColumnRenamed("history_no", "user")
 
     def summary(side: str) -> DataFrame:
         figures = F.count("*").alias(f"{side}_cells"), F.avg("stars").alias(f"{side}_mean")
+        if side in cells.columns:
+            return materialize(cells.groupBy(f"{side}_id", side).agg(*figures))
         return with_codes(cells.groupBy(f"{side}_id").agg(*figures), side)
 
     ids = dict(zip(OTHER_SIDE, run_concurrently(spark, *(partial(summary, side) for side in OTHER_SIDE))))
     shards = [F.pmod(F.xxhash64(other), _n_shards(side)).alias(f"{side}_shard") for side, other in OTHER_SIDE.items()]
-    joined = cells.join(ids["user"], "user_id").join(ids["business"], "business_id")
-    coded, n_cells = materialize_counted(joined.select(*OTHER_SIDE, "stars", *shards))
+    flags = {f"{side}_is_spread": _n_shards(side) > 1 for side in OTHER_SIDE}
+    if "user" in cells.columns:
+        joined = cells.withColumnRenamed("history_size", "user_cells")
+    else:
+        joined = cells.join(ids["user"], "user_id")
+    joined = joined.join(ids["business"], "business_id").withColumns(flags)
+    coded, n_cells = materialize_counted(joined.select(*OTHER_SIDE, "stars", *shards, *flags))
     partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_cells / SHARD_CELLS) + 1)
 
     def layout(side: str) -> DataFrame:
-        rows = coded.select(*OTHER_SIDE, "stars", F.col(f"{side}_shard").alias("shard"))
+        rows = coded.select(*OTHER_SIDE, "stars", *flags, F.col(f"{side}_shard").alias("shard"))
         return rows.repartition(partitions, side, "shard").sortWithinPartitions(side, "shard").persist()
 
     layouts = {side: layout(side) for side in OTHER_SIDE}
