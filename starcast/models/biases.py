@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.sweeps import OTHER_SIDE, swept_matrix
+from starcast.operators.sweeps import OTHER_SIDE, swept_matrix, totals_by
 from starcast.storage.scratch import materialize
 
 
@@ -38,10 +38,10 @@ class BiasModel:
             biases = {"user": matrix.ids["user"].withColumn("user_bias", F.lit(0.0))}
             for side in ("business", "user") * sweeps:
                 other = OTHER_SIDE[side]
-                bias = F.sum(F.col("stars") - F.lit(mean_stars) - F.col(f"{other}_bias")) / (F.count("*") + shrinkage)
-                own_cells = matrix.cells_with(other, biases[other]).groupBy(side)
-                estimates = own_cells.agg(F.count("*").alias(f"{side}_cells"), bias.alias(f"{side}_bias"))
-                biases[side] = materialize(estimates)
+                residual = F.col("stars") - F.lit(mean_stars) - F.col(f"{other}_bias")
+                totals = totals_by(matrix.cells_with(other, biases[other]), side, residual)
+                bias = F.col("total") / (F.col(f"{side}_cells") + shrinkage)
+                biases[side] = materialize(totals.withColumn(f"{side}_bias", bias).drop("total"))
         by_id = (matrix.ids[side].join(biases[side], side).select(f"{side}_id", f"{side}_bias") for side in OTHER_SIDE)
         return cls(mean_stars, *by_id)
 
