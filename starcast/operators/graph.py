@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import at_nine_decimals
 from starcast.operators.joins import join_summary
 from starcast.operators.similarity import links_between_businesses
-from starcast.operators.sweeps import OTHER_SIDE, swept_matrix
+from starcast.operators.sweeps import OTHER_SIDE, stored_matrix, swept_matrix
 from starcast.sources.schemas import PAIR
 from starcast.storage.scratch import materialize, materialize_counted
 
@@ -22,9 +22,11 @@ def dense_core(cells: DataFrame, min_user_cells: int = 5, min_business_cells: in
     side's counts. A pass therefore shuffles only what it removes.
     """
     minimum = {"user": min_user_cells, "business": min_business_cells}
-    cells = materialize(cells)
-    with swept_matrix(cells) as matrix:
-        alive = {side: ids.withColumn("n_left", F.col(f"{side}_cells")) for side, ids in matrix.ids.items()}
+    with swept_matrix(stored_matrix(cells)) as matrix:
+        alive = {
+            side: ids.select(side, f"{side}_cells", F.col(f"{side}_cells").alias("n_left"))
+            for side, ids in matrix.ids.items()
+        }
         for turn, (side, other) in enumerate(cycle(OTHER_SIDE.items())):
             is_sparse = F.col("n_left") < minimum[side]
             going, alive[side] = alive[side].where(is_sparse), alive[side].where(~is_sparse)
@@ -33,9 +35,12 @@ def dense_core(cells: DataFrame, min_user_cells: int = 5, min_business_cells: in
             counted = alive[other].join(matrix.cells_with(side, going).groupBy(other).count(), other, "left")
             n_left = F.col("n_left") - F.zeroifnull("count")
             alive[other] = materialize(counted.withColumn("n_left", n_left).drop("count"))
-    for side, ids in alive.items():
-        cells = cells.join(ids.select(f"{side}_id", F.col("n_left").alias(f"{side}_cells")), f"{side}_id")
-    return cells.select(*PAIR, "stars", "user_cells", "business_cells")
+    users, businesses = (
+        matrix.ids[side].join(left.select(side, F.col("n_left").alias(f"{side}_left")), side)
+        for side, left in alive.items()
+    )
+    core = matrix.cells_with("user", users).join(materialize(businesses), "business")
+    return core.select(*PAIR, "stars", *(F.col(f"{side}_left").alias(f"{side}_cells") for side in OTHER_SIDE))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ FROM paged GROUP BY ALL
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of the matrix in which every user has five cells and every business ten."""
-    return dense_core(matrix.rating_cells(read_table(spark, data_dir, "ratings")))
+    return dense_core(matrix.positioned_cells(read_table(spark, data_dir, "ratings")))
 
 
 DENSE_RATING_CORE_SQL = f"""
