@@ -45,3 +45,13 @@ def test_shared_audiences_count_the_raters_that_were_set_aside(table, monkeypatc
     expected = [row for row in overlaps if row[3] >= 0.4]
     assert 0 < len(expected) < len(overlaps)
     assert_same_rows(shared_audiences(table(RATINGS, schemas.RATINGS), 1, 0.4), expected)
+
+
+def test_the_pairs_of_a_block_leave_it_with_both_ids_and_are_not_shuffled(table, configure, monkeypatch, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(pairing, "BLOCK_WORK", 2000)
+    moments = pair_moments(positioned_cells(table(RATINGS, schemas.RATINGS)), 2)
+    moments.explain()
+    after_the_blocks, blocks, _ = capsys.readouterr().out.partition("FlatMapCoGroupsInArrow")
+    assert blocks and "Exchange" not in after_the_blocks
+    assert_same_rows(moments, Matrix(RATINGS).moments(2))
