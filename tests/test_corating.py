@@ -86,3 +86,14 @@ def test_common_ratings_keep_each_side_apart(table):
     cells = table(ratings, schemas.RATINGS)
     pairs = table([("a", "b"), ("b", "c"), ("a", "unknown")], "business_a STRING, business_b STRING")
     assert_same_rows(common_ratings(pairs, cells), [("a", "b", "u", 1.0, 3.0), ("b", "c", "u", 3.0, 4.0)])
+
+
+@pytest.mark.parametrize(("rater", "shard_size"), [("user_id", 3), ("history_no", 3), ("history_no", 1000)])
+def test_common_ratings_are_complete_however_the_audiences_are_cut(table, rater, shard_size):
+    cells = positioned_cells(table(random_ratings(5), schemas.RATINGS))
+    one, other = (
+        cells.selectExpr("user_id", f"business_id AS business_{side}", f"stars AS stars_{side}") for side in "ab"
+    )
+    expected = one.join(other, "user_id").where("business_a < business_b")
+    found = common_ratings(expected.select("business_a", "business_b").distinct(), cells, rater, shard_size)
+    assert_same_rows(found, expected.select(found.columns).collect())
