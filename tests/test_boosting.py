@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
+from starcast.models import boosting
 from starcast.models.trees import RatingModel, TrainingSet
 from starcast.settings import TreeSettings
 from tests.comparison import assert_same_rows
@@ -40,3 +41,20 @@ def test_a_fit_leaves_no_checkpoint_behind(spark, rows):
     before = set(folder.rglob("part-*"))
     training.fit(trees=45, depth=1, learning_rate=0.3)
     assert set(folder.rglob("part-*")) <= before
+
+
+def test_a_tree_takes_fewer_passes_than_it_has_levels(rows, monkeypatch):
+    passes, measure = [], boosting._histograms
+    monkeypatch.setattr(boosting, "_histograms", lambda *arguments: passes.append(1) or measure(*arguments))
+    trees = RatingModel.fit(rows, SETTINGS).trees
+    assert all(max(tree.values).bit_length() == SETTINGS.depth + 1 for tree in trees)
+    assert len(passes) <= SETTINGS.trees * (SETTINGS.depth - 0.5)
+
+
+def test_a_wrong_guess_of_the_next_split_changes_no_tree(rows, monkeypatch):
+    training = TrainingSet.of(rows.selectExpr("a", "b", "nullif(c, 59) AS c", "stars"), SETTINGS)
+    expected = training.fit(trees=6, depth=3, learning_rate=0.3).trees
+    monkeypatch.setattr(boosting, "_first_level", lambda *_: [boosting._Question({1: boosting.Split(2, 0, True)}, [2])])
+    for tree, wanted in zip(training.fit(trees=6, depth=3, learning_rate=0.3).trees, expected, strict=True):
+        assert tree.splits == wanted.splits and tree.weights == wanted.weights
+        assert tree.values == pytest.approx(wanted.values)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 import socket
 
@@ -26,6 +27,13 @@ def test_rows_are_read_where_connections_cannot_be_listed(monkeypatch):
     assert list(promptly(range(3))) == [0, 1, 2]
 
 
+def test_a_task_neither_counts_the_frozen_objects_nor_freezes_its_own(monkeypatch):
+    list(promptly([]))
+    for name in ("get_freeze_count", "freeze"):
+        monkeypatch.setattr(gc, name, lambda name=name: pytest.fail(f"gc.{name} was called"))
+    assert list(promptly(range(3))) == [0, 1, 2]
+
+
 @pytest.mark.parametrize(("repeats", "size"), [(1, 1), (255, 1), (256, 4)])
 def test_weights_travel_in_the_fewest_bytes_that_hold_them(spark, repeats, size):
     rows = spark.range(4 * repeats, numPartitions=1).selectExpr("id % 4 AS a", "3d AS stars")
