@@ -133,7 +133,8 @@ def _link_lists(links: DataFrame, counts: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("neighbour_id", "similarity", "n_coraters")).alias("links")
     lists = _with_list_no(links.join(crowded, "business_id", "left")).groupBy(_LIST).agg(listed)
     arrays = "links.neighbour_id AS linked_ids", "links.similarity AS similarities", "links.n_coraters AS supports"
-    return materialize(lists.selectExpr(*_LIST, *arrays))
+    # Spark infers this filter for only one of the joins to the lists. With it in all of them, they share one shuffle.
+    return materialize(lists.selectExpr(*_LIST, *arrays)).where(F.isnotnull("linked_ids"))
 
 
 def _hit(offset: Column, place: Column) -> Column:
