@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators import pairing
-from starcast.operators.corating import pair_moments
+from starcast.operators.corating import own_moments, pair_moments
 from starcast.operators.matrix import positioned_cells
-from starcast.operators.similarity import shared_audiences
+from starcast.operators.similarity import shared_audiences, supported_moments
 from starcast.sources import schemas
 from tests.brute_force import Matrix
 from tests.comparison import assert_same_rows
@@ -55,3 +55,11 @@ def test_the_pairs_of_a_block_leave_it_with_both_ids_and_are_not_shuffled(table,
     after_the_blocks, blocks, _ = capsys.readouterr().out.partition("FlatMapCoGroupsInArrow")
     assert blocks and "Exchange" not in after_the_blocks
     assert_same_rows(moments, Matrix(RATINGS).moments(2))
+
+
+def test_a_business_is_paired_with_itself_without_another_sum_over_the_cells(table, capsys):
+    cells = positioned_cells(table(RATINGS, schemas.RATINGS))
+    moments = supported_moments(cells, 5)
+    moments.explain()
+    assert "HashAggregate(keys=[business_id" not in capsys.readouterr().out
+    assert_same_rows(moments, pair_moments(cells, 5).unionByName(own_moments(cells).where("n_coraters >= 5")))
