@@ -105,26 +105,48 @@ class _Layout:
         return np.hstack(parts)
 
 
+def _goes_left(split: Split, numbered: Sequence[np.ndarray], sizes: Sequence[int]) -> np.ndarray:
+    feature_no, last_left_bin, missing_left = split
+    left = numbered[feature_no] <= last_left_bin
+    if missing_left:
+        left |= numbered[feature_no] == sizes[feature_no] - 1
+    return left
+
+
 def _reached(splits: dict[int, Split], numbered: Sequence[np.ndarray], sizes: Sequence[int]) -> dict[int, np.ndarray]:
     """For each node that is not split, which of the rows reach it."""
     masks = {1: np.ones(len(numbered[0]), bool)}
-    for node, (feature_no, last_left_bin, missing_left) in splits.items():
-        left, here = numbered[feature_no] <= last_left_bin, masks.pop(node)
-        if missing_left:
-            left |= numbered[feature_no] == sizes[feature_no] - 1
+    for node, split in splits.items():
+        left, here = _goes_left(split, numbered, sizes), masks.pop(node)
         left &= here
         here ^= left
         masks[2 * node], masks[2 * node + 1] = left, here
     return masks
 
 
+def _leaf_places(
+    tree: Tree, node: int, numbered: Sequence[np.ndarray], sizes: Sequence[int], values: list[float]
+) -> np.ndarray | int:
+    """Add the leaves below a node to `values`, from right to left, and tell which of them each row would reach."""
+    if node not in tree.splits:
+        values.append(tree.values[node])
+        return len(values) - 1
+    right, left = (_leaf_places(tree, child, numbered, sizes, values) for child in (2 * node + 1, 2 * node))
+    places = _goes_left(tree.splits[node], numbered, sizes).view(np.uint8)
+    if len(values) > 256:
+        places = places.astype(np.uint32)
+    if isinstance(right, int):
+        places *= left - right
+        return np.add(places, right, out=places)
+    places *= left
+    return np.maximum(places, right, out=places)
+
+
 def tree_scores(tree: Tree, numbered: Sequence[np.ndarray], sizes: Sequence[int]) -> np.ndarray:
     """What a tree adds to the predictions of binned rows. `sizes` are those of their `Bins`."""
-    masks = _reached(tree.splits, numbered, sizes)
-    places = np.zeros(len(numbered[0]), np.min_scalar_type(len(masks)))
-    for place, mask in enumerate(masks.values()):
-        places += mask.view(np.uint8) * places.dtype.type(place)
-    return np.array([tree.values[leaf] for leaf in masks]).take(places)
+    values = []
+    places = _leaf_places(tree, 1, numbered, sizes, values)
+    return np.array(values).take(places) if tree.splits else np.full(len(numbered[0]), values[0])
 
 
 def packed_examples(examples: DataFrame, bins: Bins) -> DataFrame:
