@@ -89,8 +89,8 @@ class ProfileIndex(NamedTuple):
         return cls(*(RangedTable.write(rows, [key]) for rows, key in zip((profiles.users, profiles.businesses), PAIR)))
 
     def narrowed_to(self, rows: DataFrame) -> Profiles:
-        """The profiles of the users and businesses that a batch of rows names."""
-        return Profiles(self.users.matching(rows), self.businesses.matching(rows))
+        """The profiles of the users and businesses that a batch of rows names, or all if it names many of them."""
+        return Profiles(self.users.covering(rows), self.businesses.covering(rows))
 
 
 def user_features(users: DataFrame) -> DataFrame:

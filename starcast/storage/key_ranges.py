@@ -26,6 +26,9 @@ MAX_RANGES = 100_000
 # The most distinct keys that are broadcast, some 30 MB of ids, and whose hashes are collected.
 MAX_BROADCAST_KEYS = 250_000
 
+# Keys are sparse in a table that has more than this many rows for each.
+_SPARSE_BEYOND = 50
+
 _HASH_BITS = 32
 
 
@@ -38,8 +41,12 @@ class Keys:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]) -> None:
         self.key = list(key)
-        self._values, n_values = materialize_counted(rows.select(*key).distinct())
-        self._are_few = n_values <= MAX_BROADCAST_KEYS
+        self._values, self._n_values = materialize_counted(rows.select(*key).distinct())
+        self._are_few = self._n_values <= MAX_BROADCAST_KEYS
+
+    def are_worth_picking(self, n_rows: int) -> bool:
+        """Whether `pick` spares a table of that size a shuffle, or at least leaves little of it for later ones."""
+        return self._are_few or n_rows > _SPARSE_BEYOND * self._n_values
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that have one of the values."""
@@ -99,3 +106,10 @@ class RangedTable:
         """The part of the table that has the key of any of the `rows`, as a scratch table."""
         keys = Keys(rows, self.key)
         return materialize(keys.pick(self.scan(keys)))
+
+    def covering(self, rows: DataFrame) -> DataFrame:
+        """At least the `matching` part, for a join. It is the whole table if that part is large and costs a shuffle."""
+        keys = Keys(rows, self.key)
+        if keys.are_worth_picking(self.n_ranges * RANGE_ROWS):
+            return materialize(keys.pick(self.scan(keys)))
+        return self.scan()
