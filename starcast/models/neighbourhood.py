@@ -146,8 +146,11 @@ class StoredNeighbours:
         return _kind_of(self.settings)(self.settings, **{name: table.scan() for name, table in self.tables.items()})
 
     def narrowed_to(self, requests: DataFrame) -> NeighbourModel:
-        """The part of the model that a batch needs. Only the key ranges of its users and businesses are read."""
-        lookups = (partial(table.matching, requests) for table in self.tables.values())
+        """The part of the model that a batch needs. Only the key ranges of its users and businesses are read.
+
+        A table is left whole for a batch that needs much of it.
+        """
+        lookups = (partial(table.covering, requests) for table in self.tables.values())
         parts = run_concurrently(requests.sparkSession, *lookups)
         return _kind_of(self.settings)(self.settings, **dict(zip(self.tables, parts)))
 
