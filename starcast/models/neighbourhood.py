@@ -169,6 +169,17 @@ def load_neighbours(spark: SparkSession, path: str) -> NeighbourModel:
     return StoredNeighbours.open(spark, path).whole()
 
 
+def _centred(cells: DataFrame, means: DataFrame) -> DataFrame:
+    """`positioned_cells` less their `business_mean`. They travel without their user's id, and return in their order."""
+    users = cells.where(F.col("position") == 0).select("history_no", "user_id", "history_size")
+    return (
+        cells.join(means, "business_id")
+        .select("history_no", "position", "business_id", (F.col("stars") - F.col("business_mean")).alias("stars"))
+        .join(users, "history_no")
+        .sortWithinPartitions("history_no", "position")
+    )
+
+
 def predict_centered(
     ratings: DataFrame, requests: DataFrame, settings: NeighbourSettings = NeighbourSettings()
 ) -> DataFrame:
@@ -178,8 +189,7 @@ def predict_centered(
     """
     cells = positioned_cells(ratings)
     means = materialize(cells.groupBy("business_id").agg(F.avg("stars").alias("business_mean")))
-    centred = cells.join(means, "business_id").withColumn("stars", F.col("stars") - F.col("business_mean"))
-    deviations = PearsonNeighbours.prepare(cells, centred, settings).score(requests)
+    deviations = PearsonNeighbours.prepare(cells, _centred(cells, means), settings).score(requests)
     base = F.coalesce("business_mean", cells.agg(F.avg("stars")).scalar())
     prediction = clip(base + F.coalesce("cf_score", F.lit(0.0)), *STAR_SCALE)
     return deviations.join(means, "business_id", "left").select(*requests.columns, prediction.alias("prediction"))
