@@ -77,18 +77,14 @@ class PearsonNeighbours:
         """For distinct pairs, the pages of history that can hold a neighbour, with their linked cells."""
         return neighbours.consulted_pages(pairs, self.pages, self.links, self.link_counts, self.settings.k)
 
-    def _runs(self, pairs: DataFrame) -> DataFrame:
-        return neighbours.ranked_runs(self.consult(pairs), self.settings.k, self.settings.default_similarity)
-
     def neighbours_of(self, pairs: DataFrame) -> DataFrame:
         """For distinct pairs, one row per neighbour with its `rank_no`, `stars` and `weight`."""
-        return neighbours.listed_neighbours(self._runs(pairs), self.settings.k)
+        runs = neighbours.ranked_runs(self.consult(pairs), self.settings.k, self.settings.default_similarity)
+        return neighbours.listed_neighbours(runs, self.settings.k)
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """`n_neighbours` and `cf_score` for those of the distinct pairs whose user has ratings."""
-        k = self.settings.k
-        figures = neighbours.neighbour_count(k).alias("n_neighbours"), neighbours.weighted_rating(k).alias("cf_score")
-        return self._runs(pairs).groupBy(PAIR).agg(*figures)
+        return neighbours.pair_scores(self.consult(pairs), self.settings.k, self.settings.default_similarity)
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add `n_neighbours` and `cf_score` to every request; 0 and null for a user without ratings."""
